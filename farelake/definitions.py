@@ -1,28 +1,30 @@
 """What the reports compute, stated a second time in plain DuckDB SQL.
 
 A definition is the file `sql/<report>.sql` beside the report's code. It is written for clarity, not
-for scale, and the tests compare the Spark result with it. Definitions read the input tables by name
-and may use the shared relations in `sources/relations`.
+for scale, and the tests compare the Spark result with it. A definition may read the input tables,
+other definitions and the shared statements in `relations` folders, all by name.
 """
 
 import re
+from collections.abc import Iterable
 from pathlib import Path
 
 LIBRARY_SQL_ROOT = Path(__file__).parent
 
-_RELATIONS = LIBRARY_SQL_ROOT / "sources" / "relations"
-
 
 def load_definitions(*roots: Path) -> dict[str, str]:
     """The definitions below the folders, by name, each as one self-contained statement."""
-    relations = {file.stem: file.read_text("utf-8") for file in sorted(_RELATIONS.glob("*.sql"))}
-    files = sorted(file for root in roots for file in root.glob("*/sql/*.sql"))
-    definitions = {file.stem: file.read_text("utf-8") for file in files}
-    return {name: _with_relations(sql, relations | definitions) for name, sql in definitions.items()}
+    definitions = _read(roots, "sql")
+    known = _read(roots, "relations") | definitions
+    return {name: _with_dependencies(sql, known) for name, sql in definitions.items()}
+
+
+def _read(roots: Iterable[Path], folder: str) -> dict[str, str]:
+    files = sorted(file for root in roots for file in root.glob(f"*/{folder}/*.sql"))
+    return {file.stem: file.read_text("utf-8") for file in files}
 
 
-def _with_relations(sql: str, known: dict[str, str]) -> str:
-    """Put the relations and other definitions that a statement reads in front of it."""
+def _with_dependencies(sql: str, known: dict[str, str]) -> str:
     needed = {}
 
     def collect(text: str) -> None:

@@ -27,6 +27,8 @@ def finite(number: Column) -> Column:
 def parse_time(text: Column) -> Column:
     """An ISO date-time as a wall-clock value. One that states a zone is converted to UTC."""
     text = F.trim(text)
+    # Spark reads a zone only after seconds, which ISO lets a time leave out.
+    instant = F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00").try_cast("timestamp")
     return F.when(text.rlike(rf"^{_DATE}(?:{_CLOCK})?\z"), text.try_cast("timestamp_ntz")).when(
-        text.rlike(rf"^{_DATE}{_CLOCK}{_ZONE}\z"), utc_wall_clock(text.try_cast("timestamp"))
+        text.rlike(rf"^{_DATE}{_CLOCK}{_ZONE}\z"), utc_wall_clock(instant)
     )

@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DateType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -83,3 +84,6 @@ def struct_of(types: Mapping[str, DataType]) -> StructType:
 RAW_SOURCE_COLUMNS = tuple(raw_name(name) for name in SOURCE_TYPES)
 RAW_SCHEMA = struct_of(dict.fromkeys(RAW_SOURCE_COLUMNS, StringType()) | LINEAGE_TYPES)
 SILVER_SCHEMA = struct_of(SOURCE_TYPES | LINEAGE_TYPES | DERIVED_TYPES)
+
+# Some silver layers give their trips an id. The jobs keep such ids, but don't assign any.
+NUMBERED_SILVER_SCHEMA = StructType([StructField("trip_id", LongType()), *SILVER_SCHEMA])

@@ -23,6 +23,7 @@ def build_session(
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()

@@ -1,20 +1,24 @@
 """The input tables of the reports: one folder that holds `<table>.parquet` for each."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType
 
 from farelake.schema import LINEAGE_TYPES, RAW_SCHEMA, SOURCE_TYPES, struct_of
 
+_ID, _TEXT = LongType(), StringType()
+_CORNERS = ArrayType(struct_of({"lon": DoubleType(), "lat": DoubleType()}))
+
 TABLE_SCHEMAS = {
-    "trip_files": "file_id bigint, file_name string, header string",
-    "trip_file_lines": "file_id bigint, line_no bigint, line_text string",
+    "trip_files": struct_of({"file_id": _ID, "file_name": _TEXT, "header": _TEXT}),
+    "trip_file_lines": struct_of({"file_id": _ID, "line_no": _ID, "line_text": _TEXT}),
     "raw_trips": RAW_SCHEMA,
-    "stored_trips": struct_of({"trip_id": LongType()} | SOURCE_TYPES | LINEAGE_TYPES),
-    "city_zones": (
-        "zone_id bigint, zone_name string, district string,"
-        " boundary array<struct<lon: double, lat: double>>"
+    "stored_trips": struct_of({"trip_id": _ID} | SOURCE_TYPES | LINEAGE_TYPES),
+    "city_zones": struct_of(
+        {"zone_id": _ID, "zone_name": _TEXT, "district": _TEXT, "boundary": _CORNERS}
+    ),
+    "code_labels": struct_of(
+        {"code_set": _TEXT, "code": IntegerType(), "locale": _TEXT, "label_text": _TEXT}
     ),
-    "code_labels": "code_set string, code int, locale string, label_text string",
 }
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from farelake.schema import RAW_SCHEMA, SILVER_SCHEMA
+from farelake.schema import NUMBERED_SILVER_SCHEMA, RAW_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ def raw_stream(spark: SparkSession, raw_dir: str, pace: Pace) -> DataFrame:
 
 def silver_stream(spark: SparkSession, silver_dir: str, pace: Pace) -> DataFrame:
     """The standard columns of the silver layer, as a stream."""
-    return file_stream(spark, pace).schema(SILVER_SCHEMA).parquet(silver_dir)
+    return file_stream(spark, pace).schema(NUMBERED_SILVER_SCHEMA).parquet(silver_dir)
 
 
 def start(

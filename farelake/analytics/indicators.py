@@ -6,6 +6,7 @@ from a summary that several tables share (`add_up`) or from the running state of
 """
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,12 +42,9 @@ SUMMARY_KEYS = ("pickup_month", "pickup_dayofweek", "pickup_hour", "payment_type
 _AMOUNTS = ("total_amount", "fare_amount", "tip_amount", "tolls_amount", "trip_distance")
 
 
-def trip_totals(trips: DataFrame) -> DataFrame:
-    """Each silver trip as a row of totals."""
-    return trips.select(
-        *SUMMARY_KEYS,
-        "pickup_latitude",
-        "pickup_longitude",
+@cache
+def _totals_of_one_trip() -> tuple[Column, ...]:
+    return (
         F.lit(1).alias("trip_count"),
         *(exact_amount(name).alias(name) for name in _AMOUNTS),
         exact_amount(F.rint(F.col("trip_duration_min") * 60)).alias("seconds"),
@@ -55,22 +53,35 @@ def trip_totals(trips: DataFrame) -> DataFrame:
     )
 
 
-def add_up(totals: DataFrame, *keys: str) -> DataFrame:
-    """Fewer rows of totals: one for each value of the keys."""
-    return totals.groupBy(*keys).agg(
+@cache
+def _added_totals() -> tuple[Column, ...]:
+    return (
         *(F.sum(name).alias(name) for name in ("trip_count", "speed_sum", "speed_count")),
         *(exact_sum(name).alias(name) for name in (*_AMOUNTS, "seconds")),
     )
 
 
+def trip_totals(trips: DataFrame) -> DataFrame:
+    """Each silver trip as a row of totals."""
+    keys = (*SUMMARY_KEYS, "pickup_latitude", "pickup_longitude")
+    return trips.select(*keys, *_totals_of_one_trip())
+
+
+def add_up(totals: DataFrame, *keys: str) -> DataFrame:
+    """Fewer rows of totals: one for each value of the keys."""
+    return totals.groupBy(*keys).agg(*_added_totals())
+
+
 def _trip_count() -> Column:
     return F.sum("trip_count").alias("trip_count")
 
 
+@cache
 def _sum(amount: str) -> Column:
     return round_amount(exact_sum(amount))
 
 
+@cache
 def _mean(amount: str) -> Column:
     return round_amount(exact_sum(amount), divided_by=F.sum("trip_count"))
 

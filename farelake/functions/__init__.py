@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run in generated code."""
+"""Column expressions. All are built from Spark's own functions and run in generated code.
+
+Building an expression takes a call into the JVM for every operator in it. A column is immutable and
+belongs to no DataFrame, so the long expressions that every job and micro-batch needs are cached.
+"""

@@ -13,9 +13,9 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def exact_column(name: str) -> Column:
-    """The column of exactly this name, even if a supplier put dots or backticks in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even if a supplier put dots or backticks in it."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -4,6 +4,8 @@ A cell is a pair of coordinates rounded to `precision` decimals, halves away fro
 decimals give cells of about a kilometre; three give cells of about a street block.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,12 +34,13 @@ def grid_degrees(degrees: Column | str, precision: int) -> Column:
     return index_degrees(rounded_steps(degrees, precision), precision)
 
 
-def cell_of(end: str, precision: int) -> list[Column]:
+@cache
+def cell_of(end: str, precision: int) -> tuple[Column, Column]:
     """`<end>_lat_grid` and `<end>_lon_grid` for the `pickup` or `dropoff` end of a trip."""
-    return [
+    return (
         grid_degrees(f"{end}_latitude", precision).alias(f"{end}_lat_grid"),
         grid_degrees(f"{end}_longitude", precision).alias(f"{end}_lon_grid"),
-    ]
+    )
 
 
 def _half_row(precision: int) -> int:
@@ -51,17 +54,19 @@ def cell_id(latitude: Column | str, longitude: Column | str, precision: int) ->
     return row_start + grid_index(longitude, precision) + half_row
 
 
+@cache
 def cell_id_of(end: str, precision: int) -> Column:
     """The cell id of the `pickup` or `dropoff` end of a trip."""
     return cell_id(f"{end}_latitude", f"{end}_longitude", precision)
 
 
-def cell_from_id(cell: Column | str, precision: int, prefix: str = "") -> list[Column]:
-    """`<prefix>lat_grid` and `<prefix>lon_grid` of a cell id."""
+@cache
+def cell_from_id(cell: str, precision: int, prefix: str = "") -> tuple[Column, Column]:
+    """`<prefix>lat_grid` and `<prefix>lon_grid` of the cell id in the column `cell`."""
     half_row = _half_row(precision)
     row = floor_div(cell, 2 * half_row)
-    column = F.pmod(as_column(cell), F.lit(2 * half_row)) - half_row
-    return [
+    column = F.pmod(F.col(cell), F.lit(2 * half_row)) - half_row
+    return (
         index_degrees(row, precision).alias(f"{prefix}lat_grid"),
         index_degrees(column, precision).alias(f"{prefix}lon_grid"),
-    ]
+    )

@@ -4,6 +4,8 @@ Spark converts `timestamp_ntz` through the session zone in `date_trunc`, `timest
 `date_format`, which moves times that fall into a daylight-saving gap. These functions do not.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,16 +20,18 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def epoch_seconds(time: Column | str) -> Column:
+@cache
+def epoch_seconds(time: str) -> Column:
     """Seconds since 1970 on the wall clock, with the fraction cut off."""
     toward_zero = F.unix_timestamp(time)
     # Before 1970 a fraction moves `unix_timestamp` up to the next second; this takes it back.
     return toward_zero - F.pmod(toward_zero - F.second(time), F.lit(60))
 
 
-def epoch_micros(time: Column | str) -> Column:
+@cache
+def epoch_micros(time: str) -> Column:
     """Microseconds since 1970 on the wall clock."""
-    seconds = (as_column(time) - _epoch()).cast("decimal(18,6)")
+    seconds = (F.col(time) - _epoch()).cast("decimal(18,6)")
     return (seconds * MICROS_PER_SECOND).cast("long")
 
 

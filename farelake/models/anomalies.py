@@ -17,6 +17,10 @@ ANOMALY_THRESHOLD = 6.0
 
 _MIN_PEERS = 50
 _QUANTILES = [0.1, 0.5, 0.9]
+_ALL = 0
+
+# Ratios are told apart down to half a percent.
+_BIN_WIDTH = 0.005
 
 # The 0.9 quantile of a normal distribution lies this many standard deviations above its median.
 _NORMAL_TAIL = 1.2816
@@ -39,10 +43,32 @@ def _signals() -> dict[str, Column]:
 
 
 def _peer_groups() -> list[Column]:
-    """The names of a trip's peer groups, from the closest to that of all trips."""
-    band = F.floor(F.log2(F.col("straight_miles") + 0.25)).cast("string")
-    rate = F.coalesce(F.col("ratecode_id").cast("string"), F.lit("none"))
-    return [F.concat_ws("/", band, rate), band, F.lit("all")]
+    """Keys of a trip's peer groups, from the closest to that of all trips."""
+    return [F.xxhash64(F.lit(0), "band", "ratecode_id"), F.xxhash64(F.lit(1), "band"), F.lit(_ALL)]
+
+
+def _usual_ranges(measured: DataFrame, signals: list[str]) -> DataFrame:
+    """The quantiles of each signal, as `ranges`, for each group of `peers` that is large enough.
+
+    They are read off histograms, so each trip is counted once however many groups it belongs to.
+    """
+    bins = F.array(*(F.rint(F.col(name) / _BIN_WIDTH).cast("long") for name in signals))
+    quantiles = F.percentile(F.col("bin") * _BIN_WIDTH, _QUANTILES, F.col("count"))
+    ranges = (
+        F.first(F.when(F.col("signal") == position, F.col("range")), ignorenulls=True).alias(name)
+        for position, name in enumerate(signals)
+    )
+    return (
+        measured.select("band", "ratecode_id", F.posexplode(bins).alias("signal", "bin"))
+        .groupBy("band", "ratecode_id", "signal", "bin")
+        .count()
+        .withColumn("peers", F.explode(F.array(*_peer_groups())))
+        .groupBy("peers", "signal")
+        .agg(F.sum("count").alias("trips"), quantiles.alias("range"))
+        .filter((F.col("trips") >= _MIN_PEERS) | (F.col("peers") == _ALL))
+        .groupBy("peers")
+        .agg(F.struct(*ranges).alias("ranges"))
+    )
 
 
 def anomaly_scores(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -54,24 +80,17 @@ def anomaly_scores(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
     signals = _signals()
     measured = trips.withColumn("straight_miles", straight_line_metres() / METRES_PER_MILE).select(
         "trip_id",
-        F.array(*_peer_groups()).alias("peer_groups"),
+        "ratecode_id",
+        F.floor(F.log2(F.col("straight_miles") + 0.25)).alias("band"),
         *(value.alias(name) for name, value in signals.items()),
     )
-    ranges = F.struct(*(F.percentile_approx(name, _QUANTILES, 500).alias(name) for name in signals))
-    profiles = Lookup(
-        checkpoint(
-            measured.withColumn("peers", F.explode("peer_groups"))
-            .groupBy("peers")
-            .agg(F.count("*").alias("trips"), ranges.alias("ranges"))
-            .filter((F.col("trips") >= _MIN_PEERS) | (F.col("peers") == "all"))
-        )
-    )
+    usual = Lookup(checkpoint(_usual_ranges(measured, list(signals))))
 
-    levels = range(len(_peer_groups()))
-    for level in levels:
-        measured = measured.withColumn("peers", F.get("peer_groups", level))
-        measured = profiles.attach(measured, ["peers"], peers="peers", **{f"ranges_{level}": "ranges"})
-    compared = measured.withColumn("ranges", F.coalesce(*(f"ranges_{level}" for level in levels)))
+    compared = measured.withColumn("ranges", F.lit(None))
+    for peers in _peer_groups():
+        grouped = compared.withColumn("peers", peers)
+        found = usual.attach(grouped, ["peers"], peers="peers", wider="ranges")
+        compared = found.withColumn("ranges", F.coalesce("ranges", "wider")).drop("wider")
 
     def deviation(name: str) -> Column:
         low, median, high = (F.get(F.col("ranges")[name], at) for at in range(len(_QUANTILES)))

@@ -23,12 +23,12 @@ class DurationModel:
     def fit(cls, trips: DataFrame) -> "DurationModel":
         """Learn from finished trips."""
         route = RouteFeatures.fit(trips)
-        return cls(route, fit_logarithm(trips, route.columns(), F.log("trip_duration_min")))
+        return cls(route, fit_logarithm(trips, route.columns, F.log("trip_duration_min")))
 
     def minutes(self) -> Column:
         """The typical duration of such a trip, within the durations that a valid trip can have."""
         shortest, longest = (F.lit(seconds / 60) for seconds in DEFAULT_LIMITS.duration_seconds)
-        estimate = F.exp(self.log_minutes.score(self.route.columns()))
+        estimate = F.exp(self.log_minutes.score(self.route.columns))
         return F.greatest(shortest, F.least(longest, estimate))
 
 

@@ -35,7 +35,7 @@ class FareModel:
         metered = flat_rates.attach(trips, ["ratecode_id"]).filter(F.isnull("flat_fare"))
 
         route = RouteFeatures.fit(trips)
-        features, label = route.columns(), F.log1p("fare_amount")
+        features, label = route.columns, F.log1p("fare_amount")
         log_fare = fit_logarithm(metered, features, label)
         (errors,) = metered.agg(F.percentile_approx(label - log_fare.score(features), tails)).first()
         return cls(flat_rates, route, log_fare, tuple(errors or (0.0, 0.0)))
@@ -50,7 +50,7 @@ class FareModel:
         low, high = self.error_range
         return (
             self.flat_rates.attach(trips, ["ratecode_id"])
-            .withColumn("_log_fare", self.log_fare.score(self.route.columns()))
+            .withColumn("_log_fare", self.log_fare.score(self.route.columns))
             .withColumns({"fare_low": bound(low), "fare_high": bound(high)})
             .drop("_log_fare", "flat_fare")
         )

@@ -1,6 +1,7 @@
 """What the models know about a route before the ride."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ class RouteFeatures:
         means = trips.agg(F.avg("pickup_latitude"), F.avg("pickup_longitude")).first()
         return cls(*(round(mean or 0.0, 4) for mean in means))
 
+    @cached_property
     def columns(self) -> list[Column]:
         """The features, all finite and made of the four coordinates only."""
         length = F.log1p(straight_line_metres() / 1000)

@@ -1,7 +1,8 @@
 """Additive models: a weight for each number and an effect for each hour of a weekday or weekend.
 
-They are fitted from sums that every task works out for its own rows, in one pass for least squares
-and a few for logistic regression. Scoring is a plain column expression.
+Trips with nearly equal features are first averaged into one weighted example. That takes a single
+pass, and leaves MLlib a table whose size is set by the range of the features, not by the number of
+trips. Scoring is a plain column expression.
 """
 
 import math
@@ -13,11 +14,16 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.sources.scratch import checkpoint
+
 _TIME_SLOTS = 48
 _WEEKEND = (1, 7)
 _RIDGE = 1e-3
 _OUTLIER_FACTOR = 2.5
 
+# Features are logarithms, so the trips of one example differ by a factor of about 1.6 at most.
+_BIN_WIDTH = 0.5
+
 
 def _time_slot() -> Column:
     return F.col("pickup_hour") + F.when(F.col("pickup_dayofweek").isin(*_WEEKEND), 24).otherwise(0)
@@ -37,19 +43,42 @@ class AdditiveModel:
         return sum(terms, F.get(F.lit(self.slot_effects), _time_slot()) + self.intercept)
 
 
+def _examples(trips: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+    names = [f"feature_{position}" for position in range(len(features))]
+    means = ", ".join(f"avg({name})" for name in names)
+    one_hot = f"transform(sequence(0, {_TIME_SLOTS - 1}), other -> double(other = slot))"
+    return (
+        trips.select(_time_slot(), label.cast("double"), *features)
+        .toDF("slot", "label", *names)
+        .groupBy("slot", *(F.expr(f"floor({name} / {_BIN_WIDTH})") for name in names))
+        .agg(
+            F.expr(f"concat(array({means}), {one_hot})").alias("features"),
+            F.avg("label").alias("label"),
+            F.count("label").alias("weight"),
+        )
+        .filter("weight > 0")
+        .select(array_to_vector(F.col("features")).alias("features"), "label", "weight")
+    )
+
+
 def fit_additive(
-    trips: DataFrame, features: Sequence[Column], label: Column, family: str = "gaussian"
+    trips: DataFrame,
+    features: Sequence[Column],
+    label: Column,
+    family: str = "gaussian",
+    fallback: AdditiveModel | None = None,
 ) -> AdditiveModel:
-    """Fit a `gaussian` or `binomial` model. Without any trip all its terms are zero."""
-    if trips.isEmpty():
-        return AdditiveModel(0.0, [0.0] * len(features), [0.0] * _TIME_SLOTS)
-    slot, zero = _time_slot(), F.lit(0.0)
-    one_hot = (F.array_repeat(zero, slot), F.lit([1.0]), F.array_repeat(zero, _TIME_SLOTS - 1 - slot))
-    examples = trips.select(
-        array_to_vector(F.concat(F.array(*features), *one_hot)).alias("features"),
-        label.cast("double").alias("label"),
+    """Fit a `gaussian` or `binomial` model to the trips whose label isn't null.
+
+    Without any such trip the result is `fallback`, or else a model whose terms are all zero.
+    """
+    examples = checkpoint(_examples(trips, features, label))
+    if examples.isEmpty():
+        return fallback or AdditiveModel(0.0, [0.0] * len(features), [0.0] * _TIME_SLOTS)
+    regression = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2
     )
-    fitted = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-2).fit(examples)
+    fitted = regression.fit(examples)
     terms = fitted.coefficients.toArray().tolist()
     return AdditiveModel(fitted.intercept, terms[: len(features)], terms[len(features) :])
 
@@ -60,5 +89,5 @@ def fit_logarithm(trips: DataFrame, features: Sequence[Column], log_label: Colum
     Silver still holds absurd fares and speeds, which would otherwise pull the model towards them.
     """
     rough = fit_additive(trips, features, log_label)
-    usual = trips.filter(F.abs(log_label - rough.score(features)) < math.log(_OUTLIER_FACTOR))
-    return rough if usual.isEmpty() else fit_additive(usual, features, log_label)
+    is_usual = F.abs(log_label - rough.score(features)) < math.log(_OUTLIER_FACTOR)
+    return fit_additive(trips, features, F.when(is_usual, log_label), fallback=rough)

@@ -26,7 +26,7 @@ def _features(route: RouteFeatures) -> list[Column]:
     """Everything but the tip and the total, which would give the answer away."""
     sizes = ("fare_amount", "trip_distance", "trip_duration_min", "passenger_count")
     extras = (F.greatest(name, F.lit(0.0)) for name in ("surcharge_amount", "tolls_amount"))
-    return [*route.columns(), *map(F.log1p, sizes), *map(F.log1p, extras)]
+    return [*route.columns, *map(F.log1p, sizes), *map(F.log1p, extras)]
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,17 @@
 """The steps from raw rows to silver trips: name, type, derive, validate and deduplicate."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from farelake.functions.columns import all_of, exact_column
+from farelake.functions.columns import all_of, quoted
 from farelake.functions.parsing import finite, parse_number, parse_time
 from farelake.functions.times import epoch_seconds, month_of
+from farelake.operators.copies import drop_copies
 from farelake.schema import (
     COORDINATES,
     DROPOFF_TIME,
@@ -39,9 +40,6 @@ class QualityLimits:
 
 DEFAULT_LIMITS = QualityLimits()
 
-# The copy of a trip that was delivered first survives, whether silver is built at once or by month.
-FIRST_DELIVERED = ("ref_month", "ingestion_timestamp", "source_file")
-
 
 def standardize_names(raw: DataFrame) -> DataFrame:
     """Give the source columns their standard names and order, whatever their case.
@@ -58,26 +56,40 @@ def standardize_names(raw: DataFrame) -> DataFrame:
         raise MissingColumnsError(f"The raw rows lack required columns: {', '.join(missing)}")
 
     source = [
-        (F.col(found[name]) if name in found else F.lit(None).cast("string")).alias(name)
+        f"{quoted(found[name]) if name in found else 'string(NULL)'} AS {name}"
         for name in SOURCE_TYPES
     ]
-    others = [exact_column(column) for name, column in found.items() if name not in SOURCE_TYPES]
-    return raw.select(*source, *others)
+    others = [quoted(column) for name, column in found.items() if name not in SOURCE_TYPES]
+    return raw.selectExpr(*source, *others)
 
 
-def cast_types(rows: DataFrame) -> DataFrame:
-    """Read the source columns as numbers and times; what can't be read becomes null.
+@cache
+def _parsed() -> dict[str, Column]:
+    numbers = {name: parse_number(F.col(name).cast("string")) for name in NUMERIC_COLUMNS}
+    times = {name: parse_time(F.col(name).cast("string")) for name in (PICKUP_TIME, DROPOFF_TIME)}
+    return numbers | times
 
-    Integers are read as decimals and truncated, because some suppliers write `1.0`.
-    """
-    parsed = {name: parse_number(F.col(name).cast("string")) for name in NUMERIC_COLUMNS}
-    parsed |= {name: parse_time(F.col(name).cast("string")) for name in (PICKUP_TIME, DROPOFF_TIME)}
-    narrowed = {
+
+@cache
+def _narrowed() -> dict[str, Column]:
+    return {
         name: F.col(name).try_cast("int") if kind == IntegerType() else finite(F.col(name))
         for name, kind in SOURCE_TYPES.items()
         if name in NUMERIC_COLUMNS
     }
-    return rows.withColumns(parsed).withColumns(narrowed)
+
+
+def cast_types(rows: DataFrame) -> DataFrame:
+    """Read the source columns as numbers and times; what can't be read becomes null.
+
+    Integers are read as decimals and truncated, because some suppliers write `1.0`.
+    """
+    return rows.withColumns(_parsed()).withColumns(_narrowed())
+
+
+def raw_pickup_time() -> Column:
+    """The pickup time of a raw row, for choosing rows without parsing their other columns."""
+    return _parsed()[PICKUP_TIME]
 
 
 def typed_rows(raw: DataFrame) -> DataFrame:
@@ -85,26 +97,32 @@ def typed_rows(raw: DataFrame) -> DataFrame:
     return cast_types(standardize_names(raw))
 
 
+@cache
 def duration_seconds() -> Column:
     """Dropoff minus pickup, each cut to whole seconds first."""
     return epoch_seconds(DROPOFF_TIME) - epoch_seconds(PICKUP_TIME)
 
 
+@cache
+def _attributes() -> dict[str, Column]:
+    minutes = F.col("trip_duration_min")
+    return {
+        "pickup_hour": F.hour(PICKUP_TIME),
+        "pickup_dayofweek": F.dayofweek(PICKUP_TIME),
+        "pickup_date": F.col(PICKUP_TIME).cast("date"),
+        "avg_speed_mph": F.col("trip_distance") / F.when(minutes > 0, minutes / 60.0),
+        "pickup_month": month_of(PICKUP_TIME),
+    }
+
+
 def derive_attributes(rows: DataFrame) -> DataFrame:
     """Add duration, speed, and the hour, weekday (1 is Sunday), date and month of the pickup."""
-    minutes = F.col("trip_duration_min")
-    return rows.withColumn("trip_duration_min", duration_seconds() / 60.0).withColumns(
-        {
-            "pickup_hour": F.hour(PICKUP_TIME),
-            "pickup_dayofweek": F.dayofweek(PICKUP_TIME),
-            "pickup_date": F.col(PICKUP_TIME).cast("date"),
-            "avg_speed_mph": F.col("trip_distance") / F.when(minutes > 0, minutes / 60.0),
-            "pickup_month": month_of(PICKUP_TIME),
-        }
-    )
-
-
-def quality_rules(limits: QualityLimits = DEFAULT_LIMITS) -> dict[str, Column]:
+    timed = rows.withColumn("trip_duration_min", duration_seconds() / 60.0)
+    return timed.withColumns(_attributes())
+
+
+@cache
+def quality_rules(limits: QualityLimits = DEFAULT_LIMITS) -> Mapping[str, Column]:
     """The conditions that a typed row must meet, named after the fault they catch.
 
     A null fails every rule that reads it. Tolls are not checked; `fare_total_audit` reports them.
@@ -127,6 +145,7 @@ def quality_rules(limits: QualityLimits = DEFAULT_LIMITS) -> dict[str, Column]:
     return {name: rule.eqNullSafe(True) for name, rule in rules.items()}
 
 
+@cache
 def is_valid(limits: QualityLimits = DEFAULT_LIMITS) -> Column:
     """Whether a typed row meets every quality rule."""
     return all_of(quality_rules(limits).values())
@@ -147,27 +166,6 @@ def valid_rows(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> DataFr
     return filter_typed(typed_rows(raw), is_valid(limits))
 
 
-def drop_copies(rows: DataFrame, prefer: Sequence[Column | str] = FIRST_DELIVERED) -> DataFrame:
-    """Keep one whole row per trip key: the first in the order `prefer`.
-
-    A hash of the row settles remaining ties, so the survivor doesn't depend on how the input is
-    split. Spark applies the rank limit before the shuffle too, so a meter that sent one row a
-    billion times costs one shuffled row per task.
-    """
-    # The pickup time leads because sorting is fastest when the first key tells rows apart.
-    key = sorted(TRIP_KEY, key=lambda name: name != PICKUP_TIME)
-    values = [exact_column(name) for name in rows.columns if name not in TRIP_KEY]
-    fingerprint = F.xxhash64(*values, *(F.isnull(value) for value in values))
-    copies = Window.partitionBy(*key).orderBy(*prefer, fingerprint)
-    return rows.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy")
-
-
 def clean_trips(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
     """Silver trips from raw rows. Attributes are derived last to keep the shuffle narrow."""
     return derive_attributes(drop_copies(valid_rows(raw, limits)))
-
-
-def pickup_dates(raw: DataFrame) -> list[date]:
-    """The days on which the raw rows were picked up. Only that one column is read and parsed."""
-    days = standardize_names(raw).select(parse_time(F.col(PICKUP_TIME).cast("string")).cast("date"))
-    return sorted(day for (day,) in days.distinct().collect() if day is not None)

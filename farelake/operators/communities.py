@@ -1,11 +1,15 @@
 """Communities of high modularity, by the Louvain method with moves made in parallel."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelake.sources.scratch import materialize
+from farelake.operators.iteration import arranged_by, iterative
+from farelake.sources.scratch import checkpoint
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -17,6 +21,7 @@ class _Partition:
     restless_nodes: int
 
 
+@iterative
 def find_communities(
     links: DataFrame, start: Column, seed: int = 0, min_gain: float = 0.002
 ) -> DataFrame:
@@ -26,7 +31,7 @@ def find_communities(
     they fit best, in turn, while that adds at least `min_gain`. A step that lowers modularity is
     discarded, so the result is at least as good as the start, and as a single community.
     """
-    reverse = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "weight")
+    reverse = links.select("target", "source", "weight")
     edges = _add_up(links.select("source", "target", "weight").union(reverse))
     (total,) = edges.agg(F.sum("weight")).first()
     members = _degrees(edges).withColumn("community", start)
@@ -50,11 +55,12 @@ def find_communities(
 
 
 def _add_up(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+    sums = edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    return arranged_by(sums, "target")
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
-    return materialize(
+    return checkpoint(
         edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     )
 
@@ -90,45 +96,37 @@ def _move_nodes(
 def _assess(edges: DataFrame, members: DataFrame, total: int) -> _Partition:
     """Work out a partition's modularity and each node's preferred community in one pass."""
     members = members.select("node", "degree", "community")
-    volumes = members.groupBy(F.col("community").alias("option")).agg(
-        F.sum("degree").alias("volume")
-    )
-    is_loop = F.col("source") == F.col("target")
-    neighbours = edges.join(members.select("node", "community").toDF("target", "option"), "target")
+    volumes = members.groupBy("community").sum("degree").toDF("option", "volume")
+    neighbours = edges.join(members.selectExpr("node AS target", "community AS option"), "target")
     ties = (
-        neighbours.select(
-            F.col("source").alias("node"),
-            "option",
-            F.when(is_loop, 0).otherwise(F.col("weight")).alias("tie"),
-            "weight",
-        )
-        .union(members.select("node", "community", F.lit(0), F.lit(0)))
-        .groupBy("node", "option")
-        .agg(F.sum("tie").alias("tie"), F.sum("weight").alias("weight"))
+        neighbours.selectExpr("source", "option", "if(source = target, 0, weight) AS tie", "weight")
+        .union(members.selectExpr("node", "community", "0", "0"))
+        .groupBy("source", "option")
+        .sum("tie", "weight")
+        .toDF("node", "option", "tie", "weight")
     )
-    stays = F.col("option") == F.col("community")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    fit = F.col("tie") - others * (F.col("degree") / total)
+    options = ties.join(volumes, "option").join(members, "node")
     choices = (
-        ties.join(members, "node")
-        .join(volumes, "option")
+        options.selectExpr("*", "option = community AS stays")
+        .selectExpr("*", f"tie - (volume - if(stays, degree, 0)) * (degree / {total}) AS fit")
         .groupBy("node", "degree", "community")
         .agg(
-            F.max(F.struct(fit, stays, "option"))["option"].alias("preferred"),
-            F.max(F.when(stays, F.col("weight"))).alias("inside"),
-            F.max(F.when(stays, F.col("volume"))).alias("volume"),
+            F.expr("max(struct(fit, stays, option)).option AS preferred"),
+            F.expr("max(weight) FILTER (WHERE stays) AS inside"),
+            F.expr("max(volume) FILTER (WHERE stays) AS volume"),
         )
     )
     # Whole numbers keep the modularity, and so the search, independent of the order of rows.
     sums = Observation()
-    assessed = materialize(
+    assessed = checkpoint(
         choices.observe(
             sums,
-            F.sum("inside").alias("inside"),
-            F.sum(F.col("degree").cast("decimal(18,0)") * F.col("volume")).alias("by_chance"),
-            F.count_if(F.col("preferred") != F.col("community")).alias("restless"),
+            F.expr("sum(inside) AS inside"),
+            F.expr("sum(CAST(degree AS DECIMAL(18, 0)) * volume) AS by_chance"),
+            F.expr("count_if(preferred != community) AS restless"),
         )
     )
     seen = sums.get
     modularity = (seen["inside"] * total - int(seen["by_chance"])) / total**2
+    log.debug("Modularity %.4f; %d nodes would rather move", modularity, seen["restless"])
     return _Partition(assessed, modularity, seen["restless"])

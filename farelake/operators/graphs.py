@@ -1,15 +1,17 @@
 """PageRank and shortest paths on a table of directed links from `source` to `target`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from farelake.sources.scratch import checkpoint, materialize
+from farelake.operators.iteration import arranged_by, iterative
+from farelake.sources.scratch import checkpoint
 
 # The node that stands for all nodes without outgoing links.
 _DEAD_ENDS = -(2**63)
 _STEPS_PER_CHECKPOINT = 5
 
 
+@iterative
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """The `score` of each `node` after `iterations` steps from an even start. Scores sum to 1.
 
@@ -20,21 +22,18 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         F.struct(F.col("source").alias("node"), F.lit(False).alias("is_dead_end")),
         F.struct(F.col("target").alias("node"), F.lit(True).alias("is_dead_end")),
     )
-    links = materialize(links)
     nodes = links.select(F.inline(ends)).groupBy("node")
     nodes = checkpoint(nodes.agg(F.bool_and("is_dead_end").alias("is_dead_end")))
     node_count, dead_ends = nodes.agg(F.count("*"), F.count_if("is_dead_end")).first()
     even = 1 / max(node_count, 1)
 
-    moves = materialize(_moves(links, nodes, even, damping))
+    moves = arranged_by(_moves(links, nodes, even, damping), "source")
     stand_in = links.sparkSession.range(1).select(F.lit(_DEAD_ENDS), F.lit(dead_ends * even))
     scores = nodes.select("node", F.lit(even).alias("score")).union(stand_in)
+    received = F.sum(F.col("score") * F.col("share") * damping + F.col("jump"))
     for step in range(1, iterations + 1):
-        scores = (
-            moves.join(scores.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share") * damping + F.col("jump")).alias("score"))
-        )
+        passed_on = moves.join(scores.withColumnRenamed("node", "source"), "source")
+        scores = passed_on.groupBy("target").agg(received).toDF("node", "score")
         if step % _STEPS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
     return scores.filter(F.col("node") != _DEAD_ENDS)
@@ -58,32 +57,23 @@ def _moves(links: DataFrame, nodes: DataFrame, even: float, damping: float) -> D
     return moves.unionByName(copies).union(keep_alive)
 
 
+@iterative
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     """The least total `cost`, as `distance`, from any origin `node` to each node it can reach.
 
     `hops` is the fewest links among the paths of that cost. Costs must not be negative. Each pass
     extends only the paths that the pass before improved, until none is.
     """
-    links = materialize(links.select(F.col("source").alias("node"), "target", "cost"))
-    best = checkpoint(
-        origins.select(
-            "node",
-            F.lit(0).cast("long").alias("distance"),
-            F.lit(0).alias("hops"),
-            F.lit(True).alias("improved"),
-        )
-    )
-    while not best.filter("improved").isEmpty():
-        extended = (
-            best.filter("improved")
-            .join(links, "node")
-            .select("target", F.col("distance") + F.col("cost"), F.col("hops") + 1, "improved")
-        )
-        best = checkpoint(
-            best.withColumn("improved", F.lit(False))
-            .union(extended)
-            .groupBy("node")
-            .agg(F.min(F.struct("distance", "hops", "improved")).alias("path"))
-            .select("node", "path.*")
+    links = arranged_by(links.selectExpr("source AS node", "target", "cost"), "node")
+    paths = origins.selectExpr("node", "0L AS distance", "0 AS hops", "true AS improved")
+    shortest = F.min(F.struct("distance", "hops", "improved")).alias("path")
+    while True:
+        progress = Observation()
+        best = paths.groupBy("node").agg(shortest).select("node", "path.*")
+        best = checkpoint(best.observe(progress, F.count_if("improved").alias("improved")))
+        if not progress.get["improved"]:
+            return best.drop("improved")
+        extended = best.filter("improved").join(links, "node")
+        paths = best.withColumn("improved", F.lit(False)).union(
+            extended.selectExpr("target", "distance + cost", "hops + 1", "improved")
         )
-    return best.drop("improved")

@@ -1,91 +1,111 @@
 """Finding the zone that holds a point, with an equi-join in place of testing every polygon."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import Lookup
-from farelake.sources.scratch import materialize
+from farelake.sources.scratch import checkpoint
 
-# Tiles are flat because the work for a point grows with the edges in its row.
-_TILE_ROWS = 256
-_TILE_COLUMNS = 32
+TILES_PER_SIDE = 128
 
 
 class ZoneIndex:
     """The edges of the zones, filed under the tiles of an area.
 
     A point is inside a zone if a ray from it to the east crosses an odd number of the zone's
-    edges. A tile therefore needs only those edges that pass through its row at or east of it.
-    The tiles on the border reach outwards without end, so points beyond the area work too.
+    edges. Only the edges that touch the point's tile have to be tested. East of the tile's column
+    the boundary runs in loops, and a loop is crossed an odd number of times if just one of its two
+    ends lies north of the point. So it is enough to count the *exits* north of the point: the
+    eastern ends of the edges that leave the column. Those of other tiles are counted in advance.
 
     `zones` has a `zone_id` and a `boundary`, an array of `lon` and `lat` corners. A boundary that
-    is null, has a missing coordinate or has fewer than three corners holds nothing.
+    is null, has a missing coordinate or has fewer than three corners holds nothing. The tiles on
+    the border reach outwards without end, so points and zones beyond the area work too.
     """
 
     def __init__(
-        self, zones: DataFrame, latitudes: tuple[float, float], longitudes: tuple[float, float]
+        self,
+        zones: DataFrame,
+        latitudes: tuple[float, float],
+        longitudes: tuple[float, float],
+        tiles_per_side: int = TILES_PER_SIDE,
     ):
         self._latitudes = latitudes
         self._longitudes = longitudes
-        self._tiles = Lookup(materialize(self._file_edges(_edges(zones))))
+        self._tiles_per_side = tiles_per_side
+        self._tiles = Lookup(checkpoint(self._file_edges(_edges(zones))))
 
     def locate(self, points: DataFrame, latitude: str, longitude: str, name: str) -> DataFrame:
         """Add the column `name`: the lowest id of a zone that holds the point, or null."""
         y, x = F.col(latitude), F.col(longitude)
 
-        def crossed(edge: Column) -> Column:
+        def flips(edge: Column) -> Column:
             along = F.try_divide((edge.x2 - edge.x1) * (y - edge.y1), edge.y2 - edge.y1)
-            return ((edge.y1 > y) != (edge.y2 > y)) & (x < edge.x1 + along)
+            is_crossed = ((edge.y1 > y) != (edge.y2 > y)) & (x < edge.x1 + along)
+            return is_crossed != (edge.exits & (edge.y2 > y))
+
+        def holds_point(zone: Column) -> Column:
+            return F.size(F.filter(zone.edges, flips)) % 2 != zone.odd_exits
 
-        holders = F.filter("_zones", lambda zone: F.size(F.filter(zone.edges, crossed)) % 2 == 1)
         tiled = points.withColumns({"_row": self._row(y), "_column": self._column(x)})
         return (
             self._tiles.attach(tiled, ["_row", "_column"])
-            .withColumn(name, F.array_min(holders["zone_id"]))
+            .withColumn(name, F.array_min(F.filter("_zones", holds_point)["zone_id"]))
             .drop("_row", "_column", "_zones")
         )
 
     def _row(self, latitude: Column) -> Column:
-        return _tile(latitude, self._latitudes, _TILE_ROWS)
+        return self._tile(latitude, *self._latitudes)
 
     def _column(self, longitude: Column) -> Column:
-        return _tile(longitude, self._longitudes, _TILE_COLUMNS)
+        return self._tile(longitude, *self._longitudes)
 
-    def _file_edges(self, edges: DataFrame) -> DataFrame:
-        def reaches_tile(edge: Column) -> Column:
-            return self._column(F.greatest(edge.x1, edge.x2)) >= F.col("_column")
+    def _tile(self, value: Column, low: float, high: float) -> Column:
+        index = F.floor((value - low) * (self._tiles_per_side / (high - low)))
+        return F.greatest(F.lit(0), F.least(F.lit(self._tiles_per_side - 1), index)).cast("int")
 
-        zone = F.struct("zone_id", F.filter("edges", reaches_tile).alias("edges"))
-        rows = F.sequence(self._row(F.least("y1", "y2")), self._row(F.greatest("y1", "y2")))
+    def _file_edges(self, edges: DataFrame) -> DataFrame:
+        extents = {
+            "west": self._column(F.col("x1")),
+            "east": self._column(F.col("x2")),
+            "south": self._row(F.least("y1", "y2")),
+            "north": self._row(F.greatest("y1", "y2")),
+        }
+        # A column has an even number of exits. From the row of the first, third or fifth of their
+        # edges up to that of the next, an odd number of those edges lies wholly further north.
+        northwards = Window.partitionBy("_column", "zone_id", "exits").orderBy("south")
+        opens = F.col("exits") & (F.row_number().over(northwards) % 2 == 1)
+        edge = F.when(F.col("_row") <= F.col("north"), F.struct("x1", "y1", "x2", "y2", "exits"))
         return (
-            edges.withColumn("_row", F.explode(rows))
-            .repartition("_row")
-            .groupBy("_row", "zone_id")
+            edges.withColumns(extents)
+            .withColumn("_column", F.explode(F.sequence("west", "east")))
+            .withColumn("exits", F.col("_column") < F.col("east"))
+            .repartition("_column")
+            .withColumn("odd_through", F.when(opens, F.lead("south").over(northwards) - 1))
+            .withColumn("_row", F.explode(F.sequence("south", F.greatest("north", "odd_through"))))
+            .groupBy("_row", "_column", "zone_id")
             .agg(
-                F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
-                self._column(F.min(F.least("x1", "x2"))).alias("west"),
-                self._column(F.max(F.greatest("x1", "x2"))).alias("east"),
+                F.count_if(F.col("_row") <= F.col("odd_through")).alias("odd_exits"),
+                F.collect_list(edge).alias("edges"),
             )
-            .withColumn("_column", F.explode(F.sequence("west", "east")))
             .groupBy("_row", "_column")
-            .agg(F.collect_list(zone).alias("_zones"))
+            .agg(F.collect_list(F.struct("zone_id", "odd_exits", "edges")).alias("_zones"))
         )
 
 
-def _tile(value: Column, extent: tuple[float, float], tiles: int) -> Column:
-    low, high = extent
-    index = F.floor((value - low) * (tiles / (high - low)))
-    return F.greatest(F.lit(0), F.least(F.lit(tiles - 1), index))
-
-
 def _edges(zones: DataFrame) -> DataFrame:
+    """Each edge of each polygon, from its western end `x1`, `y1` to its eastern end `x2`, `y2`."""
     corners = F.col("boundary")
     is_whole = F.forall(corners, lambda corner: F.isnotnull(corner.lon) & F.isnotnull(corner.lat))
 
-    def edge_from(start: Column, position: Column) -> Column:
-        end = F.get(corners, (position + 1) % F.size(corners))
-        ends = {"x1": start.lon, "y1": start.lat, "x2": end.lon, "y2": end.lat}
-        return F.struct(*(value.alias(name) for name, value in ends.items()))
-
-    polygons = zones.filter((F.size(corners) >= 3) & is_whole)
-    return polygons.select("zone_id", F.inline(F.transform(corners, edge_from)))
+    def edge_from(corner: Column, position: Column) -> Column:
+        following = F.get(corners, (position + 1) % F.size(corners))
+        ends = [F.struct(end.lon.alias("x"), end.lat.alias("y")) for end in (corner, following)]
+        return F.struct(F.least(*ends).alias("west"), F.greatest(*ends).alias("east"))
+
+    return (
+        zones.filter((F.size(corners) >= 3) & is_whole)
+        .select("zone_id", F.inline(F.transform(corners, edge_from)))
+        .select("zone_id", "west.*", "east.*")
+        .toDF("zone_id", "x1", "y1", "x2", "y2")
+    )

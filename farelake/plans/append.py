@@ -2,20 +2,18 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelake.operators.cleaning import (
     DEFAULT_LIMITS,
     QualityLimits,
-    clean_trips,
-    pickup_dates,
+    derive_attributes,
+    valid_rows,
 )
-from farelake.operators.joins import null_safe_join
+from farelake.operators.copies import drop_copies, new_trips
+from farelake.operators.footprint import Footprint
 from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions, build_gold
-from farelake.schema import TRIP_KEY
 from farelake.sources.layers import (
     Written,
     append_rows,
@@ -37,38 +35,26 @@ class RefreshReport:
     months: list[str]
 
 
-def months_of(dates: list[date]) -> list[str]:
-    """The `yyyy-MM` months that the dates fall in."""
-    return sorted({day.isoformat()[:7] for day in dates})
-
-
-def picked_up_on(silver: DataFrame, dates: list[date]) -> DataFrame:
-    """The stored trips of some days. Other months are not read, and other days not shuffled."""
-    in_months = F.col("pickup_month").isin(months_of(dates))
-    return silver.filter(in_months & F.col("pickup_date").isin(dates))
-
-
 def append_new_trips(
-    raw: DataFrame, silver_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+    raw: DataFrame,
+    silver_dir: str,
+    limits: QualityLimits = DEFAULT_LIMITS,
+    footprint: Footprint | None = None,
 ) -> Written:
     """Append the valid trips of `raw` whose key silver doesn't have yet.
 
     What is new is decided against the layer itself, so repeating a finished or a stopped call
-    adds no trip twice.
+    adds no trip twice. A caller that has taken the `footprint` of `raw` can pass it on.
     """
-    return _append_new_trips(raw, pickup_dates(raw), silver_dir, limits)
-
-
-def _append_new_trips(
-    raw: DataFrame, dates: list[date], silver_dir: str, limits: QualityLimits
-) -> Written:
     spark = raw.sparkSession
-    trips = clean_trips(raw, limits)
+    valid = valid_rows(raw, limits)
     if Storage(spark).exists(silver_dir):
         finish_stopped_rewrites(spark, silver_dir, "pickup_month")
-        stored = picked_up_on(read_silver(spark, silver_dir), dates)
-        trips = null_safe_join(trips, stored.select(*TRIP_KEY), TRIP_KEY, "left_anti")
-    return append_rows(cluster_by_day(trips), silver_dir, "pickup_month")
+        stored = (footprint or Footprint(raw)).narrow(read_silver(spark, silver_dir))
+        trips = new_trips(valid, stored)
+    else:
+        trips = drop_copies(valid)
+    return append_rows(cluster_by_day(derive_attributes(trips)), silver_dir, "pickup_month")
 
 
 def backfill_month(
@@ -106,9 +92,9 @@ def refresh_gold(
     left_stale = set(storage.read_json(note, default=[]))
 
     raw = read_raw(spark, raw_dir, month)
-    dates = pickup_dates(raw)
-    storage.write_json(note, sorted(left_stale.union(months_of(dates))))
-    added = _append_new_trips(raw, dates, silver_dir, limits)
+    footprint = Footprint(raw)
+    storage.write_json(note, sorted(left_stale.union(footprint.months)))
+    added = append_new_trips(raw, silver_dir, limits, footprint)
 
     report = RefreshReport(added.rows, sorted(left_stale.union(added.partitions)))
     if report.months:

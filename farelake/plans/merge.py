@@ -10,12 +10,11 @@ from farelake.operators.cleaning import (
     DEFAULT_LIMITS,
     QualityLimits,
     derive_attributes,
-    drop_copies,
-    pickup_dates,
     valid_rows,
 )
+from farelake.operators.copies import drop_copies_and_match
+from farelake.operators.footprint import Footprint
 from farelake.operators.joins import null_safe_join
-from farelake.plans.append import picked_up_on
 from farelake.schema import TRIP_KEY
 from farelake.sources.layers import (
     append_rows,
@@ -30,6 +29,8 @@ from farelake.sources.layers import (
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -50,14 +51,14 @@ def find_changes(
     trip only if it was loaded strictly later, and takes over that trip's id if it has one.
     """
     latest = (F.desc("ingestion_timestamp"), F.asc_nulls_last("payment_type"))
-    incoming = derive_attributes(drop_copies(valid_rows(raw, limits), prefer=latest))
+    incoming = valid_rows(raw, limits)
     inherited = {"trip_id"}.intersection(stored.columns).difference(incoming.columns)
     known = stored.select(*TRIP_KEY, *inherited, F.col("ingestion_timestamp").alias("_stored_at"))
     action = F.when(F.isnull("_stored_at"), "inserted").when(
         F.col("ingestion_timestamp") > F.col("_stored_at"), "updated"
     )
     return (
-        null_safe_join(incoming, known, TRIP_KEY, "left")
+        derive_attributes(drop_copies_and_match(incoming, known, prefer=latest))
         .withColumn("merge_action", action)
         .filter(F.isnotnull("merge_action"))
         .drop("_stored_at")
@@ -79,32 +80,36 @@ def merge_into_silver(
     """
     finish_stopped_rewrites(spark, silver_dir, "pickup_month")
     raw, stored = read_raw(spark, raw_dir, month), read_whole_silver(spark, silver_dir)
-    found = find_changes(raw, picked_up_on(stored, pickup_dates(raw)), limits)
+    found = find_changes(raw, Footprint(raw).narrow(stored), limits)
     logged = replace_table(cluster_by_day(found), changes_dir, "pickup_month")
 
     changes = spark.read.schema(found.schema).parquet(changes_dir)
     updates = changes.filter(F.col("merge_action") == "updated")
     updates_per_month = count_by(updates, "pickup_month")
-    rewritten = list(updates_per_month)
+    rewritten, updated = list(updates_per_month), sum(updates_per_month.values())
     appended = [name for name in logged.partitions if name not in updates_per_month]
     is_rewritten = F.col("pickup_month").isin(rewritten)
     trips = changes.drop("merge_action")
 
     if rewritten:
-        kept = null_safe_join(
-            stored.filter(is_rewritten), updates.select(*TRIP_KEY), TRIP_KEY, "left_anti"
-        )
+        kept = _without(stored.filter(is_rewritten), updates.select(*TRIP_KEY), updated)
         merged = kept.unionByName(trips.filter(is_rewritten), allowMissingColumns=True)
-        rewrite_partitions(cluster_by_day(merged), silver_dir, "pickup_month")
+        rewrite_partitions(merged, silver_dir, "pickup_month")
     if appended:
         append_rows(trips.filter(~is_rewritten), silver_dir, "pickup_month")
 
-    updated = sum(updates_per_month.values())
     report = MergeReport(logged.rows - updated, updated, rewritten, appended)
     log.info("Merged into %s: %s", silver_dir, report)
     return report
 
 
+def _without(trips: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """The other trips, arranged for writing. A few keys are taken out without any shuffle."""
+    if key_count <= MAX_BROADCAST_KEYS:
+        return null_safe_join(trips, F.broadcast(keys), TRIP_KEY, "left_anti")
+    return cluster_by_day(null_safe_join(trips, keys, TRIP_KEY, "left_anti"))
+
+
 def with_merge_actions(silver: DataFrame, changes_dir: str) -> DataFrame:
     """Label each silver trip inserted, updated or kept, by the change log of a merge."""
     schema = silver.select(*TRIP_KEY, F.lit("").alias("merge_action")).schema

@@ -4,17 +4,10 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from farelake.functions.times import month_of
-from farelake.operators.cleaning import (
-    DEFAULT_LIMITS,
-    QualityLimits,
-    derive_attributes,
-    drop_copies,
-    valid_rows,
-)
-from farelake.schema import PICKUP_TIME
+from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits, clean_trips, raw_pickup_time
 from farelake.sources.layers import (
     cluster_by_day,
     count_by,
@@ -44,7 +37,7 @@ def restate_months(
     months: Sequence[str] | None = None,
     limits: QualityLimits = DEFAULT_LIMITS,
 ) -> RestateReport:
-    """Replace `months` of silver, by default all delivered ones, by the raw trips picked up in them.
+    """Replace `months` of silver, by default all delivered ones, by their trips in the raw layer.
 
     Every delivery holds a few pickups of other months, from late rows and wrong clocks. Writing
     those too would replace a whole stored month by a handful of trips, so they go to `stray_dir`.
@@ -52,14 +45,14 @@ def restate_months(
     finish_stopped_rewrites(spark, silver_dir, "pickup_month")
     raw = read_raw(spark, raw_dir)
     months = sorted(count_by(raw, "ref_month") if months is None else months)
-    valid = valid_rows(raw, limits)
-    is_restated = month_of(PICKUP_TIME).isin(months)
-
-    def trips(condition: Column) -> DataFrame:
-        return cluster_by_day(derive_attributes(drop_copies(valid.filter(condition))))
-
-    strays = replace_table(trips(~is_restated), stray_dir, "pickup_month")
-    restated = replace_partitions(trips(is_restated), silver_dir, "pickup_month", months)
+    is_restated = month_of(raw_pickup_time()).isin(months)
+    inside, outside = (
+        cluster_by_day(clean_trips(raw.filter(chosen), limits))
+        for chosen in (is_restated, ~is_restated)
+    )
+
+    strays = replace_table(outside, stray_dir, "pickup_month")
+    restated = replace_partitions(inside, silver_dir, "pickup_month", even_if_empty=months)
     report = RestateReport(months, restated.rows, strays.rows)
     log.info("Restated %s: %s", silver_dir, report)
     return report

@@ -5,10 +5,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import quoted
 from farelake.functions.file_names import DELIVERY_SUFFIX, delivery_month
 from farelake.functions.times import utc_wall_clock
 from farelake.schema import LINEAGE_TYPES, RAW_SOURCE_COLUMNS
@@ -41,8 +43,9 @@ def read_delivery(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         for path, header in zip(paths, pool.map(Storage(spark).first_line, paths), strict=True):
             layouts[_column_names(header)].append(path)
 
-    scans = [_scan(spark, names, files) for names, files in layouts.items()]
-    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), scans)
+    columns = list(dict.fromkeys(chain(RAW_SOURCE_COLUMNS, *layouts)))
+    scans = [_scan(spark, files, names, columns) for names, files in layouts.items()]
+    rows = reduce(DataFrame.union, scans).withColumn("source_file", _as_written("source_file"))
     return rows.withColumns(
         {
             "ingestion_timestamp": utc_wall_clock(F.current_timestamp()),
@@ -61,17 +64,17 @@ def _column_names(header: str | None) -> tuple[str, ...]:
     return tuple(names)
 
 
-def _scan(spark: SparkSession, names: tuple[str, ...], paths: list[str]) -> DataFrame:
+def _scan(
+    spark: SparkSession, paths: list[str], names: tuple[str, ...], columns: list[str]
+) -> DataFrame:
+    """The `columns` and the `source_file` of files whose header has these `names`."""
     schema = ", ".join(f"field_{position} string" for position in range(len(names)))
     lines = spark.read.csv([literal_path(path) for path in paths], schema=schema, header=True)
-    columns = list(dict.fromkeys(RAW_SOURCE_COLUMNS + names))
-    values = [
-        f"field_{names.index(name)}" if name in names else F.lit(None).cast("string")
-        for name in columns
-    ]
-    return lines.select(*values, _file_name()).toDF(*columns, "source_file")
+    fields = {name: f"field_{names.index(name)}" for name in names}
+    values = [f"{fields.get(name, 'string(NULL)')} AS {quoted(name)}" for name in columns]
+    return lines.selectExpr(*values, "_metadata.file_name AS source_file")
 
 
-def _file_name() -> Column:
-    """The name as written. Spark gives it percent-encoded, but with `+` standing for itself."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _as_written(path: str) -> Column:
+    """Spark gives paths and names percent-encoded, but with `+` standing for itself."""
+    return F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))

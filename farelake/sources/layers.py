@@ -9,12 +9,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.schema import RAW_SCHEMA, SILVER_SCHEMA
+from farelake.schema import COORDINATES, DROPOFF_TIME, PICKUP_TIME, RAW_SCHEMA, SILVER_SCHEMA
 from farelake.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
-MAX_ROWS_PER_FILE = 10_000_000
+# These columns hardly ever repeat a value, so Parquet would build a dictionary only to discard it.
+_NEARLY_UNIQUE = ("trip_id", PICKUP_TIME, DROPOFF_TIME, *COORDINATES, "avg_speed_mph")
+
+PARQUET_OPTIONS = {
+    "maxRecordsPerFile": 10_000_000,
+    **{f"parquet.enable.dictionary#{name}": False for name in _NEARLY_UNIQUE},
+}
 
 
 @dataclass(frozen=True)
@@ -72,9 +78,7 @@ def _write(rows: DataFrame, folder: str, column: str, mode: str, scope: str = "s
     observed = rows.observe(
         observation, F.count("*").alias("rows"), F.collect_set(column).alias("partitions")
     )
-    writer = observed.write.options(
-        maxRecordsPerFile=MAX_ROWS_PER_FILE, partitionOverwriteMode=scope
-    )
+    writer = observed.write.options(**PARQUET_OPTIONS, partitionOverwriteMode=scope)
     writer.parquet(folder, mode=mode, partitionBy=column)
     seen = observation.get
     return Written(seen["rows"], sorted(seen["partitions"]))
@@ -115,7 +119,7 @@ def rewrite_partitions(rows: DataFrame, folder: str, column: str) -> None:
     spark = rows.sparkSession
     storage = Storage(spark)
     with storage.recovery_folder(f"{folder}/_rewrites") as saved:
-        rows.write.parquet(f"{saved}/rows")
+        rows.write.options(**PARQUET_OPTIONS).parquet(f"{saved}/rows")
         storage.write_json(f"{saved}/pending.json", True)
         _publish_rewrite(spark, saved, folder, column)
 

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.sources.storage import Storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,13 +36,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table that lasts as long as the application.
 
     That is compact, lets readers skip columns, and gives the optimizer the true size of the rows
-    in place of an estimate when it chooses how to join them.
+    when it chooses how to join them. It can also be handed to another session, the `reader`.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = Storage(spark).folder_until_exit(shared_folder(spark))
+    rows.write.parquet(folder, mode="append")
+    return (reader or spark).read.schema(rows.schema).parquet(folder)

@@ -96,12 +96,16 @@ class Storage:
         context = self._hadoop.FileContext.getFileContext(system.getUri(), self._settings)
         context.rename(origin, destination, options)
 
+    def _new_folder(self, parent: str, prefix: str) -> tuple[str, Any, Any]:
+        folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        system, location = self._resolve(folder)
+        system.mkdirs(location)
+        return folder, system, location
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A new folder below `parent` that readers skip, removed again when the block ends."""
-        folder = f"{parent}/_writing-{uuid.uuid4().hex}"
-        system, location = self._resolve(folder)
-        system.mkdirs(location)
+        folder, system, location = self._new_folder(parent, "_writing-")
         try:
             yield folder
         finally:
@@ -110,12 +114,16 @@ class Storage:
     @contextmanager
     def recovery_folder(self, parent: str) -> Iterator[str]:
         """A new folder below `parent` that is removed only if the block succeeds."""
-        folder = f"{parent}/{uuid.uuid4().hex}"
-        system, location = self._resolve(folder)
-        system.mkdirs(location)
+        folder, system, location = self._new_folder(parent, "")
         yield folder
         system.delete(location, True)
 
+    def folder_until_exit(self, parent: str) -> str:
+        """A new folder below `parent` that is removed when the application ends."""
+        folder, system, location = self._new_folder(parent, "table-")
+        system.deleteOnExit(location)
+        return folder
+
     def read_json(self, path: str, default: Any = None) -> Any:
         """The value of a one-line JSON file, or `default` if there is no such file."""
         return json.loads(self.first_line(path)) if self.exists(path) else default

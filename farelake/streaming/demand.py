@@ -1,9 +1,6 @@
 """Streams of demand by time and place, whose keys keep growing with the calendar.
 
-Each batch stores its own partial figures under its batch number, beside the checkpoint. The months
-that it touches are then published anew from the partial figures of all batches. No table is read
-in order to be overwritten, so a batch can be replayed from any point. Published tables are
-partitioned by `period`.
+Each batch is summed up on its own and then folded into a table partitioned by `period`, a month.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,32 +20,14 @@ from farelake.functions.times import (
 )
 from farelake.operators.timelines import chain_spans, slot_of
 from farelake.schema import PICKUP_TIME
-from farelake.sources.layers import replace_partitions
+from farelake.sources.layers import replace_partitions, replace_table
+from farelake.streaming.folding import PERIOD, fold_batch
 from farelake.streaming.runner import CATCH_UP, Pace, silver_stream, start
 
-# The period of spells that come close to the start or end of a month.
+# The period of spells that a trip of another month could extend.
 _MONTH_EDGES = "month_edges"
 
 
-def _record_partials(
-    partials: DataFrame, time: Column | str, batch_id: int, checkpoint_dir: str
-) -> DataFrame:
-    """Store a batch's partial figures, and return those of all batches for the same months."""
-    folder = f"{checkpoint_dir}/partials"
-    dated = partials.withColumn("period", month_of(time))
-    written = replace_partitions(dated, f"{folder}/batch_id={batch_id}", "period")
-    recorded = partials.sparkSession.read.schema(dated.schema).parquet(folder)
-    return recorded.filter(F.col("period").isin(written.partitions))
-
-
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
-def _slot_start(seconds: int) -> Column:
-    return floor_div(epoch_seconds(PICKUP_TIME), seconds) * seconds
-
-
 def stream_hourly_demand(
     spark: SparkSession,
     silver_dir: str,
@@ -67,20 +46,20 @@ def stream_hourly_demand(
     is_late = delay > F.make_dt_interval(hours=F.lit(allowed_delay_hours))
     hour = from_epoch_seconds(_slot_start(SECONDS_PER_HOUR)).alias("window_start")
 
+    def add_up(hours: DataFrame) -> DataFrame:
+        sums = _sums("trip_count", "total_revenue", "late_count")
+        return hours.groupBy("window_start", PERIOD).agg(*sums)
+
     def store_batch(trips: DataFrame, batch_id: int) -> None:
         late = trips.filter(is_late).hint("rebalance")
         late.write.parquet(f"{late_dir}/batch_id={batch_id}", mode="overwrite")
-        partials = trips.groupBy(hour).agg(
+        hours = trips.groupBy(hour).agg(
             F.count_if(~is_late).alias("trip_count"),
             F.sum(F.when(is_late, 0.0).otherwise(F.col("total_amount"))).alias("total_revenue"),
             F.count_if(is_late).alias("late_count"),
         )
-        hours = (
-            _record_partials(partials, "window_start", batch_id, checkpoint_dir)
-            .groupBy("window_start", "period")
-            .agg(*_sums("trip_count", "total_revenue", "late_count"))
-        )
-        replace_partitions(hours, table_dir, "period")
+        figures = hours.withColumn(PERIOD, month_of("window_start"))
+        fold_batch(figures, add_up, batch_id, table_dir, checkpoint_dir)
 
     return start(silver_stream(spark, silver_dir, pace), store_batch, checkpoint_dir, pace)
 
@@ -103,20 +82,20 @@ def stream_rolling_demand(
     latest = F.col("slide_start")
     starts = F.sequence(latest - slide * (slides_per_window - 1), latest, F.lit(slide))
 
+    def add_up(windows: DataFrame) -> DataFrame:
+        sums = _sums("trip_count", "total_revenue")
+        return windows.groupBy("window_start", *PICKUP_CELL, PERIOD).agg(*sums)
+
     def store_batch(trips: DataFrame, batch_id: int) -> None:
-        partials = (
+        figures = (
             trips.groupBy(_slot_start(slide).alias("slide_start"), *cell_of("pickup", precision))
             .agg(F.count("*").alias("trip_count"), F.sum("total_amount").alias("total_revenue"))
             .withColumn("start_second", F.explode(starts))
             .withColumn("window_start", from_epoch_seconds("start_second"))
-            .drop("slide_start", "start_second")
-        )
-        windows = (
-            _record_partials(partials, "window_start", batch_id, checkpoint_dir)
-            .groupBy("window_start", *PICKUP_CELL, "period")
-            .agg(*_sums("trip_count", "total_revenue"))
+            .select("window_start", *PICKUP_CELL, "trip_count", "total_revenue")
+            .withColumn(PERIOD, month_of("window_start"))
         )
-        replace_partitions(windows, table_dir, "period")
+        fold_batch(figures, add_up, batch_id, table_dir, checkpoint_dir)
 
     return start(silver_stream(spark, silver_dir, pace), store_batch, checkpoint_dir, pace)
 
@@ -133,54 +112,61 @@ def stream_busy_spells(
 ) -> StreamingQuery:
     """Keep the spells in which a pickup cell never waited more than `max_gap_seconds` for a trip.
 
-    A late trip can join two spells, and a spell can last for months. Spells are therefore found
-    within each touched month first. Those near a month's edge, a few per cell, are stored apart
-    and chained across all months, so no batch reads the whole history.
+    A late trip can join two spells, so those with fewer than `min_trips` are remembered too,
+    beside the checkpoint. A spell is stored under its month if no trip of another month can reach
+    it. The rest, a few per cell and month, form one further period that every batch revisits.
     """
     max_gap = max_gap_seconds * MICROS_PER_SECOND
-    pieces_dir = f"{checkpoint_dir}/pieces"
-    earliest_link = month_of(from_epoch_micros(F.col("first_at") - max_gap))
-    latest_link = month_of(from_epoch_micros(F.col("last_at") + max_gap))
+    all_spells_dir = f"{checkpoint_dir}/all_spells"
 
     def store_batch(trips: DataFrame, batch_id: int) -> None:
-        slots = _record_partials(
-            _pickup_slots(trips, max_gap, precision),
-            from_epoch_micros("first_at"),
+        slots = _pickup_slots(trips, max_gap, precision)
+        periods = fold_batch(
+            slots,
+            lambda spans: _join_spans(spans, max_gap),
             batch_id,
+            all_spells_dir,
             checkpoint_dir,
+            shared_periods=[_MONTH_EDGES],
         )
-        found = _join_spans(slots, [*PICKUP_CELL, "period"], max_gap).withColumn(
-            "at_edge", earliest_link != latest_link
-        )
-        months = replace_partitions(found, pieces_dir, "period").partitions
-        if not months:
-            return
-
-        pieces = spark.read.schema(found.schema).parquet(pieces_dir)
-        inside = pieces.filter(~F.col("at_edge") & F.col("period").isin(months)).drop("at_edge")
-        across = _join_spans(pieces.filter("at_edge"), list(PICKUP_CELL), max_gap)
         spells = (
-            inside.unionByName(across.withColumn("period", F.lit(_MONTH_EDGES)))
-            .filter(F.col("trip_count") >= min_trips)
+            spark.read.schema(slots.schema)
+            .parquet(all_spells_dir)
+            .filter(F.col(PERIOD).isin(periods) & (F.col("trip_count") >= min_trips))
             .select(
                 *PICKUP_CELL,
                 from_epoch_micros("first_at").alias("spell_start"),
                 from_epoch_micros("last_at").alias("spell_end"),
                 "trip_count",
                 "total_revenue",
-                "period",
+                PERIOD,
             )
         )
-        replace_partitions(spells, table_dir, "period", even_if_empty=months)
+        if batch_id == 0:
+            replace_table(spells, table_dir, PERIOD)
+        else:
+            replace_partitions(spells, table_dir, PERIOD, even_if_empty=periods)
 
     return start(silver_stream(spark, silver_dir, pace), store_batch, checkpoint_dir, pace)
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _slot_start(seconds: int) -> Column:
+    return floor_div(epoch_seconds(PICKUP_TIME), seconds) * seconds
+
+
 def _pickup_slots(trips: DataFrame, max_gap: int, precision: int) -> DataFrame:
     """One span for each cell and time slot, so that a busy cell shrinks before the shuffle."""
     return (
         trips.withColumn("at", epoch_micros(PICKUP_TIME))
-        .groupBy(*cell_of("pickup", precision), slot_of("at", max_gap).alias("slot"))
+        .groupBy(
+            *cell_of("pickup", precision),
+            F.col("pickup_month").alias(PERIOD),
+            slot_of("at", max_gap).alias("slot"),
+        )
         .agg(
             F.min("at").alias("first_at"),
             F.max("at").alias("last_at"),
@@ -191,14 +177,19 @@ def _pickup_slots(trips: DataFrame, max_gap: int, precision: int) -> DataFrame:
     )
 
 
-def _join_spans(spans: DataFrame, keys: list[str], max_gap: int) -> DataFrame:
+def _join_spans(spans: DataFrame, max_gap: int) -> DataFrame:
+    """Chain the spans of each cell into spells, each with the period that it is stored under."""
+    earliest_link = month_of(from_epoch_micros(F.col("first_at") - max_gap))
+    latest_link = month_of(from_epoch_micros(F.col("last_at") + max_gap))
+    period = F.when(earliest_link == latest_link, latest_link).otherwise(_MONTH_EDGES)
     return (
-        chain_spans(spans, keys, max_gap)
-        .groupBy(*keys, "chain_no")
+        chain_spans(spans, PICKUP_CELL, max_gap)
+        .groupBy(*PICKUP_CELL, "chain_no")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             *_sums("trip_count", "total_revenue"),
         )
         .drop("chain_no")
+        .withColumn(PERIOD, period)
     )

@@ -35,7 +35,8 @@ def stream_peak_hours(
     The state has one row per month with all 24 counts, so a changed month can be ranked afresh.
     """
     counts = F.array(*(F.count_if(F.col("pickup_hour") == hour) for hour in range(24)))
-    months = silver_stream(spark, silver_dir, pace).groupBy("pickup_month").agg(counts.alias("hours"))
+    trips = silver_stream(spark, silver_dir, pace)
+    months = trips.groupBy("pickup_month").agg(counts.alias("hours"))
 
     def store_batch(changed_months: DataFrame, _: int) -> None:
         hourly = changed_months.select(

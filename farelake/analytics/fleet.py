@@ -34,9 +34,10 @@ def concurrent_trips_by_day(trips: DataFrame) -> DataFrame:
     start, end = F.col("start"), F.col("end")
     days = F.sequence(floor_div(start, SECONDS_PER_DAY), floor_div(end - 1, SECONDS_PER_DAY))
     midnight = F.col("day") * SECONDS_PER_DAY
+    next_midnight = midnight + SECONDS_PER_DAY
     changes = F.array(
         F.struct(F.greatest(start, midnight).alias("second"), F.lit(1).alias("change")),
-        F.struct(F.least(end, midnight + SECONDS_PER_DAY).alias("second"), F.lit(-1).alias("change")),
+        F.struct(F.least(end, next_midnight).alias("second"), F.lit(-1).alias("change")),
     )
     so_far = Window.partitionBy("day").orderBy("second")
     return (

@@ -54,10 +54,10 @@ def daily_revenue_trend(trips: DataFrame) -> DataFrame:
 
 
 def anomaly_days(trips: DataFrame, low: float = 0.5, high: float = 1.5) -> DataFrame:
-    """Each day's trips against the median of the same weekday that month, to find storms and fairs."""
+    """Each day's trips against the month's median for its weekday, to find storms and fairs."""
     usual = F.median("trip_count").over(Window.partitionBy("month", F.dayofweek("pickup_date")))
     ratio = F.try_divide("trip_count", "usual_trips")
-    status = F.when(ratio < low, "low").when(ratio > high, "high").when(F.isnotnull(ratio), "normal")
+    status = F.when(ratio < low, "low").when(ratio > high, "high").when(ratio >= low, "normal")
     return (
         _whole_months_by_day(trips)
         .select("pickup_date", "trip_count", usual.alias("usual_trips"))

@@ -1,11 +1,11 @@
 """Trips that could have shared a cab."""
 
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import id_of_least
 from farelake.functions.geo import latitude_reach, longitude_reach, unit_vector, within_metres
 from farelake.functions.times import MICROS_PER_SECOND, epoch_micros
 from farelake.operators.joins import salted_join
@@ -19,19 +19,24 @@ _ENDS = ("pickup", "dropoff")
 # Widens the search for candidates a little, so that rounding cannot lose one on the very limit.
 _REACH_MARGIN = 1.000001
 
+# The block sizes to choose from, and how many departures a block may hold on average.
+_BLOCK_SIZES = (2.0, 4.0, 8.0, 12.0, 16.0, 32.0)
+_DEPARTURES_PER_BLOCK = 10
+
 
 @dataclass(frozen=True)
 class SharingRules:
     """When two trips are partners, and how the search for them is cut up.
 
     Blocks measure `block_size` times the limits. Smaller ones suit denser traffic: they mean fewer
-    comparisons, but each departure is sent to more of them. The result is the same.
+    comparisons, but each departure is sent to more of them. The result is the same. Without a
+    size, one is chosen to suit the trips.
     """
 
     max_seconds: int = 300
     max_metres: float = 300.0
     seats: int = 6
-    block_size: float = 5.0
+    block_size: float | None = None
     departures_per_task: int = 5_000
 
 
@@ -66,11 +71,51 @@ def shareable_trips(trips: DataFrame, rules: SharingRules = DEFAULT_SHARING_RULE
     offers = further.filter("trip_id != first_id").select(
         F.inline(F.array(offer("trip_id", "first_id"), offer("first_id", "trip_id")))
     )
-    return (
-        offers.union(matches.select("first_id", "partner_count", "nearest"))
-        .groupBy("trip_id", "partner_count")
-        .agg(F.min("nearest")["partner_id"].alias("best_partner_id"))
+    in_company = offers.groupBy("trip_id", "partner_count").agg(
+        F.min("nearest")["partner_id"].alias("best_partner_id")
     )
+    alone = matches.filter("key_rows = 1").select("first_id", "partner_count", "nearest.partner_id")
+    return in_company.union(alone)
+
+
+@dataclass(frozen=True)
+class _Axis:
+    """The pickup time or a coordinate: how far a partner can be along it, and a unit of length."""
+
+    name: str
+    reach: Column
+    unit: float
+
+    def block(self, size: float, direction: int = 0) -> Column:
+        """A departure's own block, or with a direction of -1 or 1 the farthest within reach."""
+        position = F.col(self.name)
+        if direction:
+            position += self.reach * (direction * _REACH_MARGIN)
+        return F.floor(position / (self.unit * size))
+
+
+def _axes(rules: SharingRules) -> list[_Axis]:
+    max_gap = rules.max_seconds * MICROS_PER_SECOND
+    degrees = latitude_reach(rules.max_metres)
+    axes = [_Axis("at", F.lit(max_gap), max(max_gap, 1))]
+    for end in _ENDS:
+        sideways = longitude_reach(f"{end}_latitude", rules.max_metres)
+        axes.append(_Axis(f"{end}_latitude", F.lit(degrees), degrees))
+        axes.append(_Axis(f"{end}_longitude", sideways, degrees))
+    return axes
+
+
+def _home_block(axes: list[_Axis], size: float) -> Column:
+    return F.xxhash64(*(axis.block(size) for axis in axes))
+
+
+def _suitable_block_size(departures: DataFrame, axes: list[_Axis]) -> float:
+    """The largest size at which the blocks in use hold only a few departures each."""
+    in_use = (F.approx_count_distinct(_home_block(axes, size), 0.15) for size in _BLOCK_SIZES)
+    total, *blocks = departures.agg(F.count("*"), *in_use).first()
+    sizes = zip(_BLOCK_SIZES, blocks, strict=True)
+    roomy = (size for size, count in sizes if total <= count * _DEPARTURES_PER_BLOCK)
+    return max(roomy, default=min(_BLOCK_SIZES))
 
 
 def _nearby_departures(departures: DataFrame, rules: SharingRules) -> DataFrame:
@@ -80,27 +125,17 @@ def _nearby_departures(departures: DataFrame, rules: SharingRules) -> DataFrame:
     those within its reach. Blocking on both ends keeps a busy cab rank from being one block, and a
     block that is crowded all the same is split over several tasks.
     """
-    max_gap = rules.max_seconds * MICROS_PER_SECOND
-    degrees = latitude_reach(rules.max_metres)
-    axes = {"at": (F.lit(max_gap), max(max_gap, 1))}
-    for end in _ENDS:
-        axes[f"{end}_latitude"] = (F.lit(degrees), degrees)
-        axes[f"{end}_longitude"] = (longitude_reach(f"{end}_latitude", rules.max_metres), degrees)
-
-    def block(axis: str, direction: int) -> Column:
-        reach, unit = axes[axis]
-        position = F.col(axis) + reach * (direction * _REACH_MARGIN)
-        return F.floor(position / (unit * rules.block_size))
-
+    axes = _axes(rules)
+    size = rules.block_size or _suitable_block_size(departures, axes)
     visitors = departures
     for axis in axes:
-        in_reach = F.sequence(block(axis, -1), block(axis, 1))
-        visitors = visitors.withColumn(f"{axis}_block", F.explode(in_reach))
+        in_reach = F.sequence(axis.block(size, -1), axis.block(size, 1))
+        visitors = visitors.withColumn(f"{axis.name}_block", F.explode(in_reach))
     visitors = visitors.select(
-        F.xxhash64(*(f"{axis}_block" for axis in axes)).alias("block"), *departures.columns
+        F.xxhash64(*(f"{axis.name}_block" for axis in axes)).alias("block"), *departures.columns
     )
     residents = departures.select(
-        F.xxhash64(*(block(axis, 0) for axis in axes)).alias("block"),
+        _home_block(axes, size).alias("block"),
         *(F.col(name).alias(f"other_{name}") for name in departures.columns),
     )
     sizes = residents.groupBy("block").agg(F.count("*").alias("key_rows"))
@@ -108,22 +143,22 @@ def _nearby_departures(departures: DataFrame, rules: SharingRules) -> DataFrame:
         residents, visitors, ["block"], sizes, "other_first_id", rules.departures_per_task
     )
 
+    def apart(name: str) -> Column:
+        return F.abs(F.col(name) - F.col(f"other_{name}"))
+
     def is_near(end: str) -> Column:
-        own, other = (
-            unit_vector(f"{side}{end}_latitude", f"{side}{end}_longitude") for side in ("", "other_")
-        )
+        own = unit_vector(f"{end}_latitude", f"{end}_longitude")
+        other = unit_vector(f"other_{end}_latitude", f"other_{end}_longitude")
         return within_metres(own, other, rules.max_metres)
 
-    def is_in_reach(axis: str) -> Column:
-        return F.abs(F.col(axis) - F.col(f"other_{axis}")) <= axes[axis][0] * _REACH_MARGIN
-
     # The cheap tests come first and spare most candidates the trigonometry.
-    return candidates.withColumn("gap", F.abs(F.col("at") - F.col("other_at"))).filter(
-        (F.col("gap") <= max_gap)
+    max_degrees = latitude_reach(rules.max_metres) * _REACH_MARGIN
+    return candidates.withColumn("gap", apart("at")).filter(
+        (F.col("gap") <= rules.max_seconds * MICROS_PER_SECOND)
+        & (apart("dropoff_latitude") <= max_degrees)
+        & (apart("pickup_latitude") <= max_degrees)
         & ((F.col("first_id") != F.col("other_first_id")) | (F.col("key_rows") > 1))
         & (F.col("passenger_count") + F.col("other_passenger_count") <= rules.seats)
-        & is_in_reach("dropoff_latitude")
-        & is_in_reach("pickup_latitude")
         & is_near("dropoff")
         & is_near("pickup")
     )
@@ -132,18 +167,17 @@ def _nearby_departures(departures: DataFrame, rules: SharingRules) -> DataFrame:
 def _count_partners(nearby: DataFrame) -> DataFrame:
     """Fold the partners of a departure into one row, in the task that finds them.
 
-    Gap and id are packed into one number so that the running aggregate has a fixed size. Spark
-    then adds each match up as the join yields it, and matches are never stored or shuffled.
+    The running aggregate has a fixed size, so Spark adds each match up as the join yields it.
+    Matches are never stored or shuffled.
     """
     is_other = F.col("first_id") != F.col("other_first_id")
     gap = F.when(is_other, F.col("gap"))
-    gap_then_id = gap.cast("decimal(15,0)") * F.lit(Decimal(2**64)) + F.col("other_first_id")
     return (
         nearby.groupBy("first_id", "key_rows", *_DEPARTURE)
         .agg(
             F.sum(F.col("other_key_rows") - (~is_other).cast("int")).alias("partner_count"),
             F.min(gap).alias("gap"),
-            F.min_by("other_first_id", gap_then_id).alias("partner_id"),
+            id_of_least("other_first_id", gap).alias("partner_id"),
         )
         .withColumn("nearest", F.when(F.isnotnull("gap"), F.struct("gap", "partner_id")))
         .drop("gap", "partner_id")

@@ -21,7 +21,7 @@ _SUMMARY_SCHEMA = "trip_count bigint, routes binary, pickup_month string"
 def ticket_quantiles(
     trips: DataFrame, rank_error: float = 0.0002, precision: int = REGION_PRECISION
 ) -> DataFrame:
-    """The median and tail tickets of each pickup cell and month, within `rank_error` of the rank."""
+    """The median and tail tickets of each pickup cell and month, off by at most `rank_error`."""
     sketch = F.percentile_approx(
         "total_amount", list(MEDIAN_AND_TAILS.values()), round(1 / rank_error)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_of, any_of
+from farelake.functions.columns import all_of, any_of, fingerprint
 from farelake.functions.csv_fields import is_blank
 from farelake.functions.parsing import finite, parse_number, parse_time
 from farelake.functions.times import month_number, month_of
@@ -87,19 +87,19 @@ def invalid_share_per_file(
 def duplicate_groups(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
     """The trips with several valid rows, and whether those disagree in any other number.
 
-    Copies disagree if a column's least and greatest value differ. Cleaned numbers are finite, so
-    infinity can stand for null, and the whole check stays a fixed-size running aggregate.
+    Copies disagree if the least and the greatest fingerprint of their numbers differ. That keeps
+    the shuffled rows narrow and the whole check a fixed-size running aggregate.
     """
-    details = [F.coalesce(F.col(name), F.lit(float("inf"))) for name in TRIP_DETAILS]
     return (
         valid_rows(raw, limits)
+        .withColumn("details", fingerprint(*TRIP_DETAILS))
         .groupBy(*TRIP_KEY)
         .agg(
             F.count("*").alias("copy_count"),
             F.count_distinct("source_file").alias("file_count"),
             F.min("ingestion_timestamp").alias("first_ingested"),
             F.max("ingestion_timestamp").alias("last_ingested"),
-            any_of(F.min(value) != F.max(value) for value in details).alias("has_conflict"),
+            (F.min("details") != F.max("details")).alias("has_conflict"),
         )
         .filter("copy_count > 1")
     )
@@ -123,8 +123,9 @@ def stray_months(raw: DataFrame) -> DataFrame:
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Missing, unreadable and distinct values and the range of each numeric column, by month."""
+    columns = [raw_name(name) for name in NUMERIC_COLUMNS]
     tallies = (
-        raw.unpivot("ref_month", [raw_name(name) for name in NUMERIC_COLUMNS], "column_name", "text")
+        raw.unpivot("ref_month", columns, "column_name", "text")
         .withColumn("number", parse_number(F.col("text")))
         .groupBy(
             "ref_month",
@@ -171,12 +172,12 @@ def reconcile_layers(
     A trip in both is `conflicting` if none of its valid raw rows has the stored numbers. The sides
     are stacked and grouped rather than joined, so that copies collapse before the shuffle.
     """
-    numbers = [*TRIP_KEY, *TRIP_DETAILS]
+    numbers = [*TRIP_KEY, fingerprint(*TRIP_DETAILS).alias("details")]
     stacked = valid_rows(raw, limits).select(*numbers, F.lit(True).alias("is_raw"))
     stacked = stacked.unionByName(trips.select(*numbers, F.lit(False).alias("is_raw")))
     in_raw, in_stored = F.col("in_raw"), F.col("in_stored")
     keys = (
-        stacked.groupBy(*numbers)
+        stacked.groupBy(*TRIP_KEY, "details")
         .agg(F.bool_or("is_raw").alias("in_raw"), F.bool_or(~F.col("is_raw")).alias("in_stored"))
         .groupBy(*TRIP_KEY)
         .agg(

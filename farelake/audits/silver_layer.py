@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import fingerprint, id_of_least
 from farelake.functions.grid import REGION_PRECISION, cell_id_of
 from farelake.functions.rounding import rounded_steps
 from farelake.functions.times import (
@@ -18,6 +19,9 @@ from farelake.operators.timelines import chain_spans, slot_of
 from farelake.schema import COORDINATES, PICKUP_TIME
 from farelake.sources.scratch import materialize
 
+# A trip that is logged again differs in its times, but not in these columns.
+_ALIKE = ("vendor_id", *COORDINATES, "trip_distance", "total_amount")
+
 # Trips of at least this many miles share the last distance bin of `distribution_drift`.
 _LONG_TRIP_MILES = 20
 
@@ -25,9 +29,9 @@ _LONG_TRIP_MILES = 20
 def fare_total_audit(trips: DataFrame) -> DataFrame:
     """Totals that are not the sum of their parts, and negative tolls, by month and vendor."""
     parts = ("fare_amount", "surcharge_amount", "tip_amount", "tolls_amount")
-    in_cents = trips.withColumns({name: rounded_steps(name, 2) for name in (*parts, "total_amount")})
+    cents = trips.withColumns({name: rounded_steps(name, 2) for name in (*parts, "total_amount")})
     gap = F.col("total_amount") - sum(map(F.col, parts))
-    return in_cents.groupBy("pickup_month", "vendor_id").agg(
+    return cents.groupBy("pickup_month", "vendor_id").agg(
         F.count("*").alias("trip_count"),
         F.count_if(F.isnull(gap)).alias("unchecked_count"),
         F.count_if(gap != 0).alias("mismatch_count"),
@@ -45,24 +49,25 @@ def near_duplicates(trips: DataFrame, max_shift_seconds: int = 60) -> DataFrame:
     per time slot, so trips are never paired and a stuck meter's trips never meet in one task.
     """
     max_gap = max_shift_seconds * MICROS_PER_SECOND
-    alike = ["vendor_id", *COORDINATES, "trip_distance", "total_amount"]
-    slot = [*alike, "slot"]
-    timed = trips.select("trip_id", *alike, epoch_micros(PICKUP_TIME).alias("at")).withColumn(
-        "slot", slot_of("at", max_gap)
+    slot = [*_ALIKE, "slot"]
+    timed = materialize(
+        _with_lookalikes(trips)
+        .select("trip_id", *_ALIKE, epoch_micros(PICKUP_TIME).alias("at"))
+        .withColumn("slot", slot_of("at", max_gap))
     )
     slots = timed.groupBy(*slot).agg(
         F.count("*").alias("key_rows"),
         F.min("at").alias("first_at"),
         F.max("at").alias("last_at"),
-        F.min(F.struct("at", "trip_id")).alias("first"),
+        id_of_least("trip_id", F.pmod("at", F.lit(max(max_gap, 1)))).alias("first_id"),
     )
-    cluster = Window.partitionBy(*alike, "chain_no")
+    cluster = Window.partitionBy(*_ALIKE, "chain_no")
     clustered = materialize(
-        chain_spans(slots, alike, max_gap)
+        chain_spans(slots, _ALIKE, max_gap)
         .select(
             *slot,
             "key_rows",
-            F.min("first").over(cluster)["trip_id"].alias("first_trip_id"),
+            F.min_by("first_id", "first_at").over(cluster).alias("first_trip_id"),
             F.sum("key_rows").over(cluster).alias("cluster_size"),
         )
         .filter("cluster_size > 1")
@@ -71,6 +76,15 @@ def near_duplicates(trips: DataFrame, max_shift_seconds: int = 60) -> DataFrame:
     return members.select("trip_id", "first_trip_id", "cluster_size")
 
 
+def _with_lookalikes(trips: DataFrame) -> DataFrame:
+    """The trips that may equal another in all but time. Most are ruled out by their hash alone."""
+    hashed = trips.withColumn("look", fingerprint(*_ALIKE))
+    repeated = materialize(
+        hashed.groupBy("look").agg(F.count("*").alias("key_rows")).filter("key_rows > 1")
+    )
+    return salted_join(hashed, repeated.select("look"), ["look"], repeated, "trip_id")
+
+
 def route_fare_outliers(
     trips: DataFrame, min_trips: int = 5, spread: float = 1.5, precision: int = REGION_PRECISION
 ) -> DataFrame:
@@ -92,6 +106,7 @@ def route_fare_outliers(
     )
     fare, low, high = F.col("fare_amount"), F.col("fare_q1"), F.col("fare_q3")
     margin = (high - low) * spread
+    direction = F.when(fare > high + margin, "high").when(fare < low - margin, "low")
     return (
         salted_join(fares, quartiles, route, key_sizes=quartiles, row_id="trip_id")
         .select(
@@ -100,7 +115,7 @@ def route_fare_outliers(
             F.col("key_rows").alias("route_trips"),
             low,
             high,
-            F.when(fare > high + margin, "high").when(fare < low - margin, "low").alias("direction"),
+            direction.alias("direction"),
         )
         .filter(F.isnotnull("direction"))
     )

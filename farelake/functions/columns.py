@@ -2,7 +2,8 @@
 
 import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from decimal import Decimal
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,24 @@ def floor_div(value: Column | str, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+@cache
+def fingerprint(*names: str) -> Column:
+    """A 64-bit hash of the columns, to shuffle in their place where only equality matters.
+
+    Spark's hash skips nulls, so which columns are null is hashed too.
+    """
+    return F.xxhash64(*map(quoted, names), *(F.isnull(quoted(name)) for name in names))
+
+
+def id_of_least(row_id: str, order: Column) -> Column:
+    """Aggregate to the id of the row with the least `order`, a whole number; ties to the lowest id.
+
+    The two are packed into one decimal, because the minimum of a struct would make Spark sort all
+    rows instead of updating a fixed-size buffer.
+    """
+    return F.min_by(row_id, order.cast("decimal(16,0)") * F.lit(Decimal(2**64)) + F.col(row_id))
+
+
 def label_of(code: Column | str, labels: Mapping[int, str]) -> Column:
     """The label of a code from a short fixed list; null for a null or unlisted code."""
     codes = F.lit(list(labels)).cast("array<int>")

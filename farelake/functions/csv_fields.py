@@ -25,4 +25,5 @@ def split_fields(line: Column | str) -> Column:
 def unquote(field: Column) -> Column:
     """The value of a field from `split_fields`."""
     inner = F.regexp_replace(field, r'^"|"\z', "")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('\\"'), F.lit('"'))).otherwise(field)
+    unescaped = F.replace(inner, F.lit('\\"'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)

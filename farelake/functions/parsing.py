@@ -16,7 +16,7 @@ def parse_number(text: Column) -> Column:
     Spark's cast alone would also take `NaN`, `inf`, `5f` and hexadecimal. A number too large for
     a double comes out infinite; apply `finite` in a later projection, which avoids parsing twice.
     """
-    return F.when(text.rlike(r"^[-+.0-9eE ]++\z"), text).try_cast("double")
+    return F.when(~text.rlike("[^-+.0-9eE ]"), text).try_cast("double")
 
 
 def finite(number: Column) -> Column:

@@ -96,11 +96,12 @@ def anomaly_scores(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
         low, median, high = (F.get(F.col("ranges")[name], at) for at in range(len(_QUANTILES)))
         tail = F.when(F.col(name) > median, high - median).otherwise(median - low)
         spread = F.greatest(tail / _NORMAL_TAIL, F.lit(_MIN_DEVIATION))
-        score = F.abs(F.col(name) - median) / spread
-        return F.struct(score.alias("anomaly_score"), F.lit(name).alias("main_signal"))
+        return F.abs(F.col(name) - median) / spread
 
-    return (
-        compared.select("trip_id", F.greatest(*map(deviation, signals)).alias("oddest"))
-        .select("trip_id", "oddest.*")
-        .withColumn("is_anomaly", F.col("anomaly_score") > threshold)
+    score = F.greatest(*signals)
+    return compared.withColumns({name: deviation(name) for name in signals}).select(
+        "trip_id",
+        score.alias("anomaly_score"),
+        F.coalesce(*(F.when(F.col(name) == score, name) for name in signals)).alias("main_signal"),
+        (score > threshold).alias("is_anomaly"),
     )

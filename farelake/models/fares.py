@@ -37,7 +37,8 @@ class FareModel:
         route = RouteFeatures.fit(trips)
         features, label = route.columns, F.log1p("fare_amount")
         log_fare = fit_logarithm(metered, features, label)
-        (errors,) = metered.agg(F.percentile_approx(label - log_fare.score(features), tails)).first()
+        error = label - log_fare.score(features)
+        (errors,) = metered.agg(F.percentile_approx(error, tails)).first()
         return cls(flat_rates, route, log_fare, tuple(errors or (0.0, 0.0)))
 
     def quote(self, trips: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def _flat_rates(trips: DataFrame, tails: list[float]) -> DataFrame:
 
 
 def backtest_fares(trips: DataFrame, cutoff: date) -> Backtest:
-    """Quote the trips from `cutoff` on, and report how often the quotes hold and how wide they are."""
+    """Quote the trips from `cutoff` on, and report the coverage and the width of the quotes."""
     training, held_out = split_at(trips, cutoff)
     quotes = FareModel.fit(training).quote(held_out)
     fare, low, high = F.col("fare_amount"), F.col("fare_low"), F.col("fare_high")

@@ -19,7 +19,8 @@ _SCORE_BINS = 1_000
 
 def is_generous() -> Column:
     """Whether the tip is at least `GENEROUS_PERCENT` of the fare, compared in whole cents."""
-    return rounded_steps("tip_amount", 2) * 100 >= rounded_steps("fare_amount", 2) * GENEROUS_PERCENT
+    tip, fare = rounded_steps("tip_amount", 2), rounded_steps("fare_amount", 2)
+    return tip * 100 >= fare * GENEROUS_PERCENT
 
 
 def _features(route: RouteFeatures) -> list[Column]:

@@ -1,12 +1,11 @@
 """Telling which valid rows are copies of one trip, and whether that trip is stored already."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import quoted
+from farelake.functions.columns import fingerprint, quoted
 from farelake.schema import TRIP_KEY
 
 # The copy of a trip that was delivered first survives, whether silver is built at once or by month.
@@ -57,11 +56,6 @@ def _keyed(rows: DataFrame) -> DataFrame:
 
 
 def _first_copies(rows: DataFrame, prefer: Order) -> DataFrame:
-    fingerprint = _fingerprint(*(name for name in rows.columns if name not in TRIP_KEY))
-    number = F.row_number().over(Window.partitionBy(*_KEY).orderBy(*prefer, fingerprint))
+    tie_break = fingerprint(*(name for name in rows.columns if name not in TRIP_KEY))
+    number = F.row_number().over(Window.partitionBy(*_KEY).orderBy(*prefer, tie_break))
     return _keyed(rows).withColumn("_copy", number).filter("_copy = 1").drop("_copy")
-
-
-@cache
-def _fingerprint(*names: str) -> Column:
-    return F.xxhash64(*map(quoted, names), *(F.isnull(quoted(name)) for name in names))

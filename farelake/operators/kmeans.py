@@ -37,22 +37,25 @@ def k_means(points: DataFrame, count: int, seed: int = 0) -> DataFrame:
         error = sum(row.squared_error for row in found)
         removable = sum(row.points * (row.shift_x**2 + row.shift_y**2) for row in found)
         lacking = count - len(found) if error > 0 else 0
-        if not found or (len(found) == len(centres) and not lacking and removable <= _SETTLED * error):
+        is_complete = len(found) == len(centres) and not lacking
+        if not found or (is_complete and removable <= _SETTLED * error):
             return clusters.drop("shift_x", "shift_y")
 
         centres = [(row.centre_x + row.shift_x, row.centre_y + row.shift_y) for row in found]
         if lacking:
             strays = assigned.filter("error > 0").select("error", "x", "y").distinct()
-            centres += [(x, y) for _, x, y in strays.orderBy(F.desc("error"), "x", "y").take(lacking)]
+            farthest = strays.orderBy(F.desc("error"), "x", "y").take(lacking)
+            centres += [(x, y) for _, x, y in farthest]
 
 
 def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
     """Give each point its nearest centre, the lowest id on a tie, and the squared distance."""
     xs, ys = (list(axis) for axis in zip(*centres, strict=True))
     offsets = ((F.col("x") - x, F.col("y") - y) for x, y in centres)
+    errors = F.array(*(east * east + north * north for east, north in offsets))
     nearest = (F.array_position("errors", F.array_min("errors")) - 1).cast("int")
     return (
-        points.withColumn("errors", F.array(*(east * east + north * north for east, north in offsets)))
+        points.withColumn("errors", errors)
         .select("x", "y", F.array_min("errors").alias("error"), nearest.alias("cluster_id"))
         .withColumn("centre_x", F.get(F.lit(xs), "cluster_id"))
         .withColumn("centre_y", F.get(F.lit(ys), "cluster_id"))
@@ -69,7 +72,9 @@ def _first_centres(points: DataFrame, count: int, seed: int) -> list[Point]:
     if west is None:
         return [(0.0, 0.0)]
     side = max(east - west, north - south) / _HISTOGRAM_SIDE or 1.0
-    squares = points.groupBy(F.floor((F.col("x") - west) / side), F.floor((F.col("y") - south) / side))
+    squares = points.groupBy(
+        F.floor((F.col("x") - west) / side), F.floor((F.col("y") - south) / side)
+    )
     histogram = np.array(sorted(squares.agg(F.avg("x"), F.avg("y"), F.count("*")).collect()))
     places, weights = histogram[:, 2:4], histogram[:, 4]
     random = np.random.default_rng(seed)

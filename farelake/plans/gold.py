@@ -45,16 +45,18 @@ def indicator_tables(
     """All seven tables by name, from two passes over the trips and without caching them.
 
     One pass, made right away, gives a small summary that six tables share. The other reads three
-    columns for the demand map, whose many cells would keep that summary from being small.
+    columns for the demand map, whose many cells would keep that summary from being small. Each
+    table comes arranged so that writing it gives one file per month.
     """
     totals = indicators.trip_totals(trips)
-    summary = checkpoint(indicators.add_up(totals, *indicators.SUMMARY_KEYS))
+    summary = checkpoint(indicators.add_up(totals, *indicators.SUMMARY_KEYS)).coalesce(1)
+    demand_map = indicators.demand_by_region(totals, options.grid_precision)
     return {
         "trips_by_hour": indicators.trips_by_hour(summary),
         "trips_by_weekday": indicators.trips_by_weekday(summary, options.weekday_names),
         "revenue_by_period": indicators.revenue_by_period(summary),
         "distance_duration_stats": indicators.distance_duration_stats(summary),
-        "demand_by_region": indicators.demand_by_region(totals, options.grid_precision),
+        "demand_by_region": demand_map.hint("rebalance", "pickup_month"),
         "payment_type_distribution": indicators.payment_type_distribution(
             summary, options.payment_names
         ),
@@ -80,7 +82,7 @@ def build_gold(
     results = indicator_tables(trips, options)
 
     def publish(table: GoldTable) -> None:
-        rows = results[table.name].hint("rebalance", "pickup_month")
+        rows = results[table.name]
         if months is None:
             replace_table(rows, table.folder(gold_dir), "pickup_month")
         else:
@@ -88,6 +90,7 @@ def build_gold(
         write_csv_folder(table.read(spark, gold_dir), table.order(), table.csv_folder(gold_dir))
 
     run_concurrently(spark, publish, GOLD_TABLES.values())
-    report = GoldReport(trips.count(), list(GOLD_TABLES))
+    (silver_rows,) = results["revenue_by_period"].agg(F.sum("trip_count")).first()
+    report = GoldReport(silver_rows or 0, list(GOLD_TABLES))
     log.info("Built %s: %s", gold_dir, report)
     return report

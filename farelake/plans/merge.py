@@ -88,15 +88,15 @@ def merge_into_silver(
     updates_per_month = count_by(updates, "pickup_month")
     rewritten, updated = list(updates_per_month), sum(updates_per_month.values())
     appended = [name for name in logged.partitions if name not in updates_per_month]
-    is_rewritten = F.col("pickup_month").isin(rewritten)
-    trips = changes.drop("merge_action")
 
     if rewritten:
-        kept = _without(stored.filter(is_rewritten), updates.select(*TRIP_KEY), updated)
-        merged = kept.unionByName(trips.filter(is_rewritten), allowMissingColumns=True)
+        touched = stored.filter(F.col("pickup_month").isin(rewritten))
+        kept = _without(touched, updates.select(*TRIP_KEY), updated)
+        merged = kept.unionByName(updates.drop("merge_action"), allowMissingColumns=True)
         rewrite_partitions(merged, silver_dir, "pickup_month")
-    if appended:
-        append_rows(trips.filter(~is_rewritten), silver_dir, "pickup_month")
+    if logged.rows > updated:
+        inserts = changes.filter(F.col("merge_action") == "inserted").drop("merge_action")
+        append_rows(inserts, silver_dir, "pickup_month")
 
     report = MergeReport(logged.rows - updated, updated, rewritten, appended)
     log.info("Merged into %s: %s", silver_dir, report)

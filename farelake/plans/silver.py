@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits, clean_trips
-from farelake.sources.layers import cluster_by_day, read_raw, read_silver, replace_table
+from farelake.sources.layers import cluster_by_day, read_raw, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -26,12 +26,12 @@ def build_silver(
 ) -> SilverReport:
     """Rebuild the whole silver layer from the raw layer, partitioned by pickup month.
 
-    The cleaning runs once. Both counts of the report come from Parquet metadata.
+    The cleaning runs once: the write counts the kept rows, and Parquet metadata has the others.
     """
     raw = read_raw(spark, raw_dir)
-    replace_table(cluster_by_day(clean_trips(raw, limits)), silver_dir, "pickup_month")
+    written = replace_table(cluster_by_day(clean_trips(raw, limits)), silver_dir, "pickup_month")
 
-    read, kept = raw.count(), read_silver(spark, silver_dir).count()
+    read, kept = raw.count(), written.rows
     report = SilverReport(read, kept, read - kept, (read - kept) / read if read else None)
     log.info("Built %s: %s", silver_dir, report)
     return report

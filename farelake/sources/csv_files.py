@@ -13,7 +13,7 @@ from farelake.sources.storage import Storage
 
 def write_csv_folder(table: DataFrame, order: Sequence[Column], folder: str) -> None:
     """Replace `folder` by one ordered part file with a header."""
-    ordered = table.repartition(1).sortWithinPartitions(*order)
+    ordered = table.coalesce(1).sortWithinPartitions(*order)
     ordered.write.csv(folder, mode="overwrite", header=True)
 
 

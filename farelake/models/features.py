@@ -30,10 +30,11 @@ class RouteFeatures:
         """The features, all finite and made of the four coordinates only."""
         length = F.log1p(straight_line_metres() / 1000)
         bends = [F.greatest(length - knot, F.lit(0.0)) for knot in _DISTANCE_KNOTS]
-        start, end = self._remoteness("pickup"), self._remoteness("dropoff")
+        start, end = self.remoteness("pickup"), self.remoteness("dropoff")
         return [length, *bends, start, end, start * end]
 
-    def _remoteness(self, end: str) -> Column:
+    def remoteness(self, end: str) -> Column:
+        """The logarithm of the kilometres from the centre to the `pickup` or the `dropoff`."""
         north = (F.col(f"{end}_latitude") - self.centre_latitude) * KM_PER_DEGREE_NORTH
         east = (F.col(f"{end}_longitude") - self.centre_longitude) * KM_PER_DEGREE_EAST
         return F.log1p(F.sqrt(north * north + east * east))

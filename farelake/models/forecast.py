@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import sum_if
 from farelake.functions.grid import REGION_PRECISION, cell_from_id, cell_id_of
 from farelake.models.backtest import Backtest, report
 from farelake.operators.joins import Lookup
@@ -41,9 +42,8 @@ def _ordinary_days(history: DataFrame) -> DataFrame:
     """
     weekday = Window.partitionBy("weekday")
     city_trips = F.col("city_trips")
-    is_past_median = F.sum(city_trips).over(weekday.orderBy(city_trips)) * 2 >= F.sum(
-        city_trips
-    ).over(weekday)
+    on_days_as_quiet = F.sum(city_trips).over(weekday.orderBy(city_trips))
+    is_past_median = on_days_as_quiet * 2 >= F.sum(city_trips).over(weekday)
     return (
         history.groupBy("day", F.dayofweek("day").alias("weekday"))
         .agg(F.sum("trips").alias("city_trips"))
@@ -64,14 +64,14 @@ def forecast_week(history: DataFrame, first_day: date) -> DataFrame:
     all_trips = sum(trips for trips, _ in city.values())
     all_days = sum(days for _, days in city.values())
 
-    cell_trips = F.sum(F.when(F.isnotnull("weekday"), F.col("trips")).otherwise(0))
+    cell_trips = sum_if(F.isnotnull("weekday"), "trips")
     week = []
     for day in (first_day + timedelta(offset) for offset in range(HORIZON_DAYS)):
         weekday = day.isoweekday() % 7 + 1
         if weekday in city:
             weekday_trips, days = city[weekday]
             expected = cell_trips * (weekday_trips / all_trips)
-            seen = F.sum(F.when(F.col("weekday") == weekday, F.col("trips")).otherwise(0))
+            seen = sum_if(F.col("weekday") == weekday, "trips")
             pattern = (seen + _PATTERN_PRIOR_TRIPS) / (expected + _PATTERN_PRIOR_TRIPS)
             predicted = expected * pattern / days
         else:

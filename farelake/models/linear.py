@@ -1,4 +1,4 @@
-"""Additive models: a weight for each number and an effect for each hour of a weekday or weekend.
+"""Additive models: a weight for each number and an effect for each time of a weekday or weekend.
 
 Trips with nearly equal features are first averaged into one weighted example. That takes a single
 pass, and leaves MLlib a table whose size is set by the range of the features, not by the number of
@@ -14,9 +14,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.columns import floor_div
 from farelake.sources.scratch import checkpoint
 
-_TIME_SLOTS = 48
 _WEEKEND = (1, 7)
 _RIDGE = 1e-3
 _OUTLIER_FACTOR = 2.5
@@ -25,8 +25,24 @@ _OUTLIER_FACTOR = 2.5
 _BIN_WIDTH = 0.5
 
 
-def _time_slot() -> Column:
-    return F.col("pickup_hour") + F.when(F.col("pickup_dayofweek").isin(*_WEEKEND), 24).otherwise(0)
+@dataclass(frozen=True)
+class TimeSlots:
+    """A weekday and a day of the weekend, each cut into slots of `hours`, a divisor of 24."""
+
+    hours: int
+
+    @property
+    def count(self) -> int:
+        """The number of slots."""
+        return 2 * 24 // self.hours
+
+    def of_pickup(self) -> Column:
+        """The slot of a trip, from 0."""
+        weekend_offset = F.when(F.col("pickup_dayofweek").isin(*_WEEKEND), 24).otherwise(0)
+        return floor_div(F.col("pickup_hour") + weekend_offset, self.hours).cast("int")
+
+
+HOURLY = TimeSlots(hours=1)
 
 
 @dataclass(frozen=True)
@@ -35,24 +51,28 @@ class AdditiveModel:
 
     intercept: float
     weights: list[float]
+    slots: TimeSlots
     slot_effects: list[float]
 
     def score(self, features: Sequence[Column]) -> Column:
         """The linear predictor."""
         terms = (feature * weight for feature, weight in zip(features, self.weights, strict=True))
-        return sum(terms, F.get(F.lit(self.slot_effects), _time_slot()) + self.intercept)
+        return sum(terms, F.get(F.lit(self.slot_effects), self.slots.of_pickup()) + self.intercept)
 
 
-def _examples(trips: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+def _examples(
+    trips: DataFrame, features: Sequence[Column], label: Column, slots: TimeSlots
+) -> DataFrame:
     names = [f"feature_{position}" for position in range(len(features))]
-    means = ", ".join(f"avg({name})" for name in names)
-    one_hot = f"transform(sequence(0, {_TIME_SLOTS - 1}), other -> double(other = slot))"
+    means = F.array(*map(F.avg, names))
+    all_slots = F.sequence(F.lit(0), F.lit(slots.count - 1))
+    one_hot = F.transform(all_slots, lambda slot: (slot == F.col("slot")).cast("double"))
     return (
-        trips.select(_time_slot(), label.cast("double"), *features)
+        trips.select(slots.of_pickup(), label.cast("double"), *features)
         .toDF("slot", "label", *names)
-        .groupBy("slot", *(F.expr(f"floor({name} / {_BIN_WIDTH})") for name in names))
+        .groupBy("slot", *(F.floor(F.col(name) / _BIN_WIDTH) for name in names))
         .agg(
-            F.expr(f"concat(array({means}), {one_hot})").alias("features"),
+            F.concat(means, one_hot).alias("features"),
             F.avg("label").alias("label"),
             F.count("label").alias("weight"),
         )
@@ -66,21 +86,22 @@ def fit_additive(
     features: Sequence[Column],
     label: Column,
     family: str = "gaussian",
+    slots: TimeSlots = HOURLY,
     fallback: AdditiveModel | None = None,
 ) -> AdditiveModel:
     """Fit a `gaussian` or `binomial` model to the trips whose label isn't null.
 
     Without any such trip the result is `fallback`, or else a model whose terms are all zero.
     """
-    examples = checkpoint(_examples(trips, features, label))
+    examples = checkpoint(_examples(trips, features, label, slots))
     if examples.isEmpty():
-        return fallback or AdditiveModel(0.0, [0.0] * len(features), [0.0] * _TIME_SLOTS)
+        return fallback or AdditiveModel(0.0, [0.0] * len(features), slots, [0.0] * slots.count)
     regression = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2
     )
     fitted = regression.fit(examples)
     terms = fitted.coefficients.toArray().tolist()
-    return AdditiveModel(fitted.intercept, terms[: len(features)], terms[len(features) :])
+    return AdditiveModel(fitted.intercept, terms[: len(features)], slots, terms[len(features) :])
 
 
 def fit_logarithm(trips: DataFrame, features: Sequence[Column], log_label: Column) -> AdditiveModel:

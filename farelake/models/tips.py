@@ -7,15 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.analytics.revenue import tippable_trips
+from farelake.functions.grid import REGION_PRECISION, cell_id_of
 from farelake.functions.rounding import rounded_steps
 from farelake.models.backtest import Backtest, report, split_at
 from farelake.models.features import RouteFeatures
-from farelake.models.linear import AdditiveModel, fit_additive
+from farelake.models.linear import AdditiveModel, TimeSlots, fit_additive
+from farelake.operators.joins import Lookup
+from farelake.sources.scratch import checkpoint
 
 GENEROUS_PERCENT = 18
 
 _SCORE_BINS = 1_000
 
+# A yes or no says too little to learn an effect for every hour unless there are very many trips.
+_PARTS_OF_THE_DAY = TimeSlots(hours=6)
+
+# How much the log-odds of neighbourhoods are expected to differ, before seeing their trips.
+_NEIGHBOURHOOD_DEVIATION = 0.5
+
 
 def is_generous() -> Column:
     """Whether the tip is at least `GENEROUS_PERCENT` of the fare, compared in whole cents."""
@@ -24,37 +33,65 @@ def is_generous() -> Column:
 
 
 def _features(route: RouteFeatures) -> list[Column]:
-    """Everything but the tip and the total, which would give the answer away."""
+    """The ride, the party and the places. The tip or the total would give the answer away."""
     sizes = ("fare_amount", "trip_distance", "trip_duration_min", "passenger_count")
-    extras = (F.greatest(name, F.lit(0.0)) for name in ("surcharge_amount", "tolls_amount"))
-    return [*route.columns, *map(F.log1p, sizes), *map(F.log1p, extras)]
+    return [*map(F.log1p, sizes), route.remoteness("pickup"), route.remoteness("dropoff")]
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _with_cell(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("_cell", cell_id_of("pickup", REGION_PRECISION))
 
 
 @dataclass(frozen=True)
 class TipModel:
-    """A logistic regression on the route, the ride, the party and the time of the week."""
+    """A logistic regression on the ride and the time of the week, adjusted for each pickup cell."""
 
     route: RouteFeatures
     log_odds: AdditiveModel
+    neighbourhoods: Lookup
 
     @classmethod
     def fit(cls, card_trips: DataFrame) -> "TipModel":
-        """Learn from trips whose tips are known."""
-        route = RouteFeatures.fit(card_trips)
-        return cls(route, fit_additive(card_trips, _features(route), is_generous(), "binomial"))
+        """Learn from trips whose tips are known.
 
-    def probability(self) -> Column:
-        """The chance of a generous tip."""
-        return 1 / (1 + F.exp(-self.log_odds.score(_features(self.route))))
+        A cell's adjustment is one Newton step on what the regression misses there, under a normal
+        prior that keeps it near zero for a cell with few trips.
+        """
+        route = RouteFeatures.fit(card_trips)
+        features = _features(route)
+        log_odds = fit_additive(card_trips, features, is_generous(), "binomial", _PARTS_OF_THE_DAY)
+
+        expected = F.col("expected")
+        missed = F.sum(is_generous().cast("int") - expected)
+        certainty = F.sum(expected * (1 - expected)) + _NEIGHBOURHOOD_DEVIATION**-2
+        adjustments = (
+            _with_cell(card_trips)
+            .withColumn("expected", _probability(log_odds.score(features)))
+            .groupBy("_cell")
+            .agg((missed / certainty).alias("_adjustment"))
+        )
+        return cls(route, log_odds, Lookup(checkpoint(adjustments)))
+
+    def score(self, trips: DataFrame) -> DataFrame:
+        """Add the `probability` of a generous tip. An unseen cell gets no adjustment."""
+        adjustment = F.coalesce("_adjustment", F.lit(0.0))
+        log_odds = self.log_odds.score(_features(self.route)) + adjustment
+        return (
+            self.neighbourhoods.attach(_with_cell(trips), ["_cell"])
+            .withColumn("probability", _probability(log_odds))
+            .drop("_cell", "_adjustment")
+        )
 
 
 def backtest_tips(trips: DataFrame, cutoff: date) -> Backtest:
     """Score the card trips from `cutoff` on, and report their ranking and calibration."""
     training, held_out = split_at(tippable_trips(trips), cutoff)
-    probability = TipModel.fit(training).probability()
-    predictions = held_out.select(
-        "trip_id", is_generous().alias("is_generous"), probability.alias("probability")
-    )
+    scored = TipModel.fit(training).score(held_out)
+    predictions = scored.select("trip_id", is_generous().alias("is_generous"), "probability")
     return report("tip model", predictions, ranking_quality(predictions))
 
 

@@ -1,9 +1,10 @@
-"""Where trips start: maps and rankings over grid cells and named zones."""
+"""Where trips start: maps and rankings over grid cells."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.analytics.indicators import PEAK_HOUR_COUNT, demand_by, rank_hours, trip_totals
+from farelake.functions.columns import sum_if
 from farelake.functions.grid import (
     PICKUP_CELL,
     REGION_PRECISION,
@@ -12,10 +13,8 @@ from farelake.functions.grid import (
     grid_index,
     index_degrees,
 )
-from farelake.operators.cleaning import DEFAULT_LIMITS
 from farelake.operators.components import label_touching_cells
 from farelake.operators.joins import Lookup
-from farelake.operators.polygons import ZoneIndex
 from farelake.sources.scratch import checkpoint
 
 
@@ -62,19 +61,6 @@ def peak_hours_by_region(
     )
 
 
-def demand_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips and mean ticket for each month and named zone. Pickups in no zone have a null zone."""
-    index = ZoneIndex(zones, DEFAULT_LIMITS.latitude, DEFAULT_LIMITS.longitude)
-    demand = (
-        index.locate(trips, "pickup_latitude", "pickup_longitude", "zone_id")
-        .groupBy("pickup_month", "zone_id")
-        .agg(F.count("*").alias("trip_count"), F.avg("total_amount").alias("avg_total_amount"))
-    )
-    return demand.join(zones, "zone_id", "left").select(
-        "pickup_month", "zone_id", "zone_name", "district", "trip_count", "avg_total_amount"
-    )
-
-
 def _pickups_per_cell(trips: DataFrame, precision: int) -> DataFrame:
     return trips.groupBy(
         grid_index("pickup_latitude", precision).alias("row"),
@@ -95,7 +81,7 @@ def heatmap(trips: DataFrame, precision: int = STREET_PRECISION) -> DataFrame:
             index_degrees(F.col("column") + east, precision).alias("lon_grid"),
         )
         .agg(
-            F.sum(F.when((north == 0) & (east == 0), pickups).otherwise(0)).alias("trip_count"),
+            sum_if((north == 0) & (east == 0), pickups).alias("trip_count"),
             (F.sum(pickups * weight) / 16).alias("smoothed_count"),
         )
     )

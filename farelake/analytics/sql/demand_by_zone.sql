@@ -1,17 +1,3 @@
-WITH edges AS (
-    SELECT zone_id, unnest(boundary) AS a, unnest(boundary[2:] || boundary[:1]) AS b
-    FROM city_zones
-    WHERE len(boundary) >= 3
-        AND list_count([corner.lon + corner.lat FOR corner IN boundary]) = len(boundary)
-), holders AS (
-    SELECT trip_id, zone_id
-    FROM stored_trips
-    JOIN edges ON pickup_latitude >= least(a.lat, b.lat) AND pickup_latitude < greatest(a.lat, b.lat)
-    GROUP BY ALL
-    HAVING count(*) FILTER (
-        pickup_longitude < a.lon + (b.lon - a.lon) * (pickup_latitude - a.lat) / (b.lat - a.lat)
-    ) % 2 = 1
-)
 SELECT
     pickup_month,
     zone_id,
@@ -20,6 +6,6 @@ SELECT
     count(*) AS trip_count,
     avg(total_amount) AS avg_total_amount
 FROM trips
-LEFT JOIN (SELECT trip_id, min(zone_id) AS zone_id FROM holders GROUP BY ALL) USING (trip_id)
-LEFT JOIN city_zones USING (zone_id)
+LEFT JOIN trip_zones USING (trip_id)
+LEFT JOIN city_zones ON zone_id = pickup_zone_id
 GROUP BY ALL

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_of, any_of, fingerprint
+from farelake.functions.columns import all_of, any_of, fingerprint, sum_if
 from farelake.functions.csv_fields import is_blank
 from farelake.functions.parsing import finite, parse_number, parse_time
 from farelake.functions.times import month_number, month_of
 from farelake.operators.cleaning import (
     DEFAULT_LIMITS,
     QualityLimits,
+    failed_rules,
     filter_typed,
     is_valid,
     quality_rules,
@@ -42,14 +43,11 @@ def quality_report(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> Da
         .groupBy("valid", *failures, *(F.when(F.col("valid"), F.col(name)) for name in TRIP_KEY))
         .agg(F.count("*").alias("copies"))
     )
-    conditions = {"rows_read": F.lit(True), "rows_valid": F.col("valid")}
-    conditions |= {name: F.col(name) for name in failures}
     totals = groups.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
+        sum_if(F.col("valid"), "copies").alias("rows_valid"),
         F.count_if("valid").alias("rows_kept"),
-        *(
-            F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0)).alias(name)
-            for name, condition in conditions.items()
-        ),
+        *(sum_if(F.col(name), "copies").alias(name) for name in failures),
     )
     discarded = F.col("rows_read") - F.col("rows_kept")
     return totals.select(
@@ -64,10 +62,8 @@ def quality_report(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> Da
 
 def rejected_rows(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
     """The raw rows that fail a quality rule, as received, with the names in `failed_rules`."""
-    names = [F.when(~rule, name) for name, rule in quality_rules(limits).items()]
-    judged = typed_rows(raw.withColumn("_received", F.struct("*"))).select(
-        "_received.*", F.concat_ws(",", *names).alias("failed_rules")
-    )
+    typed = typed_rows(raw.withColumn("_received", F.struct("*")))
+    judged = typed.select("_received.*", failed_rules(limits))
     return filter_typed(judged, F.col("failed_rules") != "")
 
 
@@ -138,8 +134,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
     is_unreadable = ~F.col("is_missing") & F.isnull("value")
     return tallies.groupBy("ref_month", "column_name").agg(
         F.sum("copies").alias("row_count"),
-        F.sum(F.when(F.col("is_missing"), F.col("copies")).otherwise(0)).alias("missing_count"),
-        F.sum(F.when(is_unreadable, F.col("copies")).otherwise(0)).alias("unreadable_count"),
+        sum_if(F.col("is_missing"), "copies").alias("missing_count"),
+        sum_if(is_unreadable, "copies").alias("unreadable_count"),
         F.count("value").alias("distinct_count"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),

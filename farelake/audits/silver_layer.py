@@ -145,6 +145,22 @@ def vendor_feed_gaps(trips: DataFrame, max_gap_seconds: int = 3 * SECONDS_PER_HO
     )
 
 
+def month_completeness(trips: DataFrame) -> DataFrame:
+    """How much of each pickup month had been loaded how many days after its end.
+
+    This shows when a month's figures can be called final, and so where a reporting deadline
+    belongs. Trips loaded before their month ended count under day 0.
+    """
+    delay = F.datediff(F.col("ingestion_timestamp").cast("date"), F.last_day("pickup_date"))
+    month = Window.partitionBy("pickup_month")
+    so_far = F.sum("trip_count").over(month.orderBy("days_after_month"))
+    return (
+        trips.groupBy("pickup_month", F.greatest(delay, F.lit(0)).alias("days_after_month"))
+        .agg(F.count("*").alias("trip_count"))
+        .withColumn("loaded_share", so_far / F.sum("trip_count").over(month))
+    )
+
+
 def distribution_drift(trips: DataFrame) -> DataFrame:
     """How far each month's mix of a feature is from that of all other months, from 0 to 1.
 

@@ -1,7 +1,7 @@
 """The command line: one subcommand for each job and stream, and one for all reports.
 
 A subcommand's options are the plain parameters of the function that it calls, and its help is that
-function's docstring.
+function's docstring. Quality limits and gold options come from a file; see `farelake.settings`.
 """
 
 import argparse
@@ -9,15 +9,27 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, is_dataclass
+from dataclasses import asdict, fields, is_dataclass
 from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from farelake import reports
-from farelake.plans import append, export, gold, ingest, lake, merge, restate, silver
+from farelake.plans import (
+    append,
+    compact,
+    export,
+    gold,
+    ingest,
+    lake,
+    merge,
+    quarantine,
+    restate,
+    silver,
+)
 from farelake.session import build_session
+from farelake.settings import Settings, load_settings
 from farelake.streaming import demand, indicators, layers
 from farelake.streaming.runner import CATCH_UP, Pace
 
@@ -27,10 +39,13 @@ JOBS = {
     "silver": silver.build_silver,
     "gold": gold.build_gold,
     "export": export.export_gold,
-    "backfill": append.backfill_month,
+    "backfill": append.backfill_months,
     "refresh": append.refresh_gold,
     "restate": restate.restate_months,
     "merge": merge.merge_into_silver,
+    "compact": compact.compact_silver,
+    "quarantine-lines": quarantine.quarantine_landing,
+    "quarantine-rows": quarantine.quarantine_raw,
 }
 
 STREAMS = {
@@ -64,13 +79,27 @@ _OPTION_TYPES = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the subcommand that the arguments name."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    settings_file = options.pop("settings", None)
+    if settings_file:
+        try:
+            settings = load_settings(settings_file)
+        except (OSError, ValueError) as error:
+            parser.error(f"{settings_file}: {error}")
+        options |= {name: getattr(settings, name) for name in _settings_of(options["function"])}
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
     run = options.pop("run")
     run(spark or build_session(), **options)
 
 
+def _settings_of(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters
+    return [field.name for field in fields(Settings) if field.name in parameters]
+
+
 def _run_job(spark: SparkSession, function: Callable, **options: Any) -> None:
     report = function(spark, **options)
     print(json.dumps(asdict(report) if is_dataclass(report) else report, indent=2))
@@ -127,4 +156,6 @@ def _add_command(
                 help=None if required else "default: %(default)s",
                 **_OPTION_TYPES[parameter.annotation],
             )
+    if _settings_of(function):
+        command.add_argument("--settings", help="a TOML file with quality limits and gold options")
     return command

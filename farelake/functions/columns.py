@@ -29,6 +29,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def sum_if(condition: Column, value: Column | str) -> Column:
+    """Aggregate to the sum of `value` over the rows that meet the condition; 0 if none does."""
+    return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0))
+
+
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Integer division that rounds down, also below zero."""
     value = as_column(value)

@@ -151,6 +151,12 @@ def is_valid(limits: QualityLimits = DEFAULT_LIMITS) -> Column:
     return all_of(quality_rules(limits).values())
 
 
+def failed_rules(limits: QualityLimits = DEFAULT_LIMITS) -> Column:
+    """The names of the rules that a typed row fails, joined by commas; empty for a valid row."""
+    names = (F.when(~rule, name) for name, rule in quality_rules(limits).items())
+    return F.concat_ws(",", *names).alias("failed_rules")
+
+
 def filter_typed(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter rows that were just parsed, without parsing them again.
 

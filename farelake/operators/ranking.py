@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import any_of
 from farelake.operators.joins import null_safe_join
+from farelake.sources.scratch import materialize
 
 _BUCKETS_PER_DOUBLING = 128
 _LEAST_DOUBLE_EXPONENT = -1075
@@ -93,7 +94,9 @@ def draw_per_group(
     hashed = rows.withColumn("_lot", F.xxhash64(F.lit(seed), row_id)).withColumn(
         "_bucket", F.shiftright("_lot", 64 - _HASH_BUCKET_BITS)
     )
-    wanted = _bucket_histogram(hashed, keys, F.lit(1)).filter(F.col("_rows_before") < draws)
+    buckets = _bucket_histogram(hashed, keys, F.lit(1))
+    # Once Spark knows how few the wanted buckets are, it drops the other rows before the shuffle.
+    wanted = materialize(buckets.filter(F.col("_rows_before") < draws))
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_lot", row_id)
     return (
         null_safe_join(hashed, wanted, [*keys, "_bucket"])

@@ -1,6 +1,7 @@
 """Adding the trips that silver lacks: month by month, or together with a refresh of gold."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from farelake.sources.layers import (
     Written,
     append_rows,
     cluster_by_day,
+    delivered_months,
     finish_stopped_rewrites,
     read_raw,
     read_silver,
@@ -27,6 +29,13 @@ from farelake.sources.storage import Storage
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class BackfillReport:
+    """The trips that each delivery month added to silver."""
+
+    trips_added: dict[str, int]
+
+
 @dataclass(frozen=True)
 class RefreshReport:
     """The trips added to silver, and the months rebuilt in gold."""
@@ -64,15 +73,29 @@ def backfill_month(
     month: str,
     limits: QualityLimits = DEFAULT_LIMITS,
 ) -> Written:
-    """Add the trips of one delivery month to silver, whatever month they were picked up in.
-
-    Running this for every delivery month in ascending order gives the rows of a full rebuild.
-    """
+    """Add the trips of one delivery month to silver, whatever month they were picked up in."""
     written = append_new_trips(read_raw(spark, raw_dir, month), silver_dir, limits)
     log.info("Delivery month %s added %d trips to %s", month, written.rows, silver_dir)
     return written
 
 
+def backfill_months(
+    spark: SparkSession,
+    raw_dir: str,
+    silver_dir: str,
+    months: Sequence[str] | None = None,
+    limits: QualityLimits = DEFAULT_LIMITS,
+) -> BackfillReport:
+    """Add delivery months to silver one at a time and in order, as a monthly schedule would.
+
+    Each run reads only its own raw month. All months, the default, give the rows of a full rebuild.
+    """
+    added = {}
+    for month in sorted(delivered_months(spark, raw_dir) if months is None else months):
+        added[month] = backfill_month(spark, raw_dir, silver_dir, month, limits).rows
+    return BackfillReport(added)
+
+
 def refresh_gold(
     spark: SparkSession,
     raw_dir: str,

@@ -1,10 +1,44 @@
 """Keeping what the lake turns away, so that suppliers can be asked to send it again."""
 
-from pyspark.sql import DataFrame
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 
 from farelake.audits.deliveries import malformed_lines
 from farelake.audits.raw_layer import rejected_rows
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
+from farelake.sources.landing import read_file_lines, read_file_list
+from farelake.sources.layers import count_by, read_raw
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class QuarantineReport:
+    """How many rows of each file were set aside. Files without any are left out."""
+
+    rows_per_file: dict[str, int]
+
+
+def quarantine_landing(
+    spark: SparkSession, landing_dir: str, quarantine_dir: str
+) -> QuarantineReport:
+    """Set aside the delivered lines that don't fit their file's header, with number and reason."""
+    files, lines = read_file_list(spark, landing_dir), read_file_lines(spark, landing_dir)
+    return _report(quarantine_lines(files, lines, quarantine_dir), quarantine_dir)
+
+
+def quarantine_raw(
+    spark: SparkSession,
+    raw_dir: str,
+    quarantine_dir: str,
+    month: str | None = None,
+    limits: QualityLimits = DEFAULT_LIMITS,
+) -> QuarantineReport:
+    """Set aside the rows of raw, or of one delivery month, that fail a quality rule."""
+    raw = read_raw(spark, raw_dir, month)
+    return _report(quarantine_trips(raw, quarantine_dir, limits), quarantine_dir)
 
 
 def quarantine_lines(files: DataFrame, lines: DataFrame, quarantine_dir: str) -> DataFrame:
@@ -23,3 +57,9 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
     # Rejects are a small part of every input split; rebalancing gathers them into whole files.
     rows.hint("rebalance").write.parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _report(stored: DataFrame, folder: str) -> QuarantineReport:
+    report = QuarantineReport(count_by(stored, "source_file"))
+    log.info("Set aside %d rows in %s", sum(report.rows_per_file.values()), folder)
+    return report

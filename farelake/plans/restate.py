@@ -10,7 +10,7 @@ from farelake.functions.times import month_of
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits, clean_trips, raw_pickup_time
 from farelake.sources.layers import (
     cluster_by_day,
-    count_by,
+    delivered_months,
     finish_stopped_rewrites,
     read_raw,
     replace_partitions,
@@ -44,7 +44,7 @@ def restate_months(
     """
     finish_stopped_rewrites(spark, silver_dir, "pickup_month")
     raw = read_raw(spark, raw_dir)
-    months = sorted(count_by(raw, "ref_month") if months is None else months)
+    months = sorted(delivered_months(spark, raw_dir) if months is None else months)
     is_restated = month_of(raw_pickup_time()).isin(months)
     inside, outside = (
         cluster_by_day(clean_trips(raw.filter(chosen), limits))

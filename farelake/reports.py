@@ -1,6 +1,6 @@
 """Every report under its public name, as a function of a session and a folder of tables.
 
-The folder holds `<table>.parquet` for the tables of `farelake.sources.tables` that a report reads.
+The folder is a lake, or holds the tables that a report reads; see `farelake.sources.tables`.
 The functions here only choose the inputs and default settings. To work on other DataFrames, or to
 change a setting, call the function that they call.
 """
@@ -20,8 +20,9 @@ from farelake.analytics import (
     seasonality,
     sharing,
     sketches,
+    zones,
 )
-from farelake.audits import deliveries, raw_layer, silver_layer
+from farelake.audits import deliveries, losses, raw_layer, silver_layer
 from farelake.models import anomalies, clusters, duration, fares, forecast, tips
 from farelake.operators import cleaning
 from farelake.plans import quarantine
@@ -83,6 +84,16 @@ def rejected_trip_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected.select("source_file", *map(raw_name, TRIP_KEY), "failed_rules")
 
 
+def quality_rule_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rejected rows and their revenue by the set of rules that they fail."""
+    return losses.rule_overlap(_raw(spark, tables_dir))
+
+
+def file_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of each file are invalid, resent, repeated or kept."""
+    return losses.file_yield(_raw(spark, tables_dir))
+
+
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trips that were delivered more than once, and whether their copies disagree."""
     return raw_layer.duplicate_groups(_raw(spark, tables_dir))
@@ -103,6 +114,11 @@ def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_layer.match_refunds(_raw(spark, tables_dir))
 
 
+def net_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue before and after taking out refunded trips."""
+    return losses.net_revenue(_raw(spark, tables_dir))
+
+
 def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the valid raw trips and the stored trips overlap and disagree."""
     return raw_layer.reconcile_layers(_raw(spark, tables_dir), _trips(spark, tables_dir))
@@ -128,6 +144,11 @@ def vendor_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_layer.vendor_feed_gaps(_trips(spark, tables_dir))
 
 
+def month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each pickup month had been loaded how many days after its end."""
+    return silver_layer.month_completeness(_trips(spark, tables_dir))
+
+
 def monthly_distribution_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each month's mix of hours, payments, parties and distances is from the rest."""
     return silver_layer.distribution_drift(_trips(spark, tables_dir))
@@ -192,8 +213,14 @@ def peak_hours_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def demand_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly pickup demand by named city zone."""
-    zones = read_table(spark, tables_dir, "city_zones")
-    return demand.demand_by_zone(_trips(spark, tables_dir), zones)
+    city = read_table(spark, tables_dir, "city_zones")
+    return zones.demand_by_zone(_trips(spark, tables_dir), city)
+
+
+def district_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly matrix of trips between the districts of the city."""
+    city = read_table(spark, tables_dir, "city_zones")
+    return zones.district_flows(_trips(spark, tables_dir), city)
 
 
 def demand_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,17 +7,24 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import quoted
+from farelake.functions.csv_fields import is_blank
 from farelake.functions.file_names import DELIVERY_SUFFIX, delivery_month
 from farelake.functions.times import utc_wall_clock
+from farelake.operators.joins import Lookup
 from farelake.schema import LINEAGE_TYPES, RAW_SOURCE_COLUMNS
+from farelake.sources.scratch import checkpoint, materialize, scratch_folder
 from farelake.sources.storage import Storage, StoredFile, base_name, literal_path
 
 _HEADER_READERS = 8
 
+# Spark skips files whose names start like this, so they are read through a renamed copy.
+_HIDDEN_STARTS = ("_", ".")
+_COPY_PREFIX = "farelake-copy-of-"
+
 
 def list_delivery(spark: SparkSession, landing_dir: str) -> list[StoredFile]:
     """The files to load: those directly in the folder whose names end in lower-case `.csv`."""
@@ -34,18 +41,13 @@ def read_delivery(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     values up. Files are therefore scanned once per distinct header and united by lower-cased
     name. Standard columns that a file lacks are null, and its further columns are kept.
     """
-    hidden = [path for path in paths if base_name(path).startswith(("_", "."))]
-    if hidden:
-        raise ValueError(f"Spark skips names that start with '_' or '.'; rename {hidden}")
-
     layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for path, header in zip(paths, pool.map(Storage(spark).first_line, paths), strict=True):
-            layouts[_column_names(header)].append(path)
+    for path, header in _headers(spark, paths).items():
+        layouts[_column_names(header)].append(path)
 
     columns = list(dict.fromkeys(chain(RAW_SOURCE_COLUMNS, *layouts)))
     scans = [_scan(spark, files, names, columns) for names, files in layouts.items()]
-    rows = reduce(DataFrame.union, scans).withColumn("source_file", _as_written("source_file"))
+    rows = reduce(DataFrame.union, scans).withColumn("source_file", _as_delivered("source_file"))
     return rows.withColumns(
         {
             "ingestion_timestamp": utc_wall_clock(F.current_timestamp()),
@@ -54,6 +56,62 @@ def read_delivery(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def read_file_list(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """`file_id`, `file_name` and `header` of the files directly in the folder.
+
+    Files that would not be loaded are listed too, but not opened; their header is empty.
+    """
+    paths = [file.path for file in Storage(spark).files(landing_dir)]
+    headers = _headers(spark, [path for path in paths if path.endswith(DELIVERY_SUFFIX)])
+    files = spark.createDataFrame(
+        [(base_name(path), headers.get(path) or "") for path in paths],
+        "file_name string, header string",
+    )
+    return files.select(F.xxhash64("file_name").alias("file_id"), "*")
+
+
+def read_file_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """`file_id`, `line_no` and `line_text` of what follows the header in the files to load.
+
+    Lines are numbered as an editor shows them. Each split of a file numbers its own lines, and a
+    table with one row per split tells where they start, so no file passes through a single task.
+    """
+    paths = [_readable(spark, file.path) for file in list_delivery(spark, landing_dir)]
+    # Stored, because a second scan might cut the files into other splits.
+    lines = materialize(
+        spark.read.text(paths).select(
+            F.xxhash64(_as_delivered("_metadata.file_name")).alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    of_file = Window.partitionBy("file_id")
+    lines_before = F.sum("lines").over(of_file.orderBy("split")) - F.col("lines")
+    splits = (
+        lines.groupBy("file_id", "split")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("position").alias("first"),
+            F.min(F.when(~is_blank("line_text"), F.col("position"))).alias("first_filled"),
+        )
+        .withColumn("shift", lines_before + 1 - F.col("first"))
+        .withColumn("header_no", F.min(F.col("first_filled") + F.col("shift")).over(of_file))
+    )
+    return (
+        Lookup(checkpoint(splits))
+        .attach(lines, ["file_id", "split"])
+        .withColumn("line_no", F.col("position") + F.col("shift"))
+        .filter("line_no > header_no")
+        .select("file_id", "line_no", "line_text")
+    )
+
+
+def _headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, str | None]:
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        return dict(zip(paths, pool.map(Storage(spark).first_line, paths), strict=True))
+
+
 def _column_names(header: str | None) -> tuple[str, ...]:
     if header is None:
         return RAW_SOURCE_COLUMNS
@@ -69,12 +127,23 @@ def _scan(
 ) -> DataFrame:
     """The `columns` and the `source_file` of files whose header has these `names`."""
     schema = ", ".join(f"field_{position} string" for position in range(len(names)))
-    lines = spark.read.csv([literal_path(path) for path in paths], schema=schema, header=True)
+    lines = spark.read.csv([_readable(spark, path) for path in paths], schema=schema, header=True)
     fields = {name: f"field_{names.index(name)}" for name in names}
     values = [f"{fields.get(name, 'string(NULL)')} AS {quoted(name)}" for name in columns]
     return lines.selectExpr(*values, "_metadata.file_name AS source_file")
 
 
-def _as_written(path: str) -> Column:
-    """Spark gives paths and names percent-encoded, but with `+` standing for itself."""
-    return F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B")))
+def _readable(spark: SparkSession, path: str) -> str:
+    """A path under which Spark reads just this file, whatever its name."""
+    name = base_name(path)
+    if not name.startswith(_HIDDEN_STARTS):
+        return literal_path(path)
+    copy = f"{scratch_folder(spark, 'landing')}/{_COPY_PREFIX}{name}"
+    Storage(spark).copy(path, copy)
+    return literal_path(copy)
+
+
+def _as_delivered(file_name: str) -> Column:
+    """Spark gives file names percent-encoded, but with `+` standing for itself."""
+    name = F.url_decode(F.replace(F.col(file_name), F.lit("+"), F.lit("%2B")))
+    return F.substring_index(name, _COPY_PREFIX, -1)

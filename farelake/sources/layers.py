@@ -1,6 +1,7 @@
 """Reading and writing Parquet tables that are partitioned by month."""
 
 import logging
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -9,7 +10,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.schema import COORDINATES, DROPOFF_TIME, PICKUP_TIME, RAW_SCHEMA, SILVER_SCHEMA
+from farelake.functions.columns import fingerprint
+from farelake.schema import (
+    COORDINATES,
+    DROPOFF_TIME,
+    NUMBERED_SILVER_SCHEMA,
+    PICKUP_TIME,
+    RAW_SCHEMA,
+    SILVER_SCHEMA,
+    TRIP_KEY,
+)
 from farelake.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -22,6 +32,12 @@ PARQUET_OPTIONS = {
     **{f"parquet.enable.dictionary#{name}": False for name in _NEARLY_UNIQUE},
 }
 
+# What Spark's `binaryFile` format gives for a file. Without `content` it only lists the files.
+FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+# The characters that Spark percent-encodes in the name of a partition folder.
+_ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\\[\]^{]""")
+
 
 @dataclass(frozen=True)
 class Written:
@@ -31,9 +47,14 @@ class Written:
     partitions: list[str]
 
 
+def _partition_folder(folder: str, column: str, value: str) -> str:
+    escaped = _ESCAPED_IN_FOLDER_NAMES.sub(lambda found: f"%{ord(found[0]):02X}", value)
+    return f"{folder}/{column}={escaped}"
+
+
 def read_raw(spark: SparkSession, raw_dir: str, month: str | None = None) -> DataFrame:
     """The raw layer, or one delivery month of it, with every column that its files brought."""
-    folder = raw_dir if month is None else f"{raw_dir}/ref_month={month}"
+    folder = raw_dir if month is None else _partition_folder(raw_dir, "ref_month", month)
     return _read_all_columns(spark, raw_dir, folder, RAW_SCHEMA)
 
 
@@ -42,6 +63,12 @@ def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(silver_dir)
 
 
+def read_numbered_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """`read_silver` with a `trip_id`: the stored one, or else a 64-bit hash of the trip key."""
+    trips = spark.read.schema(NUMBERED_SILVER_SCHEMA).parquet(silver_dir)
+    return trips.withColumn("trip_id", F.coalesce("trip_id", fingerprint(*TRIP_KEY)))
+
+
 def read_whole_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
     """The silver layer with all its columns, for jobs that write its rows back."""
     return _read_all_columns(spark, silver_dir, silver_dir, SILVER_SCHEMA)
@@ -59,11 +86,24 @@ def _read_all_columns(
         return reader.schema(when_empty).parquet(folder)
 
 
+def partition_sizes(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """`file_count` and `byte_count` for each value of the partition column. No file is opened."""
+    files = spark.read.load(folder, "binaryFile", f"{FILE_LISTING_SCHEMA}, {column} string")
+    return files.groupBy(column).agg(
+        F.count("*").alias("file_count"), F.sum("length").alias("byte_count")
+    )
+
+
 def count_by(rows: DataFrame, column: str) -> dict[str, int]:
     """Row counts by a column with few values, such as the month or the file."""
     return dict(sorted(rows.groupBy(column).count().collect()))
 
 
+def delivered_months(spark: SparkSession, raw_dir: str) -> list[str]:
+    """The delivery months that have rows in the raw layer, in ascending order."""
+    return list(count_by(spark.read.schema(RAW_SCHEMA).parquet(raw_dir), "ref_month"))
+
+
 def cluster_by_day(trips: DataFrame) -> DataFrame:
     """Arrange silver trips for writing.
 
@@ -103,7 +143,7 @@ def replace_partitions(
     """
     written = _write(rows, folder, column, "overwrite", scope="dynamic")
     for value in set(even_if_empty).difference(written.partitions):
-        partition = f"{folder}/{column}={value}"
+        partition = _partition_folder(folder, column, value)
         if Storage(rows.sparkSession).exists(partition):
             rows.drop(column).limit(0).write.parquet(partition, mode="overwrite")
     return written

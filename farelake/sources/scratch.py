@@ -1,7 +1,6 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path on shared storage that nothing uses yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, empty folder on shared storage that is removed when the application ends."""
+    return Storage(spark).folder_until_exit(shared_folder(spark), f"{purpose}-")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -43,6 +42,6 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     when it chooses how to join them. It can also be handed to another session, the `reader`.
     """
     spark = rows.sparkSession
-    folder = Storage(spark).folder_until_exit(shared_folder(spark))
+    folder = scratch_folder(spark, "table")
     rows.write.parquet(folder, mode="append")
     return (reader or spark).read.schema(rows.schema).parquet(folder)

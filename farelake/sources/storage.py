@@ -80,6 +80,12 @@ class Storage:
             lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
             return next((line for line in lines if line.strip()), None)
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file, also from one file system to another."""
+        ends = (*self._resolve(source), *self._resolve(target))
+        delete_source = False
+        self._hadoop.FileUtil.copy(*ends, delete_source, self._settings)
+
     def move(self, source: str, target: str) -> None:
         """Give a finished file its final name, in place of an earlier file of that name."""
         system, origin = self._resolve(source)
@@ -118,9 +124,9 @@ class Storage:
         yield folder
         system.delete(location, True)
 
-    def folder_until_exit(self, parent: str) -> str:
+    def folder_until_exit(self, parent: str, prefix: str) -> str:
         """A new folder below `parent` that is removed when the application ends."""
-        folder, system, location = self._new_folder(parent, "table-")
+        folder, system, location = self._new_folder(parent, prefix)
         system.deleteOnExit(location)
         return folder
 

@@ -1,9 +1,16 @@
-"""The input tables of the reports: one folder that holds `<table>.parquet` for each."""
+"""The input tables of the reports.
+
+A folder of tables holds `<table>.parquet` for each. A lake is such a folder too: its `landing`,
+`raw` and `silver` folders stand in for the tables that describe them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType
 
 from farelake.schema import LINEAGE_TYPES, RAW_SCHEMA, SOURCE_TYPES, struct_of
+from farelake.sources.landing import read_file_lines, read_file_list
+from farelake.sources.layers import read_numbered_silver, read_raw
+from farelake.sources.storage import Storage
 
 _ID, _TEXT = LongType(), StringType()
 _CORNERS = ArrayType(struct_of({"lon": DoubleType(), "lat": DoubleType()}))
@@ -21,7 +28,20 @@ TABLE_SCHEMAS = {
     ),
 }
 
+_IN_A_LAKE = {
+    "trip_files": ("landing", read_file_list),
+    "trip_file_lines": ("landing", read_file_lines),
+    "raw_trips": ("raw", read_raw),
+    "stored_trips": ("silver", read_numbered_silver),
+}
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One of the tables, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
+    """One of the tables, from its own Parquet file or else from the lake's folder for it."""
+    storage = Storage(spark)
+    path = f"{tables_dir}/{name}.parquet"
+    if name in _IN_A_LAKE and not storage.exists(path):
+        folder, read = _IN_A_LAKE[name]
+        if storage.exists(f"{tables_dir}/{folder}"):
+            return read(spark, f"{tables_dir}/{folder}")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.functions.columns import floor_div
+from farelake.functions.columns import floor_div, sum_if
 from farelake.functions.grid import PICKUP_CELL, REGION_PRECISION, cell_of
 from farelake.functions.times import (
     MICROS_PER_SECOND,
@@ -55,7 +55,7 @@ def stream_hourly_demand(
         late.write.parquet(f"{late_dir}/batch_id={batch_id}", mode="overwrite")
         hours = trips.groupBy(hour).agg(
             F.count_if(~is_late).alias("trip_count"),
-            F.sum(F.when(is_late, 0.0).otherwise(F.col("total_amount"))).alias("total_revenue"),
+            sum_if(~is_late, "total_amount").alias("total_revenue"),
             F.count_if(is_late).alias("late_count"),
         )
         figures = hours.withColumn(PERIOD, month_of("window_start"))

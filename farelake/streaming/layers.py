@@ -12,12 +12,10 @@ from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
 from farelake.plans.append import append_new_trips
 from farelake.schema import RAW_SCHEMA
 from farelake.sources.landing import read_delivery
-from farelake.sources.layers import replace_table
+from farelake.sources.layers import FILE_LISTING_SCHEMA, replace_table
 from farelake.sources.storage import Storage, base_name, literal_path
 from farelake.streaming.runner import CATCH_UP, Pace, file_stream, start
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 
 def stream_landing_to_raw(
     spark: SparkSession, landing_dir: str, raw_dir: str, checkpoint_dir: str, pace: Pace = CATCH_UP
@@ -25,7 +23,8 @@ def stream_landing_to_raw(
     """Watch the landing folder and append each new CSV file to the raw layer exactly once.
 
     A CSV stream would need one schema for all files. This stream only tracks their paths, and each
-    batch is read like any delivery, by the files' own headers. Files must arrive whole.
+    batch is read like any delivery, by the files' own headers. Files must arrive whole: upload
+    them under a name that starts with `_` or `.`, which the stream doesn't see, and rename them.
     """
     storage = Storage(spark)
     landing_dir = storage.qualified(landing_dir)
@@ -33,7 +32,7 @@ def stream_landing_to_raw(
     arrivals = file_stream(spark, pace).load(
         f"{literal_path(landing_dir)}/*{DELIVERY_SUFFIX}",
         format="binaryFile",
-        schema=_BINARY_FILE_SCHEMA,
+        schema=FILE_LISTING_SCHEMA,
         recursiveFileLookup=True,
     )
 

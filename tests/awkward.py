@@ -81,10 +81,11 @@ def awkward_raw(trips, seed=2):
     for original in trips[::3] + awkward_trips(200, seed):
         for _ in range(pick([1, 1, 2, 4])):
             month = pick(["2016-01", "2016-03", "2015-99", "unknown"])
+            loaded_at = original["ingestion_timestamp"]
             row = original | {
                 "ref_month": month,
                 "source_file": f"trips_{month}{pick(['', '_b'])}.csv",
-                "ingestion_timestamp": original["ingestion_timestamp"] + timedelta(pick([-1, 0, 1])),
+                "ingestion_timestamp": loaded_at + timedelta(pick([-1, 0, 1])),
             }
             row |= pick(
                 [
@@ -134,9 +135,9 @@ def _delivery(raw):
 
 
 def _zones():
-    def zone(zone_id, name, corners):
+    def zone(zone_id, name, corners, district=None):
         boundary = corners and [c and {"lon": c[0], "lat": c[1]} for c in corners]
-        return {"zone_id": zone_id, "zone_name": name, "district": None, "boundary": boundary}
+        return {"zone_id": zone_id, "zone_name": name, "district": district, "boundary": boundary}
 
     notch = [(-74, 40.7), (-73.9, 40.7), (-73.9, 40.8), (-73.9851, 40.7461), (-74, 40.8)]
     return [
@@ -145,7 +146,7 @@ def _zones():
         zone(3, "Missing corner", [(-75, 40), (-73, 40), None, (-73, 42), (-75, 42)]),
         zone(4, "Missing latitude", [(-75, 40), (-73, 40), (-73, None), (-75, 42)]),
         zone(6, "Twin", [(-80, 40.5), (-73.6, 40.5), (-73.6, 50), (-80, 50)]),
-        zone(5, "Twin", notch),
+        zone(5, "Twin", notch, "Centre"),
     ]
 
 

@@ -5,11 +5,13 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.audits.losses import file_yield
 from farelake.audits.raw_layer import rejected_rows
 from farelake.operators.cleaning import MissingColumnsError, QualityLimits, clean_trips, valid_rows
 from farelake.schema import DROPOFF_TIME, NUMERIC_COLUMNS, SILVER_SCHEMA
 from tests.support import raw_rows, trip, values
 
+# Changes to a valid trip, made up for the tests, and the rules that each makes it fail.
 RULE_CASES = [
     ({}, ""),
     ({"pickup_latitude": 40.40, "dropoff_latitude": 41.10}, ""),
@@ -65,7 +67,8 @@ def test_copies_match_by_typed_key_and_the_first_valid_one_survives(spark):
 
 
 def test_survivor_does_not_depend_on_the_split(spark):
-    copies = [trip(payment_type=code, ratecode_id=rate) for code in (1, 2, None) for rate in (1, None)]
+    codes = [(payment, rate) for payment in (1, 2, None) for rate in (1, None)]
+    copies = [trip(payment_type=payment, ratecode_id=rate) for payment, rate in codes]
     survivors = {
         clean_trips(raw_rows(spark, rows).repartition(parts)).first()
         for rows, parts in ((copies, 1), (copies[::-1], 1), (copies, 5))
@@ -73,6 +76,12 @@ def test_survivor_does_not_depend_on_the_split(spark):
     assert len(survivors) == 1
 
 
+def test_each_file_keeps_the_rows_that_its_yield_states(spark, odd_tables):
+    raw = spark.read.parquet(f"{odd_tables}/raw_trips.parquet")
+    kept = clean_trips(raw).groupBy("source_file").count()
+    assert values(file_yield(raw), "source_file", "rows_kept") == values(kept)
+
+
 def test_names_ignore_case_and_other_columns_are_carried(spark):
     raw = raw_rows(spark, [trip()]).drop("surcharge_amount").withColumn("Meter.Model", F.lit("m3"))
     raw = raw.withColumnsRenamed({"vendorid": "VendorID", "ratecodeid": "RateCodeID"})

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from farelake.cli import JOBS, REPORTS, STREAMS, main
-from tests.support import trip, values, write_csv
+from tests.support import add_to_raw, trip, values, write_csv, write_lines
 
 
 def test_a_job_prints_its_report_and_a_stream_follows_it(spark, tmp_path, capsys):
@@ -25,6 +25,18 @@ def test_a_report_takes_its_own_options(spark, odd_tables, tmp_path):
     assert set(values(labels, "payment_type_label")) == {"Bar", None}
 
 
+def test_limits_come_from_the_settings_file(spark, tmp_path, capsys):
+    raw = add_to_raw(spark, tmp_path / "raw", [trip(passenger_count=8)])
+    command = ["silver", f"--raw-dir={raw}", f"--silver-dir={tmp_path}/silver"]
+    write_lines(tmp_path / "vans.toml", "[limits]", "passengers = [1, 8]")
+    main([*command, f"--settings={tmp_path}/vans.toml"], spark)
+    assert json.loads(capsys.readouterr().out)["rows_kept"] == 1
+
+    with pytest.raises(SystemExit):
+        main([*command, f"--settings={tmp_path}/absent.toml"], spark)
+    assert "absent.toml" in capsys.readouterr().err
+
+
 def test_every_command_has_help(capsys):
     commands = [[name] for name in JOBS]
     commands += [["stream", name] for name in STREAMS] + [["report", name] for name in REPORTS]

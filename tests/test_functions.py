@@ -33,7 +33,9 @@ def half_up(number, decimals):
 
 def test_only_finite_decimal_numbers_are_read(spark):
     readable = {" 1.5  ": 1.5, ".7": 0.7, "2.": 2.0, "+3": 3.0, "-1E2": -100.0, "-0": 0.0}
-    unreadable = ["", " ", "NaN", "Infinity", "1e999", "5f", "5d", "0x1p3", "12,50", "1 2", "e", None]
+    # The unreadable values are made up for the test.
+    unreadable = [None, "", " ", "12,50", "1 2", "e"]
+    unreadable += ["NaN", "Infinity", "1e999", "5f", "5d", "0x1p3"]
     check(spark, "string", readable | dict.fromkeys(unreadable), finite(parse_number(F.col(VALUE))))
 
 
@@ -52,7 +54,10 @@ def test_times_shift_only_if_they_state_a_zone(spark):
 
 
 def test_wall_clock_arithmetic_ignores_the_session_zone(spark):
-    moments = [datetime(2016, 3, 27, 2, 30, 0, 900_000), datetime(1969, 12, 31, 23, 59, 58, 500_000)]
+    moments = [
+        datetime(2016, 3, 27, 2, 30, 0, 900_000),
+        datetime(1969, 12, 31, 23, 59, 58, 500_000),
+    ]
     whole = [(moment - datetime(1970, 1, 1)) // timedelta(seconds=1) for moment in moments]
     round_trip = times.from_epoch_micros(times.epoch_micros(VALUE))
     assert evaluate(spark, "timestamp_ntz", moments, times.epoch_seconds(VALUE)) == whole
@@ -127,6 +132,10 @@ def test_lines_split_at_commas_outside_quotes(spark):
 
 
 def test_month_of_a_file_is_the_first_in_its_name(spark):
-    cases = {"a_2016-03-31_2016-04.csv": "2016-03", "2015-99.csv": "2015-99", "201603.csv": "unknown"}
+    cases = {
+        "a_2016-03-31_2016-04.csv": "2016-03",
+        "2015-99.csv": "2015-99",
+        "201603.csv": "unknown",
+    }
     check(spark, "string", cases, delivery_month(VALUE))
     assert {name: delivery_month_of(name) for name in cases} == cases

@@ -1,20 +1,30 @@
 """The jobs that change part of an existing lake."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.audits.inventory import delivery_contributions, silver_inventory
 from farelake.operators.cleaning import clean_trips
-from farelake.plans import append
+from farelake.operators.footprint import Footprint
+from farelake.plans import append, merge
 from farelake.plans.gold import build_gold, indicator_tables
 from farelake.plans.merge import MergeReport, merge_into_silver, with_merge_actions
 from farelake.plans.restate import RestateReport, restate_months
 from farelake.sources import layers
 from farelake.sources.gold_tables import GOLD_TABLES
 from farelake.sources.layers import read_raw, read_silver, read_whole_silver
-from tests.support import add_to_raw, add_to_silver, data_files, silver_trips, trip, values
+from tests.support import (
+    add_to_raw,
+    add_to_silver,
+    data_files,
+    raw_rows,
+    silver_trips,
+    trip,
+    values,
+)
 
 DECEMBER, JANUARY = datetime(2015, 12, 10), datetime(2016, 1, 10)
 FEBRUARY, MARCH = datetime(2016, 2, 10), datetime(2016, 3, 10)
@@ -39,21 +49,36 @@ def test_restating_keeps_stray_pickups_from_wiping_other_months(spark, tmp_path)
     for _ in range(2):
         report = restate_months(spark, raw, silver, str(tmp_path / "strays"))
         assert report == RestateReport(["2016-01", "2016-02"], 1, 1)
-        layer = values(read_silver(spark, silver), "pickup_month", "total_amount")
-        assert layer == [("2015-12", 10.5), ("2016-01", 1.0)]
+        layer = values(silver_inventory(read_silver(spark, silver), report.months))
+        assert layer == [("2015-12", 1, 10.5, False), ("2016-01", 1, 1.0, True)]
     assert data_files(f"{silver}/pickup_month=2015-12") == december
     assert values(read_silver(spark, str(tmp_path / "strays")), "total_amount") == [2.0]
 
 
 def test_backfill_by_month_equals_a_full_rebuild(spark, odd_tables, tmp_path):
     raw, silver = str(tmp_path / "raw"), str(tmp_path / "silver")
-    spark.read.parquet(f"{odd_tables}/raw_trips.parquet").write.parquet(raw, partitionBy="ref_month")
-    for month in ("2015-99", "2016-01", "2016-03", "unknown"):
-        assert append.backfill_month(spark, raw, silver, month).rows > 0
+    rows = spark.read.parquet(f"{odd_tables}/raw_trips.parquet")
+    rows.write.parquet(raw, partitionBy="ref_month")
+    add_to_raw(spark, raw, [trip(MARCH, ref_month="sent 1/2: 100%")])
+    added = append.backfill_months(spark, raw, silver).trips_added
+    assert list(added) == ["2015-99", "2016-01", "2016-03", "sent 1/2: 100%", "unknown"]
+    assert min(added.values()) > 0
+    contributions = delivery_contributions(read_silver(spark, silver))
+    assert dict(values(contributions.groupBy("ref_month").sum("trips_added"))) == added
     assert append.backfill_month(spark, raw, silver, "2016-01").rows == 0
     assert values(read_silver(spark, silver)) == values(clean_trips(read_raw(spark, raw)))
 
 
+def test_footprint_takes_busy_days_whole_and_quiet_days_by_pickup_time(spark):
+    hour = timedelta(hours=1)
+    delivered = raw_rows(spark, [trip(DECEMBER), *[trip(JANUARY)] * 3])
+    pickups = [DECEMBER, DECEMBER + hour, JANUARY, JANUARY + hour, JANUARY + 24 * hour, MARCH]
+    stored = silver_trips(spark, map(trip, pickups))
+    footprint = Footprint(delivered, max_broadcast_times=4)
+    assert footprint.months == ["2015-12", "2016-01"]
+    assert values(footprint.narrow(stored), "trip_id") == [1, 3, 4]
+
+
 @pytest.fixture
 def built_lake(spark, tmp_path):
     silver = add_to_silver(spark, tmp_path / "silver", [trip(JANUARY), trip(FEBRUARY)])
@@ -126,6 +151,12 @@ def test_merge_lets_the_latest_load_win_and_touches_little(spark, merge_folders)
     assert data_files(silver) == before
 
 
+def test_merge_with_too_many_updates_to_broadcast(spark, merge_folders, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)
+    merge_into_silver(spark, *merge_folders)
+    assert merged(spark, merge_folders[1]) == MERGED
+
+
 def test_merge_stopped_with_a_month_gone_loses_no_trip(spark, merge_folders, monkeypatch):
     silver = merge_folders[1]
 

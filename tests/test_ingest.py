@@ -4,6 +4,7 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from farelake.audits.inventory import raw_inventory
 from farelake.plans.ingest import ingest_delivery
 from farelake.sources.layers import read_raw
 from tests.support import data_files, values, write_lines
@@ -37,6 +38,7 @@ def test_fields_go_by_the_header_of_their_own_file(load):
 
 
 def test_lines_are_kept_as_they_are(load):
+    # The broken lines are made up for the test.
     header = "vendorid,trip_note"
     lines = [' 1 ,"a, \\"b\\" 迂回"', "", "  ", "2", "3,x,surplus", '4,""', "#5,y", header, "2"]
     report, raw = load({"2016-01.csv": [header, *lines]})
@@ -57,6 +59,8 @@ def test_rows_are_stamped_with_name_month_and_load_time(load):
         "a b+c%20[1]{2}*_2016-03_2016-04.csv": "2016-03",
         "größe 2015-99.csv": "2015-99",
         "undated.csv": "unknown",
+        "_late_2016-02.csv": "2016-02",
+        ".csv": "unknown",
     }
     _, raw = load({name: ["vendorid,source_file", "1,claimed"] for name in months})
     assert dict(values(raw, "source_file", "ref_month")) == months
@@ -88,4 +92,9 @@ def test_a_delivery_replaces_its_months_and_no_others(load, tmp_path):
             ("2016-01", "3"),
             ("2016-04", "1"),
         ]
+    assert values(raw_inventory(raw, report.months), "source_file", "reloaded") == [
+        ("new_2016-01.csv", True),
+        ("new_2016-01_b.csv", True),
+        ("old_2016-04.csv", False),
+    ]
     assert data_files(tmp_path / "raw" / "ref_month=2016-04") == untouched

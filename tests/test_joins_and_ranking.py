@@ -89,7 +89,14 @@ def test_sample_is_complete_fair_and_repeatable(spark, medium_tables):
     assert values(stratified_sample(trips, seed=1)) != sample
 
 
-@pytest.mark.parametrize("rules", [SharingRules(block_size=1.5), SharingRules(departures_per_task=3)])
+@pytest.mark.parametrize(
+    "rules",
+    [
+        SharingRules(block_size=1.5),
+        SharingRules(block_size=99),
+        SharingRules(departures_per_task=3),
+    ],
+)
 def test_partners_do_not_depend_on_how_the_search_is_cut(spark, odd_tables, rules):
     partners = shareable_trips(read_table(spark, odd_tables, "stored_trips"), rules)
     assert_matches_sql(partners, load_definitions(LIBRARY_SQL_ROOT)["shareable_trips"], odd_tables)

@@ -104,7 +104,8 @@ def test_shortest_paths_prefer_low_cost_then_few_links(spark):
     chain = [(node, node + 1, 1) for node in range(8)]
     links = spark.createDataFrame([*chain, (0, 8, 99), (0, 2, 2), (3, 0, 0), (20, 0, 1)], LINKS)
     paths = shortest_paths(links.withColumnRenamed("weight", "cost"), spark.range(1).toDF("node"))
-    assert values(paths) == [(0, 0, 0), (1, 1, 1), *((node, node, node - 1) for node in range(2, 9))]
+    by_the_shortcut = [(node, node, node - 1) for node in range(2, 9)]
+    assert values(paths) == [(0, 0, 0), (1, 1, 1), *by_the_shortcut]
 
 
 def test_regions_equal_a_flood_fill_across_many_tiles(spark):
@@ -125,8 +126,8 @@ def test_hotspots_join_cells_above_the_mean(spark, medium_tables):
     for cell, region in region_of.items():
         trips[region] += pickups[cell]
     expected = [
-        (lat / 1000, lon / 1000, pickups[lat, lon], at[0] / 1000, at[1] / 1000, sizes[at], trips[at])
-        for (lat, lon), at in region_of.items()
+        (y / 1000, x / 1000, pickups[y, x], at[0] / 1000, at[1] / 1000, sizes[at], trips[at])
+        for (y, x), at in region_of.items()
     ]
     assert values(reports.hotspot_regions(spark, medium_tables)) == sorted(expected)
 

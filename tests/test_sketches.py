@@ -27,7 +27,8 @@ def trips_in(spark, tables_dir):
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, tables_dir):
     tickets = defaultdict(list)
     trips = trips_in(spark, tables_dir)
-    for *group, total in values(trips.select("pickup_month", *cell_of("pickup", 2), "total_amount")):
+    located = trips.select("pickup_month", *cell_of("pickup", 2), "total_amount")
+    for *group, total in values(located):
         tickets[tuple(group)].append(total)
     found = values(reports.approx_trip_quantiles(spark, tables_dir))
     assert {row[:3]: row[3] for row in found} == {key: len(t) for key, t in tickets.items()}

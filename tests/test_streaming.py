@@ -62,8 +62,8 @@ def test_each_landed_file_is_appended_once(spark, tmp_path, monkeypatch):
     landing, raw = tmp_path / "landing zone", str(tmp_path / "raw")
 
     def drain():
-        checkpoint = str(tmp_path / "checkpoint")
-        layers.stream_landing_to_raw(spark, str(landing), raw, checkpoint, Pace(2)).awaitTermination()
+        folders = str(landing), raw, str(tmp_path / "checkpoint")
+        layers.stream_landing_to_raw(spark, *folders, Pace(2)).awaitTermination()
 
     write_lines(landing / "a [1]+%_2016-01.csv", "VendorID,fare_amount", "1,5", "1,5")
     for ignored in ("b.CSV", "b.csv.tmp", "old/b.csv", "year=2016/b.csv"):
@@ -157,9 +157,9 @@ def test_every_trip_counts_in_four_rolling_windows(spark, tmp_path):
 def test_spells_equal_a_walk_through_the_sorted_pickups(spark, tmp_path):
     trips = awkward_trips()
     table = feed(spark, tmp_path, demand.stream_busy_spells, add_to_silver, in_three_parts(trips))
-    spells = []
+    spells, max_gap = [], timedelta(minutes=10)
     for place, pickup in sorted((cell(row), row[PICKUP_TIME]) for row in trips):
-        if not spells or spells[-1][0] != place or pickup - spells[-1][1][-1] > timedelta(minutes=10):
+        if not spells or spells[-1][0] != place or pickup - spells[-1][1][-1] > max_gap:
             spells.append((place, []))
         spells[-1][1].append(pickup)
     expected = [(*place, at[0], at[-1], len(at)) for place, at in spells if len(at) >= 3]

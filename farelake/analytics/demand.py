@@ -100,7 +100,8 @@ def hotspot_regions(trips: DataFrame, precision: int = STREET_PRECISION) -> Data
     sizes = labelled.groupBy(*region).agg(
         F.count("*").alias("region_cells"), F.sum("trip_count").alias("region_trips")
     )
-    return Lookup(sizes).attach(labelled, region).select(
+    sized = Lookup(sizes).attach(labelled, region)
+    return sized.select(
         index_degrees("row", precision).alias("lat_grid"),
         index_degrees("column", precision).alias("lon_grid"),
         "trip_count",

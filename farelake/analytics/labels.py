@@ -23,5 +23,5 @@ def with_labels(trips: DataFrame, labels: DataFrame, locale: str = "en") -> Data
     )
     lookup = Lookup(per_code)
     for code_set, label in LABEL_COLUMNS.items():
-        trips = lookup.attach(trips, [code_set], **{code_set: "code", label: code_set})
+        trips = lookup.attach(trips, [code_set], {"code": code_set, code_set: label})
     return trips

@@ -36,8 +36,8 @@ def district_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     districts = Lookup(zones.select("zone_id", "district"))
     located = with_zones(trips, zones, "pickup", "dropoff")
     for end in ("pickup", "dropoff"):
-        names = {f"{end}_zone_id": "zone_id", f"{end}_district": "district"}
-        located = districts.attach(located, [f"{end}_zone_id"], **names)
+        names = {"zone_id": f"{end}_zone_id", "district": f"{end}_district"}
+        located = districts.attach(located, [f"{end}_zone_id"], names)
     return located.groupBy("pickup_month", "pickup_district", "dropoff_district").agg(
         F.count("*").alias("trip_count"),
         F.avg("trip_duration_min").alias("avg_trip_duration_min"),

@@ -14,14 +14,15 @@ def parse_number(text: Column) -> Column:
     """A decimal number with optional sign, point and exponent.
 
     Spark's cast alone would also take `NaN`, `inf`, `5f` and hexadecimal. A number too large for
-    a double comes out infinite; apply `finite` in a later projection, which avoids parsing twice.
+    a double comes out infinite.
     """
-    return F.when(~text.rlike("[^-+.0-9eE ]"), text).try_cast("double")
+    return F.when(~text.rlike("[^-+.0123456789eE ]"), text).try_cast("double")
 
 
 def finite(number: Column) -> Column:
     """The number if it is finite, else null. Negative zero becomes zero."""
-    return F.when(F.abs(number) < float("inf"), number + 0.0)
+    zero_or_nan = number - number
+    return F.nanvl(number + zero_or_nan, F.lit(None))
 
 
 def parse_time(text: Column) -> Column:

@@ -89,7 +89,7 @@ def anomaly_scores(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
     compared = measured.withColumn("ranges", F.lit(None))
     for peers in _peer_groups():
         grouped = compared.withColumn("peers", peers)
-        found = usual.attach(grouped, ["peers"], peers="peers", wider="ranges")
+        found = usual.attach(grouped, ["peers"], {"peers": "peers", "ranges": "wider"})
         compared = found.withColumn("ranges", F.coalesce("ranges", "wider")).drop("wider")
 
     def deviation(name: str) -> Column:

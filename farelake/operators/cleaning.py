@@ -6,7 +6,6 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from farelake.functions.columns import all_of, quoted
 from farelake.functions.parsing import finite, parse_number, parse_time
@@ -65,18 +64,20 @@ def standardize_names(raw: DataFrame) -> DataFrame:
 
 @cache
 def _parsed() -> dict[str, Column]:
-    numbers = {name: parse_number(F.col(name).cast("string")) for name in NUMERIC_COLUMNS}
-    times = {name: parse_time(F.col(name).cast("string")) for name in (PICKUP_TIME, DROPOFF_TIME)}
-    return numbers | times
+    """The typed value of each source column.
 
-
-@cache
-def _narrowed() -> dict[str, Column]:
-    return {
-        name: F.col(name).try_cast("int") if kind == IntegerType() else finite(F.col(name))
-        for name, kind in SOURCE_TYPES.items()
-        if name in NUMERIC_COLUMNS
-    }
+    Every parse occurs twice in its expression on purpose. Spark then evaluates it once, in a
+    generated method of its own. Otherwise all sixteen share one huge method, which the JVM takes
+    seconds to compile, and compiles again whenever a new kind of bad value turns up.
+    """
+    parsed = {}
+    for name in NUMERIC_COLUMNS:
+        number = finite(parse_number(F.col(name).cast("string")))
+        parsed[name] = number.try_cast(SOURCE_TYPES[name])
+    for name in (PICKUP_TIME, DROPOFF_TIME):
+        time = parse_time(F.col(name).cast("string"))
+        parsed[name] = F.least(time, time)
+    return parsed
 
 
 def cast_types(rows: DataFrame) -> DataFrame:
@@ -84,12 +85,13 @@ def cast_types(rows: DataFrame) -> DataFrame:
 
     Integers are read as decimals and truncated, because some suppliers write `1.0`.
     """
-    return rows.withColumns(_parsed()).withColumns(_narrowed())
+    return rows.withColumns(_parsed())
 
 
+@cache
 def raw_pickup_time() -> Column:
     """The pickup time of a raw row, for choosing rows without parsing their other columns."""
-    return _parsed()[PICKUP_TIME]
+    return parse_time(F.col(PICKUP_TIME).cast("string"))
 
 
 def typed_rows(raw: DataFrame) -> DataFrame:

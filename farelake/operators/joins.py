@@ -1,6 +1,6 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +34,13 @@ class Lookup:
         self._table = table
         self._is_small = (size or 0) <= max_broadcast_bytes
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], **columns: str) -> DataFrame:
-        """Left-join the table to `rows`. `columns` picks and renames its columns, as new=old."""
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], renamed: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Left-join the table to `rows`: all its columns, or only the `renamed` ones."""
         table = self._table
-        if columns:
-            table = table.select(*columns.values()).toDF(*columns)
+        if renamed:
+            table = table.select(*renamed).toDF(*renamed.values())
         if self._is_small:
             return rows.join(F.broadcast(table), list(keys), "left")
         spread = rows.withColumn("_salt", F.spark_partition_id() % LOOKUP_COPIES)

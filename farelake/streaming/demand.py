@@ -20,8 +20,7 @@ from farelake.functions.times import (
 )
 from farelake.operators.timelines import chain_spans, slot_of
 from farelake.schema import PICKUP_TIME
-from farelake.sources.layers import replace_partitions, replace_table
-from farelake.streaming.folding import PERIOD, fold_batch
+from farelake.streaming.folding import PERIOD, fold_batch, publish_batch
 from farelake.streaming.runner import CATCH_UP, Pace, silver_stream, start
 
 # The period of spells that a trip of another month could extend.
@@ -51,8 +50,8 @@ def stream_hourly_demand(
         return hours.groupBy("window_start", PERIOD).agg(*sums)
 
     def store_batch(trips: DataFrame, batch_id: int) -> None:
-        late = trips.filter(is_late).hint("rebalance")
-        late.write.parquet(f"{late_dir}/batch_id={batch_id}", mode="overwrite")
+        late = trips.filter(is_late).hint("rebalance").withColumn("batch_id", F.lit(batch_id))
+        publish_batch(late, batch_id, late_dir, "batch_id")
         hours = trips.groupBy(hour).agg(
             F.count_if(~is_late).alias("trip_count"),
             sum_if(~is_late, "total_amount").alias("total_revenue"),
@@ -142,10 +141,7 @@ def stream_busy_spells(
                 PERIOD,
             )
         )
-        if batch_id == 0:
-            replace_table(spells, table_dir, PERIOD)
-        else:
-            replace_partitions(spells, table_dir, PERIOD, even_if_empty=periods)
+        publish_batch(spells, batch_id, table_dir, PERIOD, even_if_empty=periods)
 
     return start(silver_stream(spark, silver_dir, pace), store_batch, checkpoint_dir, pace)
 

@@ -15,6 +15,16 @@ from farelake.sources.storage import Storage
 PERIOD = "period"
 
 
+def publish_batch(
+    rows: DataFrame, batch_id: int, table_dir: str, column: str, even_if_empty: Sequence[str] = ()
+) -> None:
+    """Replace a table's partitions. The first batch also clears what an earlier stream left."""
+    if batch_id == 0:
+        replace_table(rows, table_dir, column)
+    else:
+        replace_partitions(rows, table_dir, column, even_if_empty)
+
+
 def fold_batch(
     figures: DataFrame,
     combine: Callable[[DataFrame], DataFrame],

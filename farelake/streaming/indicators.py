@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.analytics.indicators import peak_hours, revenue_by_period, trip_totals
 from farelake.audits.raw_layer import ALERT_THRESHOLD, invalid_share_per_file
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
-from farelake.sources.layers import replace_partitions
+from farelake.streaming.folding import publish_batch
 from farelake.streaming.runner import CATCH_UP, Pace, raw_stream, silver_stream, start
 
 
@@ -21,8 +21,8 @@ def stream_revenue(
     """Keep the gold table `revenue_by_period` current, rewriting only the months that change."""
     revenue = revenue_by_period(trip_totals(silver_stream(spark, silver_dir, pace)))
 
-    def store_batch(changed_months: DataFrame, _: int) -> None:
-        replace_partitions(changed_months, table_dir, "pickup_month")
+    def store_batch(changed_months: DataFrame, batch_id: int) -> None:
+        publish_batch(changed_months, batch_id, table_dir, "pickup_month")
 
     return start(revenue, store_batch, checkpoint_dir, pace, "update")
 
@@ -38,11 +38,12 @@ def stream_peak_hours(
     trips = silver_stream(spark, silver_dir, pace)
     months = trips.groupBy("pickup_month").agg(counts.alias("hours"))
 
-    def store_batch(changed_months: DataFrame, _: int) -> None:
+    def store_batch(changed_months: DataFrame, batch_id: int) -> None:
         hourly = changed_months.select(
             "pickup_month", F.posexplode("hours").alias("pickup_hour", "trip_count")
         )
-        replace_partitions(peak_hours(hourly.filter("trip_count > 0")), table_dir, "pickup_month")
+        ranking = peak_hours(hourly.filter("trip_count > 0"))
+        publish_batch(ranking, batch_id, table_dir, "pickup_month")
 
     return start(months, store_batch, checkpoint_dir, pace, "update")
 

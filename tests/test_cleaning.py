@@ -1,5 +1,6 @@
 """The steps from raw rows to silver trips."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -100,9 +101,16 @@ def test_cleaning_silver_again_changes_nothing(spark, odd_tables):
     assert values(clean_trips(once)) == values(once)
 
 
-def test_each_value_is_parsed_once_and_copies_shrink_before_one_shuffle(spark, odd_tables, capsys):
+def test_each_number_is_parsed_once_in_methods_small_enough_to_compile(spark, odd_tables, capsys):
+    valid_rows(spark.read.parquet(f"{odd_tables}/raw_trips.parquet")).explain("codegen")
+    code = capsys.readouterr().out
+    assert code.count("Double.valueOf") == len(NUMERIC_COLUMNS)
+    assert int(re.search(r"maxMethodCodeSize:(\d+)", code)[1]) < 5_000
+
+
+def test_copies_shrink_before_the_only_shuffle(spark, odd_tables, capsys):
     clean_trips(spark.read.parquet(f"{odd_tables}/raw_trips.parquet")).explain()
     plan = capsys.readouterr().out
-    assert plan.count("0-9eE") == len(NUMERIC_COLUMNS)
+    assert sum("RLIKE" in step for step in plan.splitlines()) == 1
     assert plan.count("Exchange") == 1
     assert "Partial" in plan.partition("Exchange")[2]

@@ -104,6 +104,13 @@ def test_refresh_rebuilds_only_months_with_new_trips(spark, built_lake):
     assert append.refresh_gold(spark, *built_lake) == append.RefreshReport(0, [])
 
 
+def test_refresh_builds_a_missing_gold_layer_in_full(spark, tmp_path):
+    silver = add_to_silver(spark, tmp_path / "silver", [trip(JANUARY)])
+    raw = add_to_raw(spark, tmp_path / "raw", [trip(MARCH)])
+    append.refresh_gold(spark, raw, silver, f"{tmp_path}/gold")
+    assert_gold_is_current(spark, silver, f"{tmp_path}/gold")
+
+
 def test_refresh_stopped_before_gold_catches_up(spark, built_lake, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(append, "build_gold", fail)

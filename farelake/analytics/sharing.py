@@ -9,6 +9,7 @@ from farelake.functions.columns import id_of_least
 from farelake.functions.geo import latitude_reach, longitude_reach, unit_vector, within_metres
 from farelake.functions.times import MICROS_PER_SECOND, epoch_micros
 from farelake.operators.joins import salted_join
+from farelake.operators.neighbours import Axis, cheapest_block_size, join_nearby
 from farelake.schema import COORDINATES, PICKUP_TIME
 from farelake.sources.scratch import materialize
 
@@ -16,21 +17,13 @@ from farelake.sources.scratch import materialize
 _DEPARTURE = (*COORDINATES, "passenger_count", "at")
 _ENDS = ("pickup", "dropoff")
 
-# Widens the search for candidates a little, so that rounding cannot lose one on the very limit.
-_REACH_MARGIN = 1.000001
-
-# The block sizes to choose from, and how many departures a block may hold on average.
-_BLOCK_SIZES = (2.0, 4.0, 8.0, 12.0, 16.0, 32.0)
-_DEPARTURES_PER_BLOCK = 10
-
 
 @dataclass(frozen=True)
 class SharingRules:
     """When two trips are partners, and how the search for them is cut up.
 
-    Blocks measure `block_size` times the limits. Smaller ones suit denser traffic: they mean fewer
-    comparisons, but each departure is sent to more of them. The result is the same. Without a
-    size, one is chosen to suit the trips.
+    Blocks measure `block_size` times the limits. Without a size, one is chosen to suit the density
+    of the trips. The result is the same for any size.
     """
 
     max_seconds: int = 300
@@ -39,6 +32,11 @@ class SharingRules:
     block_size: float | None = None
     departures_per_task: int = 5_000
 
+    @property
+    def max_gap(self) -> int:
+        """`max_seconds` in microseconds."""
+        return self.max_seconds * MICROS_PER_SECOND
+
 
 DEFAULT_SHARING_RULES = SharingRules()
 
@@ -55,130 +53,89 @@ def shareable_trips(trips: DataFrame, rules: SharingRules = DEFAULT_SHARING_RULE
             F.count("*").alias("key_rows"), F.min("trip_id").alias("first_id")
         )
     )
-    matches = materialize(_count_partners(_nearby_departures(departures, rules)))
-
-    # The further trips of a departure inherit its result. If they fit together, they and its
-    # first trip are also partners with no time between them.
-    crowded = matches.filter("key_rows > 1")
-    further = salted_join(rides, crowded, _DEPARTURE, key_sizes=crowded, row_id="trip_id")
-    fit_together = F.col("passenger_count") * 2 <= rules.seats
-
-    def offer(trip: str, companion: str) -> Column:
-        together = F.struct(F.lit(0).alias("gap"), F.col(companion).alias("partner_id"))
-        nearest = F.least("nearest", F.when(fit_together, together))
-        return F.struct(F.col(trip).alias("trip_id"), "partner_count", nearest.alias("nearest"))
-
-    offers = further.filter("trip_id != first_id").select(
-        F.inline(F.array(offer("trip_id", "first_id"), offer("first_id", "trip_id")))
-    )
-    in_company = offers.groupBy("trip_id", "partner_count").agg(
-        F.min("nearest")["partner_id"].alias("best_partner_id")
+    matches = materialize(_match_departures(departures, rules))
+    alone = matches.filter("key_rows = 1").select(
+        F.col("first_id").alias("trip_id"), "partner_count", "nearest.best_partner_id"
     )
-    alone = matches.filter("key_rows = 1").select("first_id", "partner_count", "nearest.partner_id")
-    return in_company.union(alone)
+    crowded = materialize(departures.join(matches, ["first_id", "key_rows"]).filter("key_rows > 1"))
+    return alone.unionByName(_trips_of_departures(rides, crowded, rules))
 
 
-@dataclass(frozen=True)
-class _Axis:
-    """The pickup time or a coordinate: how far a partner can be along it, and a unit of length."""
+def _match_departures(departures: DataFrame, rules: SharingRules) -> DataFrame:
+    """The `partner_count` of each departure that has partners, and the `nearest` other departure.
 
-    name: str
-    reach: Column
-    unit: float
+    The running aggregate has a fixed size, so Spark adds each match up as the join yields it.
+    Matches are never stored or shuffled.
+    """
+    count, lowest_id, highest_id = departures.agg(
+        F.count("*"), F.min("first_id"), F.max("first_id")
+    ).first()
+    ids = range(lowest_id, highest_id + 1) if count else range(0)
+
+    is_other = F.col("first_id") != F.col("other_first_id")
+    gap = F.when(is_other, F.col("gap"))
+    return (
+        _partners(departures, count, rules)
+        .filter(is_other | (F.col("key_rows") > 1))
+        .groupBy("first_id", "key_rows")
+        .agg(
+            F.sum(F.col("other_key_rows") - (~is_other).cast("int")).alias("partner_count"),
+            F.min(gap).alias("gap"),
+            id_of_least("other_first_id", gap, rules.max_gap, ids).alias("best_partner_id"),
+        )
+        .withColumn("nearest", F.when(F.isnotnull("gap"), F.struct("gap", "best_partner_id")))
+        .drop("gap", "best_partner_id")
+    )
 
-    def block(self, size: float, direction: int = 0) -> Column:
-        """A departure's own block, or with a direction of -1 or 1 the farthest within reach."""
-        position = F.col(self.name)
-        if direction:
-            position += self.reach * (direction * _REACH_MARGIN)
-        return F.floor(position / (self.unit * size))
 
+def _partners(departures: DataFrame, count: int, rules: SharingRules) -> DataFrame:
+    """Each departure beside those that it could share with, itself included, and the time `gap`.
 
-def _axes(rules: SharingRules) -> list[_Axis]:
-    max_gap = rules.max_seconds * MICROS_PER_SECOND
+    Blocking on the time and on both ends keeps a busy cab rank from being one block. Places travel
+    as unit vectors, so that comparing two takes no trigonometry.
+    """
     degrees = latitude_reach(rules.max_metres)
-    axes = [_Axis("at", F.lit(max_gap), max(max_gap, 1))]
+    axes = [Axis("at", F.lit(rules.max_gap), max(rules.max_gap, 1))]
+    carried = {name: F.col(name) for name in ("at", "passenger_count", "key_rows")}
     for end in _ENDS:
-        sideways = longitude_reach(f"{end}_latitude", rules.max_metres)
-        axes.append(_Axis(f"{end}_latitude", F.lit(degrees), degrees))
-        axes.append(_Axis(f"{end}_longitude", sideways, degrees))
-    return axes
+        latitude, longitude = f"{end}_latitude", f"{end}_longitude"
+        axes.append(Axis(latitude, F.lit(degrees), degrees))
+        axes.append(Axis(longitude, longitude_reach(latitude, rules.max_metres), degrees))
+        carried.update(zip(_vector_names(end), unit_vector(latitude, longitude), strict=True))
 
+    def is_near(end: str) -> Column:
+        return within_metres(_vector_names(end), _vector_names(f"other_{end}"), rules.max_metres)
 
-def _home_block(axes: list[_Axis], size: float) -> Column:
-    return F.xxhash64(*(axis.block(size) for axis in axes))
+    size = rules.block_size or cheapest_block_size(departures, axes, count)
+    nearby = join_nearby(departures, axes, "first_id", carried, size, rules.departures_per_task)
+    return nearby.withColumn("gap", F.abs(F.col("at") - F.col("other_at"))).filter(
+        (F.col("gap") <= rules.max_gap)
+        & is_near("dropoff")
+        & is_near("pickup")
+        & (F.col("passenger_count") + F.col("other_passenger_count") <= rules.seats)
+    )
 
 
-def _suitable_block_size(departures: DataFrame, axes: list[_Axis]) -> float:
-    """The largest size at which the blocks in use hold only a few departures each."""
-    in_use = (F.approx_count_distinct(_home_block(axes, size), 0.15) for size in _BLOCK_SIZES)
-    total, *blocks = departures.agg(F.count("*"), *in_use).first()
-    sizes = zip(_BLOCK_SIZES, blocks, strict=True)
-    roomy = (size for size, count in sizes if total <= count * _DEPARTURES_PER_BLOCK)
-    return max(roomy, default=min(_BLOCK_SIZES))
+def _vector_names(end: str) -> list[str]:
+    return [f"{end}_{axis}" for axis in "xyz"]
 
 
-def _nearby_departures(departures: DataFrame, rules: SharingRules) -> DataFrame:
-    """Join each departure to its partners, whose columns start with `other_`.
+def _trips_of_departures(rides: DataFrame, crowded: DataFrame, rules: SharingRules) -> DataFrame:
+    """Hand the result of departures with several trips on to those trips.
 
-    Time and the four coordinates are cut into blocks. A departure lives in one block and visits
-    those within its reach. Blocking on both ends keeps a busy cab rank from being one block, and a
-    block that is crowded all the same is split over several tasks.
+    If they fit together, each further trip and the first are partners with no time between them.
     """
-    axes = _axes(rules)
-    size = rules.block_size or _suitable_block_size(departures, axes)
-    visitors = departures
-    for axis in axes:
-        in_reach = F.sequence(axis.block(size, -1), axis.block(size, 1))
-        visitors = visitors.withColumn(f"{axis.name}_block", F.explode(in_reach))
-    visitors = visitors.select(
-        F.xxhash64(*(f"{axis.name}_block" for axis in axes)).alias("block"), *departures.columns
-    )
-    residents = departures.select(
-        _home_block(axes, size).alias("block"),
-        *(F.col(name).alias(f"other_{name}") for name in departures.columns),
-    )
-    sizes = residents.groupBy("block").agg(F.count("*").alias("key_rows"))
-    candidates = salted_join(
-        residents, visitors, ["block"], sizes, "other_first_id", rules.departures_per_task
-    )
-
-    def apart(name: str) -> Column:
-        return F.abs(F.col(name) - F.col(f"other_{name}"))
-
-    def is_near(end: str) -> Column:
-        own = unit_vector(f"{end}_latitude", f"{end}_longitude")
-        other = unit_vector(f"other_{end}_latitude", f"other_{end}_longitude")
-        return within_metres(own, other, rules.max_metres)
-
-    # The cheap tests come first and spare most candidates the trigonometry.
-    max_degrees = latitude_reach(rules.max_metres) * _REACH_MARGIN
-    return candidates.withColumn("gap", apart("at")).filter(
-        (F.col("gap") <= rules.max_seconds * MICROS_PER_SECOND)
-        & (apart("dropoff_latitude") <= max_degrees)
-        & (apart("pickup_latitude") <= max_degrees)
-        & ((F.col("first_id") != F.col("other_first_id")) | (F.col("key_rows") > 1))
-        & (F.col("passenger_count") + F.col("other_passenger_count") <= rules.seats)
-        & is_near("dropoff")
-        & is_near("pickup")
-    )
-
+    fit_together = F.col("passenger_count") * 2 <= rules.seats
 
-def _count_partners(nearby: DataFrame) -> DataFrame:
-    """Fold the partners of a departure into one row, in the task that finds them.
+    def offer(trip: str, companion: str) -> Column:
+        together = F.struct(F.lit(0).alias("gap"), F.col(companion).alias("best_partner_id"))
+        nearest = F.least("nearest", F.when(fit_together, together))
+        return F.struct(F.col(trip).alias("trip_id"), "partner_count", nearest.alias("nearest"))
 
-    The running aggregate has a fixed size, so Spark adds each match up as the join yields it.
-    Matches are never stored or shuffled.
-    """
-    is_other = F.col("first_id") != F.col("other_first_id")
-    gap = F.when(is_other, F.col("gap"))
     return (
-        nearby.groupBy("first_id", "key_rows", *_DEPARTURE)
-        .agg(
-            F.sum(F.col("other_key_rows") - (~is_other).cast("int")).alias("partner_count"),
-            F.min(gap).alias("gap"),
-            id_of_least("other_first_id", gap).alias("partner_id"),
-        )
-        .withColumn("nearest", F.when(F.isnotnull("gap"), F.struct("gap", "partner_id")))
-        .drop("gap", "partner_id")
+        salted_join(rides, crowded, _DEPARTURE, key_sizes=crowded, row_id="trip_id")
+        .filter("trip_id != first_id")
+        .select(F.inline(F.array(offer("trip_id", "first_id"), offer("first_id", "trip_id"))))
+        .groupBy("trip_id", "partner_count")
+        .agg(F.min("nearest")["best_partner_id"].alias("best_partner_id"))
     )

@@ -59,7 +59,7 @@ def near_duplicates(trips: DataFrame, max_shift_seconds: int = 60) -> DataFrame:
         F.count("*").alias("key_rows"),
         F.min("at").alias("first_at"),
         F.max("at").alias("last_at"),
-        id_of_least("trip_id", F.pmod("at", F.lit(max(max_gap, 1)))).alias("first_id"),
+        id_of_least("trip_id", F.pmod("at", F.lit(max(max_gap, 1))), max_gap).alias("first_id"),
     )
     cluster = Window.partitionBy(*_ALIKE, "chain_no")
     clustered = materialize(

@@ -8,6 +8,8 @@ from functools import cache, reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ALL_LONGS = range(-(2**63), 2**63)
+
 
 def as_column(column: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
@@ -49,13 +51,19 @@ def fingerprint(*names: str) -> Column:
     return F.xxhash64(*map(quoted, names), *(F.isnull(quoted(name)) for name in names))
 
 
-def id_of_least(row_id: str, order: Column) -> Column:
-    """Aggregate to the id of the row with the least `order`, a whole number; ties to the lowest id.
+def id_of_least(row_id: str, order: Column, max_order: int, ids: range = _ALL_LONGS) -> Column:
+    """Aggregate to the id of the row with the least `order`, a whole number up to `max_order`.
 
-    The two are packed into one decimal, because the minimum of a struct would make Spark sort all
-    rows instead of updating a fixed-size buffer.
+    Ties go to the lowest id. Order and id are packed into one number, because the minimum of a
+    struct would make Spark sort all rows. If the range of the `ids` leaves room, that number is a
+    long, which is far cheaper than a decimal.
     """
-    return F.min_by(row_id, order.cast("decimal(16,0)") * F.lit(Decimal(2**64)) + F.col(row_id))
+    id_count = ids.stop - ids.start
+    if (max_order + 1) * id_count in _ALL_LONGS:
+        packed = order.cast("long") * id_count + (F.col(row_id) - ids.start)
+    else:
+        packed = order.cast("decimal(16,0)") * F.lit(Decimal(id_count)) + F.col(row_id)
+    return F.min_by(row_id, packed)
 
 
 def label_of(code: Column | str, labels: Mapping[int, str]) -> Column:

@@ -58,7 +58,7 @@ def append_new_trips(
     """
     spark = raw.sparkSession
     valid = valid_rows(raw, limits)
-    if Storage(spark).exists(silver_dir):
+    if Storage(spark).folders(silver_dir):
         finish_stopped_rewrites(spark, silver_dir, "pickup_month")
         stored = (footprint or Footprint(raw)).narrow(read_silver(spark, silver_dir))
         trips = new_trips(valid, stored)

@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from farelake.analytics.distributions import stratified_sample
 from farelake.analytics.sharing import SharingRules, shareable_trips
+from farelake.audits.silver_layer import near_duplicates
 from farelake.definitions import LIBRARY_SQL_ROOT, load_definitions
+from farelake.functions.columns import id_of_least
 from farelake.operators.cleaning import derive_attributes
 from farelake.operators.joins import Lookup, salted_join
+from farelake.operators.neighbours import Axis, cheapest_block_size, join_nearby
 from farelake.operators.ranking import exact_quantiles
+from farelake.schema import PICKUP_TIME
 from farelake.sources.tables import read_table
 from tests.support import (
     assert_matches_sql,
@@ -110,3 +114,49 @@ def test_a_huge_group_of_equal_departures_is_counted_without_pairing(spark):
         (copies - 1, 1, copies - 1),
         (copies - 1, 2, 1),
     ]
+
+
+def test_a_stuck_meter_is_one_cluster_of_near_duplicates(spark):
+    copies = 250_000
+    ids = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(copies)))
+    earlier = F.col(PICKUP_TIME) - F.expr("INTERVAL '0.0005' SECOND") * F.col("trip_id")
+    stuck = silver_trips(spark, [trip(vendor_id=None)]).withColumn("trip_id", ids)
+    with planned_as_if_large(spark):
+        found = near_duplicates(stuck.withColumn(PICKUP_TIME, earlier))
+        assert values(found.groupBy("first_trip_id", "cluster_size").count()) == [(copies,) * 3]
+
+
+@pytest.mark.parametrize("ids", [range(-5, 6), range(-(2**63), 2**63)])
+def test_least_order_wins_then_lowest_id(spark, ids):
+    rows = [(ids.start, 8), (ids.stop - 1, 7), (ids.stop - 2, 7), (0, None)]
+    frame = spark.createDataFrame(rows, "id long, gap long")
+    assert frame.agg(id_of_least("id", F.col("gap"), 8, ids)).first()[0] == ids.stop - 2
+
+
+PLANE = ("x", "y")
+
+
+def test_every_pair_within_reach_meets_exactly_once(spark):
+    chance = random.Random(3)
+    points = [(n, chance.randint(-12, 12) / 2, chance.randint(-12, 12) / 2) for n in range(150)]
+    rows = spark.createDataFrame(points, "id long, x double, y double")
+    axes = [Axis(name, F.lit(1.0), 1.0) for name in PLANE]
+    met = Counter(values(join_nearby(rows, axes, "id", {}, block_size=2.0, rows_per_task=2)))
+    within_reach = {
+        (one, other)
+        for one, x, y in points
+        for other, other_x, other_y in points
+        if abs(x - other_x) <= 1 and abs(y - other_y) <= 1
+    }
+    assert within_reach <= met.keys() and set(met.values()) == {1}
+    assert len(met) < len(points) ** 2 / 4
+
+
+def test_denser_rows_get_smaller_blocks(spark):
+    axes = [Axis(name, F.lit(1.0), 1.0) for name in PLANE]
+
+    def block_size(side):
+        places = {name: F.rand(seed) * side for seed, name in enumerate(PLANE, start=100)}
+        return cheapest_block_size(spark.range(100_000).withColumns(places), axes, 100_000)
+
+    assert block_size(10) < block_size(300) < block_size(100_000)

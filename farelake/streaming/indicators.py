@@ -12,7 +12,7 @@ from farelake.analytics.indicators import peak_hours, revenue_by_period, trip_to
 from farelake.audits.raw_layer import ALERT_THRESHOLD, invalid_share_per_file
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
 from farelake.streaming.folding import publish_batch
-from farelake.streaming.runner import CATCH_UP, Pace, raw_stream, silver_stream, start
+from farelake.streaming.runner import CATCH_UP, Pace, raw_stream, silver_stream, start_with_few_keys
 
 
 def stream_revenue(
@@ -24,7 +24,7 @@ def stream_revenue(
     def store_batch(changed_months: DataFrame, batch_id: int) -> None:
         publish_batch(changed_months, batch_id, table_dir, "pickup_month")
 
-    return start(revenue, store_batch, checkpoint_dir, pace, "update")
+    return start_with_few_keys(revenue, store_batch, checkpoint_dir, pace, "update")
 
 
 def stream_peak_hours(
@@ -45,7 +45,7 @@ def stream_peak_hours(
         ranking = peak_hours(hourly.filter("trip_count > 0"))
         publish_batch(ranking, batch_id, table_dir, "pickup_month")
 
-    return start(months, store_batch, checkpoint_dir, pace, "update")
+    return start_with_few_keys(months, store_batch, checkpoint_dir, pace, "update")
 
 
 def stream_file_quality(
@@ -63,4 +63,4 @@ def stream_file_quality(
     def store_batch(all_files: DataFrame, _: int) -> None:
         all_files.hint("rebalance").write.parquet(table_dir, mode="overwrite")
 
-    return start(figures, store_batch, checkpoint_dir, pace, "complete")
+    return start_with_few_keys(figures, store_batch, checkpoint_dir, pace, "complete")

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from farelake.schema import NUMBERED_SILVER_SCHEMA, RAW_SCHEMA
+from farelake.session import changed_settings
+
+_STATE_PARTITIONS = 4
+
+StoreBatch = Callable[[DataFrame, int], object]
 
 
 @dataclass(frozen=True)
@@ -40,7 +45,7 @@ def silver_stream(spark: SparkSession, silver_dir: str, pace: Pace) -> DataFrame
 
 def start(
     rows: DataFrame,
-    store_batch: Callable[[DataFrame, int], object],
+    store_batch: StoreBatch,
     checkpoint_dir: str,
     pace: Pace,
     output_mode: str = "append",
@@ -49,3 +54,16 @@ def start(
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(store_batch)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=f"{checkpoint_dir}/query")
+
+
+def start_with_few_keys(
+    figures: DataFrame, store_batch: StoreBatch, checkpoint_dir: str, pace: Pace, output_mode: str
+) -> StreamingQuery:
+    """`start` for an aggregate by month or by file.
+
+    Spark keeps one state store per shuffle partition and commits each in every batch. A session
+    sized for trips has thousands of them, so the query starts with a setting of its own.
+    """
+    settings = {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}
+    with changed_settings(figures.sparkSession, settings):
+        return start(figures, store_batch, checkpoint_dir, pace, output_mode)

@@ -1,6 +1,5 @@
 """Building small inputs, and comparing results."""
 
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelake.operators.cleaning import derive_attributes
 from farelake.schema import DROPOFF_TIME, PICKUP_TIME, SOURCE_TYPES, raw_name
-from farelake.session import build_session
+from farelake.session import build_session, changed_settings
 from farelake.sources.tables import TABLE_SCHEMAS
 
 NOON = datetime(2016, 1, 15, 12)
@@ -35,20 +34,13 @@ def start_session():
     return spark
 
 
-@contextmanager
 def planned_as_if_large(spark):
     """Keep Spark from broadcasting small inputs and from merging their partitions."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
+    return changed_settings(spark, settings)
 
 
 def trip(pickup=NOON, seconds=600, **changes):

@@ -6,6 +6,7 @@ import pytest
 
 from farelake import reports
 from farelake.plans.quarantine import quarantine_landing, quarantine_raw
+from farelake.session import changed_settings
 from farelake.sources.landing import read_file_lines
 from farelake.sources.tables import read_table
 from tests.awkward import awkward_tables
@@ -49,11 +50,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = ["", "header", *(f"line {number}" for number in range(3, 500))]
     write_lines(tmp_path / "a.csv", *lines)
     write_lines(tmp_path / "header only.csv", "header")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 333)
-    try:
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 333}):
         numbered = values(read_file_lines(spark, str(tmp_path)), "line_no", "line_text")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert numbered == list(enumerate(lines, start=1))[2:]
 
 

@@ -121,6 +121,8 @@ def test_gold_table_equals_the_batch_report(spark, tmp_path, odd_tables, stream,
     table = feed(spark, tmp_path, stream, add_to_silver, in_three_parts(awkward_trips()))
     expected = report(spark, odd_tables)
     assert values(table, *expected.columns) == values(expected)
+    state_stores = list((tmp_path / "checkpoint" / "query" / "state" / "0").glob("[0-9]*"))
+    assert 0 < len(state_stores) < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_late_trips_are_counted_apart_and_stored_once(spark, tmp_path):

@@ -30,7 +30,7 @@ from farelake.plans import (
 )
 from farelake.session import build_session
 from farelake.settings import Settings, load_settings
-from farelake.streaming import demand, indicators, layers
+from farelake.streaming import demand, indicators, layers, replays
 from farelake.streaming.runner import CATCH_UP, Pace
 
 JOBS = {
@@ -61,8 +61,9 @@ STREAMS = {
 
 REPORTS = {
     name: function
-    for name, function in inspect.getmembers(reports, inspect.isfunction)
-    if function.__module__ == reports.__name__ and not name.startswith("_")
+    for module in (reports, replays)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
 # How a parameter of each type is read. Parameters of other types keep their defaults.

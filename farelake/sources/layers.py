@@ -77,7 +77,7 @@ def read_whole_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
 def _read_all_columns(
     spark: SparkSession, table_dir: str, folder: str, when_empty: StructType
 ) -> DataFrame:
-    reader = spark.read.option("basePath", table_dir)
+    reader = spark.read if folder == table_dir else spark.read.option("basePath", table_dir)
     try:
         return reader.parquet(folder, mergeSchema=True)
     except AnalysisException as error:

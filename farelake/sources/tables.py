@@ -4,13 +4,16 @@ A folder of tables holds `<table>.parquet` for each. A lake is such a folder too
 `raw` and `silver` folders stand in for the tables that describe them.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType
 
 from farelake.schema import LINEAGE_TYPES, RAW_SCHEMA, SOURCE_TYPES, struct_of
 from farelake.sources.landing import read_file_lines, read_file_list
 from farelake.sources.layers import read_numbered_silver, read_raw
-from farelake.sources.storage import Storage
+from farelake.sources.storage import Storage, literal_path
 
 _ID, _TEXT = LongType(), StringType()
 _CORNERS = ArrayType(struct_of({"lon": DoubleType(), "lat": DoubleType()}))
@@ -28,20 +31,38 @@ TABLE_SCHEMAS = {
     ),
 }
 
+
+class _StandIn(NamedTuple):
+    folder: str
+    read: Callable[[SparkSession, str], DataFrame]
+
+
 _IN_A_LAKE = {
-    "trip_files": ("landing", read_file_list),
-    "trip_file_lines": ("landing", read_file_lines),
-    "raw_trips": ("raw", read_raw),
-    "stored_trips": ("silver", read_numbered_silver),
+    "trip_files": _StandIn("landing", read_file_list),
+    "trip_file_lines": _StandIn("landing", read_file_lines),
+    "raw_trips": _StandIn("raw", read_raw),
+    "stored_trips": _StandIn("silver", read_numbered_silver),
 }
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the tables, from its own Parquet file or else from the lake's folder for it."""
+    lake_folder = _lake_folder(spark, tables_dir, name)
+    if lake_folder:
+        return _IN_A_LAKE[name].read(spark, lake_folder)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
+
+
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The path from which a file stream can read one of the tables."""
+    # A stream refuses the path of a single file, but takes a pattern that matches only that file.
+    only_the_table = f"{literal_path(tables_dir)}/{{{name}.parquet}}"
+    return _lake_folder(spark, tables_dir, name) or only_the_table
+
+
+def _lake_folder(spark: SparkSession, tables_dir: str, name: str) -> str | None:
     storage = Storage(spark)
-    path = f"{tables_dir}/{name}.parquet"
-    if name in _IN_A_LAKE and not storage.exists(path):
-        folder, read = _IN_A_LAKE[name]
-        if storage.exists(f"{tables_dir}/{folder}"):
-            return read(spark, f"{tables_dir}/{folder}")
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    if name not in _IN_A_LAKE or storage.exists(f"{tables_dir}/{name}.parquet"):
+        return None
+    folder = f"{tables_dir}/{_IN_A_LAKE[name].folder}"
+    return folder if storage.exists(folder) else None

@@ -23,6 +23,19 @@ from farelake.schema import PICKUP_TIME
 from farelake.streaming.folding import PERIOD, fold_batch, publish_batch
 from farelake.streaming.runner import CATCH_UP, Pace, silver_stream, start
 
+# The columns of the tables that the streams keep, beside `period`.
+HOURLY_DEMAND_SCHEMA = (
+    "window_start timestamp_ntz, trip_count bigint, total_revenue double, late_count bigint"
+)
+ROLLING_DEMAND_SCHEMA = (
+    "window_start timestamp_ntz, pickup_lat_grid double, pickup_lon_grid double,"
+    " trip_count bigint, total_revenue double"
+)
+BUSY_SPELLS_SCHEMA = (
+    "pickup_lat_grid double, pickup_lon_grid double, spell_start timestamp_ntz,"
+    " spell_end timestamp_ntz, trip_count bigint, total_revenue double"
+)
+
 # The period of spells that a trip of another month could extend.
 _MONTH_EDGES = "month_edges"
 

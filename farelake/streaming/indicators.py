@@ -14,6 +14,11 @@ from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
 from farelake.streaming.folding import publish_batch
 from farelake.streaming.runner import CATCH_UP, Pace, raw_stream, silver_stream, start_with_few_keys
 
+FILE_QUALITY_SCHEMA = (
+    "source_file string, row_count bigint, invalid_count bigint, invalid_ratio double,"
+    " is_alert boolean"
+)
+
 
 def stream_revenue(
     spark: SparkSession, silver_dir: str, table_dir: str, checkpoint_dir: str, pace: Pace = CATCH_UP

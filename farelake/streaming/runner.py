@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from farelake.operators.cleaning import derive_attributes
 from farelake.schema import NUMBERED_SILVER_SCHEMA, RAW_SCHEMA
 from farelake.session import changed_settings
 
@@ -39,8 +40,9 @@ def raw_stream(spark: SparkSession, raw_dir: str, pace: Pace) -> DataFrame:
 
 
 def silver_stream(spark: SparkSession, silver_dir: str, pace: Pace) -> DataFrame:
-    """The standard columns of the silver layer, as a stream."""
-    return file_stream(spark, pace).schema(NUMBERED_SILVER_SCHEMA).parquet(silver_dir)
+    """Silver trips as a stream. Their attributes are derived anew, so the files may lack them."""
+    trips = file_stream(spark, pace).schema(NUMBERED_SILVER_SCHEMA).parquet(silver_dir)
+    return derive_attributes(trips)
 
 
 def start(

@@ -9,6 +9,7 @@ from farelake.plans.quarantine import quarantine_landing, quarantine_raw
 from farelake.session import changed_settings
 from farelake.sources.landing import read_file_lines
 from farelake.sources.tables import read_table
+from farelake.streaming import replays
 from tests.awkward import awkward_tables
 from tests.support import add_to_raw, add_to_silver, trip, values, write_lines
 
@@ -28,7 +29,13 @@ def lake_dir(spark, odd_tables, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "report", [reports.csv_schema_drift, reports.file_yield_report, reports.near_duplicate_trips]
+    "report",
+    [
+        reports.csv_schema_drift,
+        reports.file_yield_report,
+        reports.near_duplicate_trips,
+        replays.stream_peak_hours,
+    ],
 )
 def test_report_is_the_same_on_the_lake(spark, lake_dir, odd_tables, report):
     assert values(report(spark, lake_dir)) == values(report(spark, odd_tables))

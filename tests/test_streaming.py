@@ -9,22 +9,25 @@ from pyspark.errors import StreamingQueryException
 
 from farelake import reports
 from farelake.audits.raw_layer import invalid_share_per_file
+from farelake.definitions import LIBRARY_SQL_ROOT, load_definitions
 from farelake.schema import PICKUP_TIME
 from farelake.sources.layers import read_raw, read_silver
 from farelake.sources.storage import Storage
-from farelake.streaming import demand, indicators, layers
+from farelake.streaming import demand, indicators, layers, replays
 from farelake.streaming.runner import Pace
 from tests.awkward import awkward_trips
 from tests.support import (
     NOON,
     add_to_raw,
     add_to_silver,
+    assert_matches_sql,
     assert_same_rows,
     trip,
     values,
     write_lines,
 )
 
+DEFINITIONS = load_definitions(LIBRARY_SQL_ROOT)
 SPELL_COLUMNS = ("pickup_lat_grid", "pickup_lon_grid", "spell_start", "spell_end", "trip_count")
 
 
@@ -58,6 +61,20 @@ def cell(row):
     )
 
 
+@pytest.fixture(scope="module")
+def split_tables(spark, odd_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("split")
+    for name in ("raw_trips.parquet", "stored_trips.parquet"):
+        spark.read.parquet(f"{odd_tables}/{name}").repartition(2).write.parquet(f"{folder}/{name}")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", [name for name in DEFINITIONS if hasattr(replays, name)])
+def test_replay_in_two_batches_matches_its_definition(spark, split_tables, odd_tables, name):
+    table = getattr(replays, name)(spark, split_tables, Pace(files_per_batch=1))
+    assert_matches_sql(table, DEFINITIONS[name], odd_tables)
+
+
 def test_each_landed_file_is_appended_once(spark, tmp_path, monkeypatch):
     landing, raw = tmp_path / "landing zone", str(tmp_path / "raw")
 

@@ -15,9 +15,11 @@ from farelake.functions.grid import (
 )
 from farelake.operators.components import label_touching_cells
 from farelake.operators.joins import Lookup
+from farelake.operators.months import monthly
 from farelake.sources.scratch import checkpoint
 
 
+@monthly
 def top_cells(trips: DataFrame, count: int = 20, precision: int = REGION_PRECISION) -> DataFrame:
     """The `count` busiest pairs of month and pickup cell, with their share of the month."""
     order = [F.desc("trip_count"), "pickup_month", *PICKUP_CELL]
@@ -42,9 +44,12 @@ def grid_levels(trips: DataFrame, precisions: tuple[int, ...] = (1, 2, 3)) -> Da
         for precision in precisions
     ]
     totals = trip_totals(trips).select("*", F.inline(F.array(*levels)))
-    return demand_by(totals, "grid_precision", "pickup_month", *PICKUP_CELL)
+    return demand_by(totals, "grid_precision", *PICKUP_CELL).select(
+        "grid_precision", "pickup_month", *PICKUP_CELL, "trip_count", "avg_total_amount"
+    )
 
 
+@monthly
 def peak_hours_by_region(
     trips: DataFrame, count: int = PEAK_HOUR_COUNT, precision: int = REGION_PRECISION
 ) -> DataFrame:

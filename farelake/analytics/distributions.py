@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import floor_div
 from farelake.functions.grid import REGION_PRECISION, cell_from_id, cell_id_of
+from farelake.operators.months import monthly
 from farelake.operators.ranking import draw_per_group, exact_quantiles
 
 MEDIAN_AND_TAILS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -12,6 +13,7 @@ MEDIAN_AND_TAILS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _WHOLE_DAY = -1
 
 
+@monthly
 def trip_percentiles(trips: DataFrame) -> DataFrame:
     """The exact median and tails of distance, ticket, duration and speed in each month."""
     measures = ["trip_distance", "total_amount", "trip_duration_min", "avg_speed_mph"]
@@ -47,6 +49,7 @@ def congestion_by_region(trips: DataFrame, precision: int = REGION_PRECISION) ->
     )
 
 
+@monthly
 def stratified_sample(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
     """A repeatable, weighted sample of one trip in `one_in` from each month and payment type.
 

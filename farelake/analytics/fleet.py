@@ -79,10 +79,10 @@ def busiest_window_by_region(
         split_by_day(per_second, "second", look_ahead=window_seconds)
         .withColumn("load", load)
         .filter("is_own_day")
-        .groupBy(month_of(from_epoch_seconds("second")).alias("pickup_month"), "cell")
+        .groupBy(F.trunc(from_epoch_seconds("second").cast("date"), "month").alias("month"), "cell")
         .agg(_earliest_peak("load").alias("window_start"), F.max("load").alias("window_trips"))
         .select(
-            "pickup_month",
+            month_of("month").alias("pickup_month"),
             *cell_from_id("cell", precision, "pickup_"),
             "window_start",
             "window_trips",

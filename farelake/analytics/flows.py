@@ -14,10 +14,12 @@ from farelake.functions.grid import (
 from farelake.operators.cleaning import duration_seconds
 from farelake.operators.communities import find_communities
 from farelake.operators.graphs import page_rank, shortest_paths
+from farelake.operators.months import monthly
 from farelake.operators.ranking import exact_quantiles
 from farelake.schema import DROPOFF_TIME, PICKUP_TIME
 
 
+@monthly
 def origin_destination_flows(trips: DataFrame, precision: int = REGION_PRECISION) -> DataFrame:
     """The monthly matrix of trips between cells, with time, ticket and share of the origin."""
     flows = trips.groupBy(

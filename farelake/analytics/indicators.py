@@ -5,7 +5,7 @@ is the smallest such row (`trip_totals`), so a table is the same whether it is c
 from a summary that several tables share (`add_up`) or from the running state of a stream.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import label_of
 from farelake.functions.grid import REGION_PRECISION, cell_of
 from farelake.functions.rounding import exact_amount, exact_sum, round_amount, round_quotient
+from farelake.operators.months import months_as_dates, months_as_labels
 
 # The names that the dashboard shows for weekdays (1 is Sunday) and payment types, in Portuguese.
 WEEKDAY_NAMES = {
@@ -62,9 +63,9 @@ def _added_totals() -> tuple[Column, ...]:
 
 
 def trip_totals(trips: DataFrame) -> DataFrame:
-    """Each silver trip as a row of totals."""
+    """Each silver trip as a row of totals, whose `pickup_month` is a date."""
     keys = (*SUMMARY_KEYS, "pickup_latitude", "pickup_longitude")
-    return trips.select(*keys, *_totals_of_one_trip())
+    return months_as_dates(trips).select(*keys, *_totals_of_one_trip())
 
 
 def add_up(totals: DataFrame, *keys: str) -> DataFrame:
@@ -86,25 +87,29 @@ def _mean(amount: str) -> Column:
     return round_amount(exact_sum(amount), divided_by=F.sum("trip_count"))
 
 
+def _per_month(totals: DataFrame, keys: Sequence[Column | str], *figures: Column) -> DataFrame:
+    return months_as_labels(totals.groupBy("pickup_month", *keys).agg(*figures))
+
+
 def demand_by(totals: DataFrame, *keys: Column | str) -> DataFrame:
-    """Trips and their mean ticket for each value of the keys."""
-    return totals.groupBy(*keys).agg(_trip_count(), _mean("total_amount").alias("avg_total_amount"))
+    """Trips and their mean ticket for each month and value of the keys."""
+    return _per_month(totals, keys, _trip_count(), _mean("total_amount").alias("avg_total_amount"))
 
 
 def trips_by_hour(totals: DataFrame) -> DataFrame:
     """Trips and mean ticket for each month and hour of the day."""
-    return demand_by(totals, "pickup_month", "pickup_hour")
+    return demand_by(totals, "pickup_hour")
 
 
 def trips_by_weekday(totals: DataFrame, names: Mapping[int, str] = WEEKDAY_NAMES) -> DataFrame:
     """Trips for each month and day of the week, with the day's name."""
-    counts = totals.groupBy("pickup_month", "pickup_dayofweek").agg(_trip_count())
+    counts = _per_month(totals, ["pickup_dayofweek"], _trip_count())
     return counts.withColumn("weekday_name", label_of("pickup_dayofweek", names))
 
 
 def revenue_by_period(totals: DataFrame) -> DataFrame:
     """Revenue, fares, tips and tolls for each month. Tolls are null if no trip states any."""
-    return totals.groupBy("pickup_month").agg(
+    figures = (
         _trip_count(),
         _sum("total_amount").alias("total_revenue"),
         _sum("fare_amount").alias("total_fare"),
@@ -112,34 +117,37 @@ def revenue_by_period(totals: DataFrame) -> DataFrame:
         _sum("tolls_amount").alias("total_tolls"),
         _mean("tip_amount").alias("avg_tip"),
     )
+    return _per_month(totals, [], *figures)
 
 
 def distance_duration_stats(totals: DataFrame) -> DataFrame:
     """Mean distance, duration and speed for each month. Speed is the mean of the trips' speeds."""
     minutes = round_amount(exact_sum("seconds"), divided_by=F.sum("trip_count") * 60)
     speed = round_quotient(F.try_divide(F.sum("speed_sum"), F.sum("speed_count")))
-    return totals.groupBy("pickup_month").agg(
+    figures = (
         _mean("trip_distance").alias("avg_trip_distance_miles"),
         minutes.alias("avg_trip_duration_min"),
         speed.alias("avg_speed_mph"),
     )
+    return _per_month(totals, [], *figures)
 
 
 def demand_by_region(totals: DataFrame, precision: int = REGION_PRECISION) -> DataFrame:
     """Trips and mean ticket for each month and pickup cell."""
-    return demand_by(totals, "pickup_month", *cell_of("pickup", precision))
+    return demand_by(totals, *cell_of("pickup", precision))
 
 
 def payment_type_distribution(
     totals: DataFrame, names: Mapping[int, str] = PAYMENT_NAMES
 ) -> DataFrame:
     """Trips, mean tip and revenue for each month and way of paying, null and unlisted included."""
-    figures = totals.groupBy("pickup_month", "payment_type").agg(
+    figures = (
         _trip_count(),
         _mean("tip_amount").alias("avg_tip"),
         _sum("total_amount").alias("total_revenue"),
     )
-    return figures.withColumn("payment_type_label", label_of("payment_type", names))
+    payments = _per_month(totals, ["payment_type"], *figures)
+    return payments.withColumn("payment_type_label", label_of("payment_type", names))
 
 
 def rank_hours(hourly: DataFrame, *keys: str) -> DataFrame:
@@ -150,5 +158,5 @@ def rank_hours(hourly: DataFrame, *keys: str) -> DataFrame:
 
 def peak_hours(totals: DataFrame, count: int = PEAK_HOUR_COUNT) -> DataFrame:
     """The `count` busiest hours of the day in each month."""
-    hourly = totals.groupBy("pickup_month", "pickup_hour").agg(_trip_count())
+    hourly = _per_month(totals, ["pickup_hour"], _trip_count())
     return rank_hours(hourly, "pickup_month").filter(F.col("rank") <= count)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.times import month_number
+from farelake.operators.months import monthly
 
 CARD_PAYMENT = 1
 
@@ -18,6 +18,7 @@ def tippable_trips(trips: DataFrame) -> DataFrame:
     return trips.filter((F.col("payment_type") == CARD_PAYMENT) & (F.col("fare_amount") > 0))
 
 
+@monthly
 def revenue_growth(trips: DataFrame) -> DataFrame:
     """Each month's trips and revenue as a multiple of the month before and of a year before.
 
@@ -32,18 +33,19 @@ def revenue_growth(trips: DataFrame) -> DataFrame:
         for period, months in _MONTHS_BACK.items()
         for label, name in (("trips", "trip_count"), ("revenue", "total_revenue"))
     ]
-    monthly = trips.groupBy("pickup_month").agg(
+    months = trips.groupBy("pickup_month").agg(
         F.count("*").alias("trip_count"), F.sum("total_amount").alias("total_revenue")
     )
     return (
-        monthly.withColumn("months_back", F.explode(F.lit([0, *_MONTHS_BACK.values()])))
-        .groupBy((month_number("pickup_month") + F.col("months_back")).alias("compared_in"))
-        .agg(*(earlier(name, 0).alias(name) for name in monthly.columns), *ratios)
+        months.withColumn("months_back", F.explode(F.lit([0, *_MONTHS_BACK.values()])))
+        .groupBy(F.add_months("pickup_month", "months_back").alias("compared_in"))
+        .agg(*(earlier(name, 0).alias(name) for name in months.columns), *ratios)
         .filter(F.isnotnull("pickup_month"))
         .drop("compared_in")
     )
 
 
+@monthly
 def revenue_cube(trips: DataFrame) -> DataFrame:
     """Trips, revenue and mean tip with every subtotal over month, vendor and payment type.
 

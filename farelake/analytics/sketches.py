@@ -11,6 +11,7 @@ from farelake.functions.grid import (
     cell_id_of,
     cell_of,
 )
+from farelake.operators.months import monthly
 from farelake.sources.layers import replace_partitions
 
 # 2 ** 14 registers give a standard error of 0.8 percent in at most 16 KiB per summary.
@@ -18,6 +19,7 @@ _REGISTER_BITS = 14
 _SUMMARY_SCHEMA = "trip_count bigint, routes binary, pickup_month string"
 
 
+@monthly
 def ticket_quantiles(
     trips: DataFrame, rank_error: float = 0.0002, precision: int = REGION_PRECISION
 ) -> DataFrame:
@@ -33,15 +35,24 @@ def ticket_quantiles(
     )
 
 
+@monthly
+def route_summaries(trips: DataFrame, precision: int = STREET_PRECISION) -> DataFrame:
+    """Each month's number of trips and a HyperLogLog summary of its `routes`."""
+    route = F.xxhash64(cell_id_of("pickup", precision), cell_id_of("dropoff", precision))
+    # As a column of its own the route is computed in generated code; a sketch would interpret it.
+    sketch = F.hll_sketch_agg("route", _REGISTER_BITS)
+    return (
+        trips.withColumn("route", route)
+        .groupBy("pickup_month")
+        .agg(F.count("*").alias("trip_count"), sketch.alias("routes"))
+    )
+
+
 def store_route_summaries(
     trips: DataFrame, summaries_dir: str, precision: int = STREET_PRECISION
 ) -> None:
-    """Store a HyperLogLog summary of the routes of each month in `trips`. Other months stay."""
-    route = F.xxhash64(cell_id_of("pickup", precision), cell_id_of("dropoff", precision))
-    summaries = trips.groupBy("pickup_month").agg(
-        F.count("*").alias("trip_count"), F.hll_sketch_agg(route, _REGISTER_BITS).alias("routes")
-    )
-    replace_partitions(summaries, summaries_dir, "pickup_month")
+    """Store the summary of each month in `trips`. Other months stay."""
+    replace_partitions(route_summaries(trips, precision), summaries_dir, "pickup_month")
 
 
 def read_route_summaries(spark: SparkSession, summaries_dir: str) -> DataFrame:
@@ -73,13 +84,15 @@ def heavy_routes(
     A second pass counts just the candidates, so the reported counts are exact.
     """
     origin, destination = cell_id_of("pickup", precision), cell_id_of("dropoff", precision)
-    routes = trips.select(origin.alias("origin"), destination.alias("destination"))
-    summary = routes.select(F.struct("*").alias("route")).freqItems(["route"], min_share / 2)
-    candidates = summary.select(F.inline("route_freqItems"))
+    routes = trips.select(origin.alias("origin"), destination.alias("destination")).withColumn(
+        "route", F.xxhash64("origin", "destination")
+    )
+    summary = routes.freqItems(["route"], min_share / 2)
+    candidates = summary.select(F.explode("route_freqItems").alias("route"))
     total = trips.count()
     return (
-        routes.join(F.broadcast(candidates), routes.columns, "left_semi")
-        .groupBy(*routes.columns)
+        routes.join(F.broadcast(candidates), "route", "left_semi")
+        .groupBy("origin", "destination")
         .agg(F.count("*").alias("estimated_trips"))
         .filter(F.col("estimated_trips") / max(total, 1) >= min_share)
         .select(

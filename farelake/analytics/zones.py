@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from farelake.operators.cleaning import DEFAULT_LIMITS
 from farelake.operators.joins import Lookup
-from farelake.operators.polygons import ZoneIndex
+from farelake.operators.months import monthly
+from farelake.operators.polygons import ZoneIndex, tiles_per_side_for
 
 
 def with_zones(trips: DataFrame, zones: DataFrame, *ends: str) -> DataFrame:
     """Add `<end>_zone_id` for `pickup`, `dropoff` or both; null where no zone holds the point."""
-    index = ZoneIndex(zones, DEFAULT_LIMITS.latitude, DEFAULT_LIMITS.longitude)
+    tiles_per_side = tiles_per_side_for(trips.count())
+    index = ZoneIndex(zones, DEFAULT_LIMITS.latitude, DEFAULT_LIMITS.longitude, tiles_per_side)
     for end in ends:
         trips = index.locate(trips, f"{end}_latitude", f"{end}_longitude", f"{end}_zone_id")
     return trips
 
 
+@monthly
 def demand_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and mean ticket for each month and named zone. Pickups in no zone have a null zone."""
     demand = (
@@ -28,6 +31,7 @@ def demand_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+@monthly
 def district_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The monthly matrix of trips between districts, with their mean duration and revenue.
 

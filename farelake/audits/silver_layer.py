@@ -14,6 +14,7 @@ from farelake.functions.times import (
     from_epoch_seconds,
 )
 from farelake.operators.joins import salted_join
+from farelake.operators.months import monthly
 from farelake.operators.ranking import exact_quantiles
 from farelake.operators.timelines import chain_spans, slot_of
 from farelake.schema import COORDINATES, PICKUP_TIME
@@ -26,6 +27,7 @@ _ALIKE = ("vendor_id", *COORDINATES, "trip_distance", "total_amount")
 _LONG_TRIP_MILES = 20
 
 
+@monthly
 def fare_total_audit(trips: DataFrame) -> DataFrame:
     """Totals that are not the sum of their parts, and negative tolls, by month and vendor."""
     parts = ("fare_amount", "surcharge_amount", "tip_amount", "tolls_amount")
@@ -145,6 +147,7 @@ def vendor_feed_gaps(trips: DataFrame, max_gap_seconds: int = 3 * SECONDS_PER_HO
     )
 
 
+@monthly
 def month_completeness(trips: DataFrame) -> DataFrame:
     """How much of each pickup month had been loaded how many days after its end.
 
@@ -161,6 +164,7 @@ def month_completeness(trips: DataFrame) -> DataFrame:
     )
 
 
+@monthly
 def distribution_drift(trips: DataFrame) -> DataFrame:
     """How far each month's mix of a feature is from that of all other months, from 0 to 1.
 

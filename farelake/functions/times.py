@@ -52,9 +52,7 @@ def utc_wall_clock(instant: Column) -> Column:
 
 def month_of(time: Column | str) -> Column:
     """The month of a time or a date, as `yyyy-MM`."""
-    year = F.lpad(F.year(time).cast("string"), 4, "0")
-    month = F.lpad(F.month(time).cast("string"), 2, "0")
-    return F.concat(year, F.lit("-"), month)
+    return as_column(time).cast("date").cast("string").substr(1, 7)
 
 
 def month_number(month: Column | str) -> Column:

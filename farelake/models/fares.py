@@ -37,9 +37,9 @@ class FareModel:
         route = RouteFeatures.fit(trips)
         features, label = route.columns, F.log1p("fare_amount")
         log_fare = fit_logarithm(metered, features, label)
-        error = label - log_fare.score(features)
-        (errors,) = metered.agg(F.percentile_approx(error, tails)).first()
-        return cls(flat_rates, route, log_fare, tuple(errors or (0.0, 0.0)))
+        errors = metered.select((label - log_fare.score(features)).alias("error"))
+        (error_range,) = errors.agg(F.percentile_approx("error", tails)).first()
+        return cls(flat_rates, route, log_fare, tuple(error_range or (0.0, 0.0)))
 
     def quote(self, trips: DataFrame) -> DataFrame:
         """Add `fare_low` and `fare_high`. Null and unseen rate codes are taken to be metered."""

@@ -1,5 +1,7 @@
 """Finding the zone that holds a point, with an equi-join in place of testing every polygon."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,15 @@ from farelake.sources.scratch import checkpoint
 
 TILES_PER_SIDE = 128
 
+_POINTS_PER_TILE = 100
+_FEWEST_TILES_PER_SIDE, _MOST_TILES_PER_SIDE = 64, 512
+
+
+def tiles_per_side_for(points: int) -> int:
+    """How fine an index pays off. Finer tiles take longer to build but leave fewer edges to test."""
+    balanced = math.isqrt(points // _POINTS_PER_TILE)
+    return min(max(balanced, _FEWEST_TILES_PER_SIDE), _MOST_TILES_PER_SIDE)
+
 
 class ZoneIndex:
     """The edges of the zones, filed under the tiles of an area.
@@ -48,10 +59,11 @@ class ZoneIndex:
             return F.size(F.filter(zone.edges, flips)) % 2 != zone.odd_exits
 
         tiled = points.withColumns({"_row": self._row(y), "_column": self._column(x)})
+        bordering_zone = F.array_min(F.filter("_zones", holds_point)["zone_id"])
         return (
             self._tiles.attach(tiled, ["_row", "_column"])
-            .withColumn(name, F.array_min(F.filter("_zones", holds_point)["zone_id"]))
-            .drop("_row", "_column", "_zones")
+            .withColumn(name, F.least("_covering_zone", bordering_zone))
+            .drop("_row", "_column", "_covering_zone", "_zones")
         )
 
     def _row(self, latitude: Column) -> Column:
@@ -76,6 +88,10 @@ class ZoneIndex:
         northwards = Window.partitionBy("_column", "zone_id", "exits").orderBy("south")
         opens = F.col("exits") & (F.row_number().over(northwards) % 2 == 1)
         edge = F.when(F.col("_row") <= F.col("north"), F.struct("x1", "y1", "x2", "y2", "exits"))
+        # A zone without an edge in a tile holds all of the tile or none of it.
+        borders = F.size("edges") > 0
+        covers_tile = ~borders & (F.col("odd_exits") == 1)
+        to_test = F.when(borders, F.struct("zone_id", "odd_exits", "edges"))
         return (
             edges.withColumns(extents)
             .withColumn("_column", F.explode(F.sequence("west", "east")))
@@ -89,7 +105,10 @@ class ZoneIndex:
                 F.collect_list(edge).alias("edges"),
             )
             .groupBy("_row", "_column")
-            .agg(F.collect_list(F.struct("zone_id", "odd_exits", "edges")).alias("_zones"))
+            .agg(
+                F.min(F.when(covers_tile, F.col("zone_id"))).alias("_covering_zone"),
+                F.when(F.bool_or(borders), F.collect_list(to_test)).alias("_zones"),
+            )
         )
 
 

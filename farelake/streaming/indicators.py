@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.analytics.indicators import peak_hours, revenue_by_period, trip_totals
 from farelake.audits.raw_layer import ALERT_THRESHOLD, invalid_share_per_file
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
+from farelake.operators.months import months_as_dates
 from farelake.streaming.folding import publish_batch
 from farelake.streaming.runner import CATCH_UP, Pace, raw_stream, silver_stream, start_with_few_keys
 
@@ -40,7 +41,7 @@ def stream_peak_hours(
     The state has one row per month with all 24 counts, so a changed month can be ranked afresh.
     """
     counts = F.array(*(F.count_if(F.col("pickup_hour") == hour) for hour in range(24)))
-    trips = silver_stream(spark, silver_dir, pace)
+    trips = months_as_dates(silver_stream(spark, silver_dir, pace))
     months = trips.groupBy("pickup_month").agg(counts.alias("hours"))
 
     def store_batch(changed_months: DataFrame, batch_id: int) -> None:

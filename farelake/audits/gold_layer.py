@@ -2,9 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.csv_fields import split_fields
 from farelake.sources.gold_tables import GOLD_TABLES
 
 
@@ -41,21 +42,28 @@ def published_counts(spark: SparkSession, gold_dir: str) -> DataFrame:
 def exported_lines(spark: SparkSession, export_dir: str) -> DataFrame:
     """The keys and trip count of every exported line with its `line_no`, to check the order.
 
-    `group_code` is the line's hour, weekday or payment type. Exports hold no quoted fields before
-    their labels, which come last, so the lines can be split at commas.
+    `group_code` is the line's hour, weekday or payment type. Each file is numbered by one task, as
+    it was written by one: its length is set by the calendar and the grid.
     """
-    files = spark.read.text(export_dir, wholetext=True, pathGlobFilter="*.csv").select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.split(F.substring_index("value", "\n", 1), ",").alias("header"),
-        F.posexplode(F.split("value", "\n")).alias("line_no", "line"),
+    in_order = Window.partitionBy("file_name").orderBy("split", "position")
+    lines = (
+        spark.read.text(export_dir, pathGlobFilter="*.csv")
+        .select(
+            "_metadata.file_name",
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            split_fields("value").alias("fields"),
+        )
+        .withColumn("line_no", F.row_number().over(in_order) - 1)
+        .withColumn("header", F.first("fields").over(in_order))
     )
 
     def value(name: str, kind: str) -> Column:
-        field = F.get(F.split("line", ","), F.array_position("header", name).cast("int") - 1)
+        field = F.get("fields", F.array_position("header", name).cast("int") - 1)
         return field.try_cast(kind).alias(name)
 
     codes = (value(name, "int") for name in ("pickup_hour", "pickup_dayofweek", "payment_type"))
-    return files.filter("line_no > 0 AND line != ''").select(
+    return lines.filter("line_no > 0").select(
         "file_name",
         F.col("line_no").cast("long"),
         value("pickup_month", "string"),

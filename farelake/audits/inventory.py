@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.sources.layers import partition_sizes, read_silver
+
 
 def raw_inventory(raw: DataFrame, reloaded_months: Sequence[str] = ()) -> DataFrame:
     """The rows of each delivery month and file, and whether the last load replaced that month."""
@@ -24,6 +26,15 @@ def silver_inventory(trips: DataFrame, refreshed_months: Sequence[str] = ()) ->
     )
 
 
+def silver_files(
+    spark: SparkSession, silver_dir: str, refreshed_months: Sequence[str] = ()
+) -> DataFrame:
+    """`silver_inventory` of a stored layer, with the number of files that hold each month."""
+    months = silver_inventory(read_silver(spark, silver_dir), refreshed_months)
+    files = partition_sizes(spark, silver_dir, "pickup_month").drop("byte_count")
+    return months.join(files, "pickup_month")
+
+
 def delivery_contributions(trips: DataFrame) -> DataFrame:
     """The trips and revenue that each delivery month added to each pickup month of silver."""
     return trips.groupBy("ref_month", "pickup_month").agg(

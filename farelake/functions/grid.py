@@ -16,7 +16,6 @@ REGION_PRECISION = 2
 STREET_PRECISION = 3
 
 PICKUP_CELL = ("pickup_lat_grid", "pickup_lon_grid")
-DROPOFF_CELL = ("dropoff_lat_grid", "dropoff_lon_grid")
 
 
 def grid_index(degrees: Column | str, precision: int) -> Column:

@@ -19,7 +19,6 @@ from farelake.schema import (
     PICKUP_TIME,
     REQUIRED_COLUMNS,
     SOURCE_TYPES,
-    TRIP_KEY,
 )
 
 

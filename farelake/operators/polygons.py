@@ -15,7 +15,7 @@ _FEWEST_TILES_PER_SIDE, _MOST_TILES_PER_SIDE = 64, 512
 
 
 def tiles_per_side_for(points: int) -> int:
-    """How fine an index pays off. Finer tiles take longer to build but leave fewer edges to test."""
+    """How fine an index pays off: finer tiles cost more to build but leave fewer edges to test."""
     balanced = math.isqrt(points // _POINTS_PER_TILE)
     return min(max(balanced, _FEWEST_TILES_PER_SIDE), _MOST_TILES_PER_SIDE)
 

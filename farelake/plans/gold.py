@@ -49,6 +49,7 @@ def indicator_tables(
     table comes arranged so that writing it gives one file per month.
     """
     totals = indicators.trip_totals(trips)
+    # A few thousand rows a month. In one partition they need no further shuffle.
     summary = checkpoint(indicators.add_up(totals, *indicators.SUMMARY_KEYS)).coalesce(1)
     demand_map = indicators.demand_by_region(totals, options.grid_precision)
     return {

@@ -81,24 +81,24 @@ def merge_into_silver(
     finish_stopped_rewrites(spark, silver_dir, "pickup_month")
     raw, stored = read_raw(spark, raw_dir, month), read_whole_silver(spark, silver_dir)
     found = find_changes(raw, Footprint(raw).narrow(stored), limits)
-    logged = replace_table(cluster_by_day(found), changes_dir, "pickup_month")
+    replace_table(cluster_by_day(found), changes_dir, "merge_action")
 
     changes = spark.read.schema(found.schema).parquet(changes_dir)
-    updates = changes.filter(F.col("merge_action") == "updated")
+    updates, inserts = (
+        changes.filter(F.col("merge_action") == action).drop("merge_action")
+        for action in ("updated", "inserted")
+    )
     updates_per_month = count_by(updates, "pickup_month")
     rewritten, updated = list(updates_per_month), sum(updates_per_month.values())
-    appended = [name for name in logged.partitions if name not in updates_per_month]
-
     if rewritten:
         touched = stored.filter(F.col("pickup_month").isin(rewritten))
         kept = _without(touched, updates.select(*TRIP_KEY), updated)
-        merged = kept.unionByName(updates.drop("merge_action"), allowMissingColumns=True)
+        merged = kept.unionByName(updates, allowMissingColumns=True)
         rewrite_partitions(merged, silver_dir, "pickup_month")
-    if logged.rows > updated:
-        inserts = changes.filter(F.col("merge_action") == "inserted").drop("merge_action")
-        append_rows(inserts, silver_dir, "pickup_month")
+    inserted = append_rows(inserts, silver_dir, "pickup_month")
 
-    report = MergeReport(logged.rows - updated, updated, rewritten, appended)
+    appended = [name for name in inserted.partitions if name not in rewritten]
+    report = MergeReport(inserted.rows, updated, rewritten, appended)
     log.info("Merged into %s: %s", silver_dir, report)
     return report
 

@@ -17,7 +17,7 @@ def is_inside(x, y, corners):
 
 @pytest.mark.parametrize("tiles_per_side", [1, 8, 50])
 def test_points_get_the_lowest_zone_that_holds_them(spark, tiles_per_side):
-    """The zones cross themselves and each other, leave the area and have corners on tile borders."""
+    """Zones cross themselves and each other, leave the area and have corners on tile borders."""
     chance = random.Random(tiles_per_side)
     shapes = {
         zone_id: [(chance.randint(-4, 20) / 16, chance.randint(-4, 20) / 16) for _ in range(size)]

@@ -16,7 +16,7 @@ from farelake.functions.grid import (
 from farelake.operators.components import label_touching_cells
 from farelake.operators.joins import Lookup
 from farelake.operators.months import monthly
-from farelake.sources.scratch import checkpoint
+from farelake.sources.scratch import measured_checkpoint
 
 
 @monthly
@@ -97,9 +97,10 @@ def hotspot_regions(trips: DataFrame, precision: int = STREET_PRECISION) -> Data
 
     A region is named after its cell with the lowest latitude, then the lowest longitude.
     """
-    cells = checkpoint(_pickups_per_cell(trips, precision))
-    pickups, cell_count = cells.agg(F.sum("trip_count"), F.count("*")).first()
-    busy = cells.filter(F.col("trip_count") > (pickups // cell_count if cell_count else 0))
+    cells, total = measured_checkpoint(
+        _pickups_per_cell(trips, precision), pickups=F.sum("trip_count"), cells=F.count("*")
+    )
+    busy = cells.filter(F.col("trip_count") > (total.pickups // total.cells if total.cells else 0))
     labelled = label_touching_cells(busy)
     region = ["region_row", "region_column"]
     sizes = labelled.groupBy(*region).agg(

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from farelake.functions.geo import METRES_PER_MILE, straight_line_metres
 from farelake.operators.joins import Lookup
-from farelake.sources.scratch import checkpoint
 
 ANOMALY_THRESHOLD = 6.0
 
@@ -84,7 +83,7 @@ def anomaly_scores(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
         F.floor(F.log2(F.col("straight_miles") + 0.25)).alias("band"),
         *(value.alias(name) for name, value in signals.items()),
     )
-    usual = Lookup(checkpoint(_usual_ranges(measured, list(signals))))
+    usual = Lookup(_usual_ranges(measured, list(signals)))
 
     compared = measured.withColumn("ranges", F.lit(None))
     for peers in _peer_groups():

@@ -10,7 +10,6 @@ from farelake.models.backtest import Backtest, report, split_at
 from farelake.models.features import RouteFeatures
 from farelake.models.linear import AdditiveModel, fit_logarithm
 from farelake.operators.joins import Lookup
-from farelake.sources.scratch import checkpoint
 
 _MIN_FLAT_RATE_TRIPS = 10
 
@@ -31,7 +30,7 @@ class FareModel:
     def fit(cls, trips: DataFrame, coverage: float = 0.8) -> "FareModel":
         """Learn ranges that hold the share `coverage` of the metered fares."""
         tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-        flat_rates = Lookup(checkpoint(_flat_rates(trips, tails)))
+        flat_rates = Lookup(_flat_rates(trips, tails))
         metered = flat_rates.attach(trips, ["ratecode_id"]).filter(F.isnull("flat_fare"))
 
         route = RouteFeatures.fit(trips)

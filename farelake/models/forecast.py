@@ -58,8 +58,8 @@ def _ordinary_days(history: DataFrame) -> DataFrame:
 
 def forecast_week(history: DataFrame, first_day: date) -> DataFrame:
     """`predicted_trips` for each `cell` of `daily_pickups` and each `day` of the coming week."""
-    ordinary = checkpoint(_ordinary_days(history))
-    weekdays = ordinary.groupBy("weekday").agg(F.sum("city_trips"), F.count("*")).collect()
+    ordinary = Lookup(_ordinary_days(history))
+    weekdays = ordinary.table.groupBy("weekday").agg(F.sum("city_trips"), F.count("*")).collect()
     city = {weekday: (trips, days) for weekday, trips, days in weekdays}
     all_trips = sum(trips for trips, _ in city.values())
     all_days = sum(days for _, days in city.values())
@@ -78,7 +78,7 @@ def forecast_week(history: DataFrame, first_day: date) -> DataFrame:
             predicted = cell_trips / max(all_days, 1)
         week.append(F.struct(F.lit(day).alias("day"), predicted.alias("predicted_trips")))
 
-    cells = Lookup(ordinary).attach(history, ["day"]).groupBy("cell")
+    cells = ordinary.attach(history, ["day"]).groupBy("cell")
     return cells.agg(F.array(*week).alias("week")).select("cell", F.inline("week"))
 
 

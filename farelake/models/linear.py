@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import floor_div
-from farelake.sources.scratch import checkpoint
+from farelake.sources.scratch import measured_checkpoint
 
 _WEEKEND = (1, 7)
 _RIDGE = 1e-3
@@ -93,8 +93,9 @@ def fit_additive(
 
     Without any such trip the result is `fallback`, or else a model whose terms are all zero.
     """
-    examples = checkpoint(_examples(trips, features, label, slots))
-    if examples.isEmpty():
+    examples = _examples(trips, features, label, slots)
+    examples, total = measured_checkpoint(examples, examples=F.count("*"))
+    if not total.examples:
         return fallback or AdditiveModel(0.0, [0.0] * len(features), slots, [0.0] * slots.count)
     regression = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=_RIDGE, tol=1e-2

@@ -13,7 +13,6 @@ from farelake.models.backtest import Backtest, report, split_at
 from farelake.models.features import RouteFeatures
 from farelake.models.linear import AdditiveModel, TimeSlots, fit_additive
 from farelake.operators.joins import Lookup
-from farelake.sources.scratch import checkpoint
 
 GENEROUS_PERCENT = 18
 
@@ -74,7 +73,7 @@ class TipModel:
             .groupBy("_cell")
             .agg((missed / certainty).alias("_adjustment"))
         )
-        return cls(route, log_odds, Lookup(checkpoint(adjustments)))
+        return cls(route, log_odds, Lookup(adjustments))
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add the `probability` of a generous tip. An unseen cell gets no adjustment."""

@@ -1,10 +1,10 @@
 """PageRank and shortest paths on a table of directed links from `source` to `target`."""
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.iteration import arranged_by, iterative
-from farelake.sources.scratch import checkpoint
+from farelake.sources.scratch import checkpoint, measured_checkpoint
 
 # The node that stands for all nodes without outgoing links.
 _DEAD_ENDS = -(2**63)
@@ -22,13 +22,16 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         F.struct(F.col("source").alias("node"), F.lit(False).alias("is_dead_end")),
         F.struct(F.col("target").alias("node"), F.lit(True).alias("is_dead_end")),
     )
-    nodes = links.select(F.inline(ends)).groupBy("node")
-    nodes = checkpoint(nodes.agg(F.bool_and("is_dead_end").alias("is_dead_end")))
-    node_count, dead_ends = nodes.agg(F.count("*"), F.count_if("is_dead_end")).first()
-    even = 1 / max(node_count, 1)
+    is_dead_end = F.bool_and("is_dead_end").alias("is_dead_end")
+    nodes, total = measured_checkpoint(
+        links.select(F.inline(ends)).groupBy("node").agg(is_dead_end),
+        nodes=F.count("*"),
+        dead_ends=F.count_if("is_dead_end"),
+    )
+    even = 1 / max(total.nodes, 1)
 
     moves = arranged_by(_moves(links, nodes, even, damping), "source")
-    stand_in = links.sparkSession.range(1).select(F.lit(_DEAD_ENDS), F.lit(dead_ends * even))
+    stand_in = links.sparkSession.range(1).select(F.lit(_DEAD_ENDS), F.lit(total.dead_ends * even))
     scores = nodes.select("node", F.lit(even).alias("score")).union(stand_in)
     received = F.sum(F.col("score") * F.col("share") * damping + F.col("jump"))
     for step in range(1, iterations + 1):
@@ -68,10 +71,9 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     paths = origins.selectExpr("node", "0L AS distance", "0 AS hops", "true AS improved")
     shortest = F.min(F.struct("distance", "hops", "improved")).alias("path")
     while True:
-        progress = Observation()
         best = paths.groupBy("node").agg(shortest).select("node", "path.*")
-        best = checkpoint(best.observe(progress, F.count_if("improved").alias("improved")))
-        if not progress.get["improved"]:
+        best, progress = measured_checkpoint(best, improved=F.count_if("improved"))
+        if not progress.improved:
             return best.drop("improved")
         extended = best.filter("improved").join(links, "node")
         paths = best.withColumn("improved", F.lit(False)).union(

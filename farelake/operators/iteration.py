@@ -4,7 +4,7 @@ from collections.abc import Callable
 from functools import wraps
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.sources.scratch import checkpoint, materialize
@@ -25,7 +25,7 @@ def iterative(algorithm: Algorithm) -> Algorithm:
     @wraps(algorithm)
     def run(links: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
         caller = links.sparkSession
-        session = caller.newSession()
+        session = _session_like(caller)
         size = Observation()
         inputs = [
             materialize(value, session) if isinstance(value, DataFrame) else value
@@ -39,6 +39,14 @@ def iterative(algorithm: Algorithm) -> Algorithm:
     return run
 
 
+def _session_like(caller: SparkSession) -> SparkSession:
+    """A new session with the settings that the caller has made since it started, as for storage."""
+    session = caller.newSession()
+    for name, value in caller.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def arranged_by(rows: DataFrame, key: str) -> DataFrame:
     """A checkpoint that later steps can join on `key` without shuffling or sorting it."""
     return checkpoint(rows.repartition(key).sortWithinPartitions(key))

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import all_of
+from farelake.functions.columns import all_of, quoted
+from farelake.sources.scratch import measured_checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 LOOKUP_COPIES = 64
@@ -25,20 +26,29 @@ def null_safe_join(
 class Lookup:
     """A table with one row per key that is joined to a much larger one.
 
-    Its size is measured once. Up to `max_broadcast_bytes` it is broadcast and the large side is
-    not shuffled. Beyond that every key is spread over `LOOKUP_COPIES` tasks.
+    The `table` is computed and measured once. Up to `max_broadcast_bytes` it is broadcast and the
+    large side is not shuffled. Beyond that every key is spread over `LOOKUP_COPIES` tasks.
     """
 
     def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        (size,) = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-        self._table = table
-        self._is_small = (size or 0) <= max_broadcast_bytes
+        row_bytes = F.octet_length(F.to_json(F.struct(*map(quoted, table.columns))))
+        self.table, size = measured_checkpoint(table, bytes=F.sum(row_bytes))
+        self._is_small = (size.bytes or 0) <= max_broadcast_bytes
+
+    def narrow(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Ahead of a shuffle, drop the rows whose keys the table lacks, a null matching a null.
+
+        If the table is too large to broadcast, that would save nothing, and all rows stay.
+        """
+        if not self._is_small:
+            return rows
+        return null_safe_join(rows, F.broadcast(self.table.select(*keys)), keys, "left_semi")
 
     def attach(
         self, rows: DataFrame, keys: Sequence[str], renamed: Mapping[str, str] | None = None
     ) -> DataFrame:
         """Left-join the table to `rows`: all its columns, or only the `renamed` ones."""
-        table = self._table
+        table = self.table
         if renamed:
             table = table.select(*renamed).toDF(*renamed.values())
         if self._is_small:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import Lookup
-from farelake.sources.scratch import checkpoint
 
 TILES_PER_SIDE = 128
 
@@ -44,7 +43,7 @@ class ZoneIndex:
         self._latitudes = latitudes
         self._longitudes = longitudes
         self._tiles_per_side = tiles_per_side
-        self._tiles = Lookup(checkpoint(self._file_edges(_edges(zones))))
+        self._tiles = Lookup(self._file_edges(_edges(zones)))
 
     def locate(self, points: DataFrame, latitude: str, longitude: str, name: str) -> DataFrame:
         """Add the column `name`: the lowest id of a zone that holds the point, or null."""

@@ -1,8 +1,8 @@
 """Exact positions and quantiles within groups of any size.
 
 A window over a group, like Spark's exact `percentile`, puts the whole group into one task. Here
-each group is cut into buckets that follow the sort order. A histogram of the buckets tells where
-each one starts, and only the buckets that matter are sorted, each on its own.
+each group is cut into buckets that follow the sort order. A first pass counts the buckets, which
+tells where each one starts. A second shuffles and sorts only those that matter, each on its own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,21 +11,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import any_of
-from farelake.operators.joins import null_safe_join
-from farelake.sources.scratch import materialize
+from farelake.operators.joins import Lookup, null_safe_join
 
 _BUCKETS_PER_DOUBLING = 128
 _LEAST_DOUBLE_EXPONENT = -1075
 _HASH_BUCKET_BITS = 14
 
 
-def _bucket_histogram(rows: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
+def _bucket_histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each `_bucket` of each group: its rows, the rows before it and those of the group."""
     group = Window.partitionBy(*keys)
     through = F.sum("_bucket_rows").over(group.orderBy("_bucket"))
     return (
         rows.groupBy(*keys, "_bucket")
-        .agg(F.sum(weight).alias("_bucket_rows"))
+        .agg(F.count("*").alias("_bucket_rows"))
         .withColumns(
             {
                 "_rows_before": through - F.col("_bucket_rows"),
@@ -54,20 +53,17 @@ def exact_quantiles(
     two values it is interpolated linearly, or else is the higher one. Nulls are skipped. Equal
     values are counted before the shuffle, so a very common value is no hot spot either.
     """
-    tallies = (
-        rows.filter(F.isnotnull(value))
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_bucket", _magnitude_bucket(F.col(value)))
-    )
+    bucket = [*keys, "_bucket"]
+    values = rows.filter(F.isnotnull(value)).withColumn("_bucket", _magnitude_bucket(F.col(value)))
     positions = {name: (F.col("group_rows") - 1) * p for name, p in quantiles.items()}
 
-    start = F.col("_rows_before")
-    wanted = _bucket_histogram(tallies, keys, F.col("_copies")).filter(
-        any_of((at > start - 1) & (at < start + F.col("_bucket_rows")) for at in positions.values())
-    )
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(value)
-    placed = null_safe_join(tallies, wanted, [*keys, "_bucket"]).withColumn(
+    start, size = F.col("_rows_before"), F.col("_bucket_rows")
+    is_wanted = any_of((at > start - 1) & (at < start + size) for at in positions.values())
+    wanted = Lookup(_bucket_histogram(values, keys).filter(is_wanted))
+    copies = F.count("*").alias("_copies")
+    tallies = wanted.narrow(values, bucket).groupBy(*bucket, value).agg(copies)
+    in_bucket = Window.partitionBy(*bucket).orderBy(value)
+    placed = null_safe_join(tallies, wanted.table, bucket).withColumn(
         "_rows_through", start + F.sum("_copies").over(in_bucket)
     )
 
@@ -94,12 +90,11 @@ def draw_per_group(
     hashed = rows.withColumn("_lot", F.xxhash64(F.lit(seed), row_id)).withColumn(
         "_bucket", F.shiftright("_lot", 64 - _HASH_BUCKET_BITS)
     )
-    buckets = _bucket_histogram(hashed, keys, F.lit(1))
-    # Once Spark knows how few the wanted buckets are, it drops the other rows before the shuffle.
-    wanted = materialize(buckets.filter(F.col("_rows_before") < draws))
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_lot", row_id)
+    bucket = [*keys, "_bucket"]
+    wanted = Lookup(_bucket_histogram(hashed, keys).filter(F.col("_rows_before") < draws))
+    in_bucket = Window.partitionBy(*bucket).orderBy("_lot", row_id)
     return (
-        null_safe_join(hashed, wanted, [*keys, "_bucket"])
+        null_safe_join(wanted.narrow(hashed, bucket), wanted.table, bucket)
         .withColumn("draw_no", F.col("_rows_before") + F.row_number().over(in_bucket))
         .filter(F.col("draw_no") <= draws)
         .select(*rows.columns, "draw_no", "group_rows")

@@ -2,7 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from farelake.sources.storage import Storage
 
@@ -35,6 +35,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
+    """`checkpoint`, and some named aggregates of the rows, without a second pass over them."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return checkpoint(rows.observe(observation, *named)), Row(**observation.get)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table that lasts as long as the application.
 

@@ -39,6 +39,13 @@ def test_lookup_is_broadcast_only_while_small(spark, capsys, limit, join):
     assert values(joined) == [(None, None), *[(1, "one")] * 5, (2, None)]
 
 
+@pytest.mark.parametrize(("limit", "left"), [(1_000, [None, 1, 1]), (1, [None, 1, 1, 2])])
+def test_lookup_narrows_rows_only_while_small(spark, limit, left):
+    wanted = Lookup(spark.createDataFrame([(1,), (None,)], "code int"), max_broadcast_bytes=limit)
+    rows = spark.createDataFrame([(1,), (1,), (2,), (None,)], "code int")
+    assert values(wanted.narrow(rows, ["code"]), "code") == left
+
+
 def test_salted_join_spreads_a_hot_null_key_and_keeps_every_match(spark):
     rows = spark.range(3_000).withColumn("key", F.when(F.col("id") < 10, F.col("id")))
     other = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c")], "key long, tag string")

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from farelake.operators.iteration import iterative
 from farelake.session import changed_settings, run_concurrently
 from farelake.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 
@@ -53,6 +54,18 @@ def test_settings_are_put_back_after_a_failure(spark):
     assert spark.conf.get(name) == before
 
 
+def test_a_loop_inherits_the_settings_of_its_caller_and_changes_none(spark):
+    def look_around(links):
+        settings = links.sparkSession.conf
+        assert settings.get("spark.sql.files.maxPartitionBytes") == "7m"
+        assert settings.get("spark.sql.adaptive.enabled") == "false"
+        return links
+
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "7m"}):
+        assert iterative(look_around)(spark.range(3)).count() == 3
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_a_failure_is_raised_only_after_the_other_actions_have_ended(spark):
     failed, finished = threading.Event(), []
 

@@ -3,11 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.iteration import arranged_by, iterative
-from farelake.sources.scratch import checkpoint
+from farelake.sources.scratch import measured_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +32,10 @@ def find_communities(
     discarded, so the result is at least as good as the start, and as a single community.
     """
     reverse = links.select("target", "source", "weight")
-    edges = _add_up(links.select("source", "target", "weight").union(reverse))
+    both_ways = links.select("source", "target", "weight").union(reverse)
+    edges = _add_up(both_ways.union(both_ways.select("source", "source", F.lit(0))))
     (total,) = edges.agg(F.sum("weight")).first()
-    members = _degrees(edges).withColumn("community", start)
+    members = _nodes(edges).withColumn("community", start)
     if not total:
         return members
 
@@ -42,7 +43,7 @@ def find_communities(
     members, modularity = best.members, best.modularity
     while True:
         edges = _contract(edges, best.members)
-        singletons = _degrees(edges).withColumn("community", F.col("node"))
+        singletons = _nodes(edges).withColumn("community", F.col("node"))
         best = _move_nodes(edges, singletons, total, seed, min_gain)
         merged = best.members.select("node", "community").toDF("community", "merged")
         members = members.join(merged, "community").select(
@@ -55,14 +56,14 @@ def find_communities(
 
 
 def _add_up(edges: DataFrame) -> DataFrame:
+    """Each edge once, with its source's `degree`. Every node has a loop, if only of weight 0."""
     sums = edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-    return arranged_by(sums, "target")
+    degree = F.sum("weight").over(Window.partitionBy("source"))
+    return arranged_by(sums.withColumn("degree", degree), "target")
 
 
-def _degrees(edges: DataFrame) -> DataFrame:
-    return checkpoint(
-        edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    )
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.filter("source = target").select(F.col("target").alias("node"), "degree")
 
 
 def _contract(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -94,39 +95,41 @@ def _move_nodes(
 
 
 def _assess(edges: DataFrame, members: DataFrame, total: int) -> _Partition:
-    """Work out a partition's modularity and each node's preferred community in one pass."""
-    members = members.select("node", "degree", "community")
-    volumes = members.groupBy("community").sum("degree").toDF("option", "volume")
-    neighbours = edges.join(members.selectExpr("node AS target", "community AS option"), "target")
-    ties = (
-        neighbours.selectExpr("source", "option", "if(source = target, 0, weight) AS tie", "weight")
-        .union(members.selectExpr("node", "community", "0", "0"))
-        .groupBy("source", "option")
-        .sum("tie", "weight")
-        .toDF("node", "option", "tie", "weight")
+    """Work out a partition's modularity and each node's preferred community in one pass.
+
+    A node learns of its own community through its loop, so `members` is joined only once. A second
+    join would square Spark's estimate of its size in every step, which a checkpoint keeps, until
+    multiplying those numbers took longer than the work.
+    """
+    volume = F.sum("degree").over(Window.partitionBy("community"))
+    offers = members.select("node", "community", volume).toDF("target", "option", "volume")
+    options = (
+        edges.join(offers, "target")
+        .groupBy(F.col("source").alias("node"), "degree", "option", "volume")
+        .agg(
+            F.expr("bool_or(source = target) AS stays"),
+            F.expr("sum(if(source = target, 0, weight)) AS tie"),
+            F.expr("sum(weight) AS weight"),
+        )
     )
-    options = ties.join(volumes, "option").join(members, "node")
+    by_chance = F.expr("volume - if(stays, degree, 0)") * (F.col("degree") / total)
     choices = (
-        options.selectExpr("*", "option = community AS stays")
-        .selectExpr("*", f"tie - (volume - if(stays, degree, 0)) * (degree / {total}) AS fit")
-        .groupBy("node", "degree", "community")
+        options.withColumn("fit", F.col("tie") - by_chance)
+        .groupBy("node", "degree")
         .agg(
+            F.expr("max(option) FILTER (WHERE stays) AS community"),
             F.expr("max(struct(fit, stays, option)).option AS preferred"),
             F.expr("max(weight) FILTER (WHERE stays) AS inside"),
             F.expr("max(volume) FILTER (WHERE stays) AS volume"),
         )
     )
     # Whole numbers keep the modularity, and so the search, independent of the order of rows.
-    sums = Observation()
-    assessed = checkpoint(
-        choices.observe(
-            sums,
-            F.expr("sum(inside) AS inside"),
-            F.expr("sum(CAST(degree AS DECIMAL(18, 0)) * volume) AS by_chance"),
-            F.expr("count_if(preferred != community) AS restless"),
-        )
+    assessed, sums = measured_checkpoint(
+        choices,
+        inside=F.sum("inside"),
+        by_chance=F.sum(F.col("degree").cast("decimal(18,0)") * F.col("volume")),
+        restless=F.count_if(F.col("preferred") != F.col("community")),
     )
-    seen = sums.get
-    modularity = (seen["inside"] * total - int(seen["by_chance"])) / total**2
-    log.debug("Modularity %.4f; %d nodes would rather move", modularity, seen["restless"])
-    return _Partition(assessed, modularity, seen["restless"])
+    modularity = (sums.inside * total - int(sums.by_chance)) / total**2
+    log.debug("Modularity %.4f; %d nodes would rather move", modularity, sums.restless)
+    return _Partition(assessed, modularity, sums.restless)

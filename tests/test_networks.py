@@ -2,6 +2,7 @@
 
 import heapq
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -11,10 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake import reports
+from farelake.operators import communities
 from farelake.operators.communities import find_communities
 from farelake.operators.components import label_touching_cells
 from farelake.operators.graphs import page_rank, shortest_paths
 from farelake.schema import DROPOFF_TIME, PICKUP_TIME
+from farelake.sources.scratch import measured_checkpoint
 from farelake.sources.tables import read_table
 from tests.support import assert_same_rows, values
 
@@ -155,3 +158,16 @@ def test_communities_find_planted_cliques(spark):
 def test_communities_are_never_worse_than_none(spark):
     found = find_communities(spark.createDataFrame([(1, 2, 4)], LINKS), F.col("node"))
     assert len(set(values(found, "community"))) == 1
+
+
+def test_a_long_search_does_not_blow_up_size_estimates(spark, small_tables, monkeypatch, capsys):
+    def checkpoint_and_explain(rows, **figures):
+        stored, measured = measured_checkpoint(rows, **figures)
+        stored.explain("cost")
+        return stored, measured
+
+    monkeypatch.setattr(communities, "measured_checkpoint", checkpoint_and_explain)
+    reports.flow_communities(spark, small_tables)
+    plans = capsys.readouterr().out
+    assert plans.count("Statistics") >= 10
+    assert all(int(digits) < 500 for digits in re.findall(r"sizeInBytes=[0-9.]+E\+(\d+)", plans))

@@ -17,7 +17,7 @@ from farelake.operators.joins import salted_join
 from farelake.operators.months import monthly
 from farelake.operators.ranking import exact_quantiles
 from farelake.operators.timelines import chain_spans, slot_of
-from farelake.schema import COORDINATES, PICKUP_TIME
+from farelake.schema import COORDINATES, PARTS_OF_TOTAL, PICKUP_TIME
 from farelake.sources.scratch import materialize
 
 # A trip that is logged again differs in its times, but not in these columns.
@@ -30,9 +30,9 @@ _LONG_TRIP_MILES = 20
 @monthly
 def fare_total_audit(trips: DataFrame) -> DataFrame:
     """Totals that are not the sum of their parts, and negative tolls, by month and vendor."""
-    parts = ("fare_amount", "surcharge_amount", "tip_amount", "tolls_amount")
-    cents = trips.withColumns({name: rounded_steps(name, 2) for name in (*parts, "total_amount")})
-    gap = F.col("total_amount") - sum(map(F.col, parts))
+    amounts = (*PARTS_OF_TOTAL, "total_amount")
+    cents = trips.withColumns({name: rounded_steps(name, 2) for name in amounts})
+    gap = F.col("total_amount") - sum(map(F.col, PARTS_OF_TOTAL))
     return cents.groupBy("pickup_month", "vendor_id").agg(
         F.count("*").alias("trip_count"),
         F.count_if(F.isnull(gap)).alias("unchecked_count"),

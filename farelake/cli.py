@@ -25,8 +25,11 @@ from farelake.plans import (
     lake,
     merge,
     quarantine,
+    repair,
     restate,
     silver,
+    sync,
+    update,
 )
 from farelake.session import build_session
 from farelake.settings import Settings, load_settings
@@ -35,6 +38,7 @@ from farelake.streaming.runner import CATCH_UP, Pace
 
 JOBS = {
     "run": lake.run_lake,
+    "update": update.update_lake,
     "ingest": ingest.ingest_delivery,
     "silver": silver.build_silver,
     "gold": gold.build_gold,
@@ -43,9 +47,11 @@ JOBS = {
     "refresh": append.refresh_gold,
     "restate": restate.restate_months,
     "merge": merge.merge_into_silver,
+    "sync": sync.sync_gold,
     "compact": compact.compact_silver,
     "quarantine-lines": quarantine.quarantine_landing,
     "quarantine-rows": quarantine.quarantine_raw,
+    "repair": repair.repair_raw,
 }
 
 STREAMS = {

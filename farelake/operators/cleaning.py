@@ -1,5 +1,6 @@
 """The steps from raw rows to silver trips: name, type, derive, validate and deduplicate."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cache
@@ -42,22 +43,22 @@ DEFAULT_LIMITS = QualityLimits()
 def standardize_names(raw: DataFrame) -> DataFrame:
     """Give the source columns their standard names and order, whatever their case.
 
-    Absent optional columns become null, and further columns follow unchanged.
+    A column that files spell in different ways gets the values of all spellings. Absent optional
+    columns become null, and further columns follow unchanged.
     """
     standard = {spelling: name for name, spelling in HEADER_SPELLINGS.items()}
-    found = {}
+    found = defaultdict(list)
     for column in raw.columns:
-        found.setdefault(standard.get(column.lower(), column.lower()), column)
+        found[standard.get(column.lower(), column.lower())].append(quoted(column))
 
     missing = [name for name in REQUIRED_COLUMNS if name not in found]
     if missing:
         raise MissingColumnsError(f"The raw rows lack required columns: {', '.join(missing)}")
 
     source = [
-        f"{quoted(found[name]) if name in found else 'string(NULL)'} AS {name}"
-        for name in SOURCE_TYPES
+        f"coalesce({', '.join(found[name]) or 'string(NULL)'}) AS {name}" for name in SOURCE_TYPES
     ]
-    others = [quoted(column) for name, column in found.items() if name not in SOURCE_TYPES]
+    others = [spellings[0] for name, spellings in found.items() if name not in SOURCE_TYPES]
     return raw.selectExpr(*source, *others)
 
 

@@ -15,7 +15,7 @@ from farelake.operators.cleaning import (
 from farelake.operators.copies import drop_copies, new_trips
 from farelake.operators.footprint import Footprint
 from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions, build_gold
-from farelake.sources.gold_tables import GOLD_TABLES
+from farelake.sources.gold_tables import missing_tables
 from farelake.sources.layers import (
     Written,
     append_rows,
@@ -121,7 +121,7 @@ def refresh_gold(
     added = append_new_trips(raw, silver_dir, limits, footprint)
 
     report = RefreshReport(added.rows, sorted(left_stale.union(added.partitions)))
-    if not all(storage.exists(table.folder(gold_dir)) for table in GOLD_TABLES.values()):
+    if missing_tables(spark, gold_dir):
         log.warning("%s lacks tables, so it is built in full", gold_dir)
         build_gold(spark, silver_dir, gold_dir, options=options)
     elif report.months:

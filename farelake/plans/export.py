@@ -7,8 +7,7 @@ from pyspark.sql import SparkSession
 
 from farelake.session import run_concurrently
 from farelake.sources.csv_files import write_csv_file
-from farelake.sources.gold_tables import GOLD_TABLES
-from farelake.sources.storage import Storage
+from farelake.sources.gold_tables import GOLD_TABLES, missing_tables
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +25,7 @@ def export_gold(spark: SparkSession, gold_dir: str, export_dir: str) -> ExportRe
 
     A missing table is a warning, not a failure, so the rest of the dashboard stays current.
     """
-    storage = Storage(spark)
-    missing = [
-        name for name, table in GOLD_TABLES.items() if not storage.exists(table.folder(gold_dir))
-    ]
+    missing = missing_tables(spark, gold_dir)
     for name in missing:
         log.warning("Skipping %s: there is no such table in %s", name, gold_dir)
 

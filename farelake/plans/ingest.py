@@ -1,14 +1,14 @@
 """The first stage: from delivered CSV files to the raw layer."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.file_names import delivery_month_of
 from farelake.schema import RAW_SCHEMA
-from farelake.sources.landing import list_delivery, read_delivery
+from farelake.sources.landing import delivery_by_month, read_delivery
 from farelake.sources.layers import count_by, replace_partitions
 from farelake.sources.storage import base_name
 
@@ -23,21 +23,27 @@ class IngestReport:
     rows_per_file: dict[str, int]
 
 
-def ingest_delivery(spark: SparkSession, landing_dir: str, raw_dir: str) -> IngestReport:
+def ingest_delivery(
+    spark: SparkSession, landing_dir: str, raw_dir: str, months: Sequence[str] | None = None
+) -> IngestReport:
     """Load the landing folder into the raw layer, unchanged except for lineage.
 
     Values stay text, so a month whose types drift cannot make the layer unreadable. Every month
     that a file name states is replaced by all delivered files of that month, even if they hold no
-    rows; other months are not touched. Each file is read once.
+    rows; other months are not touched. Each file is read once. With `months`, only the files of
+    those months are loaded.
     """
-    paths = [file.path for file in list_delivery(spark, landing_dir)]
-    names = [base_name(path) for path in paths]
-    months = sorted({delivery_month_of(name) for name in names})
+    delivery = delivery_by_month(spark, landing_dir)
+    months = sorted(set(months or delivery))
+    undelivered = [month for month in months if month not in delivery]
+    if undelivered:
+        raise FileNotFoundError(f"No file of {', '.join(undelivered)} in {landing_dir}")
+    paths = [file.path for month in months for file in delivery[month]]
     replace_partitions(read_delivery(spark, paths), raw_dir, "ref_month", even_if_empty=months)
 
     layer = spark.read.schema(RAW_SCHEMA).parquet(raw_dir)
     counts = count_by(layer.filter(F.col("ref_month").isin(months)), "source_file")
-    report = IngestReport(months, {name: counts.get(name, 0) for name in names})
+    report = IngestReport(months, {name: counts.get(name, 0) for name in map(base_name, paths)})
     for name, rows in report.rows_per_file.items():
         log.info("Loaded %d rows from %s", rows, name)
     return report

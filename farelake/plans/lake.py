@@ -1,6 +1,5 @@
 """The whole run from the landing folder to the dashboard, able to resume after a stop."""
 
-import hashlib
 import logging
 import time
 from collections.abc import Callable, Mapping
@@ -15,6 +14,7 @@ from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions, build_gold
 from farelake.plans.ingest import ingest_delivery
 from farelake.plans.silver import build_silver
 from farelake.sources.landing import list_delivery
+from farelake.sources.ledger import version_of
 from farelake.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -42,8 +42,7 @@ def run_lake(
     Returns the report of each stage. If the last run stopped early, and neither the delivered
     files nor the settings have changed since, the stages that it finished are not repeated.
     """
-    inputs = (list_delivery(spark, landing_dir), export_dir, limits, options)
-    fingerprint = hashlib.sha256(repr(inputs).encode()).hexdigest()
+    fingerprint = version_of(list_delivery(spark, landing_dir), export_dir, limits, options)
     stages = lake_stages(spark, landing_dir, lake_dir, export_dir, limits, options)
     return run_stages(spark, stages, lake_dir, fingerprint, retry_delay_seconds)
 

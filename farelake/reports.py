@@ -1,8 +1,8 @@
 """Every report under its public name, as a function of a session and a folder of tables.
 
 The folder is a lake, or holds the tables that a report reads; see `farelake.sources.tables`.
-The functions here only choose the inputs and default settings. To work on other DataFrames, or to
-change a setting, call the function that they call.
+The functions here only choose the inputs, and take the same `limits` and `options` as the jobs. To
+work on other DataFrames, or to change anything else, call the function that they call.
 """
 
 from datetime import date
@@ -24,9 +24,11 @@ from farelake.analytics import (
 )
 from farelake.audits import deliveries, losses, raw_layer, silver_layer
 from farelake.models import anomalies, clusters, duration, fares, forecast, tips
-from farelake.operators import cleaning
+from farelake.operators import cleaning, repairs
+from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
 from farelake.plans import quarantine
-from farelake.schema import TRIP_KEY, raw_name
+from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions
+from farelake.schema import TRIP_DETAILS, TRIP_KEY, raw_name
 from farelake.sources.scratch import scratch_folder
 from farelake.sources.tables import read_table
 
@@ -72,31 +74,49 @@ def cast_and_derive_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.derive_attributes(typed).drop("trip_note", "ingestion_timestamp", "ref_month")
 
 
-def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quality_report(
+    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """The rows that cleaning reads, keeps and discards, and the failures of each rule."""
-    return raw_layer.quality_report(_raw(spark, tables_dir))
+    return raw_layer.quality_report(_raw(spark, tables_dir), limits)
 
 
-def rejected_trip_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rejected_trip_quarantine(
+    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """The raw rows that cleaning rejects, by file and trip key, with the rules they fail."""
     folder = scratch_folder(spark, "rejected-trips")
-    rejected = quarantine.quarantine_trips(_raw(spark, tables_dir), folder)
+    rejected = quarantine.quarantine_trips(_raw(spark, tables_dir), folder, limits)
     return rejected.select("source_file", *map(raw_name, TRIP_KEY), "failed_rules")
 
 
-def quality_rule_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rejected_trip_repair(
+    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """The rejected rows that have just one sensible correction, as they are once mended."""
+    repaired = repairs.repaired_rows(_raw(spark, tables_dir), limits)
+    return repaired.select("source_file", *TRIP_KEY, *TRIP_DETAILS, "repaired_columns")
+
+
+def quality_rule_overlap(
+    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """The rejected rows and their revenue by the set of rules that they fail."""
-    return losses.rule_overlap(_raw(spark, tables_dir))
+    return losses.rule_overlap(_raw(spark, tables_dir), limits)
 
 
-def file_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_yield_report(
+    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """How many rows of each file are invalid, resent, repeated or kept."""
-    return losses.file_yield(_raw(spark, tables_dir))
+    return losses.file_yield(_raw(spark, tables_dir), limits)
 
 
-def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duplicate_groups(
+    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """The trips that were delivered more than once, and whether their copies disagree."""
-    return raw_layer.duplicate_groups(_raw(spark, tables_dir))
+    return raw_layer.duplicate_groups(_raw(spark, tables_dir), limits)
 
 
 def stray_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,14 +134,18 @@ def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_layer.match_refunds(_raw(spark, tables_dir))
 
 
-def net_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def net_revenue_by_month(
+    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Monthly revenue before and after taking out refunded trips."""
-    return losses.net_revenue(_raw(spark, tables_dir))
+    return losses.net_revenue(_raw(spark, tables_dir), limits)
 
 
-def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def layer_reconciliation(
+    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """How the valid raw trips and the stored trips overlap and disagree."""
-    return raw_layer.reconcile_layers(_raw(spark, tables_dir), _trips(spark, tables_dir))
+    return raw_layer.reconcile_layers(_raw(spark, tables_dir), _trips(spark, tables_dir), limits)
 
 
 def fare_total_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,9 +183,11 @@ def trips_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.trips_by_hour(_totals(spark, tables_dir))
 
 
-def trips_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trips_by_weekday(
+    spark: SparkSession, tables_dir: str, options: GoldOptions = DEFAULT_GOLD_OPTIONS
+) -> DataFrame:
     """Trips by month and day of the week."""
-    return indicators.trips_by_weekday(_totals(spark, tables_dir))
+    return indicators.trips_by_weekday(_totals(spark, tables_dir), options.weekday_names)
 
 
 def revenue_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,19 +200,25 @@ def distance_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.distance_duration_stats(_totals(spark, tables_dir))
 
 
-def demand_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demand_by_region(
+    spark: SparkSession, tables_dir: str, options: GoldOptions = DEFAULT_GOLD_OPTIONS
+) -> DataFrame:
     """Trips and mean ticket by month and pickup cell."""
-    return indicators.demand_by_region(_totals(spark, tables_dir))
+    return indicators.demand_by_region(_totals(spark, tables_dir), options.grid_precision)
 
 
-def payment_type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payment_type_distribution(
+    spark: SparkSession, tables_dir: str, options: GoldOptions = DEFAULT_GOLD_OPTIONS
+) -> DataFrame:
     """Trips, mean tip and revenue by month and way of paying."""
-    return indicators.payment_type_distribution(_totals(spark, tables_dir))
+    return indicators.payment_type_distribution(_totals(spark, tables_dir), options.payment_names)
 
 
-def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_hours(
+    spark: SparkSession, tables_dir: str, options: GoldOptions = DEFAULT_GOLD_OPTIONS
+) -> DataFrame:
     """The five busiest hours of the day in each month."""
-    return indicators.peak_hours(_totals(spark, tables_dir))
+    return indicators.peak_hours(_totals(spark, tables_dir), options.peak_hour_count)
 
 
 def map_labels(spark: SparkSession, tables_dir: str, locale: str = "en") -> DataFrame:

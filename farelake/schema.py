@@ -63,6 +63,7 @@ NUMERIC_COLUMNS = tuple(
     name for name, kind in SOURCE_TYPES.items() if kind in (IntegerType(), DoubleType())
 )
 COORDINATES = ("pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude")
+PARTS_OF_TOTAL = ("fare_amount", "surcharge_amount", "tip_amount", "tolls_amount")
 
 # Rows that agree in these columns, nulls matching, are copies of one trip.
 TRIP_KEY = ("vendor_id", PICKUP_TIME, DROPOFF_TIME, "trip_distance", "total_amount")

@@ -1,6 +1,7 @@
 """Reading the CSV files of the landing folder, each by its own header."""
 
 import csv
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,15 +13,20 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import quoted
 from farelake.functions.csv_fields import is_blank
-from farelake.functions.file_names import DELIVERY_SUFFIX, delivery_month
+from farelake.functions.file_names import DELIVERY_SUFFIX, delivery_month, delivery_month_of
 from farelake.functions.times import utc_wall_clock
 from farelake.operators.joins import Lookup
-from farelake.schema import LINEAGE_TYPES, RAW_SOURCE_COLUMNS
-from farelake.sources.scratch import checkpoint, materialize, scratch_folder
+from farelake.schema import LINEAGE_TYPES, RAW_SOURCE_COLUMNS, REQUIRED_COLUMNS, raw_name
+from farelake.sources.scratch import materialize, scratch_folder
 from farelake.sources.storage import Storage, StoredFile, base_name, literal_path
 
+log = logging.getLogger(__name__)
+
 _HEADER_READERS = 8
 
+# The lake gives these columns their values, so a delivered one is kept under another name.
+_RESERVED_NAMES = (*LINEAGE_TYPES, "trip_id")
+
 # Spark skips files whose names start like this, so they are read through a renamed copy.
 _HIDDEN_STARTS = ("_", ".")
 _COPY_PREFIX = "farelake-copy-of-"
@@ -34,6 +40,19 @@ def list_delivery(spark: SparkSession, landing_dir: str) -> list[StoredFile]:
     return files
 
 
+def delivery_by_month(spark: SparkSession, landing_dir: str) -> dict[str, list[StoredFile]]:
+    """The files to load, under the month that their names state."""
+    files = defaultdict(list)
+    for file in list_delivery(spark, landing_dir):
+        files[delivery_month_of(base_name(file.path))].append(file)
+    return dict(files)
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's file sources skip a file because of its name."""
+    return base_name(path).startswith(_HIDDEN_STARTS)
+
+
 def read_delivery(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One raw row for each non-blank line of the files, with all values as text, and lineage.
 
@@ -44,6 +63,10 @@ def read_delivery(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     layouts = defaultdict(list)
     for path, header in _headers(spark, paths).items():
         layouts[_column_names(header)].append(path)
+    for names, files in layouts.items():
+        lacking = [name for name in REQUIRED_COLUMNS if not {name, raw_name(name)} & set(names)]
+        if lacking:
+            log.warning("No %s in %s", ", ".join(lacking), ", ".join(map(base_name, files)))
 
     columns = list(dict.fromkeys(chain(RAW_SOURCE_COLUMNS, *layouts)))
     scans = [_scan(spark, files, names, columns) for names, files in layouts.items()]
@@ -99,7 +122,7 @@ def read_file_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
         .withColumn("header_no", F.min(F.col("first_filled") + F.col("shift")).over(of_file))
     )
     return (
-        Lookup(checkpoint(splits))
+        Lookup(splits)
         .attach(lines, ["file_id", "split"])
         .withColumn("line_no", F.col("position") + F.col("shift"))
         .filter("line_no > header_no")
@@ -118,7 +141,7 @@ def _column_names(header: str | None) -> tuple[str, ...]:
     names = []
     for position, field in enumerate(next(csv.reader([header], escapechar="\\")), start=1):
         name = field.lower() or f"column_{position}"
-        names.append(f"delivered_{name}" if name in LINEAGE_TYPES else name)
+        names.append(f"delivered_{name}" if name in _RESERVED_NAMES else name)
     return tuple(names)
 
 
@@ -135,15 +158,15 @@ def _scan(
 
 def _readable(spark: SparkSession, path: str) -> str:
     """A path under which Spark reads just this file, whatever its name."""
-    name = base_name(path)
-    if not name.startswith(_HIDDEN_STARTS):
+    if not is_hidden(path):
         return literal_path(path)
-    copy = f"{scratch_folder(spark, 'landing')}/{_COPY_PREFIX}{name}"
+    copy = f"{scratch_folder(spark, 'landing')}/{_COPY_PREFIX}{base_name(path)}"
     Storage(spark).copy(path, copy)
     return literal_path(copy)
 
 
 def _as_delivered(file_name: str) -> Column:
     """Spark gives file names percent-encoded, but with `+` standing for itself."""
-    name = F.url_decode(F.replace(F.col(file_name), F.lit("+"), F.lit("%2B")))
-    return F.substring_index(name, _COPY_PREFIX, -1)
+    name = F.col(file_name)
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.substring_index(F.when(name.contains("%"), decoded).otherwise(name), _COPY_PREFIX, -1)

@@ -88,10 +88,18 @@ def _read_all_columns(
 
 def partition_sizes(spark: SparkSession, folder: str, column: str) -> DataFrame:
     """`file_count` and `byte_count` for each value of the partition column. No file is opened."""
-    files = spark.read.load(folder, "binaryFile", f"{FILE_LISTING_SCHEMA}, {column} string")
-    return files.groupBy(column).agg(
-        F.count("*").alias("file_count"), F.sum("length").alias("byte_count")
-    )
+    sizes = F.count("*").alias("file_count"), F.sum("length").alias("byte_count")
+    return _list_files(spark, folder, column).groupBy(column).agg(*sizes)
+
+
+def partition_versions(spark: SparkSession, folder: str, column: str) -> dict[str, int]:
+    """For each partition a hash that changes whenever its files do. No file is opened."""
+    version = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return dict(_list_files(spark, folder, column).groupBy(column).agg(version).collect())
+
+
+def _list_files(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", f"{FILE_LISTING_SCHEMA}, {column} string")
 
 
 def count_by(rows: DataFrame, column: str) -> dict[str, int]:

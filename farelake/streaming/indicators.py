@@ -12,6 +12,7 @@ from farelake.analytics.indicators import peak_hours, revenue_by_period, trip_to
 from farelake.audits.raw_layer import ALERT_THRESHOLD, invalid_share_per_file
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
 from farelake.operators.months import months_as_dates
+from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions
 from farelake.streaming.folding import publish_batch
 from farelake.streaming.runner import CATCH_UP, Pace, raw_stream, silver_stream, start_with_few_keys
 
@@ -34,7 +35,12 @@ def stream_revenue(
 
 
 def stream_peak_hours(
-    spark: SparkSession, silver_dir: str, table_dir: str, checkpoint_dir: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    silver_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    pace: Pace = CATCH_UP,
+    options: GoldOptions = DEFAULT_GOLD_OPTIONS,
 ) -> StreamingQuery:
     """Keep the gold table `peak_hours` current, so that an overtaken hour leaves no row.
 
@@ -48,7 +54,7 @@ def stream_peak_hours(
         hourly = changed_months.select(
             "pickup_month", F.posexplode("hours").alias("pickup_hour", "trip_count")
         )
-        ranking = peak_hours(hourly.filter("trip_count > 0"))
+        ranking = peak_hours(hourly.filter("trip_count > 0"), options.peak_hour_count)
         publish_batch(ranking, batch_id, table_dir, "pickup_month")
 
     return start_with_few_keys(months, store_batch, checkpoint_dir, pace, "update")

@@ -11,7 +11,7 @@ from farelake.functions.file_names import DELIVERY_SUFFIX
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
 from farelake.plans.append import append_new_trips
 from farelake.schema import RAW_SCHEMA
-from farelake.sources.landing import read_delivery
+from farelake.sources.landing import is_hidden, read_delivery
 from farelake.sources.layers import FILE_LISTING_SCHEMA, replace_table
 from farelake.sources.storage import Storage, base_name, literal_path
 from farelake.streaming.runner import CATCH_UP, Pace, file_stream, start
@@ -24,7 +24,8 @@ def stream_landing_to_raw(
 
     A CSV stream would need one schema for all files. This stream only tracks their paths, and each
     batch is read like any delivery, by the files' own headers. Files must arrive whole: upload
-    them under a name that starts with `_` or `.`, which the stream doesn't see, and rename them.
+    them under a name that doesn't end in `.csv`, and rename them. Spark's streams don't see names
+    that start with `_` or `.`, so such files are looked for at the start and with every batch.
     """
     storage = Storage(spark)
     landing_dir = storage.qualified(landing_dir)
@@ -36,11 +37,18 @@ def stream_landing_to_raw(
         recursiveFileLookup=True,
     )
 
+    def store_hidden_files() -> None:
+        for file in storage.files(landing_dir, DELIVERY_SUFFIX):
+            if is_hidden(file.path):
+                _append_once(spark, [file.path], f"{batches_dir}/{base_name(file.path)}", raw_dir)
+
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         paths = [path for (path,) in batch.collect() if path == f"{landing_dir}/{base_name(path)}"]
         if paths:
             _append_once(spark, sorted(paths), f"{batches_dir}/{batch_id}", raw_dir)
+        store_hidden_files()
 
+    store_hidden_files()
     return start(arrivals.select("path"), store_batch, checkpoint_dir, pace)
 
 

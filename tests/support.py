@@ -10,8 +10,11 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelake.operators.cleaning import derive_attributes
+from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, indicator_tables
 from farelake.schema import DROPOFF_TIME, PICKUP_TIME, SOURCE_TYPES, raw_name
 from farelake.session import build_session, changed_settings
+from farelake.sources.gold_tables import GOLD_TABLES
+from farelake.sources.layers import read_silver
 from farelake.sources.tables import TABLE_SCHEMAS
 
 NOON = datetime(2016, 1, 15, 12)
@@ -43,6 +46,11 @@ def planned_as_if_large(spark):
     return changed_settings(spark, settings)
 
 
+def fail(*arguments):
+    """Stand in for a step of a job, and stop the job there."""
+    raise OSError("the cluster went away")
+
+
 def trip(pickup=NOON, seconds=600, **changes):
     """A valid stored trip."""
     return {
@@ -160,6 +168,14 @@ def assert_same_rows(actual, expected):
         assert got == wanted or list(got) == close, f"{got} != {wanted}"
 
 
+def assert_gold_is_current(spark, silver, gold, options=DEFAULT_GOLD_OPTIONS):
+    """Compare every gold table and its CSV copy with a full rebuild."""
+    for name, expected in indicator_tables(read_silver(spark, silver), options).items():
+        table = GOLD_TABLES[name]
+        copy = table.read_csv(spark, table.csv_folder(gold))
+        assert values(table.read(spark, gold)) == values(copy) == values(expected)
+
+
 def duck(tables_dir):
     """A DuckDB connection with the input tables as views."""
     connection = duckdb.connect()

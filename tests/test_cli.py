@@ -32,6 +32,10 @@ def test_limits_come_from_the_settings_file(spark, tmp_path, capsys):
     main([*command, f"--settings={tmp_path}/vans.toml"], spark)
     assert json.loads(capsys.readouterr().out)["rows_kept"] == 1
 
+    folders = [f"--tables-dir={tmp_path}", f"--output-dir={tmp_path}/report"]
+    main(["report", "quality_report", *folders, f"--settings={tmp_path}/vans.toml"], spark)
+    assert values(spark.read.parquet(f"{tmp_path}/report"), "rows_kept") == [1]
+
     with pytest.raises(SystemExit):
         main([*command, f"--settings={tmp_path}/absent.toml"], spark)
     assert "absent.toml" in capsys.readouterr().err

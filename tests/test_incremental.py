@@ -10,16 +10,17 @@ from farelake.audits.inventory import delivery_contributions, silver_inventory
 from farelake.operators.cleaning import clean_trips
 from farelake.operators.footprint import Footprint
 from farelake.plans import append, merge
-from farelake.plans.gold import build_gold, indicator_tables
+from farelake.plans.gold import build_gold
 from farelake.plans.merge import MergeReport, merge_into_silver, with_merge_actions
 from farelake.plans.restate import RestateReport, restate_months
 from farelake.sources import layers
-from farelake.sources.gold_tables import GOLD_TABLES
 from farelake.sources.layers import read_raw, read_silver, read_whole_silver
 from tests.support import (
     add_to_raw,
     add_to_silver,
+    assert_gold_is_current,
     data_files,
+    fail,
     raw_rows,
     silver_trips,
     trip,
@@ -31,10 +32,6 @@ FEBRUARY, MARCH = datetime(2016, 2, 10), datetime(2016, 3, 10)
 LATER = datetime(2016, 6, 1)
 
 
-def fail(*arguments):
-    raise OSError("the cluster went away")
-
-
 def test_restating_keeps_stray_pickups_from_wiping_other_months(spark, tmp_path):
     stored = [trip(DECEMBER), trip(JANUARY), trip(FEBRUARY)]
     silver = add_to_silver(spark, tmp_path / "silver", stored)
@@ -87,13 +84,6 @@ def built_lake(spark, tmp_path):
     return raw, silver, str(tmp_path / "gold")
 
 
-def assert_gold_is_current(spark, silver, gold):
-    for name, expected in indicator_tables(read_silver(spark, silver)).items():
-        table = GOLD_TABLES[name]
-        copy = table.read_csv(spark, table.csv_folder(gold))
-        assert values(table.read(spark, gold)) == values(copy) == values(expected)
-
-
 def test_refresh_rebuilds_only_months_with_new_trips(spark, built_lake):
     _, silver, gold = built_lake
     january = {file for file in data_files(gold).items() if "=2016-01" in file[0]}

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from farelake.audits.inventory import raw_inventory
+from farelake.operators.cleaning import typed_rows
 from farelake.plans.ingest import ingest_delivery
 from farelake.sources.layers import read_raw
 from tests.support import data_files, values, write_lines
@@ -37,6 +38,23 @@ def test_fields_go_by_the_header_of_their_own_file(load):
     ]
 
 
+def test_both_spellings_of_the_vendor_reach_one_typed_column(load):
+    _, raw = load({"2014-12.csv": ["vendor_id", "1"], "2015-01.csv": ["VendorID", "2"]})
+    assert values(typed_rows(raw), "vendor_id") == [1, 2]
+
+
+def test_a_delivered_trip_id_is_not_taken_for_that_of_the_lake(load):
+    _, raw = load({"2016-01.csv": ["vendorid,Trip_ID", "1,A-17"]})
+    assert values(raw, "delivered_trip_id") == ["A-17"] and "trip_id" not in raw.columns
+
+
+def test_a_file_that_lacks_required_columns_is_loaded_with_a_warning(load, caplog):
+    report, _ = load({"short.csv": ["vendorid,fare_amount", "1,5"]})
+    assert report.rows_per_file == {"short.csv": 1}
+    (warning,) = (message for message in caplog.messages if message.startswith("No "))
+    assert "total_amount in short.csv" in warning and "fare_amount" not in warning
+
+
 def test_lines_are_kept_as_they_are(load):
     # The broken lines are made up for the test.
     header = "vendorid,trip_note"

@@ -110,6 +110,15 @@ def test_each_landed_file_is_appended_once(spark, tmp_path, monkeypatch):
     ]
 
 
+def test_files_whose_names_spark_skips_are_appended_once_too(spark, tmp_path):
+    folders = [str(tmp_path / name) for name in ("landing", "raw", "checkpoint")]
+    names = [".late [2].csv", "_2016-01.csv", "plain.csv"]
+    for name in names:
+        write_lines(tmp_path / "landing" / name, "vendorid", "1")
+        layers.stream_landing_to_raw(spark, *folders).awaitTermination()
+    assert values(read_raw(spark, str(tmp_path / "raw")), "source_file") == names
+
+
 def test_silver_gets_each_valid_trip_once_however_late(spark, tmp_path):
     future, past = trip(datetime(2031, 6, 1)), trip(datetime(2009, 1, 1), vendor_id=None)
     deliveries = [[future, trip(passenger_count=0)], [past, past, trip()], [trip(), future, past]]

@@ -1,4 +1,9 @@
-"""Trips that could have shared a cab."""
+"""Trips that could have shared a cab.
+
+Each trip is compared with those near it in time and at both ends. A stuck meter can put any number
+of trips on one exact route within minutes, and comparing those one by one would never end. Such a
+*queue* is compared as a whole, and its partners are then counted along its timeline.
+"""
 
 from dataclasses import dataclass
 
@@ -8,22 +13,23 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import id_of_least
 from farelake.functions.geo import latitude_reach, longitude_reach, unit_vector, within_metres
 from farelake.functions.times import MICROS_PER_SECOND, epoch_micros
-from farelake.operators.joins import salted_join
+from farelake.operators.joins import Lookup, hot_keys_of, salted_join
 from farelake.operators.neighbours import Axis, cheapest_block_size, join_nearby
+from farelake.operators.timelines import events_around, slot_of
 from farelake.schema import COORDINATES, PICKUP_TIME
 from farelake.sources.scratch import materialize
 
-# Trips that agree in these columns have the same partners, and are matched as one departure.
-_DEPARTURE = (*COORDINATES, "passenger_count", "at")
+# What the trips of a queue agree in. A slot is as long as partners may be apart.
+_QUEUE_KEY = (*COORDINATES, "passenger_count", "slot")
 _ENDS = ("pickup", "dropoff")
 
 
 @dataclass(frozen=True)
 class SharingRules:
-    """When two trips are partners, and how the search for them is cut up.
+    """When two trips are partners, and how the search for them is cut up, which changes no result.
 
     Blocks measure `block_size` times the limits. Without a size, one is chosen to suit the density
-    of the trips. The result is the same for any size.
+    of the trips. About `queue_length` trips with one route, party size and slot make a queue.
     """
 
     max_seconds: int = 300
@@ -31,6 +37,7 @@ class SharingRules:
     seats: int = 6
     block_size: float | None = None
     departures_per_task: int = 5_000
+    queue_length: int = 1_000
 
     @property
     def max_gap(self) -> int:
@@ -47,56 +54,47 @@ def shareable_trips(trips: DataFrame, rules: SharingRules = DEFAULT_SHARING_RULE
     Partners start at about the same time and place, end at about the same place and fit into one
     cab together. Equally near partners are told apart by the lowest trip id.
     """
-    rides = trips.withColumn("at", epoch_micros(PICKUP_TIME)).select("trip_id", *_DEPARTURE)
-    departures = materialize(
-        rides.groupBy(*_DEPARTURE).agg(
-            F.count("*").alias("key_rows"), F.min("trip_id").alias("first_id")
-        )
-    )
-    matches = materialize(_match_departures(departures, rules))
-    alone = matches.filter("key_rows = 1").select(
-        F.col("first_id").alias("trip_id"), "partner_count", "nearest.best_partner_id"
-    )
-    crowded = materialize(departures.join(matches, ["first_id", "key_rows"]).filter("key_rows > 1"))
-    return alone.unionByName(_trips_of_departures(rides, crowded, rules))
-
-
-def _match_departures(departures: DataFrame, rules: SharingRules) -> DataFrame:
-    """The `partner_count` of each departure that has partners, and the `nearest` other departure.
-
-    The running aggregate has a fixed size, so Spark adds each match up as the join yields it.
-    Matches are never stored or shuffled.
-    """
-    count, lowest_id, highest_id = departures.agg(
-        F.count("*"), F.min("first_id"), F.max("first_id")
+    count, lowest_id, highest_id = trips.agg(
+        F.count("*"), F.min("trip_id"), F.max("trip_id")
     ).first()
     ids = range(lowest_id, highest_id + 1) if count else range(0)
+    # These have a fixed size, so each match is added up as the join yields it and never shuffled.
+    totals = (
+        F.sum("partner_count").alias("partner_count"),
+        F.min("gap").alias("gap"),
+        id_of_least("other_trip_id", F.col("gap"), rules.max_gap, ids).alias("other_trip_id"),
+    )
 
-    is_other = F.col("first_id") != F.col("other_first_id")
-    gap = F.when(is_other, F.col("gap"))
+    rides = trips.withColumn("at", epoch_micros(PICKUP_TIME))
+    rides = rides.withColumn("slot", slot_of("at", rules.max_gap))
+    queues = hot_keys_of(rides, _QUEUE_KEY, rules.queue_length)
+    queues = Lookup(queues.select(*_QUEUE_KEY, F.monotonically_increasing_id().alias("queue")))
+    rides = queues.attach(rides.select("trip_id", "at", *_QUEUE_KEY), _QUEUE_KEY)
+
+    matches = _matches(rides, queues.table, count, rules)
+    if not queues.is_empty:
+        met = materialize(matches.groupBy("trip_id", "at", "queue", "other_queue").agg(*totals))
+        in_queues = _matches_in_queues(rides, met.filter(F.isnotnull("other_queue")), rules)
+        matches = met.filter(F.isnull("other_queue"))
+        matches = matches.unionByName(in_queues, allowMissingColumns=True)
     return (
-        _partners(departures, count, rules)
-        .filter(is_other | (F.col("key_rows") > 1))
-        .groupBy("first_id", "key_rows")
-        .agg(
-            F.sum(F.col("other_key_rows") - (~is_other).cast("int")).alias("partner_count"),
-            F.min(gap).alias("gap"),
-            id_of_least("other_first_id", gap, rules.max_gap, ids).alias("best_partner_id"),
-        )
-        .withColumn("nearest", F.when(F.isnotnull("gap"), F.struct("gap", "best_partner_id")))
-        .drop("gap", "best_partner_id")
+        matches.groupBy("trip_id")
+        .agg(*totals)
+        .filter("partner_count > 0")
+        .select("trip_id", "partner_count", F.col("other_trip_id").alias("best_partner_id"))
     )
 
 
-def _partners(departures: DataFrame, count: int, rules: SharingRules) -> DataFrame:
-    """Each departure beside those that it could share with, itself included, and the time `gap`.
+def _matches(rides: DataFrame, queues: DataFrame, count: int, rules: SharingRules) -> DataFrame:
+    """Each ride beside each partner that is in no queue, and each queue that may hold partners.
 
     Blocking on the time and on both ends keeps a busy cab rank from being one block. Places travel
     as unit vectors, so that comparing two takes no trigonometry.
     """
     degrees = latitude_reach(rules.max_metres)
-    axes = [Axis("at", F.lit(rules.max_gap), max(rules.max_gap, 1))]
-    carried = {name: F.col(name) for name in ("at", "passenger_count", "key_rows")}
+    slot_length = max(rules.max_gap, 1)
+    axes = [Axis("at", F.lit(rules.max_gap), slot_length)]
+    carried = {name: F.col(name) for name in ("at", "passenger_count", "queue")}
     for end in _ENDS:
         latitude, longitude = f"{end}_latitude", f"{end}_longitude"
         axes.append(Axis(latitude, F.lit(degrees), degrees))
@@ -106,13 +104,23 @@ def _partners(departures: DataFrame, count: int, rules: SharingRules) -> DataFra
     def is_near(end: str) -> Column:
         return within_metres(_vector_names(end), _vector_names(f"other_{end}"), rules.max_metres)
 
-    size = rules.block_size or cheapest_block_size(departures, axes, count)
-    nearby = join_nearby(departures, axes, "first_id", carried, size, rules.departures_per_task)
-    return nearby.withColumn("gap", F.abs(F.col("at") - F.col("other_at"))).filter(
-        (F.col("gap") <= rules.max_gap)
-        & is_near("dropoff")
-        & is_near("pickup")
-        & (F.col("passenger_count") + F.col("other_passenger_count") <= rules.seats)
+    # A time that is within reach of any part of a slot is within reach of one of its ends.
+    start = F.col("slot") * slot_length
+    queue_ends = queues.withColumn("at", F.explode(F.array(start, start + slot_length - 1)))
+    singles = rides.filter(F.isnull("queue"))
+    others = singles.unionByName(queue_ends, allowMissingColumns=True)
+
+    size = rules.block_size or cheapest_block_size(singles, axes, count)
+    return (
+        join_nearby(rides, others, axes, "trip_id", carried, size, rules.departures_per_task)
+        .withColumns({"gap": F.abs(F.col("at") - F.col("other_at")), "partner_count": F.lit(1)})
+        .filter(
+            (F.col("gap") <= rules.max_gap)
+            & is_near("dropoff")
+            & is_near("pickup")
+            & (F.col("passenger_count") + F.col("other_passenger_count") <= rules.seats)
+            & ~F.col("trip_id").eqNullSafe(F.col("other_trip_id"))
+        )
     )
 
 
@@ -120,22 +128,28 @@ def _vector_names(end: str) -> list[str]:
     return [f"{end}_{axis}" for axis in "xyz"]
 
 
-def _trips_of_departures(rides: DataFrame, crowded: DataFrame, rules: SharingRules) -> DataFrame:
-    """Hand the result of departures with several trips on to those trips.
+def _matches_in_queues(rides: DataFrame, met: DataFrame, rules: SharingRules) -> DataFrame:
+    """For each ride that has met a queue: how many partners it has there, and the nearest ones.
 
-    If they fit together, each further trip and the first are partners with no time between them.
+    Of simultaneous trips a timeline names only the lowest id. So that this one learns of the
+    others, each match is also given the other way round.
     """
-    fit_together = F.col("passenger_count") * 2 <= rules.seats
-
-    def offer(trip: str, companion: str) -> Column:
-        together = F.struct(F.lit(0).alias("gap"), F.col(companion).alias("best_partner_id"))
-        nearest = F.least("nearest", F.when(fit_together, together))
-        return F.struct(F.col(trip).alias("trip_id"), "partner_count", nearest.alias("nearest"))
-
-    return (
-        salted_join(rides, crowded, _DEPARTURE, key_sizes=crowded, row_id="trip_id")
-        .filter("trip_id != first_id")
-        .select(F.inline(F.array(offer("trip_id", "first_id"), offer("first_id", "trip_id"))))
-        .groupBy("trip_id", "partner_count")
-        .agg(F.min("nearest")["best_partner_id"].alias("best_partner_id"))
+    itself = F.col("queue").eqNullSafe(F.col("other_queue")).cast("int").alias("itself")
+    visits = met.select("trip_id", "at", itself, F.col("other_queue").alias("queue"))
+    moments = materialize(visits.groupBy("queue", "at").agg(F.count("*").alias("key_rows")))
+    queued = rides.filter(F.isnotnull("queue"))
+    around = materialize(events_around(queued, moments, "queue", "trip_id", rules.max_gap))
+    found = salted_join(visits, around, ["queue", "at"], key_sizes=moments, row_id="trip_id")
+
+    counts = found.select("trip_id", (F.col("in_reach") - F.col("itself")).alias("partner_count"))
+    both_ways = (
+        F.struct(F.col(one).alias("trip_id"), F.col(other).alias("other_trip_id"))
+        for one, other in (("trip_id", "event.id"), ("event.id", "trip_id"))
+    )
+    nearest = (
+        found.withColumn("event", F.explode("nearest"))
+        .withColumn("gap", F.abs(F.col("at") - F.col("event.at")))
+        .filter((F.col("gap") <= rules.max_gap) & (F.col("event.id") != F.col("trip_id")))
+        .select("gap", F.inline(F.array(*both_ways)))
     )
+    return counts.unionByName(nearest, allowMissingColumns=True)

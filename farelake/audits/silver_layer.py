@@ -13,7 +13,7 @@ from farelake.functions.times import (
     epoch_seconds,
     from_epoch_seconds,
 )
-from farelake.operators.joins import salted_join
+from farelake.operators.joins import Lookup
 from farelake.operators.months import monthly
 from farelake.operators.ranking import exact_quantiles
 from farelake.operators.timelines import chain_spans, slot_of
@@ -64,7 +64,7 @@ def near_duplicates(trips: DataFrame, max_shift_seconds: int = 60) -> DataFrame:
         id_of_least("trip_id", F.pmod("at", F.lit(max(max_gap, 1))), max_gap).alias("first_id"),
     )
     cluster = Window.partitionBy(*_ALIKE, "chain_no")
-    clustered = materialize(
+    clustered = Lookup(
         chain_spans(slots, _ALIKE, max_gap)
         .select(
             *slot,
@@ -74,17 +74,14 @@ def near_duplicates(trips: DataFrame, max_shift_seconds: int = 60) -> DataFrame:
         )
         .filter("cluster_size > 1")
     )
-    members = salted_join(timed, clustered, slot, key_sizes=clustered, row_id="trip_id")
-    return members.select("trip_id", "first_trip_id", "cluster_size")
+    return clustered.match(timed, slot, "trip_id").select("trip_id", "first_trip_id", "cluster_size")
 
 
 def _with_lookalikes(trips: DataFrame) -> DataFrame:
     """The trips that may equal another in all but time. Most are ruled out by their hash alone."""
     hashed = trips.withColumn("look", fingerprint(*_ALIKE))
-    repeated = materialize(
-        hashed.groupBy("look").agg(F.count("*").alias("key_rows")).filter("key_rows > 1")
-    )
-    return salted_join(hashed, repeated.select("look"), ["look"], repeated, "trip_id")
+    looks = hashed.groupBy("look").agg(F.count("*").alias("key_rows"))
+    return Lookup(looks.filter("key_rows > 1")).match(hashed, ["look"], "trip_id")
 
 
 def route_fare_outliers(
@@ -101,7 +98,7 @@ def route_fare_outliers(
         cell_id_of("pickup", precision).alias("origin"),
         cell_id_of("dropoff", precision).alias("destination"),
     )
-    quartiles = materialize(
+    quartiles = Lookup(
         exact_quantiles(fares, route, "fare_amount", {"fare_q1": 0.25, "fare_q3": 0.75})
         .withColumnRenamed("group_rows", "key_rows")
         .filter(F.col("key_rows") >= min_trips)
@@ -110,7 +107,7 @@ def route_fare_outliers(
     margin = (high - low) * spread
     direction = F.when(fare > high + margin, "high").when(fare < low - margin, "low")
     return (
-        salted_join(fares, quartiles, route, key_sizes=quartiles, row_id="trip_id")
+        quartiles.match(fares, route, "trip_id")
         .select(
             "trip_id",
             fare,

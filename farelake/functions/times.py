@@ -20,6 +20,10 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")
+
+
 @cache
 def epoch_seconds(time: str) -> Column:
     """Seconds since 1970 on the wall clock, with the fraction cut off."""
@@ -31,8 +35,7 @@ def epoch_seconds(time: str) -> Column:
 @cache
 def epoch_micros(time: str) -> Column:
     """Microseconds since 1970 on the wall clock."""
-    seconds = (F.col(time) - _epoch()).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("long")
+    return F.call_function("div", F.col(time) - _epoch(), _microsecond())
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:
@@ -42,7 +45,7 @@ def from_epoch_seconds(seconds: Column | str) -> Column:
 
 def from_epoch_micros(micros: Column | str) -> Column:
     """The inverse of `epoch_micros`."""
-    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * as_column(micros)
+    return _epoch() + _microsecond() * as_column(micros)
 
 
 def utc_wall_clock(instant: Column) -> Column:

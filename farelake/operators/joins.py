@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_of, quoted
-from farelake.sources.scratch import measured_checkpoint
+from farelake.sources.scratch import checkpoint, measured_checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 LOOKUP_COPIES = 64
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SPLIT = 100_000
 
+# How many rows of a key that is just hot a sample is expected to hold.
+_SAMPLED_ROWS_PER_HOT_KEY = 20
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -27,12 +30,13 @@ class Lookup:
     """A table with one row per key that is joined to a much larger one.
 
     The `table` is computed and measured once. Up to `max_broadcast_bytes` it is broadcast and the
-    large side is not shuffled. Beyond that every key is spread over `LOOKUP_COPIES` tasks.
+    large side is not shuffled. Beyond that both are, with a salt that spreads the hot keys.
     """
 
     def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         row_bytes = F.octet_length(F.to_json(F.struct(*map(quoted, table.columns))))
         self.table, size = measured_checkpoint(table, bytes=F.sum(row_bytes))
+        self.is_empty = size.bytes is None
         self._is_small = (size.bytes or 0) <= max_broadcast_bytes
 
     def narrow(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,10 +48,19 @@ class Lookup:
             return rows
         return null_safe_join(rows, F.broadcast(self.table.select(*keys)), keys, "left_semi")
 
+    def match(self, rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+        """An inner, null-safe join with a table whose `key_rows` say how many rows a key has."""
+        if self._is_small:
+            return null_safe_join(rows, F.broadcast(self.table), keys)
+        return salted_join(rows, self.table, keys, self.table, row_id)
+
     def attach(
         self, rows: DataFrame, keys: Sequence[str], renamed: Mapping[str, str] | None = None
     ) -> DataFrame:
-        """Left-join the table to `rows`: all its columns, or only the `renamed` ones."""
+        """Left-join the table to `rows`: all its columns, or only the `renamed` ones.
+
+        Nothing says which keys are hot, so a large table is copied `LOOKUP_COPIES` times.
+        """
         table = self.table
         if renamed:
             table = table.select(*renamed).toDF(*renamed.values())
@@ -58,6 +71,17 @@ class Lookup:
         return spread.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
+def hot_keys_of(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """The keys with about `min_rows` or more rows, with their `key_rows` estimated from a sample.
+
+    This is for deciding how to cut up work. It is stored, so that all its readers see one answer.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    estimate = (F.count("*") / fraction).alias("key_rows")
+    sizes = rows.sample(fraction, seed=0).groupBy(*keys).agg(estimate)
+    return checkpoint(sizes.filter(F.col("key_rows") >= min_rows))
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import salted_join
+from farelake.operators.joins import hot_keys_of, salted_join
 
 # Widens the search a little, so that rounding cannot lose a row on the very limit.
 _REACH_MARGIN = 1.000001
@@ -65,17 +65,18 @@ def cheapest_block_size(rows: DataFrame, axes: Sequence[Axis], row_count: int) -
 
 def join_nearby(
     rows: DataFrame,
+    others: DataFrame,
     axes: Sequence[Axis],
     row_id: str,
     carried: Mapping[str, Column],
     block_size: float,
     rows_per_task: int,
 ) -> DataFrame:
-    """Each row beside every row within its reach, itself included, and beside some farther ones.
+    """Each row beside each of the `others` within its reach, and beside some farther ones.
 
     The result has `row_id` and the `carried` columns, and those of the neighbour with the prefix
     `other_`. Filter and aggregate it right away, so that no pair leaves the task that finds it. A
-    block with more than `rows_per_task` rows is split over several tasks.
+    block that more than `rows_per_task` rows visit is split over several tasks.
     """
     carried = {row_id: F.col(row_id), **carried}
     visits = rows.withColumns(carried)
@@ -84,13 +85,12 @@ def join_nearby(
         visits = visits.withColumn(f"{axis.name}_block", F.explode(in_reach))
     visited_block = F.xxhash64(*(f"{axis.name}_block" for axis in axes))
     visitors = visits.select(visited_block.alias("block"), *carried)
-    residents = rows.select(
+    residents = others.select(
         _home_block(axes, block_size).alias("block"),
         *(value.alias(f"other_{name}") for name, value in carried.items()),
     )
-    sizes = residents.groupBy("block").agg(F.count("*").alias("key_rows"))
-    pairs = salted_join(residents, visitors, ["block"], sizes, f"other_{row_id}", rows_per_task)
-    return pairs.drop("block")
+    crowded = hot_keys_of(visitors, ["block"], rows_per_task)
+    return salted_join(visitors, residents, ["block"], crowded, row_id, rows_per_task).drop("block")
 
 
 def _home_block(axes: Sequence[Axis], size: float) -> Column:

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import floor_div
 from farelake.functions.times import SECONDS_PER_DAY
+from farelake.sources.scratch import checkpoint
+
+# About the square root of the microseconds in some minutes, so both levels of windows stay small.
+_TICKS_PER_STRETCH = 16_384
 
 
 def split_by_day(rows: DataFrame, second: str, look_ahead: int) -> DataFrame:
@@ -45,3 +49,60 @@ def chain_spans(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFram
         .withColumn("chain_no", F.count_if("_breaks").over(in_order))
         .drop("_breaks")
     )
+
+
+def events_around(
+    events: DataFrame, moments: DataFrame, key: str, event_id: str, reach: int
+) -> DataFrame:
+    """For each `key` and whole-numbered time `at` of `moments`, the key's events around that time.
+
+    `in_reach` counts those at most `reach` away, as the difference of two running counts. `nearest`
+    holds `at` and the lowest `id` of the latest earlier, the simultaneous and the earliest later
+    events, or null. Windows run within short stretches of time and then over their summaries.
+    """
+    side = F.col("side").cast("long")
+    shift = side * reach + (side > 0).cast("int")
+    marks = moments.select(key, "at", F.explode(F.lit([-1, 0, 1])).alias("side"))
+    event = F.when(F.count(event_id) > 0, F.struct("at", F.min(event_id).alias("id")))
+    ticks = checkpoint(
+        events.select(key, "at", event_id)
+        .unionByName(marks.withColumn("at", F.col("at") + shift), allowMissingColumns=True)
+        .groupBy(key, "at")
+        .agg(
+            floor_div("at", _TICKS_PER_STRETCH).alias("stretch"),
+            F.count(event_id).alias("events"),
+            event.alias("first"),
+            event.alias("last"),
+            F.collect_set(side).alias("sides"),
+        )
+    )
+    stretches = (
+        ticks.groupBy(key, "stretch")
+        .agg(F.sum("events"), F.min("first"), F.max("last"))
+        .toDF(key, "stretch", "events", "first", "last")
+        .select(key, "stretch", _surroundings([key], "stretch").alias("far"))
+    )
+    earlier, later = (F.coalesce(f"near.{name}", f"far.{name}") for name in ("earlier", "later"))
+    return (
+        ticks.join(stretches, [key, "stretch"])
+        .withColumn("near", _surroundings([key, "stretch"], "at"))
+        .withColumn("side", F.explode("sides"))
+        .groupBy(key, (F.col("at") - shift).alias("at"))
+        .agg(
+            F.sum(side * (F.col("near.before") + F.col("far.before"))).alias("in_reach"),
+            F.max(F.when(side == 0, F.array(earlier, "first", later))).alias("nearest"),
+        )
+    )
+
+
+def _surroundings(keys: Sequence[str], order: str) -> Column:
+    """The number of events in a group's rows `before` this one, and the nearest on either side."""
+    before, after = (
+        Window.partitionBy(*keys).orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
+        for direction in (F.asc(order), F.desc(order))
+    )
+    return F.struct(
+        F.coalesce(F.sum("events").over(before), F.lit(0)).alias("before"),
+        F.max("last").over(before).alias("earlier"),
+        F.min("first").over(after).alias("later"),
+    )

@@ -17,6 +17,7 @@ from farelake.operators.cleaning import derive_attributes
 from farelake.operators.joins import Lookup, salted_join
 from farelake.operators.neighbours import Axis, cheapest_block_size, join_nearby
 from farelake.operators.ranking import exact_quantiles
+from farelake.operators.timelines import events_around
 from farelake.schema import PICKUP_TIME
 from farelake.sources.tables import read_table
 from tests.support import (
@@ -46,6 +47,13 @@ def test_lookup_narrows_rows_only_while_small(spark, limit, left):
     assert values(wanted.narrow(rows, ["code"]), "code") == left
 
 
+@pytest.mark.parametrize("limit", [1_000, 1])
+def test_lookup_matches_the_same_rows_whatever_its_size(spark, limit):
+    sizes = spark.createDataFrame([(1, 10**6), (None, 1), (3, 1)], "code int, key_rows long")
+    rows = spark.createDataFrame(list(enumerate([1, 1, 2, None])), "id long, code int")
+    assert values(Lookup(sizes, limit).match(rows, ["code"], "id"), "id") == [0, 1, 3]
+
+
 def test_salted_join_spreads_a_hot_null_key_and_keeps_every_match(spark):
     rows = spark.range(3_000).withColumn("key", F.when(F.col("id") < 10, F.col("id")))
     other = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c")], "key long, tag string")
@@ -106,6 +114,8 @@ def test_sample_is_complete_fair_and_repeatable(spark, medium_tables):
         SharingRules(block_size=1.5),
         SharingRules(block_size=99),
         SharingRules(departures_per_task=3),
+        SharingRules(queue_length=1),
+        SharingRules(queue_length=2),
     ],
 )
 def test_partners_do_not_depend_on_how_the_search_is_cut(spark, odd_tables, rules):
@@ -123,6 +133,40 @@ def test_a_huge_group_of_equal_departures_is_counted_without_pairing(spark):
     ]
 
 
+def test_partners_of_a_stuck_meter_are_counted_without_pairing(spark):
+    copies, in_five_minutes = 200_000, 75_000
+    ids = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(copies)))
+    later = F.col(PICKUP_TIME) + F.expr("INTERVAL '0.004' SECOND") * F.col("trip_id")
+    stuck = silver_trips(spark, [trip()]).withColumn("trip_id", ids).withColumn(PICKUP_TIME, later)
+    assert sorted(shareable_trips(stuck).collect()) == [
+        (n, min(n - 1, in_five_minutes) + min(copies - n, in_five_minutes), n - 1 or 2)
+        for n in range(1, copies + 1)
+    ]
+
+
+@pytest.mark.parametrize("reach", [0, 30_000])
+def test_events_around_a_moment_equal_a_search_through_all(spark, reach):
+    chance = random.Random(8)
+    events = [(chance.choice("ab"), chance.randint(-20, 20) * 5_000, n) for n in range(40)]
+    moments = [(key, at) for key in "abc" for at in range(-150_000, 150_000, 7_500)]
+
+    def around(key, at):
+        own = sorted((time, n) for other, time, n in events if other == key)
+        earlier = sorted(((time, n) for time, n in own if time < at), key=lambda event: -event[0])
+        sides = earlier, [e for e in own if e[0] == at], [e for e in own if e[0] > at]
+        in_reach = sum(abs(time - at) <= reach for time, _ in own)
+        return key, at, in_reach, [side[0] if side else None for side in sides]
+
+    found = events_around(
+        spark.createDataFrame(events, "key string, at long, event long"),
+        spark.createDataFrame(moments, "key string, at long"),
+        "key",
+        "event",
+        reach,
+    )
+    assert values(found) == [around(*moment) for moment in moments]
+
+
 def test_a_stuck_meter_is_one_cluster_of_near_duplicates(spark):
     copies = 250_000
     ids = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(copies)))
@@ -148,7 +192,7 @@ def test_every_pair_within_reach_meets_exactly_once(spark):
     points = [(n, chance.randint(-12, 12) / 2, chance.randint(-12, 12) / 2) for n in range(150)]
     rows = spark.createDataFrame(points, "id long, x double, y double")
     axes = [Axis(name, F.lit(1.0), 1.0) for name in PLANE]
-    met = Counter(values(join_nearby(rows, axes, "id", {}, block_size=2.0, rows_per_task=2)))
+    met = Counter(values(join_nearby(rows, rows, axes, "id", {}, block_size=2.0, rows_per_task=2)))
     within_reach = {
         (one, other)
         for one, x, y in points

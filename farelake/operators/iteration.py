@@ -11,6 +11,13 @@ from farelake.sources.scratch import checkpoint, materialize
 
 LINKS_PER_TASK = 250_000
 
+# Without the stage's number in its name, the code generated for one step serves all later ones.
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 Algorithm = Callable[..., DataFrame]
 
 
@@ -25,24 +32,22 @@ def iterative(algorithm: Algorithm) -> Algorithm:
     @wraps(algorithm)
     def run(links: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
         caller = links.sparkSession
-        session = _session_like(caller)
+        session = _loop_session(caller)
         size = Observation()
         inputs = [
             materialize(value, session) if isinstance(value, DataFrame) else value
             for value in (links.observe(size, F.count("*").alias("links")), *arguments)
         ]
-        session.conf.set("spark.sql.adaptive.enabled", False)
-        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
         session.conf.set("spark.sql.shuffle.partitions", size.get["links"] // LINKS_PER_TASK + 1)
         return materialize(algorithm(*inputs, **options), caller)
 
     return run
 
 
-def _session_like(caller: SparkSession) -> SparkSession:
-    """A new session with the settings that the caller has made since it started, as for storage."""
+def _loop_session(caller: SparkSession) -> SparkSession:
+    """A new session that also has the settings which the caller has made, as for its storage."""
     session = caller.newSession()
-    for name, value in caller.conf.getAll.items() - session.conf.getAll.items():
+    for name, value in (caller.conf.getAll | _LOOP_SETTINGS).items() - session.conf.getAll.items():
         session.conf.set(name, value)
     return session
 

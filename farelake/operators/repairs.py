@@ -8,8 +8,6 @@ possible causes, such as a dropoff before the pickup, are left alone.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import any_of
-from farelake.functions.rounding import rounded_steps
 from farelake.functions.times import SECONDS_PER_DAY
 from farelake.operators.cleaning import (
     DEFAULT_LIMITS,
@@ -21,6 +19,9 @@ from farelake.operators.cleaning import (
 )
 from farelake.schema import DROPOFF_TIME, PARTS_OF_TOTAL
 
+# Further decimals of a sum of amounts are floating-point noise.
+_AMOUNT_DECIMALS = 8
+
 
 def repaired_rows(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
     """The rejected rows that are valid once mended, typed, with the names in `repaired_columns`."""
@@ -28,9 +29,8 @@ def repaired_rows(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> Dat
     names = (F.when(F.isnotnull(value), name) for name, value in corrections.items())
     mended = {name: F.coalesce(value, name) for name, value in corrections.items()}
 
-    has_correction = any_of(map(F.isnotnull, corrections.values()))
-    rows = filter_typed(typed_rows(raw), ~is_valid(limits) & has_correction)
-    rows = rows.withColumns({**mended, "repaired_columns": F.concat_ws(",", *names)})
+    rejected = filter_typed(typed_rows(raw), ~is_valid(limits))
+    rows = rejected.withColumns({**mended, "repaired_columns": F.concat_ws(",", *names)})
     return filter_typed(rows, is_valid(limits))
 
 
@@ -52,11 +52,12 @@ def _place_and_time_corrections(limits: QualityLimits) -> dict[str, Column]:
 
 def _amount_corrections() -> dict[str, Column]:
     """Each checked amount as the others imply it, where it alone is missing."""
-    cents = {name: rounded_steps(name, 2) for name in PARTS_OF_TOTAL}
-    total = rounded_steps("total_amount", 2)
     implied = {
-        name: total - sum(part for other, part in cents.items() if other != name)
+        name: F.col("total_amount") - sum(F.col(part) for part in PARTS_OF_TOTAL if part != name)
         for name in ("fare_amount", "tip_amount")
     }
-    implied["total_amount"] = sum(cents.values())
-    return {name: F.when(F.isnull(name), value / 100) for name, value in implied.items()}
+    implied["total_amount"] = sum(map(F.col, PARTS_OF_TOTAL))
+    return {
+        name: F.when(F.isnull(name), F.round(value, _AMOUNT_DECIMALS))
+        for name, value in implied.items()
+    }

@@ -1,10 +1,10 @@
-WITH in_cents AS (
+WITH exact AS (
     SELECT
         *,
-        round(fare_amount::DECIMAL(28, 8), 2) AS fare,
-        round(surcharge_amount::DECIMAL(28, 8), 2) + round(tolls_amount::DECIMAL(28, 8), 2) AS extras,
-        round(tip_amount::DECIMAL(28, 8), 2) AS tip,
-        round(total_amount::DECIMAL(28, 8), 2) AS total
+        fare_amount::DECIMAL(28, 8) AS fare,
+        surcharge_amount::DECIMAL(28, 8) + tolls_amount::DECIMAL(28, 8) AS extras,
+        tip_amount::DECIMAL(28, 8) AS tip,
+        total_amount::DECIMAL(28, 8) AS total
     FROM rejected_rows
 ), mended AS (
     SELECT
@@ -26,7 +26,7 @@ WITH in_cents AS (
             CASE WHEN tip_amount IS NULL THEN 'tip_amount' END,
             CASE WHEN total_amount IS NULL THEN 'total_amount' END
         ) AS repaired_columns
-    FROM in_cents
+    FROM exact
 )
 SELECT
     source_file,

@@ -12,7 +12,13 @@ from farelake.functions.grid import REGION_PRECISION
 from farelake.session import run_concurrently
 from farelake.sources.csv_files import write_csv_folder
 from farelake.sources.gold_tables import GOLD_TABLES, GoldTable
-from farelake.sources.layers import read_silver, replace_partitions, replace_table
+from farelake.sources.layers import (
+    UnfinishedTableError,
+    is_finished,
+    read_silver,
+    replace_partitions,
+    replace_table,
+)
 from farelake.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -77,6 +83,8 @@ def build_gold(
     With `months`, only those months of silver are read and only they are replaced in gold. Every
     indicator is monthly, so that gives the same tables as a full rebuild.
     """
+    if not is_finished(spark, silver_dir):
+        raise UnfinishedTableError(f"{silver_dir} holds no finished silver layer; build it first")
     trips = read_silver(spark, silver_dir)
     if months is not None:
         trips = trips.filter(F.col("pickup_month").isin(list(months)))

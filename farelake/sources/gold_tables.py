@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.sources.storage import Storage
+from farelake.sources.layers import is_finished
 
 
 @dataclass(frozen=True)
@@ -111,6 +111,5 @@ GOLD_TABLES = {table.name: table for table in _TABLES}
 
 
 def missing_tables(spark: SparkSession, gold_dir: str) -> list[str]:
-    """The names of the tables that a gold folder lacks."""
-    exists = Storage(spark).exists
-    return [table.name for table in _TABLES if not exists(table.folder(gold_dir))]
+    """The names of the tables that a gold folder lacks, or holds only unfinished."""
+    return [table.name for table in _TABLES if not is_finished(spark, table.folder(gold_dir))]

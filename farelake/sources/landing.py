@@ -22,7 +22,7 @@ from farelake.sources.storage import Storage, StoredFile, base_name, literal_pat
 
 log = logging.getLogger(__name__)
 
-_HEADER_READERS = 8
+_HEADER_READERS = 32
 
 # The lake gives these columns their values, so a delivered one is kept under another name.
 _RESERVED_NAMES = (*LINEAGE_TYPES, "trip_id")

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -39,6 +40,10 @@ FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, con
 _ESCAPED_IN_FOLDER_NAMES = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\\[\]^{]""")
 
 
+class UnfinishedTableError(FileNotFoundError):
+    """A table is absent, or the job that was replacing it has stopped or is still running."""
+
+
 @dataclass(frozen=True)
 class Written:
     """How many rows a write stored, and in which partitions."""
@@ -52,6 +57,18 @@ def _partition_folder(folder: str, column: str, value: str) -> str:
     return f"{folder}/{column}={escaped}"
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds a table, and not what is left while `replace_table` is under way.
+
+    Spark clears the folder first, so until it commits, the table would read as an empty one.
+    """
+    storage = Storage(spark)
+    if storage.exists(f"{folder}/_SUCCESS"):
+        return True
+    has_content = bool(storage.folders(folder) or storage.files(folder))
+    return has_content and not storage.exists(f"{folder}/_temporary")
+
+
 def read_raw(spark: SparkSession, raw_dir: str, month: str | None = None) -> DataFrame:
     """The raw layer, or one delivery month of it, with every column that its files brought."""
     folder = raw_dir if month is None else _partition_folder(raw_dir, "ref_month", month)
@@ -121,12 +138,12 @@ def cluster_by_day(trips: DataFrame) -> DataFrame:
     return trips.hint("rebalance", "pickup_date")
 
 
-def _write(rows: DataFrame, folder: str, column: str, mode: str, scope: str = "static") -> Written:
+def _write(rows: DataFrame, folder: str, column: str, mode: str, options: dict) -> Written:
     observation = Observation()
     observed = rows.observe(
         observation, F.count("*").alias("rows"), F.collect_set(column).alias("partitions")
     )
-    writer = observed.write.options(**PARQUET_OPTIONS, partitionOverwriteMode=scope)
+    writer = observed.write.options(**PARQUET_OPTIONS, **options)
     writer.parquet(folder, mode=mode, partitionBy=column)
     seen = observation.get
     return Written(seen["rows"], sorted(seen["partitions"]))
@@ -134,12 +151,17 @@ def _write(rows: DataFrame, folder: str, column: str, mode: str, scope: str = "s
 
 def replace_table(rows: DataFrame, folder: str, column: str) -> Written:
     """Write a table partitioned by `column` in place of whatever the folder held."""
-    return _write(rows, folder, column, "overwrite")
+    return _write(rows, folder, column, "overwrite", {"partitionOverwriteMode": "static"})
 
 
 def append_rows(rows: DataFrame, folder: str, column: str) -> Written:
-    """Add rows to a table partitioned by `column`."""
-    return _write(rows, folder, column, "append")
+    """Add rows to a table partitioned by `column`.
+
+    Hadoop gathers finished tasks in a folder named after the attempt, always 0 by default, and
+    commits all it finds there. That would include the rows of an earlier append that was killed.
+    """
+    own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    return _write(rows, folder, column, "append", own_attempt)
 
 
 def replace_partitions(
@@ -149,7 +171,7 @@ def replace_partitions(
 
     Partitions named in `even_if_empty` lose their old rows even if there are no new ones.
     """
-    written = _write(rows, folder, column, "overwrite", scope="dynamic")
+    written = _write(rows, folder, column, "overwrite", {"partitionOverwriteMode": "dynamic"})
     for value in set(even_if_empty).difference(written.partitions):
         partition = _partition_folder(folder, column, value)
         if Storage(rows.sparkSession).exists(partition):

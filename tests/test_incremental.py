@@ -66,6 +66,15 @@ def test_backfill_by_month_equals_a_full_rebuild(spark, odd_tables, tmp_path):
     assert values(read_silver(spark, silver)) == values(clean_trips(read_raw(spark, raw)))
 
 
+def test_tasks_that_a_killed_append_had_finished_add_no_trip_twice(spark, tmp_path):
+    silver = add_to_silver(spark, tmp_path / "silver", [trip(DECEMBER)])
+    raw = add_to_raw(spark, tmp_path / "raw", [trip(JANUARY)])
+    # What Hadoop's committer leaves behind if the application dies before the job is committed.
+    add_to_silver(spark, f"{silver}/_temporary/0/task_201602050000_0001_m_000000", [trip(JANUARY)])
+    append.backfill_months(spark, raw, silver)
+    assert values(read_silver(spark, silver), "pickup_month") == ["2015-12", "2016-01"]
+
+
 def test_footprint_takes_busy_days_whole_and_quiet_days_by_pickup_time(spark):
     hour = timedelta(hours=1)
     delivered = raw_rows(spark, [trip(DECEMBER), *[trip(JANUARY)] * 3])

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from farelake import reports
 from farelake.audits.gold_layer import exported_lines, published_counts
@@ -14,7 +16,7 @@ from farelake.plans.export import export_gold
 from farelake.plans.gold import GoldOptions, build_gold
 from farelake.plans.silver import SilverReport, build_silver
 from farelake.sources.gold_tables import GOLD_TABLES
-from farelake.sources.layers import read_silver
+from farelake.sources.layers import UnfinishedTableError, read_silver
 from tests.awkward import awkward_trips
 from tests.support import add_to_raw, add_to_silver, trip, values, write_csv
 
@@ -105,6 +107,25 @@ def test_export_is_ordered_however_gold_is_split(spark, gold_dir, tmp_path, capl
         assert counts == [int(line["trip_count"]) for line in lines]
 
 
+def stop_while_replacing(spark, folder):
+    failing = spark.range(1).select("id", F.raise_error(F.lit("stopped")).cast("string").alias("x"))
+    with pytest.raises(PySparkException):
+        failing.write.parquet(str(folder), "overwrite", "id")
+
+
+def test_a_stopped_rebuild_is_not_taken_for_an_empty_table(spark, tmp_path):
+    silver, gold = add_to_silver(spark, tmp_path / "silver", [trip()]), str(tmp_path / "gold")
+    build_gold(spark, silver, gold)
+
+    stop_while_replacing(spark, silver)
+    with pytest.raises(UnfinishedTableError):
+        build_gold(spark, silver, gold)
+
+    stop_while_replacing(spark, f"{gold}/peak_hours")
+    assert export_gold(spark, gold, str(tmp_path / "export")).missing_tables == ["peak_hours"]
+    assert len(read_lines(tmp_path / "export" / "trips_by_hour.csv")) == 1
+
+
 def run(spark, folder):
     paths = (str(folder / name) for name in ("landing", "lake", "export"))
     return lake.run_lake(spark, *paths, retry_delay_seconds=0)

@@ -19,10 +19,16 @@ from farelake.functions.times import (
 from farelake.operators.timelines import split_by_day
 from farelake.schema import DROPOFF_TIME, PICKUP_TIME
 
+_LONGEST_MONTH_SECONDS = 31 * SECONDS_PER_DAY
+
 
 def _earliest_peak(load: str) -> Column:
-    """Aggregate to the time of the first `second` at which `load` is greatest."""
-    return from_epoch_seconds(F.min_by("second", F.struct(-F.col(load), "second")))
+    """Aggregate up to a month of rows to the time of the first `second` with the greatest `load`.
+
+    Both are packed into one number, because comparing structs would make Spark sort the rows.
+    """
+    merit = F.col(load) * _LONGEST_MONTH_SECONDS - F.col("second")
+    return from_epoch_seconds(F.max_by("second", merit))
 
 
 def concurrent_trips_by_day(trips: DataFrame) -> DataFrame:

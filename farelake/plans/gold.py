@@ -1,7 +1,7 @@
 """The third stage: from the silver layer to the indicator tables."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.analytics import indicators
 from farelake.functions.grid import REGION_PRECISION
-from farelake.session import run_concurrently
+from farelake.session import run_concurrently, run_side_by_side
 from farelake.sources.csv_files import write_csv_folder
 from farelake.sources.gold_tables import GOLD_TABLES, GoldTable
 from farelake.sources.layers import (
@@ -50,20 +50,21 @@ def indicator_tables(
 ) -> dict[str, DataFrame]:
     """All seven tables by name, from two passes over the trips and without caching them.
 
-    One pass, made right away, gives a small summary that six tables share. The other reads three
-    columns for the demand map, whose many cells would keep that summary from being small. Each
-    table comes arranged so that writing it gives one file per month.
+    Each table comes arranged so that writing it gives one file per month.
     """
+    return _summary_tables(trips, options) | _map_tables(trips, options)
+
+
+def _summary_tables(trips: DataFrame, options: GoldOptions) -> dict[str, DataFrame]:
+    """The six tables that share one small summary of the trips, which is made right away."""
     totals = indicators.trip_totals(trips)
     # A few thousand rows a month. In one partition they need no further shuffle.
     summary = checkpoint(indicators.add_up(totals, *indicators.SUMMARY_KEYS)).coalesce(1)
-    demand_map = indicators.demand_by_region(totals, options.grid_precision)
     return {
         "trips_by_hour": indicators.trips_by_hour(summary),
         "trips_by_weekday": indicators.trips_by_weekday(summary, options.weekday_names),
         "revenue_by_period": indicators.revenue_by_period(summary),
         "distance_duration_stats": indicators.distance_duration_stats(summary),
-        "demand_by_region": demand_map.hint("rebalance", "pickup_month"),
         "payment_type_distribution": indicators.payment_type_distribution(
             summary, options.payment_names
         ),
@@ -71,6 +72,12 @@ def indicator_tables(
     }
 
 
+def _map_tables(trips: DataFrame, options: GoldOptions) -> dict[str, DataFrame]:
+    """The demand map, whose many cells would keep the summary from being small."""
+    demand = indicators.demand_by_region(indicators.trip_totals(trips), options.grid_precision)
+    return {"demand_by_region": demand.hint("rebalance", "pickup_month")}
+
+
 def build_gold(
     spark: SparkSession,
     silver_dir: str,
@@ -88,18 +95,21 @@ def build_gold(
     trips = read_silver(spark, silver_dir)
     if months is not None:
         trips = trips.filter(F.col("pickup_month").isin(list(months)))
-    results = indicator_tables(trips, options)
 
-    def publish(table: GoldTable) -> None:
-        rows = results[table.name]
+    def publish(table: GoldTable, rows: DataFrame) -> None:
         if months is None:
             replace_table(rows, table.folder(gold_dir), "pickup_month")
         else:
             replace_partitions(rows, table.folder(gold_dir), "pickup_month", even_if_empty=months)
         write_csv_folder(table.read(spark, gold_dir), table.order(), table.csv_folder(gold_dir))
 
-    run_concurrently(spark, publish, GOLD_TABLES.values())
-    (silver_rows,) = results["revenue_by_period"].agg(F.sum("trip_count")).first()
-    report = GoldReport(silver_rows or 0, list(GOLD_TABLES))
+    def run_pass(make_tables: Callable[[DataFrame, GoldOptions], dict[str, DataFrame]]) -> None:
+        tables = make_tables(trips, options)
+        run_concurrently(spark, lambda name: publish(GOLD_TABLES[name], tables[name]), tables)
+
+    silver_rows, *_ = run_side_by_side(
+        spark, trips.count, lambda: run_pass(_summary_tables), lambda: run_pass(_map_tables)
+    )
+    report = GoldReport(silver_rows, list(GOLD_TABLES))
     log.info("Built %s: %s", gold_dir, report)
     return report

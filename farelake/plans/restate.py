@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from farelake.functions.times import month_of
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits, clean_trips, raw_pickup_time
+from farelake.session import run_side_by_side
 from farelake.sources.layers import (
     cluster_by_day,
     delivered_months,
@@ -51,8 +52,11 @@ def restate_months(
         for chosen in (is_restated, ~is_restated)
     )
 
-    strays = replace_table(outside, stray_dir, "pickup_month")
-    restated = replace_partitions(inside, silver_dir, "pickup_month", even_if_empty=months)
+    restated, strays = run_side_by_side(
+        spark,
+        lambda: replace_partitions(inside, silver_dir, "pickup_month", even_if_empty=months),
+        lambda: replace_table(outside, stray_dir, "pickup_month"),
+    )
     report = RestateReport(months, restated.rows, strays.rows)
     log.info("Restated %s: %s", silver_dir, report)
     return report

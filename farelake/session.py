@@ -1,9 +1,10 @@
 """Creating and configuring a Spark session, and running independent actions on it side by side."""
 
+import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -54,3 +55,8 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """`run_concurrently` for a few different actions."""
+    return run_concurrently(spark, operator.call, actions)

@@ -1,11 +1,11 @@
 """Narrowing a large silver layer down to the trips that a delivery may repeat."""
 
 from collections.abc import Iterable
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.times import month_of
 from farelake.operators.cleaning import raw_pickup_time, standardize_names
 from farelake.schema import PICKUP_TIME
 
@@ -13,7 +13,7 @@ MAX_BROADCAST_TIMES = 1_000_000
 
 
 class Footprint:
-    """When the rows of a delivery were picked up. Only that one column is read and parsed.
+    """The `months`, days and times of a delivery's pickups. Only that column is read and parsed.
 
     Most rows fall on the days of one month, but a few late ones fall on nearly every day of the
     past. Comparing whole days would thus shuffle the keys of the whole layer for each delivery.
@@ -22,18 +22,17 @@ class Footprint:
     def __init__(self, raw: DataFrame, max_broadcast_times: int = MAX_BROADCAST_TIMES):
         times = standardize_names(raw).select(raw_pickup_time().alias(PICKUP_TIME))
         self._times = times.withColumn("pickup_date", F.col(PICKUP_TIME).cast("date"))
-        counts = self._times.groupBy("pickup_date").count().collect()
-        self._rows_per_day = {day: rows for day, rows in counts if day is not None}
-        self._quiet_days = {
-            day
-            for day, rows in self._rows_per_day.items()
-            if rows * len(counts) <= max_broadcast_times
-        }
-
-    @property
-    def months(self) -> list[str]:
-        """The pickup months that the delivery has rows for."""
-        return sorted({day.isoformat()[:7] for day in self._rows_per_day})
+        # Days are numbers here, since a wrong clock can lie beyond the dates that Python has.
+        counts = (
+            self._times.groupBy("pickup_date")
+            .count()
+            .select(F.unix_date("pickup_date"), month_of("pickup_date"), "count")
+            .collect()
+        )
+        days = [(day, month, rows) for day, month, rows in counts if day is not None]
+        self.months = sorted({month for _, month, _ in days})
+        self._days = {day for day, _, _ in days}
+        self._quiet_days = {day for day, _, rows in days if rows * len(days) <= max_broadcast_times}
 
     def narrow(self, silver: DataFrame) -> DataFrame:
         """The stored trips that can have a copy in the delivery. Other months are not read.
@@ -41,16 +40,16 @@ class Footprint:
         Days with many delivered rows are taken whole. Of the others only the trips with a
         delivered pickup time are, and together they have at most `max_broadcast_times` of those.
         """
-        stored = silver.filter(F.col("pickup_month").isin(self.months) & _on(self._rows_per_day))
+        stored = silver.filter(F.col("pickup_month").isin(self.months) & _on(self._days))
         quiet_times = self._times.filter(_on(self._quiet_days)).select(PICKUP_TIME).distinct()
         marked = F.broadcast(quiet_times.withColumn("_is_delivered", F.lit(True)))
         return (
             stored.join(marked, PICKUP_TIME, "left")
-            .filter(F.col("_is_delivered") | _on(self._rows_per_day.keys() - self._quiet_days))
+            .filter(F.col("_is_delivered") | _on(self._days - self._quiet_days))
             .drop("_is_delivered")
         )
 
 
-def _on(days: Iterable[date]) -> Column:
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+def _on(days: Iterable[int]) -> Column:
+    literals = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
     return F.expr(f"pickup_date IN ({literals})" if literals else "false")

@@ -30,8 +30,8 @@ def repair_raw(
 ) -> RepairReport:
     """Write mended copies of the rejected rows that have just one sensible correction.
 
-    Raw stays as it was delivered. `repaired_dir` is laid out like a raw layer, so after a review
-    a refresh, backfill or merge can add its trips to silver, where `repaired_columns` marks them.
+    Raw stays as it was delivered. `repaired_dir` is laid out like a raw layer, so a refresh,
+    backfill or merge can add its trips to silver, where `repaired_columns` marks them.
     """
     repaired = repaired_rows(read_raw(spark, raw_dir, month), limits)
     as_text = repaired.withColumns({name: F.col(name).cast("string") for name in SOURCE_TYPES})

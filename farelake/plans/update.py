@@ -11,9 +11,10 @@ from farelake.plans.append import append_new_trips
 from farelake.plans.export import export_gold
 from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions
 from farelake.plans.ingest import ingest_delivery
+from farelake.plans.silver import build_silver
 from farelake.plans.sync import sync_gold
 from farelake.sources.landing import delivery_by_month
-from farelake.sources.layers import read_raw
+from farelake.sources.layers import finish_stopped_rewrites, is_finished, read_raw
 from farelake.sources.ledger import Ledger, version_of
 
 log = logging.getLogger(__name__)
@@ -50,15 +51,26 @@ def update_lake(
     delivery = delivery_by_month(spark, landing_dir)
     versions = {month: version_of(files) for month, files in delivery.items()}
 
-    added = 0
     with Ledger(spark, f"{lake_dir}/_loaded.json").advancing_to(versions) as changed:
         months = [month for month in changed if month in delivery]
         if months:
             ingest_delivery(spark, landing_dir, raw_dir, months)
-            loaded = read_raw(spark, raw_dir).filter(F.col("ref_month").isin(months))
-            added = append_new_trips(loaded, silver_dir, limits).rows
+        added = _add_to_silver(spark, raw_dir, silver_dir, months, limits)
 
     report = UpdateReport(months, added, sync_gold(spark, silver_dir, gold_dir, options).months)
     export_gold(spark, gold_dir, export_dir)
     log.info("Updated %s: %s", lake_dir, report)
     return report
+
+
+def _add_to_silver(
+    spark: SparkSession, raw_dir: str, silver_dir: str, months: list[str], limits: QualityLimits
+) -> int:
+    finish_stopped_rewrites(spark, silver_dir, "pickup_month")
+    if not is_finished(spark, silver_dir):
+        log.info("%s holds no finished layer, so it is built from all of raw", silver_dir)
+        return build_silver(spark, raw_dir, silver_dir, limits).rows_kept
+    if not months:
+        return 0
+    loaded = read_raw(spark, raw_dir).filter(F.col("ref_month").isin(months))
+    return append_new_trips(loaded, silver_dir, limits).rows

@@ -5,16 +5,19 @@ import re
 import secrets
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.functions.columns import fingerprint
+from farelake.functions.columns import fingerprint, quoted
 from farelake.schema import (
     COORDINATES,
     DROPOFF_TIME,
+    LINEAGE_TYPES,
     NUMBERED_SILVER_SCHEMA,
     PICKUP_TIME,
     RAW_SCHEMA,
@@ -58,10 +61,12 @@ def _partition_folder(folder: str, column: str, value: str) -> str:
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds a table, and not what is left while `replace_table` is under way.
+    """Whether a folder holds a whole table, and not one that is being replaced or rewritten.
 
-    Spark clears the folder first, so until it commits, the table would read as an empty one.
+    Spark drops old files before it commits new ones, so such a table would just seem to be smaller.
     """
+    if _pending_rewrites(spark, folder):
+        return False
     storage = Storage(spark)
     if storage.exists(f"{folder}/_SUCCESS"):
         return True
@@ -70,9 +75,24 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def read_raw(spark: SparkSession, raw_dir: str, month: str | None = None) -> DataFrame:
-    """The raw layer, or one delivery month of it, with every column that its files brought."""
+    """The raw layer, or one delivery month of it, with every column that its files brought.
+
+    A layer that another tool wrote with inferred types is read too. If those differ between its
+    months, each month is read on its own and turned back into text.
+    """
     folder = raw_dir if month is None else _partition_folder(raw_dir, "ref_month", month)
-    return _read_all_columns(spark, raw_dir, folder, RAW_SCHEMA)
+    try:
+        return _read_all_columns(spark, raw_dir, folder, RAW_SCHEMA)
+    except Py4JJavaError as error:
+        if month is not None or "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    months = (read_raw(spark, raw_dir, name) for name in delivered_months(spark, raw_dir))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(_as_text, months))
+
+
+def _as_text(raw: DataFrame) -> DataFrame:
+    delivered = (name for name in raw.columns if name not in LINEAGE_TYPES)
+    return raw.withColumns({name: F.col(quoted(name)).cast("string") for name in delivered})
 
 
 def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
@@ -196,11 +216,15 @@ def rewrite_partitions(rows: DataFrame, folder: str, column: str) -> None:
 
 def finish_stopped_rewrites(spark: SparkSession, folder: str, column: str) -> None:
     """Complete every `rewrite_partitions` of the table that was stopped after saving its rows."""
+    for saved in _pending_rewrites(spark, folder):
+        _publish_rewrite(spark, saved, folder, column)
+        log.warning("Finished a stopped rewrite; %s is no longer needed", saved)
+
+
+def _pending_rewrites(spark: SparkSession, folder: str) -> list[str]:
     storage = Storage(spark)
-    for saved in storage.folders(f"{folder}/_rewrites"):
-        if storage.read_json(f"{saved}/pending.json", default=False):
-            _publish_rewrite(spark, saved, folder, column)
-            log.warning("Finished a stopped rewrite; %s is no longer needed", saved)
+    rewrites = storage.folders(f"{folder}/_rewrites")
+    return [saved for saved in rewrites if storage.read_json(f"{saved}/pending.json")]
 
 
 def _publish_rewrite(spark: SparkSession, saved: str, folder: str, column: str) -> None:

@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelake.operators.cleaning import derive_attributes
@@ -51,6 +52,13 @@ def fail(*arguments):
     raise OSError("the cluster went away")
 
 
+def stop_while_replacing(spark, folder):
+    """Leave a table as a job does that fails while it writes a new version."""
+    failing = spark.range(1).selectExpr("id", "string(raise_error('stopped')) AS never")
+    with pytest.raises(PySparkException):
+        failing.write.parquet(str(folder), "overwrite", "id")
+
+
 def trip(pickup=NOON, seconds=600, **changes):
     """A valid stored trip."""
     return {

@@ -13,6 +13,7 @@ from farelake.plans import append, merge
 from farelake.plans.gold import build_gold
 from farelake.plans.merge import MergeReport, merge_into_silver, with_merge_actions
 from farelake.plans.restate import RestateReport, restate_months
+from farelake.schema import PICKUP_TIME
 from farelake.sources import layers
 from farelake.sources.layers import read_raw, read_silver, read_whole_silver
 from tests.support import (
@@ -75,6 +76,16 @@ def test_tasks_that_a_killed_append_had_finished_add_no_trip_twice(spark, tmp_pa
     assert values(read_silver(spark, silver), "pickup_month") == ["2015-12", "2016-01"]
 
 
+def test_clocks_at_the_ends_of_the_calendar_do_not_stop_an_append(spark, tmp_path):
+    # Made up for the test: the least and greatest time of a meter, which a zone moves out of range.
+    extremes = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-05:00"]
+    delivered = [trip(datetime(1, 1, 1)), *(trip(**{PICKUP_TIME: time}) for time in extremes)]
+    silver = add_to_silver(spark, tmp_path / "silver", [trip(DECEMBER)])
+    raw = add_to_raw(spark, tmp_path / "raw", delivered)
+    added = [append.backfill_month(spark, raw, silver, "2016-01").rows for _ in range(2)]
+    assert added == [1, 0]
+
+
 def test_footprint_takes_busy_days_whole_and_quiet_days_by_pickup_time(spark):
     hour = timedelta(hours=1)
     delivered = raw_rows(spark, [trip(DECEMBER), *[trip(JANUARY)] * 3])
@@ -175,6 +186,7 @@ def test_merge_stopped_with_a_month_gone_loses_no_trip(spark, merge_folders, mon
         patch.setattr(layers, "replace_partitions", lose_january)
         merge_into_silver(spark, *merge_folders)
     assert read_silver(spark, silver).count() == 2
+    assert not layers.is_finished(spark, silver)
 
     merge_into_silver(spark, *merge_folders)
     assert merged(spark, silver) == MERGED

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from farelake import reports
@@ -15,10 +14,11 @@ from farelake.plans import lake
 from farelake.plans.export import export_gold
 from farelake.plans.gold import GoldOptions, build_gold
 from farelake.plans.silver import SilverReport, build_silver
+from farelake.schema import SOURCE_TYPES
 from farelake.sources.gold_tables import GOLD_TABLES
 from farelake.sources.layers import UnfinishedTableError, read_silver
 from tests.awkward import awkward_trips
-from tests.support import add_to_raw, add_to_silver, trip, values, write_csv
+from tests.support import add_to_raw, add_to_silver, stop_while_replacing, trip, values, write_csv
 
 FEBRUARY = datetime(2016, 2, 10, 8)
 
@@ -107,10 +107,24 @@ def test_export_is_ordered_however_gold_is_split(spark, gold_dir, tmp_path, capl
         assert counts == [int(line["trip_count"]) for line in lines]
 
 
-def stop_while_replacing(spark, folder):
-    failing = spark.range(1).select("id", F.raise_error(F.lit("stopped")).cast("string").alias("x"))
-    with pytest.raises(PySparkException):
-        failing.write.parquet(str(folder), "overwrite", "id")
+def test_a_raw_layer_with_inferred_types_can_be_taken_over(spark, tmp_path):
+    raw, silver, gold = (str(tmp_path / name) for name in ("raw", "silver", "gold"))
+    deliveries = {
+        "2016-01": (trip(fare_amount=9), "RateCodeID"),
+        "2016-02": (trip(FEBRUARY, fare_amount=9.5), "RatecodeID"),
+    }
+    for month, (row, spelling) in deliveries.items():
+        write_csv(tmp_path / f"{month}.csv", [row])
+        inferred = spark.read.csv(str(tmp_path / f"{month}.csv"), header=True, inferSchema=True)
+        lineage = {"source_file": F.lit(month), "ingestion_timestamp": F.now()}
+        renamed = inferred.withColumnsRenamed({"vendorid": "VendorID", "ratecodeid": spelling})
+        renamed.withColumns(lineage).write.parquet(f"{raw}/ref_month={month}")
+
+    build_silver(spark, raw, silver)
+    assert build_gold(spark, silver, gold).silver_rows == 2
+    trips = read_silver(spark, silver).filter(F.isnotnull("ingestion_timestamp"))
+    expected = [tuple(row[name] for name in SOURCE_TYPES) for row, _ in deliveries.values()]
+    assert values(trips, *SOURCE_TYPES) == expected
 
 
 def test_a_stopped_rebuild_is_not_taken_for_an_empty_table(spark, tmp_path):

@@ -18,6 +18,7 @@ from tests.support import (
     assert_gold_is_current,
     data_files,
     fail,
+    stop_while_replacing,
     trip,
     write_csv,
 )
@@ -107,3 +108,7 @@ def test_archiving_loaded_files_takes_no_trip_out_of_the_lake(spark, tmp_path):
     write_csv(tmp_path / "landing" / "2016-02.csv", [trip(FEBRUARY)])
     assert update_lake(spark, *folders) == UpdateReport(["2016-02"], 1, ["2016-02"])
     assert read_silver(spark, f"{tmp_path}/lake/silver").count() == 2
+
+    stop_while_replacing(spark, tmp_path / "lake" / "silver")
+    write_csv(tmp_path / "landing" / "2015-12.csv", [trip(DECEMBER)])
+    assert update_lake(spark, *folders).trips_added == 3

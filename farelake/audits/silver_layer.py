@@ -74,7 +74,8 @@ def near_duplicates(trips: DataFrame, max_shift_seconds: int = 60) -> DataFrame:
         )
         .filter("cluster_size > 1")
     )
-    return clustered.match(timed, slot, "trip_id").select("trip_id", "first_trip_id", "cluster_size")
+    members = clustered.match(timed, slot, "trip_id")
+    return members.select("trip_id", "first_trip_id", "cluster_size")
 
 
 def _with_lookalikes(trips: DataFrame) -> DataFrame:

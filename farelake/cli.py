@@ -33,6 +33,7 @@ from farelake.plans import (
 )
 from farelake.session import build_session
 from farelake.settings import Settings, load_settings
+from farelake.sources.tables import SomeMonths
 from farelake.streaming import demand, indicators, layers, replays
 from farelake.streaming.runner import CATCH_UP, Pace
 
@@ -119,6 +120,9 @@ def _run_stream(
 
 
 def _run_report(spark: SparkSession, function: Callable, output_dir: str, **options: Any) -> None:
+    if "months" in options:
+        folder, months = options.pop("tables_dir"), options.pop("months")
+        options["tables"] = SomeMonths(folder, months) if months else folder
     rows = function(spark, **options)
     if output_dir:
         rows.write.parquet(output_dir)
@@ -143,6 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     report_commands = report.add_subparsers(required=True, metavar="REPORT")
     for name, function in REPORTS.items():
         command = _add_command(report_commands, name, function, _run_report)
+        if "tables" in inspect.signature(function).parameters:
+            command.add_argument("--tables-dir", required=True)
+            command.add_argument("--months", nargs="+", help="read only these, as in 2016-03")
         command.add_argument("--output-dir", help="a new folder for Parquet; else print some rows")
     return parser
 

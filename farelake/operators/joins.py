@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import all_of, quoted
 from farelake.sources.scratch import checkpoint, measured_checkpoint
 
+BROADCAST_SETTING = "spark.farelake.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 64 * 2**20
 LOOKUP_COPIES = 64
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SPLIT = 100_000
 
+# More splits of one key than a cluster has tasks would only copy the other side more often.
+_MAX_SPLITS = 50_000
+
 # How many rows of a key that is just hot a sample is expected to hold.
 _SAMPLED_ROWS_PER_HOT_KEY = 20
 
@@ -29,11 +33,15 @@ def null_safe_join(
 class Lookup:
     """A table with one row per key that is joined to a much larger one.
 
-    The `table` is computed and measured once. Up to `max_broadcast_bytes` it is broadcast and the
-    large side is not shuffled. Beyond that both are, with a salt that spreads the hot keys.
+    The `table` is computed and measured once. Up to `max_broadcast_bytes`, by default the session's
+    `BROADCAST_SETTING`, it is broadcast and the large side is not shuffled. Beyond that both are,
+    with a salt that spreads the hot keys.
     """
 
-    def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, table: DataFrame, max_broadcast_bytes: int | None = None):
+        if max_broadcast_bytes is None:
+            setting = table.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES))
+            max_broadcast_bytes = int(setting)
         row_bytes = F.octet_length(F.to_json(F.struct(*map(quoted, table.columns))))
         self.table, size = measured_checkpoint(table, bytes=F.sum(row_bytes))
         self.is_empty = size.bytes is None
@@ -97,11 +105,12 @@ def salted_join(
     `MAX_HOT_KEYS` largest keys are split, which bounds the broadcast; any other key is joined as
     usual and holds less than one part in `MAX_HOT_KEYS` of the rows.
     """
+    splits_needed = F.least(F.ceil(F.col("key_rows") / rows_per_split), F.lit(_MAX_SPLITS))
     hot_keys = F.broadcast(
         key_sizes.filter(F.col("key_rows") > rows_per_split)
         .orderBy(F.desc("key_rows"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.ceil(F.col("key_rows") / rows_per_split).alias("_splits"))
+        .select(*keys, splits_needed.alias("_splits"))
     )
     splits = F.coalesce("_splits", F.lit(1))
     spread = null_safe_join(rows, hot_keys, keys, "left").withColumn(

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits, clean_trips
+from farelake.session import run_side_by_side
 from farelake.sources.layers import cluster_by_day, read_raw, replace_table
 
 log = logging.getLogger(__name__)
@@ -29,9 +30,10 @@ def build_silver(
     The cleaning runs once: the write counts the kept rows, and Parquet metadata has the others.
     """
     raw = read_raw(spark, raw_dir)
-    written = replace_table(cluster_by_day(clean_trips(raw, limits)), silver_dir, "pickup_month")
-
-    read, kept = raw.count(), written.rows
+    trips = cluster_by_day(clean_trips(raw, limits))
+    read, kept = run_side_by_side(
+        spark, raw.count, lambda: replace_table(trips, silver_dir, "pickup_month").rows
+    )
     report = SilverReport(read, kept, read - kept, (read - kept) / read if read else None)
     log.info("Built %s: %s", silver_dir, report)
     return report

@@ -1,6 +1,6 @@
 """Every report under its public name, as a function of a session and a folder of tables.
 
-The folder is a lake, or holds the tables that a report reads; see `farelake.sources.tables`.
+The folder is a lake or holds the tables, and can be cut to some months: `farelake.sources.tables`.
 The functions here only choose the inputs, and take the same `limits` and `options` as the jobs. To
 work on other DataFrames, or to change anything else, call the function that they call.
 """
@@ -30,381 +30,381 @@ from farelake.plans import quarantine
 from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions
 from farelake.schema import TRIP_DETAILS, TRIP_KEY, raw_name
 from farelake.sources.scratch import scratch_folder
-from farelake.sources.tables import read_table
+from farelake.sources.tables import Tables, read_table
 
 HOLDOUT_FROM = date(2016, 3, 1)
 FORECAST_FROM = date(2016, 3, 25)
 
 
-def _delivery(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, name) for name in ("trip_files", "trip_file_lines")]
+def _delivery(spark: SparkSession, tables: Tables) -> list[DataFrame]:
+    return [read_table(spark, tables, name) for name in ("trip_files", "trip_file_lines")]
 
 
-def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_trips")
+def _raw(spark: SparkSession, tables: Tables) -> DataFrame:
+    return read_table(spark, tables, "raw_trips")
 
 
-def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.derive_attributes(read_table(spark, tables_dir, "stored_trips"))
+def _trips(spark: SparkSession, tables: Tables) -> DataFrame:
+    return cleaning.derive_attributes(read_table(spark, tables, "stored_trips"))
 
 
-def _totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return indicators.trip_totals(_trips(spark, tables_dir))
+def _totals(spark: SparkSession, tables: Tables) -> DataFrame:
+    return indicators.trip_totals(_trips(spark, tables))
 
 
-def rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rows_per_file(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which delivered files get loaded, into which month and with how many rows."""
-    return deliveries.rows_per_file(*_delivery(spark, tables_dir))
+    return deliveries.rows_per_file(*_delivery(spark, tables))
 
 
-def csv_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def csv_schema_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """How the names, positions and types of columns differ between delivered files."""
-    return deliveries.schema_drift(*_delivery(spark, tables_dir))
+    return deliveries.schema_drift(*_delivery(spark, tables))
 
 
-def malformed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def malformed_line_quarantine(spark: SparkSession, tables: Tables) -> DataFrame:
     """The delivered lines that don't fit their file's header."""
     folder = scratch_folder(spark, "malformed-lines")
-    return quarantine.quarantine_lines(*_delivery(spark, tables_dir), folder)
+    return quarantine.quarantine_lines(*_delivery(spark, tables), folder)
 
 
-def cast_and_derive_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cast_and_derive_trips(spark: SparkSession, tables: Tables) -> DataFrame:
     """Every raw row with standard names, types and derived attributes."""
-    typed = cleaning.typed_rows(_raw(spark, tables_dir))
+    typed = cleaning.typed_rows(_raw(spark, tables))
     return cleaning.derive_attributes(typed).drop("trip_note", "ingestion_timestamp", "ref_month")
 
 
 def quality_report(
-    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+    spark: SparkSession, tables: Tables, limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The rows that cleaning reads, keeps and discards, and the failures of each rule."""
-    return raw_layer.quality_report(_raw(spark, tables_dir), limits)
+    return raw_layer.quality_report(_raw(spark, tables), limits)
 
 
 def rejected_trip_quarantine(
-    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+    spark: SparkSession, tables: Tables, limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The raw rows that cleaning rejects, by file and trip key, with the rules they fail."""
     folder = scratch_folder(spark, "rejected-trips")
-    rejected = quarantine.quarantine_trips(_raw(spark, tables_dir), folder, limits)
+    rejected = quarantine.quarantine_trips(_raw(spark, tables), folder, limits)
     return rejected.select("source_file", *map(raw_name, TRIP_KEY), "failed_rules")
 
 
 def rejected_trip_repair(
-    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+    spark: SparkSession, tables: Tables, limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The rejected rows that have just one sensible correction, as they are once mended."""
-    repaired = repairs.repaired_rows(_raw(spark, tables_dir), limits)
+    repaired = repairs.repaired_rows(_raw(spark, tables), limits)
     return repaired.select("source_file", *TRIP_KEY, *TRIP_DETAILS, "repaired_columns")
 
 
 def quality_rule_overlap(
-    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+    spark: SparkSession, tables: Tables, limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The rejected rows and their revenue by the set of rules that they fail."""
-    return losses.rule_overlap(_raw(spark, tables_dir), limits)
+    return losses.rule_overlap(_raw(spark, tables), limits)
 
 
 def file_yield_report(
-    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+    spark: SparkSession, tables: Tables, limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """How many rows of each file are invalid, resent, repeated or kept."""
-    return losses.file_yield(_raw(spark, tables_dir), limits)
+    return losses.file_yield(_raw(spark, tables), limits)
 
 
 def duplicate_groups(
-    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+    spark: SparkSession, tables: Tables, limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The trips that were delivered more than once, and whether their copies disagree."""
-    return raw_layer.duplicate_groups(_raw(spark, tables_dir), limits)
+    return raw_layer.duplicate_groups(_raw(spark, tables), limits)
 
 
-def stray_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stray_month_report(spark: SparkSession, tables: Tables) -> DataFrame:
     """The pickup months that each raw file really feeds."""
-    return raw_layer.stray_months(_raw(spark, tables_dir))
+    return raw_layer.stray_months(_raw(spark, tables))
 
 
-def raw_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def raw_column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Missing, unreadable and distinct values and the range of each numeric raw column."""
-    return raw_layer.column_profile(_raw(spark, tables_dir))
+    return raw_layer.column_profile(_raw(spark, tables))
 
 
-def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refund_matching(spark: SparkSession, tables: Tables) -> DataFrame:
     """Refunds and the charges that they reverse."""
-    return raw_layer.match_refunds(_raw(spark, tables_dir))
+    return raw_layer.match_refunds(_raw(spark, tables))
 
 
 def net_revenue_by_month(
-    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+    spark: SparkSession, tables: Tables, limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Monthly revenue before and after taking out refunded trips."""
-    return losses.net_revenue(_raw(spark, tables_dir), limits)
+    return losses.net_revenue(_raw(spark, tables), limits)
 
 
 def layer_reconciliation(
-    spark: SparkSession, tables_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+    spark: SparkSession, tables: Tables, limits: QualityLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """How the valid raw trips and the stored trips overlap and disagree."""
-    return raw_layer.reconcile_layers(_raw(spark, tables_dir), _trips(spark, tables_dir), limits)
+    return raw_layer.reconcile_layers(_raw(spark, tables), _trips(spark, tables), limits)
 
 
-def fare_total_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fare_total_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Totals that don't add up, and negative tolls."""
-    return silver_layer.fare_total_audit(_trips(spark, tables_dir))
+    return silver_layer.fare_total_audit(_trips(spark, tables))
 
 
-def near_duplicate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def near_duplicate_trips(spark: SparkSession, tables: Tables) -> DataFrame:
     """Trips that were logged again with a slightly shifted clock."""
-    return silver_layer.near_duplicates(_trips(spark, tables_dir))
+    return silver_layer.near_duplicates(_trips(spark, tables))
 
 
-def route_fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_fare_outliers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Trips whose fare is far from what their route usually costs."""
-    return silver_layer.route_fare_outliers(_trips(spark, tables_dir))
+    return silver_layer.route_fare_outliers(_trips(spark, tables))
 
 
-def vendor_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vendor_feed_gaps(spark: SparkSession, tables: Tables) -> DataFrame:
     """Periods of more than three hours in which a vendor reported no trip."""
-    return silver_layer.vendor_feed_gaps(_trips(spark, tables_dir))
+    return silver_layer.vendor_feed_gaps(_trips(spark, tables))
 
 
-def month_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+def month_completeness(spark: SparkSession, tables: Tables) -> DataFrame:
     """How much of each pickup month had been loaded how many days after its end."""
-    return silver_layer.month_completeness(_trips(spark, tables_dir))
+    return silver_layer.month_completeness(_trips(spark, tables))
 
 
-def monthly_distribution_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_distribution_drift(spark: SparkSession, tables: Tables) -> DataFrame:
     """How far each month's mix of hours, payments, parties and distances is from the rest."""
-    return silver_layer.distribution_drift(_trips(spark, tables_dir))
+    return silver_layer.distribution_drift(_trips(spark, tables))
 
 
-def trips_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trips_by_hour(spark: SparkSession, tables: Tables) -> DataFrame:
     """Trips and mean ticket by month and hour of the day."""
-    return indicators.trips_by_hour(_totals(spark, tables_dir))
+    return indicators.trips_by_hour(_totals(spark, tables))
 
 
 def trips_by_weekday(
-    spark: SparkSession, tables_dir: str, options: GoldOptions = DEFAULT_GOLD_OPTIONS
+    spark: SparkSession, tables: Tables, options: GoldOptions = DEFAULT_GOLD_OPTIONS
 ) -> DataFrame:
     """Trips by month and day of the week."""
-    return indicators.trips_by_weekday(_totals(spark, tables_dir), options.weekday_names)
+    return indicators.trips_by_weekday(_totals(spark, tables), options.weekday_names)
 
 
-def revenue_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_period(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly revenue, fares, tips and tolls."""
-    return indicators.revenue_by_period(_totals(spark, tables_dir))
+    return indicators.revenue_by_period(_totals(spark, tables))
 
 
-def distance_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distance_duration_stats(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean distance, duration and speed by month."""
-    return indicators.distance_duration_stats(_totals(spark, tables_dir))
+    return indicators.distance_duration_stats(_totals(spark, tables))
 
 
 def demand_by_region(
-    spark: SparkSession, tables_dir: str, options: GoldOptions = DEFAULT_GOLD_OPTIONS
+    spark: SparkSession, tables: Tables, options: GoldOptions = DEFAULT_GOLD_OPTIONS
 ) -> DataFrame:
     """Trips and mean ticket by month and pickup cell."""
-    return indicators.demand_by_region(_totals(spark, tables_dir), options.grid_precision)
+    return indicators.demand_by_region(_totals(spark, tables), options.grid_precision)
 
 
 def payment_type_distribution(
-    spark: SparkSession, tables_dir: str, options: GoldOptions = DEFAULT_GOLD_OPTIONS
+    spark: SparkSession, tables: Tables, options: GoldOptions = DEFAULT_GOLD_OPTIONS
 ) -> DataFrame:
     """Trips, mean tip and revenue by month and way of paying."""
-    return indicators.payment_type_distribution(_totals(spark, tables_dir), options.payment_names)
+    return indicators.payment_type_distribution(_totals(spark, tables), options.payment_names)
 
 
 def peak_hours(
-    spark: SparkSession, tables_dir: str, options: GoldOptions = DEFAULT_GOLD_OPTIONS
+    spark: SparkSession, tables: Tables, options: GoldOptions = DEFAULT_GOLD_OPTIONS
 ) -> DataFrame:
     """The five busiest hours of the day in each month."""
-    return indicators.peak_hours(_totals(spark, tables_dir), options.peak_hour_count)
+    return indicators.peak_hours(_totals(spark, tables), options.peak_hour_count)
 
 
-def map_labels(spark: SparkSession, tables_dir: str, locale: str = "en") -> DataFrame:
+def map_labels(spark: SparkSession, tables: Tables, locale: str = "en") -> DataFrame:
     """Each trip's payment type, rate code and vendor as labels in a locale."""
-    texts = read_table(spark, tables_dir, "code_labels")
-    labelled = labels.with_labels(_trips(spark, tables_dir), texts, locale)
+    texts = read_table(spark, tables, "code_labels")
+    labelled = labels.with_labels(_trips(spark, tables), texts, locale)
     return labelled.select("trip_id", *labels.LABEL_COLUMNS.values())
 
 
-def demand_top_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demand_top_cells(spark: SparkSession, tables: Tables) -> DataFrame:
     """The twenty busiest pairs of month and pickup cell."""
-    return demand.top_cells(_trips(spark, tables_dir))
+    return demand.top_cells(_trips(spark, tables))
 
 
-def demand_grid_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demand_grid_levels(spark: SparkSession, tables: Tables) -> DataFrame:
     """Pickup demand at three grid precisions, for a zoomable map."""
-    return demand.grid_levels(_trips(spark, tables_dir))
+    return demand.grid_levels(_trips(spark, tables))
 
 
-def peak_hours_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_hours_by_region(spark: SparkSession, tables: Tables) -> DataFrame:
     """The five busiest hours of the day in each pickup cell and month."""
-    return demand.peak_hours_by_region(_trips(spark, tables_dir))
+    return demand.peak_hours_by_region(_trips(spark, tables))
 
 
-def demand_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demand_by_zone(spark: SparkSession, tables: Tables) -> DataFrame:
     """Monthly pickup demand by named city zone."""
-    city = read_table(spark, tables_dir, "city_zones")
-    return zones.demand_by_zone(_trips(spark, tables_dir), city)
+    city = read_table(spark, tables, "city_zones")
+    return zones.demand_by_zone(_trips(spark, tables), city)
 
 
-def district_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def district_flows(spark: SparkSession, tables: Tables) -> DataFrame:
     """The monthly matrix of trips between the districts of the city."""
-    city = read_table(spark, tables_dir, "city_zones")
-    return zones.district_flows(_trips(spark, tables_dir), city)
+    city = read_table(spark, tables, "city_zones")
+    return zones.district_flows(_trips(spark, tables), city)
 
 
-def demand_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demand_heatmap(spark: SparkSession, tables: Tables) -> DataFrame:
     """A smoothed street-level map of pickups."""
-    return demand.heatmap(_trips(spark, tables_dir))
+    return demand.heatmap(_trips(spark, tables))
 
 
-def hotspot_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hotspot_regions(spark: SparkSession, tables: Tables) -> DataFrame:
     """Busy street-level cells joined into regions of any shape."""
-    return demand.hotspot_regions(_trips(spark, tables_dir))
+    return demand.hotspot_regions(_trips(spark, tables))
 
 
-def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekday_hour_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Mean demand and ticket in each hour of the typical week."""
-    return seasonality.weekday_hour_profile(_trips(spark, tables_dir))
+    return seasonality.weekday_hour_profile(_trips(spark, tables))
 
 
-def daily_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, tables: Tables) -> DataFrame:
     """Daily trips and revenue with month-to-date totals and a seven-day mean."""
-    return seasonality.daily_revenue_trend(_trips(spark, tables_dir))
+    return seasonality.daily_revenue_trend(_trips(spark, tables))
 
 
-def demand_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demand_anomaly_days(spark: SparkSession, tables: Tables) -> DataFrame:
     """Days with unusually low or high demand for their weekday."""
-    return seasonality.anomaly_days(_trips(spark, tables_dir))
+    return seasonality.anomaly_days(_trips(spark, tables))
 
 
-def revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_growth(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each month against the month before and the same month a year before."""
-    return revenue.revenue_growth(_trips(spark, tables_dir))
+    return revenue.revenue_growth(_trips(spark, tables))
 
 
-def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, tables: Tables) -> DataFrame:
     """Trips, revenue and tips with every subtotal over month, vendor and payment type."""
-    return revenue.revenue_cube(_trips(spark, tables_dir))
+    return revenue.revenue_cube(_trips(spark, tables))
 
 
-def tip_rate_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tip_rate_by_distance(spark: SparkSession, tables: Tables) -> DataFrame:
     """How card payers tip, by trip length and hour of the day."""
-    return revenue.tip_rate_by_distance(_trips(spark, tables_dir))
+    return revenue.tip_rate_by_distance(_trips(spark, tables))
 
 
-def trip_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trip_percentiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Exact monthly medians and tails of distance, ticket, duration and speed."""
-    return distributions.trip_percentiles(_trips(spark, tables_dir))
+    return distributions.trip_percentiles(_trips(spark, tables))
 
 
-def congestion_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def congestion_by_region(spark: SparkSession, tables: Tables) -> DataFrame:
     """Median speed by pickup cell and hour against the cell's all-day median."""
-    return distributions.congestion_by_region(_trips(spark, tables_dir))
+    return distributions.congestion_by_region(_trips(spark, tables))
 
 
-def stratified_trip_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stratified_trip_sample(spark: SparkSession, tables: Tables) -> DataFrame:
     """A repeatable, weighted one-percent sample that keeps rare payment types."""
-    return distributions.stratified_sample(_trips(spark, tables_dir))
+    return distributions.stratified_sample(_trips(spark, tables))
 
 
-def concurrent_trips_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def concurrent_trips_by_day(spark: SparkSession, tables: Tables) -> DataFrame:
     """The most trips under way at once on each day."""
-    return fleet.concurrent_trips_by_day(_trips(spark, tables_dir))
+    return fleet.concurrent_trips_by_day(_trips(spark, tables))
 
 
-def busiest_window_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def busiest_window_by_region(spark: SparkSession, tables: Tables) -> DataFrame:
     """The busiest sixty minutes of each pickup cell and month."""
-    return fleet.busiest_window_by_region(_trips(spark, tables_dir))
+    return fleet.busiest_window_by_region(_trips(spark, tables))
 
 
-def next_pickup_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
+def next_pickup_wait(spark: SparkSession, tables: Tables) -> DataFrame:
     """How long after a dropoff the next fare starts in the same cell."""
-    return fleet.next_pickup_wait(_trips(spark, tables_dir))
+    return fleet.next_pickup_wait(_trips(spark, tables))
 
 
-def shareable_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shareable_trips(spark: SparkSession, tables: Tables) -> DataFrame:
     """Trips that could have shared a cab."""
-    return sharing.shareable_trips(_trips(spark, tables_dir))
+    return sharing.shareable_trips(_trips(spark, tables))
 
 
-def origin_destination_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def origin_destination_flows(spark: SparkSession, tables: Tables) -> DataFrame:
     """The monthly matrix of trips between grid cells."""
-    return flows.origin_destination_flows(_trips(spark, tables_dir))
+    return flows.origin_destination_flows(_trips(spark, tables))
 
 
-def region_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_net_flow(spark: SparkSession, tables: Tables) -> DataFrame:
     """Dropoffs minus pickups by cell and hour of the day."""
-    return flows.region_net_flow(_trips(spark, tables_dir))
+    return flows.region_net_flow(_trips(spark, tables))
 
 
-def region_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_flow_rank(spark: SparkSession, tables: Tables) -> DataFrame:
     """How central each cell is in the network of trips."""
-    return flows.region_flow_rank(_trips(spark, tables_dir))
+    return flows.region_flow_rank(_trips(spark, tables))
 
 
-def travel_time_from_hub(spark: SparkSession, tables_dir: str) -> DataFrame:
+def travel_time_from_hub(spark: SparkSession, tables: Tables) -> DataFrame:
     """The shortest typical travel time from the busiest cell to every other."""
-    return flows.travel_time_from_hub(_trips(spark, tables_dir))
+    return flows.travel_time_from_hub(_trips(spark, tables))
 
 
-def flow_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flow_communities(spark: SparkSession, tables: Tables) -> DataFrame:
     """Service areas within which most trips stay."""
-    return flows.flow_communities(_trips(spark, tables_dir))
+    return flows.flow_communities(_trips(spark, tables))
 
 
-def approx_trip_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_trip_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Approximate median and tail tickets of each pickup cell and month."""
-    return sketches.ticket_quantiles(_trips(spark, tables_dir))
+    return sketches.ticket_quantiles(_trips(spark, tables))
 
 
-def approx_distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_distinct_routes(spark: SparkSession, tables: Tables) -> DataFrame:
     """The estimated number of different street-level routes, by month and overall."""
     folder = scratch_folder(spark, "route-summaries")
-    sketches.store_route_summaries(_trips(spark, tables_dir), folder)
+    sketches.store_route_summaries(_trips(spark, tables), folder)
     return sketches.distinct_routes(sketches.read_route_summaries(spark, folder))
 
 
-def approx_heavy_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_heavy_routes(spark: SparkSession, tables: Tables) -> DataFrame:
     """The routes that carry a notable share of all trips."""
-    return sketches.heavy_routes(_trips(spark, tables_dir))
+    return sketches.heavy_routes(_trips(spark, tables))
 
 
-def pickup_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pickup_clusters(spark: SparkSession, tables: Tables) -> DataFrame:
     """Twenty pickup regions learned from the trips' coordinates."""
-    return clusters.pickup_clusters(_trips(spark, tables_dir))
+    return clusters.pickup_clusters(_trips(spark, tables))
 
 
-def trip_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trip_anomaly_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """How implausible each trip's mix of distance, time, place and money is."""
-    return anomalies.anomaly_scores(_trips(spark, tables_dir))
+    return anomalies.anomaly_scores(_trips(spark, tables))
 
 
 def trip_duration_model(
-    spark: SparkSession, tables_dir: str, cutoff: date = HOLDOUT_FROM
+    spark: SparkSession, tables: Tables, cutoff: date = HOLDOUT_FROM
 ) -> DataFrame:
     """Predicted beside true durations of the trips from the cutoff on."""
-    return duration.backtest_duration(_trips(spark, tables_dir), cutoff).predictions
+    return duration.backtest_duration(_trips(spark, tables), cutoff).predictions
 
 
 def fare_estimate_model(
-    spark: SparkSession, tables_dir: str, cutoff: date = HOLDOUT_FROM
+    spark: SparkSession, tables: Tables, cutoff: date = HOLDOUT_FROM
 ) -> DataFrame:
     """Quoted fare ranges beside true fares of the trips from the cutoff on."""
-    return fares.backtest_fares(_trips(spark, tables_dir), cutoff).predictions
+    return fares.backtest_fares(_trips(spark, tables), cutoff).predictions
 
 
 def generous_tip_model(
-    spark: SparkSession, tables_dir: str, cutoff: date = HOLDOUT_FROM
+    spark: SparkSession, tables: Tables, cutoff: date = HOLDOUT_FROM
 ) -> DataFrame:
     """The chance of a generous tip for the card trips from the cutoff on."""
-    return tips.backtest_tips(_trips(spark, tables_dir), cutoff).predictions
+    return tips.backtest_tips(_trips(spark, tables), cutoff).predictions
 
 
 def region_demand_forecast(
-    spark: SparkSession, tables_dir: str, cutoff: date = FORECAST_FROM
+    spark: SparkSession, tables: Tables, cutoff: date = FORECAST_FROM
 ) -> DataFrame:
     """Forecast beside true daily pickups of every cell in the week from the cutoff on."""
-    return forecast.backtest_forecast(_trips(spark, tables_dir), cutoff).predictions
+    return forecast.backtest_forecast(_trips(spark, tables), cutoff).predictions

@@ -34,14 +34,17 @@ def build_session(
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change SQL settings of the session until the block ends."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = spark.conf.getAll
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in settings:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)
 
 
 def run_concurrently(

@@ -136,7 +136,9 @@ def partition_versions(spark: SparkSession, folder: str, column: str) -> dict[st
 
 
 def _list_files(spark: SparkSession, folder: str, column: str) -> DataFrame:
-    return spark.read.load(folder, "binaryFile", f"{FILE_LISTING_SCHEMA}, {column} string")
+    files = spark.read.load(folder, "binaryFile", FILE_LISTING_SCHEMA)
+    has_partitions = column in files.columns
+    return files if has_partitions else files.limit(0).withColumn(column, F.lit(""))
 
 
 def count_by(rows: DataFrame, column: str) -> dict[str, int]:

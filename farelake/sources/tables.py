@@ -4,13 +4,16 @@ A folder of tables holds `<table>.parquet` for each. A lake is such a folder too
 `raw` and `silver` folders stand in for the tables that describe them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType
 
-from farelake.schema import LINEAGE_TYPES, RAW_SCHEMA, SOURCE_TYPES, struct_of
+from farelake.functions.file_names import delivery_month
+from farelake.functions.times import month_of
+from farelake.schema import LINEAGE_TYPES, PICKUP_TIME, RAW_SCHEMA, SOURCE_TYPES, struct_of
 from farelake.sources.landing import read_file_lines, read_file_list
 from farelake.sources.layers import read_numbered_silver, read_raw
 from farelake.sources.storage import Storage, literal_path
@@ -32,6 +35,16 @@ TABLE_SCHEMAS = {
 }
 
 
+class SomeMonths(NamedTuple):
+    """A folder of tables, cut down to the trips picked up and the files delivered in `months`."""
+
+    folder: str
+    months: Sequence[str]
+
+
+Tables = str | SomeMonths
+
+
 class _StandIn(NamedTuple):
     folder: str
     read: Callable[[SparkSession, str], DataFrame]
@@ -45,12 +58,25 @@ _IN_A_LAKE = {
 }
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """One of the tables, from its own Parquet file or else from the lake's folder for it."""
-    lake_folder = _lake_folder(spark, tables_dir, name)
+    if isinstance(tables, SomeMonths):
+        return _in_months(read_table(spark, tables.folder, name), name, tables.months)
+    lake_folder = _lake_folder(spark, tables, name)
     if lake_folder:
         return _IN_A_LAKE[name].read(spark, lake_folder)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
+
+
+def _in_months(rows: DataFrame, name: str, months: Sequence[str]) -> DataFrame:
+    """In a lake these are the partitions of raw and silver, so other months are not read."""
+    is_partitioned = "pickup_month" in rows.columns
+    month = {
+        "trip_files": delivery_month("file_name"),
+        "raw_trips": F.col("ref_month"),
+        "stored_trips": F.col("pickup_month") if is_partitioned else month_of(PICKUP_TIME),
+    }
+    return rows.filter(month[name].isin(list(months))) if name in month else rows
 
 
 def stream_source(spark: SparkSession, tables_dir: str, name: str) -> str:

@@ -25,6 +25,13 @@ def test_a_report_takes_its_own_options(spark, odd_tables, tmp_path):
     assert set(values(labels, "payment_type_label")) == {"Bar", None}
 
 
+def test_a_report_can_be_limited_to_some_months(spark, odd_tables, tmp_path):
+    folders = [f"--tables-dir={odd_tables}", f"--output-dir={tmp_path}/revenue"]
+    main(["report", "revenue_by_period", *folders, "--months", "1969-12", "2016-02"], spark)
+    revenue = spark.read.parquet(f"{tmp_path}/revenue")
+    assert values(revenue, "pickup_month") == ["1969-12", "2016-02"]
+
+
 def test_limits_come_from_the_settings_file(spark, tmp_path, capsys):
     raw = add_to_raw(spark, tmp_path / "raw", [trip(passenger_count=8)])
     command = ["silver", f"--raw-dir={raw}", f"--silver-dir={tmp_path}/silver"]

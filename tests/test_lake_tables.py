@@ -1,5 +1,6 @@
 """Reports run on a lake's own folders as they do on tables that describe those folders."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -8,7 +9,7 @@ from farelake import reports
 from farelake.plans.quarantine import quarantine_landing, quarantine_raw
 from farelake.session import changed_settings
 from farelake.sources.landing import read_file_lines
-from farelake.sources.tables import read_table
+from farelake.sources.tables import SomeMonths, read_table
 from farelake.streaming import replays
 from tests.awkward import awkward_tables
 from tests.support import add_to_raw, add_to_silver, trip, values, write_lines
@@ -41,6 +42,17 @@ def test_report_is_the_same_on_the_lake(spark, lake_dir, odd_tables, report):
     assert values(report(spark, lake_dir)) == values(report(spark, odd_tables))
 
 
+@pytest.mark.parametrize(
+    ("report", "month"),
+    [(reports.trips_by_hour, "pickup_month"), (reports.raw_column_profile, "ref_month")],
+)
+def test_report_of_one_month_reads_only_that_partition(spark, lake_dir, capsys, report, month):
+    march = report(spark, SomeMonths(lake_dir, ["2016-03"]))
+    march.explain("formatted")
+    assert re.search(rf"PartitionFilters: .*{month}#\d+ = 2016-03", capsys.readouterr().out)
+    assert values(march) == values(report(spark, lake_dir).filter(f"{month} = '2016-03'")) != []
+
+
 def test_files_that_are_not_loaded_are_listed_too(spark, lake_dir, odd_tables):
     top_level = reports.rows_per_file(spark, odd_tables).filter("source_file NOT LIKE '%/%'")
     assert values(reports.rows_per_file(spark, lake_dir)) == values(top_level)

@@ -6,7 +6,9 @@ import pytest
 
 from farelake.cli import REPORTS
 from farelake.definitions import LIBRARY_SQL_ROOT, load_definitions
-from tests.support import assert_matches_sql
+from farelake.operators.joins import BROADCAST_SETTING
+from farelake.session import changed_settings
+from tests.support import assert_matches_sql, assert_same_rows, planned_as_if_large, values
 
 DEFINITIONS = load_definitions(LIBRARY_SQL_ROOT)
 
@@ -25,6 +27,22 @@ def test_report_matches_its_definition(spark, request, capsys, name, tables):
     assert_matches_sql(report, DEFINITIONS[name], tables_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "congestion_by_region",
+        "demand_by_zone",
+        "malformed_line_quarantine",
+        "map_labels",
+        "near_duplicate_trips",
+        "route_fare_outliers",
+    ],
+)
+def test_report_is_the_same_if_its_lookups_are_too_large_to_broadcast(spark, odd_tables, name):
+    with planned_as_if_large(spark), changed_settings(spark, {BROADCAST_SETTING: 0}):
+        assert_matches_sql(REPORTS[name](spark, odd_tables), DEFINITIONS[name], odd_tables)
+
+
 @pytest.mark.parametrize("name", sorted(REPORTS.keys() - DEFINITIONS.keys()))
 def test_report_without_a_definition_copes_with_empty_tables(spark, empty_tables, name):
     rows = [tuple(row) for row in REPORTS[name](spark, empty_tables).collect()]
@@ -49,3 +67,19 @@ def test_report_scans_only_its_columns_once(spark, small_tables, capsys, name, c
 def test_card_filter_reaches_the_scan(spark, small_tables, capsys):
     plan = physical_plan(REPORTS["tip_rate_by_distance"](spark, small_tables), capsys)
     assert "EqualTo(payment_type,1)" in plan
+
+
+def lose_all_executors(spark):
+    """Forget every shuffle output and cached block."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
+@pytest.mark.parametrize("name", ["hotspot_regions", "route_fare_outliers", "travel_time_from_hub"])
+def test_report_with_stored_steps_survives_losing_its_executors(spark, small_tables, name):
+    report = REPORTS[name](spark, small_tables)
+    before = values(report)
+    lose_all_executors(spark)
+    assert_same_rows(values(report), before)

@@ -100,6 +100,13 @@ def test_updates_touch_little_and_export_what_a_full_run_does(spark, tmp_path, m
     assert exported(tmp_path / "export") == exported(tmp_path / "rebuilt_export")
 
 
+def test_an_update_without_any_row_exports_headers(spark, tmp_path):
+    write_csv(tmp_path / "landing" / "2016-01.csv", [])
+    folders = [str(tmp_path / name) for name in ("landing", "lake", "export")]
+    assert update_lake(spark, *folders) == UpdateReport(["2016-01"], 0, [])
+    assert [text.count("\n") for text in exported(tmp_path / "export").values()] == [1] * 7
+
+
 def test_archiving_loaded_files_takes_no_trip_out_of_the_lake(spark, tmp_path):
     folders = [str(tmp_path / name) for name in ("landing", "lake", "export")]
     write_csv(tmp_path / "landing" / "2016-01.csv", [trip(JANUARY)])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake import reports
-from farelake.operators import communities
+from farelake.operators import communities, iteration
 from farelake.operators.communities import find_communities
 from farelake.operators.components import label_touching_cells
 from farelake.operators.graphs import page_rank, shortest_paths
@@ -145,6 +145,14 @@ def test_communities_beat_the_coarse_grid_and_repeat(spark, small_tables):
     assert values(reports.flow_communities(spark, small_tables)) == found
 
 
+@pytest.mark.parametrize("name", ["flow_communities", "region_flow_rank", "travel_time_from_hub"])
+def test_a_network_split_over_many_tasks_gives_the_same(spark, odd_tables, monkeypatch, name):
+    report = getattr(reports, name)
+    in_one_task = values(report(spark, odd_tables))
+    monkeypatch.setattr(iteration, "LINKS_PER_TASK", 4)
+    assert_same_rows(values(report(spark, odd_tables)), in_one_task)
+
+
 def test_communities_find_planted_cliques(spark):
     cliques = [list(range(start, start + 6)) for start in (0, 10, 20)]
     links = [(*pair, 5) for clique in cliques for pair in combinations(clique, 2)]

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import all_of, quoted
@@ -10,7 +10,6 @@ from farelake.sources.scratch import checkpoint, measured_checkpoint
 
 BROADCAST_SETTING = "spark.farelake.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 64 * 2**20
-LOOKUP_COPIES = 64
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SPLIT = 100_000
 
@@ -30,6 +29,11 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 class Lookup:
     """A table with one row per key that is joined to a much larger one.
 
@@ -40,8 +44,7 @@ class Lookup:
 
     def __init__(self, table: DataFrame, max_broadcast_bytes: int | None = None):
         if max_broadcast_bytes is None:
-            setting = table.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES))
-            max_broadcast_bytes = int(setting)
+            max_broadcast_bytes = broadcast_limit(table.sparkSession)
         row_bytes = F.octet_length(F.to_json(F.struct(*map(quoted, table.columns))))
         self.table, size = measured_checkpoint(table, bytes=F.sum(row_bytes))
         self.is_empty = size.bytes is None
@@ -63,19 +66,24 @@ class Lookup:
         return salted_join(rows, self.table, keys, self.table, row_id)
 
     def attach(
-        self, rows: DataFrame, keys: Sequence[str], renamed: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        renamed: Mapping[str, str] | None = None,
+        rows_per_split: int = ROWS_PER_SPLIT,
     ) -> DataFrame:
         """Left-join the table to `rows`: all its columns, or only the `renamed` ones.
 
-        Nothing says which keys are hot, so a large table is copied `LOOKUP_COPIES` times.
+        If the table is large, a sample of the rows tells which keys are hot. Only their entries
+        are copied, once for every `rows_per_split` rows.
         """
         table = self.table
         if renamed:
             table = table.select(*renamed).toDF(*renamed.values())
         if self._is_small:
             return rows.join(F.broadcast(table), list(keys), "left")
-        spread = rows.withColumn("_salt", F.spark_partition_id() % LOOKUP_COPIES)
-        copies = table.withColumn("_salt", F.explode(F.lit(list(range(LOOKUP_COPIES)))))
+        sizes = hot_keys_of(rows.select(*keys), keys, rows_per_split)
+        spread, copies = _salted(rows, table, keys, sizes, F.spark_partition_id(), rows_per_split)
         return spread.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
@@ -105,6 +113,19 @@ def salted_join(
     `MAX_HOT_KEYS` largest keys are split, which bounds the broadcast; any other key is joined as
     usual and holds less than one part in `MAX_HOT_KEYS` of the rows.
     """
+    spread, copies = _salted(rows, other, keys, key_sizes, F.xxhash64(row_id), rows_per_split)
+    return null_safe_join(spread, copies, [*keys, "_salt"]).drop("_salt")
+
+
+def _salted(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    key_sizes: DataFrame,
+    dealer: Column,
+    rows_per_split: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_salt`: one for each of the `rows`, and all of its key's for `other`."""
     splits_needed = F.least(F.ceil(F.col("key_rows") / rows_per_split), F.lit(_MAX_SPLITS))
     hot_keys = F.broadcast(
         key_sizes.filter(F.col("key_rows") > rows_per_split)
@@ -113,11 +134,10 @@ def salted_join(
         .select(*keys, splits_needed.alias("_splits"))
     )
     splits = F.coalesce("_splits", F.lit(1))
-    spread = null_safe_join(rows, hot_keys, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(row_id), splits)
-    )
-    copies = null_safe_join(other, hot_keys, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), splits - 1))
-    )
-    joined = null_safe_join(spread.drop("_splits"), copies.drop("_splits"), [*keys, "_salt"])
-    return joined.drop("_salt")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        sized = null_safe_join(side, hot_keys, keys, "left")
+        return sized.withColumn("_salt", salt).drop("_splits")
+
+    every_salt = F.explode(F.sequence(F.lit(0), splits - 1))
+    return with_salt(rows, F.pmod(dealer, splits)), with_salt(other, every_salt)

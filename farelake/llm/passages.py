@@ -15,7 +15,8 @@ their first holder. A passage that a third of the corpus shares thus has an owne
 and crowds neither a bucket nor a shard.
 """
 
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
 from operator import itemgetter
@@ -83,10 +84,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
 
 def find_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
-    """Ranges of words, from `start` to before `end`, that the earlier document `source_id` has too.
+    """Ranges of words, from `start` to before `end`, made of windows that `source_id` has too.
 
-    The ranges may overlap, and together cover every window that an earlier document has. `version`
-    is a hash of the text that they were found in.
+    The source has a smaller id. The ranges may overlap, and together cover every window that an
+    earlier document has. `version` is a hash of the text that they were found in.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -211,10 +212,13 @@ def _occurrences(shard: Iterable[tuple]) -> Iterator[tuple[int, ...]]:
             continue
         if automaton.kind == ahocorasick.TRIE:
             automaton.make_automaton()
+        by_source = defaultdict(list)
         for last_byte, (source_id, length) in automaton.iter(words):
             if source_id < doc_id:
                 end = start + words.count(" ", 0, last_byte)
-                yield doc_id, version, end - length, end, source_id
+                by_source[source_id].append((end - length, end))
+        for source_id, spans in by_source.items():
+            yield from ((doc_id, version, *span, source_id) for span in _merged(sorted(spans)))
 
 
 def _cut_spans(texts: list[bytes], spans: pa.Array) -> Columns:
@@ -230,7 +234,7 @@ def _cut_spans(texts: list[bytes], spans: pa.Array) -> Columns:
     return left, words.counts, counts, removed
 
 
-def _merged(ordered_spans: list[list[int]]) -> list[tuple[int, int]]:
+def _merged(ordered_spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
     merged = []
     for start, end in ordered_spans:
         if merged and start <= merged[-1][1]:

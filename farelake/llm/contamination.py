@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import covered, part_numbers, ranges
+from farelake.llm.arrays import covered, ranges
 from farelake.llm.frames import (
     helper_name,
     id_and_text,
@@ -129,7 +129,7 @@ class _Items:
         # Items are numbered in the order of their ids, with null last.
         self._ids = pa.array([*sorted(set(ids) - {None}), None], pa.string())
         numbers = {item_id: number for number, item_id in enumerate(self._ids.to_pylist())}
-        self._items = np.array([numbers[item_id] for item_id in ids], int)[part_numbers(words.counts)]
+        self._items = np.repeat(np.array([numbers[item_id] for item_id in ids], int), words.counts)
         self._starts = ranges(0, words.counts)
         self._windows = np.repeat(np.minimum(words.counts, window), words.counts)
         self._queries = Queries.of(words)

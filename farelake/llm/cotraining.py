@@ -56,7 +56,8 @@ class CoTraining:
 
     def width(self, view: str) -> int:
         """The number of features of a view."""
-        return self.content_buckets if view == "content" else _LAYOUT_FEATURES + self.metadata_buckets
+        metadata_features = _LAYOUT_FEATURES + self.metadata_buckets
+        return self.content_buckets if view == "content" else metadata_features
 
 
 class QualityModel(NamedTuple):
@@ -114,7 +115,8 @@ def describe_documents(docs: DataFrame, labels: DataFrame, options: CoTraining)
     tags = F.array(*(F.pmod(tag, F.lit(options.metadata_buckets)) for tag in tags))
     describe = text_function(partial(_describe, options=options), "content binary, metadata binary")
     rows = docs.select(F.col("doc_id").cast("long"), "text", tags.cast("array<int>").alias("tags"))
-    described = with_fields(rows, describe("text", "tags")).withColumn("text_hash", F.xxhash64("text"))
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    described = with_fields(rows, describe("text", "tags"))
 
     label = (F.col("quality").cast("double") > 0).cast("int")
     agreed = F.when(F.min(label) == F.max(label), F.min(label)).alias("label")
@@ -187,7 +189,7 @@ def _describe(texts: list[bytes], tags: pa.Array, options: CoTraining) -> Column
     flags[tags.value_parent_indices().to_numpy(), tags.flatten().to_numpy()] = 1
 
     views = zip(VIEWS, (content, np.column_stack([*layout, flags])), strict=True)
-    return [[row.tobytes() for row in features.astype(_STORED_AS[view])] for view, features in views]
+    return [[row.tobytes() for row in rows.astype(_STORED_AS[view])] for view, rows in views]
 
 
 def _count_trigrams(text: bytes, buckets: int) -> np.ndarray:

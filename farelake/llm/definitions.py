@@ -76,7 +76,8 @@ WITH texts AS (
   FROM texts WHERE doc_id IS NULL AND len(words) > 0
 ), phrases AS (
   SELECT doc_id, size, generate_subscripts(words, 1) AS start,
-    unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) + 1)]) AS phrase
+    unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) + 1)])
+      AS phrase
   FROM texts, (SELECT DISTINCT size FROM windows) WHERE doc_id IS NOT NULL
 ), hits AS (
   SELECT doc_id, item_id, unnest(range(start, start + size)) AS place
@@ -84,7 +85,8 @@ WITH texts AS (
 )
 SELECT doc_id, len(words) AS n_words, count(DISTINCT place) AS n_hit,
   count(DISTINCT hits.item_id) AS n_items,
-  sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), '')) AS items_sha256,
+  sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), ''))
+    AS items_sha256,
   n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY doc_id, n_words
 """

@@ -52,7 +52,7 @@ class QualityLimits:
 
 
 class BetaPrior(NamedTuple):
-    """The failure rate of an unknown host: its mean, and how many documents that belief is worth."""
+    """The mean failure rate of an unknown host, and how many documents that belief is worth."""
 
     mean: float
     weight: float

@@ -187,7 +187,8 @@ def _long_lines(
     """`doc_id` and `line` for the distinct long lines of each row, or a selection of them."""
 
     def is_long(line: bytes) -> bool:
-        return len(line) >= 4 * rule.min_chars or len(line.decode(errors="replace")) >= rule.min_chars
+        is_long_in_any_script = len(line) >= 4 * rule.min_chars
+        return is_long_in_any_script or len(line.decode(errors="replace")) >= rule.min_chars
 
     def hash_lines(rows: pa.RecordBatch, texts: list[bytes]) -> Iterator[Columns]:
         stripped = (dict.fromkeys(map(bytes.strip, text.lower().split(b"\n"))) for text in texts)

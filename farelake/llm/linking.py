@@ -58,7 +58,8 @@ def spanning_links(
         tiles = rows.select("group", F.xxhash64(*tile).alias("tile"), "node", "leads", "traits")
         link = partial(_link_tiles, make_test=make_test, solver=solver)
         schema = "group long, node long, other long, straggles boolean"
-        return map_buckets(tiles, F.col("tile"), tasks_needed(spark, size, _TASK_BYTES), link, schema)
+        tasks = tasks_needed(spark, size, _TASK_BYTES)
+        return map_buckets(tiles, F.col("tile"), tasks, link, schema)
 
     is_guide = (F.col("blocks") > 1) & ((own("size") < _GUIDES) | F.expr("node = first"))
     homes = F.when(is_guide, every("blocks")).otherwise(F.array(own("blocks")))
@@ -86,7 +87,9 @@ def spanning_links(
     return links.unionByName(outer.select("node", "other"))
 
 
-def _link_tiles(rows: pa.RecordBatch, make_test: TestFactory, solver: Callable) -> Iterator[Columns]:
+def _link_tiles(
+    rows: pa.RecordBatch, make_test: TestFactory, solver: Callable
+) -> Iterator[Columns]:
     """Link each member of each tile, whose leading members come first, to the root of its part."""
     rows = rows.sort_by([("tile", "ascending"), ("leads", "descending"), ("node", "ascending")])
     nodes, traits = rows["node"].to_numpy(), rows["traits"].to_pylist()

@@ -89,7 +89,8 @@ class Likeness:
             passes = is_close(one, others)
             close = others[passes]
             shared = np.bitwise_count(bitmaps[close] & bitmaps[one]).sum(axis=1, dtype=np.int64)
-            passes[passes] = shared * denominator >= (sizes[close] + sizes[one] - shared) * numerator
+            united = sizes[close] + sizes[one] - shared
+            passes[passes] = shared * denominator >= united * numerator
             return passes
 
         return is_linked
@@ -145,7 +146,8 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
     families = label_components(hamming_links(nodes, likeness.scheme, likeness.block_members))
-    wanted = Lookup(nodes.join(families, "node").select(*key, "node", F.col("label").alias("group")))
+    grouped = nodes.join(families.withColumnRenamed("label", "group"), "node")
+    wanted = Lookup(grouped.select(*key, "node", "group"))
     related = wanted.attach(texts, list(key)).dropna(subset="node").dropDuplicates(["node"])
     traits = text_function(likeness.traits, "traits binary")
     members = with_fields(related, traits("text")).select("group", "node", "traits")

@@ -1,7 +1,7 @@
 """Shuffling very many small records of integers as a few binary rows, the parcels.
 
 A Spark row for every word of a corpus would be several times the size of the text. A parcel holds
-all the records that one block has for one bucket, each field in just the bytes that its range needs.
+all the records that one block has for one bucket, each field in as few bytes as its range needs.
 """
 
 import numpy as np

@@ -112,10 +112,9 @@ class SuffixArray:
         """The parts of the ranges whose suffixes go on with the wanted ranks."""
         return [self._first_from(ranks, level, *scope) for ranks in (wanted, wanted + 1)]
 
-    def _first_from(
-        self, wanted: np.ndarray, level: int, offsets: np.ndarray, lows: np.ndarray, highs: np.ndarray
-    ) -> np.ndarray:
-        """Binary-search ranges that agree up to an offset for the first rank there of `wanted` up."""
+    def _first_from(self, wanted: np.ndarray, level: int, *scope: np.ndarray) -> np.ndarray:
+        """Binary-search ranges that agree up to an offset for the first rank from `wanted` on."""
+        offsets, lows, highs = scope
         ranks = self._levels[min(level, len(self._levels) - 1)]
         lows, highs = lows.copy(), highs.copy()
         active = np.flatnonzero(lows < highs)

@@ -45,7 +45,8 @@ class UrlClassifier:
             return urls.withColumn("block_score", F.lit(self.base_rate))
         rows = urls.select(F.struct("*").alias("row"), _grams(self.gram_sizes).alias("grams"))
         name = helper_name()
-        scored = self.model.transform(rows).select("row.*", vector_to_array("probability").alias(name))
+        chances = vector_to_array("probability").alias(name)
+        scored = self.model.transform(rows).select("row.*", chances)
         return scored.withColumn("block_score", F.col(name)[1]).drop(name)
 
 

@@ -96,7 +96,8 @@ def write_archive(
     )
 
     def original(found: Column) -> Column:
-        return F.struct(F.when(F.col("page_id") < found.last_id, found.last_id).alias("original_id"))
+        is_revisit = F.col("page_id") < found.last_id
+        return F.struct(F.when(is_revisit, found.last_id).alias("original_id"))
 
     captures = with_findings(captures, originals, {"content": content}, original)
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -178,7 +179,8 @@ def _format_record(capture: _Capture, date: str) -> tuple[str, str, bytes]:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{digest}#{page_id}').urn}>"
 
     is_revisit = capture.original_id is not None
-    block = _HTTP_HEAD % len(capture.payload) + _BLANK_LINE + (b"" if is_revisit else capture.payload)
+    body = b"" if is_revisit else capture.payload
+    block = _HTTP_HEAD % len(capture.payload) + _BLANK_LINE + body
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": record_id(capture.page_id),

@@ -58,7 +58,8 @@ class Words:
 
     def spellings(self) -> pa.Array:
         """The bytes of every word."""
-        offsets, letters = bounds_of(self.ends - self.starts), self.data.translate(None, self.separators)
+        offsets = bounds_of(self.ends - self.starts)
+        letters = self.data.translate(None, self.separators)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers)
 
@@ -71,7 +72,8 @@ class Words:
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         word, offset = np.repeat(long, further), ranges(1, further) * 8
-        rest = chunks[self.starts[word] + offset] & _LOW_BYTES[np.minimum(lengths[word] - offset, 8)]
+        masks = _LOW_BYTES[np.minimum(lengths[word] - offset, 8)]
+        rest = chunks[self.starts[word] + offset] & masks
         hashes[long] += np.add.reduceat(mix(rest + mix(offset)), bounds_of(further)[:-1])
         return hashes
 

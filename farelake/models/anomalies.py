@@ -13,8 +13,8 @@ from farelake.functions.geo import METRES_PER_MILE, straight_line_metres
 from farelake.operators.joins import Lookup
 
 ANOMALY_THRESHOLD = 6.0
+MIN_PEERS = 50
 
-_MIN_PEERS = 50
 _QUANTILES = [0.1, 0.5, 0.9]
 _ALL = 0
 
@@ -46,7 +46,7 @@ def _peer_groups() -> list[Column]:
     return [F.xxhash64(F.lit(0), "band", "ratecode_id"), F.xxhash64(F.lit(1), "band"), F.lit(_ALL)]
 
 
-def _usual_ranges(measured: DataFrame, signals: list[str]) -> DataFrame:
+def _usual_ranges(measured: DataFrame, signals: list[str], min_peers: int) -> DataFrame:
     """The quantiles of each signal, as `ranges`, for each group of `peers` that is large enough.
 
     They are read off histograms, so each trip is counted once however many groups it belongs to.
@@ -64,17 +64,19 @@ def _usual_ranges(measured: DataFrame, signals: list[str]) -> DataFrame:
         .withColumn("peers", F.explode(F.array(*_peer_groups())))
         .groupBy("peers", "signal")
         .agg(F.sum("count").alias("trips"), quantiles.alias("range"))
-        .filter((F.col("trips") >= _MIN_PEERS) | (F.col("peers") == _ALL))
+        .filter((F.col("trips") >= min_peers) | (F.col("peers") == _ALL))
         .groupBy("peers")
         .agg(F.struct(*ranges).alias("ranges"))
     )
 
 
-def anomaly_scores(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+def anomaly_scores(
+    trips: DataFrame, threshold: float = ANOMALY_THRESHOLD, min_peers: int = MIN_PEERS
+) -> DataFrame:
     """Each trip's `anomaly_score`, the `main_signal` behind it, and whether it is an anomaly.
 
     The score is the distance of the trip's oddest ratio from its peers' median, in robust standard
-    deviations. A trip with too few close peers is compared with a wider group.
+    deviations. A trip with fewer than `min_peers` close peers is compared with a wider group.
     """
     signals = _signals()
     measured = trips.withColumn("straight_miles", straight_line_metres() / METRES_PER_MILE).select(
@@ -83,7 +85,7 @@ def anomaly_scores(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> Da
         F.floor(F.log2(F.col("straight_miles") + 0.25)).alias("band"),
         *(value.alias(name) for name, value in signals.items()),
     )
-    usual = Lookup(_usual_ranges(measured, list(signals)))
+    usual = Lookup(_usual_ranges(measured, list(signals), min_peers))
 
     compared = measured.withColumn("ranges", F.lit(None))
     for peers in _peer_groups():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.models.backtest import Backtest, report, split_at
 from farelake.models.features import RouteFeatures
-from farelake.models.linear import AdditiveModel, fit_logarithm
+from farelake.models.linear import DEFAULT_FIT, AdditiveModel, FitOptions, fit_logarithm
 from farelake.operators.cleaning import DEFAULT_LIMITS
 
 
@@ -20,10 +20,10 @@ class DurationModel:
     log_minutes: AdditiveModel
 
     @classmethod
-    def fit(cls, trips: DataFrame) -> "DurationModel":
+    def fit(cls, trips: DataFrame, options: FitOptions = DEFAULT_FIT) -> "DurationModel":
         """Learn from finished trips."""
         route = RouteFeatures.fit(trips)
-        return cls(route, fit_logarithm(trips, route.columns, F.log("trip_duration_min")))
+        return cls(route, fit_logarithm(trips, route.columns, F.log("trip_duration_min"), options))
 
     def minutes(self) -> Column:
         """The typical duration of such a trip, within the durations that a valid trip can have."""

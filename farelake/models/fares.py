@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 
 from farelake.models.backtest import Backtest, report, split_at
 from farelake.models.features import RouteFeatures
-from farelake.models.linear import AdditiveModel, fit_logarithm
+from farelake.models.linear import DEFAULT_FIT, AdditiveModel, FitOptions, fit_logarithm
 from farelake.operators.joins import Lookup
 
-_MIN_FLAT_RATE_TRIPS = 10
-
 
 @dataclass(frozen=True)
 class FareModel:
@@ -27,15 +25,24 @@ class FareModel:
     error_range: tuple[float, float]
 
     @classmethod
-    def fit(cls, trips: DataFrame, coverage: float = 0.8) -> "FareModel":
-        """Learn ranges that hold the share `coverage` of the metered fares."""
+    def fit(
+        cls,
+        trips: DataFrame,
+        coverage: float = 0.8,
+        min_flat_rate_trips: int = 10,
+        options: FitOptions = DEFAULT_FIT,
+    ) -> "FareModel":
+        """Learn ranges that hold the share `coverage` of the metered fares.
+
+        A rate code with fewer than `min_flat_rate_trips` is metered, even if its fares agree.
+        """
         tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-        flat_rates = Lookup(_flat_rates(trips, tails))
+        flat_rates = Lookup(_flat_rates(trips, tails, min_flat_rate_trips))
         metered = flat_rates.attach(trips, ["ratecode_id"]).filter(F.isnull("flat_fare"))
 
         route = RouteFeatures.fit(trips)
         features, label = route.columns, F.log1p("fare_amount")
-        log_fare = fit_logarithm(metered, features, label)
+        log_fare = fit_logarithm(metered, features, label, options)
         errors = metered.select((label - log_fare.score(features)).alias("error"))
         (error_range,) = errors.agg(F.percentile_approx("error", tails)).first()
         return cls(flat_rates, route, log_fare, tuple(error_range or (0.0, 0.0)))
@@ -56,12 +63,12 @@ class FareModel:
         )
 
 
-def _flat_rates(trips: DataFrame, tails: list[float]) -> DataFrame:
+def _flat_rates(trips: DataFrame, tails: list[float], min_trips: int) -> DataFrame:
     low, high = F.get("fares", 0), F.get("fares", 1)
     return (
         trips.groupBy("ratecode_id")
         .agg(F.count("*").alias("trips"), F.percentile_approx("fare_amount", tails).alias("fares"))
-        .filter((F.col("trips") >= _MIN_FLAT_RATE_TRIPS) & (low == high))
+        .filter((F.col("trips") >= min_trips) & (low == high))
         .select("ratecode_id", low.alias("flat_fare"))
     )
 

@@ -17,10 +17,8 @@ from farelake.sources.scratch import checkpoint, materialize
 
 HORIZON_DAYS = 7
 
-_WEEKS_OF_HISTORY = 12
-
 # A day counts as ordinary within these multiples of the usual trips of its weekday.
-_ORDINARY_RANGE = (0.5, 1.5)
+ORDINARY_RANGE = (0.5, 1.5)
 
 # The trips at which a cell's own weekly pattern counts as much as the city's.
 _PATTERN_PRIOR_TRIPS = 400
@@ -33,8 +31,8 @@ def daily_pickups(trips: DataFrame, precision: int = REGION_PRECISION) -> DataFr
     ).agg(F.count("*").alias("trips"))
 
 
-def _ordinary_days(history: DataFrame) -> DataFrame:
-    """The latest ordinary days of each weekday, with `city_trips`.
+def _ordinary_days(history: DataFrame, ordinary_range: tuple[float, float]) -> DataFrame:
+    """All ordinary days, however long ago, with their `weekday` and `city_trips`.
 
     What is usual is judged by the day of the median trip, not by the median day. That leaves out
     storms and fairs as well as the many nearly empty days that wrong clocks create. Days of
@@ -49,16 +47,20 @@ def _ordinary_days(history: DataFrame) -> DataFrame:
         .agg(F.sum("trips").alias("city_trips"))
         .withColumn("is_past_median", is_past_median)
         .withColumn("usual", F.min(F.when(F.col("is_past_median"), city_trips)).over(weekday))
-        .filter((city_trips / F.col("usual")).between(*_ORDINARY_RANGE))
-        .withColumn("weeks_back", F.row_number().over(weekday.orderBy(F.desc("day"))))
-        .filter(F.col("weeks_back") <= _WEEKS_OF_HISTORY)
+        .filter((city_trips / F.col("usual")).between(*ordinary_range))
         .select("day", "weekday", "city_trips")
     )
 
 
-def forecast_week(history: DataFrame, first_day: date) -> DataFrame:
-    """`predicted_trips` for each `cell` of `daily_pickups` and each `day` of the coming week."""
-    ordinary = Lookup(_ordinary_days(history))
+def forecast_week(
+    history: DataFrame, first_day: date, ordinary_range: tuple[float, float] = ORDINARY_RANGE
+) -> DataFrame:
+    """`predicted_trips` for each `cell` of `daily_pickups` and each `day` of the coming week.
+
+    It learns from every day whose trips are within `ordinary_range` times the usual number of its
+    weekday. A range from 0 to infinity takes storms, fairs and the days of wrong clocks too.
+    """
+    ordinary = Lookup(_ordinary_days(history, ordinary_range))
     weekdays = ordinary.table.groupBy("weekday").agg(F.sum("city_trips"), F.count("*")).collect()
     city = {weekday: (trips, days) for weekday, trips, days in weekdays}
     all_trips = sum(trips for trips, _ in city.values())
@@ -83,14 +85,17 @@ def forecast_week(history: DataFrame, first_day: date) -> DataFrame:
 
 
 def backtest_forecast(
-    trips: DataFrame, first_day: date, precision: int = REGION_PRECISION
+    trips: DataFrame,
+    first_day: date,
+    precision: int = REGION_PRECISION,
+    ordinary_range: tuple[float, float] = ORDINARY_RANGE,
 ) -> Backtest:
     """Forecast the week from `first_day` on, against repeating the week before it."""
     daily = materialize(daily_pickups(trips, precision))
     week_before = daily.withColumn("day", F.date_add("day", HORIZON_DAYS))
     in_week = F.col("day").between(first_day, first_day + timedelta(HORIZON_DAYS - 1))
 
-    compared = forecast_week(daily.filter(F.col("day") < first_day), first_day)
+    compared = forecast_week(daily.filter(F.col("day") < first_day), first_day, ordinary_range)
     for name, counts in (("actual_trips", daily), ("repeated_trips", week_before)):
         counts = counts.filter(in_week).withColumnRenamed("trips", name)
         compared = compared.join(counts, ["cell", "day"], "left").fillna({name: 0})

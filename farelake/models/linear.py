@@ -19,10 +19,22 @@ from farelake.sources.scratch import measured_checkpoint
 
 _WEEKEND = (1, 7)
 _RIDGE = 1e-3
-_OUTLIER_FACTOR = 2.5
 
-# Features are logarithms, so the trips of one example differ by a factor of about 1.6 at most.
-_BIN_WIDTH = 0.5
+
+@dataclass(frozen=True)
+class FitOptions:
+    """How trips enter a fit, whatever their number.
+
+    Those whose features share bins of `bin_width` form one example. Features are logarithms, so by
+    default they differ by a factor of about 1.6 at most. The second fit of a logarithm leaves out
+    the trips that the first misses by `outlier_factor` or more; infinity keeps them all.
+    """
+
+    bin_width: float = 0.5
+    outlier_factor: float = 2.5
+
+
+DEFAULT_FIT = FitOptions()
 
 
 @dataclass(frozen=True)
@@ -61,7 +73,7 @@ class AdditiveModel:
 
 
 def _examples(
-    trips: DataFrame, features: Sequence[Column], label: Column, slots: TimeSlots
+    trips: DataFrame, features: Sequence[Column], label: Column, slots: TimeSlots, bin_width: float
 ) -> DataFrame:
     names = [f"feature_{position}" for position in range(len(features))]
     means = F.array(*map(F.avg, names))
@@ -70,7 +82,7 @@ def _examples(
     return (
         trips.select(slots.of_pickup(), label.cast("double"), *features)
         .toDF("slot", "label", *names)
-        .groupBy("slot", *(F.floor(F.col(name) / _BIN_WIDTH) for name in names))
+        .groupBy("slot", *(F.floor(F.col(name) / bin_width) for name in names))
         .agg(
             F.concat(means, one_hot).alias("features"),
             F.avg("label").alias("label"),
@@ -88,12 +100,13 @@ def fit_additive(
     family: str = "gaussian",
     slots: TimeSlots = HOURLY,
     fallback: AdditiveModel | None = None,
+    options: FitOptions = DEFAULT_FIT,
 ) -> AdditiveModel:
     """Fit a `gaussian` or `binomial` model to the trips whose label isn't null.
 
     Without any such trip the result is `fallback`, or else a model whose terms are all zero.
     """
-    examples = _examples(trips, features, label, slots)
+    examples = _examples(trips, features, label, slots, options.bin_width)
     examples, total = measured_checkpoint(examples, examples=F.count("*"))
     if not total.examples:
         return fallback or AdditiveModel(0.0, [0.0] * len(features), slots, [0.0] * slots.count)
@@ -105,11 +118,17 @@ def fit_additive(
     return AdditiveModel(fitted.intercept, terms[: len(features)], slots, terms[len(features) :])
 
 
-def fit_logarithm(trips: DataFrame, features: Sequence[Column], log_label: Column) -> AdditiveModel:
+def fit_logarithm(
+    trips: DataFrame,
+    features: Sequence[Column],
+    log_label: Column,
+    options: FitOptions = DEFAULT_FIT,
+) -> AdditiveModel:
     """Fit a logarithm by least squares, then again without the trips that the fit misses by far.
 
     Silver still holds absurd fares and speeds, which would otherwise pull the model towards them.
     """
-    rough = fit_additive(trips, features, log_label)
-    is_usual = F.abs(log_label - rough.score(features)) < math.log(_OUTLIER_FACTOR)
-    return fit_additive(trips, features, F.when(is_usual, log_label), fallback=rough)
+    rough = fit_additive(trips, features, log_label, options=options)
+    is_usual = F.abs(log_label - rough.score(features)) < math.log(options.outlier_factor)
+    usual_label = F.when(is_usual, log_label)
+    return fit_additive(trips, features, usual_label, fallback=rough, options=options)

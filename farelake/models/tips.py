@@ -11,7 +11,7 @@ from farelake.functions.grid import REGION_PRECISION, cell_id_of
 from farelake.functions.rounding import rounded_steps
 from farelake.models.backtest import Backtest, report, split_at
 from farelake.models.features import RouteFeatures
-from farelake.models.linear import AdditiveModel, TimeSlots, fit_additive
+from farelake.models.linear import DEFAULT_FIT, AdditiveModel, FitOptions, TimeSlots, fit_additive
 from farelake.operators.joins import Lookup
 
 GENEROUS_PERCENT = 18
@@ -54,7 +54,7 @@ class TipModel:
     neighbourhoods: Lookup
 
     @classmethod
-    def fit(cls, card_trips: DataFrame) -> "TipModel":
+    def fit(cls, card_trips: DataFrame, options: FitOptions = DEFAULT_FIT) -> "TipModel":
         """Learn from trips whose tips are known.
 
         A cell's adjustment is one Newton step on what the regression misses there, under a normal
@@ -62,7 +62,9 @@ class TipModel:
         """
         route = RouteFeatures.fit(card_trips)
         features = _features(route)
-        log_odds = fit_additive(card_trips, features, is_generous(), "binomial", _PARTS_OF_THE_DAY)
+        log_odds = fit_additive(
+            card_trips, features, is_generous(), "binomial", _PARTS_OF_THE_DAY, options=options
+        )
 
         expected = F.col("expected")
         missed = F.sum(is_generous().cast("int") - expected)

@@ -13,7 +13,7 @@ from farelake.models.anomalies import anomaly_scores
 from farelake.models.clusters import pickup_clusters
 from farelake.models.duration import backtest_duration
 from farelake.models.fares import backtest_fares
-from farelake.models.forecast import backtest_forecast
+from farelake.models.forecast import backtest_forecast, forecast_week
 from farelake.models.tips import backtest_tips
 from farelake.operators.cleaning import derive_attributes
 from farelake.sources.tables import read_table
@@ -163,3 +163,15 @@ def test_planted_faults_score_highest_and_are_explained(spark):
     assert scores.count() == len(faults) + len(normal)
     flagged = values(scores.filter("is_anomaly"), "trip_id", "main_signal")
     assert flagged == list(enumerate(faults, start=1))
+
+
+def test_days_of_long_ago_move_the_forecast(spark):
+    def forecast(old_trips, **options):
+        weeks = enumerate([100] * 12 + [old_trips] * 12, start=1)
+        days = [(1, LAST_WEEK - timedelta(weeks=back), trips) for back, trips in weeks]
+        history = spark.createDataFrame(days, "cell long, day date, trips long")
+        return forecast_week(history, LAST_WEEK, **options).orderBy("day").first().predicted_trips
+
+    assert forecast(old_trips=120) == pytest.approx(110)
+    assert forecast(old_trips=10) == pytest.approx(100)
+    assert forecast(old_trips=10, ordinary_range=(0, math.inf)) == pytest.approx(55)

@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import label_of
 from farelake.functions.grid import REGION_PRECISION, cell_of
-from farelake.functions.rounding import exact_amount, exact_sum, round_amount, round_quotient
+from farelake.functions.rounding import (
+    exact_amount,
+    exact_sum,
+    round_amount,
+    round_quotient,
+    round_ratio,
+)
 from farelake.operators.months import months_as_dates, months_as_labels
 
 # The names that the dashboard shows for weekdays (1 is Sunday) and payment types, in Portuguese.
@@ -41,6 +47,7 @@ PEAK_HOUR_COUNT = 5
 SUMMARY_KEYS = ("pickup_month", "pickup_dayofweek", "pickup_hour", "payment_type")
 
 _AMOUNTS = ("total_amount", "fare_amount", "tip_amount", "tolls_amount", "trip_distance")
+_PLAIN_SUMS = ("trip_count", "seconds", "speed_sum", "speed_count")
 
 
 @cache
@@ -48,7 +55,7 @@ def _totals_of_one_trip() -> tuple[Column, ...]:
     return (
         F.lit(1).alias("trip_count"),
         *(exact_amount(name).alias(name) for name in _AMOUNTS),
-        exact_amount(F.rint(F.col("trip_duration_min") * 60)).alias("seconds"),
+        F.rint(F.col("trip_duration_min") * 60).cast("long").alias("seconds"),
         F.col("avg_speed_mph").alias("speed_sum"),
         F.isnotnull("avg_speed_mph").cast("int").alias("speed_count"),
     )
@@ -57,8 +64,8 @@ def _totals_of_one_trip() -> tuple[Column, ...]:
 @cache
 def _added_totals() -> tuple[Column, ...]:
     return (
-        *(F.sum(name).alias(name) for name in ("trip_count", "speed_sum", "speed_count")),
-        *(exact_sum(name).alias(name) for name in (*_AMOUNTS, "seconds")),
+        *(F.sum(name).alias(name) for name in _PLAIN_SUMS),
+        *(exact_sum(name).alias(name) for name in _AMOUNTS),
     )
 
 
@@ -122,7 +129,7 @@ def revenue_by_period(totals: DataFrame) -> DataFrame:
 
 def distance_duration_stats(totals: DataFrame) -> DataFrame:
     """Mean distance, duration and speed for each month. Speed is the mean of the trips' speeds."""
-    minutes = round_amount(exact_sum("seconds"), divided_by=F.sum("trip_count") * 60)
+    minutes = round_ratio(F.sum("seconds"), divided_by=F.sum("trip_count") * 60)
     speed = round_quotient(F.try_divide(F.sum("speed_sum"), F.sum("speed_count")))
     figures = (
         _mean("trip_distance").alias("avg_trip_distance_miles"),

@@ -1,6 +1,6 @@
 """Faults that pass the quality rules and reach the silver layer."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import fingerprint, id_of_least
@@ -91,6 +91,7 @@ def route_fare_outliers(
     """Trips whose fare lies over `spread` interquartile ranges outside their route's quartiles.
 
     A route is a pickup cell and a dropoff cell. Those with fewer than `min_trips` aren't judged.
+    A fare exactly on a fence is no outlier.
     """
     route = ["origin", "destination"]
     fares = trips.select(
@@ -103,24 +104,34 @@ def route_fare_outliers(
         exact_quantiles(fares, route, "fare_amount", {"fare_q1": 0.25, "fare_q3": 0.75})
         .withColumnRenamed("group_rows", "key_rows")
         .filter(F.col("key_rows") >= min_trips)
+        .withColumn("low", _fence("fare_q1", "fare_q3", spread))
+        .withColumn("high", _fence("fare_q3", "fare_q1", spread))
     )
-    fare, low, high = F.col("fare_amount"), F.col("fare_q1"), F.col("fare_q3")
-    margin = (high - low) * spread
-    direction = F.when(fare > high + margin, "high").when(fare < low - margin, "low")
+    fare = F.col("fare_amount")
+    direction = F.when(fare > F.col("high"), "high").when(fare < F.col("low"), "low")
     return (
         quartiles.match(fares, route, "trip_id")
         .select(
             "trip_id",
             fare,
             F.col("key_rows").alias("route_trips"),
-            low,
-            high,
+            "fare_q1",
+            "fare_q3",
             direction.alias("direction"),
         )
         .filter(F.isnotnull("direction"))
     )
 
 
+def _fence(quartile: str, other: str, spread: float) -> Column:
+    """The fence beyond a quartile, in decimals so that no rounding error moves it past a fare."""
+    near, far = F.col(quartile), F.col(other)
+    exact_near, exact_far = (value.try_cast("decimal(24,10)") for value in (near, far))
+    exact = exact_near + (exact_near - exact_far) * F.lit(spread).cast("decimal(10,4)")
+    beyond = F.coalesce(exact.cast("double"), near + (near - far) * spread)
+    return F.when(near == far, near).otherwise(beyond)
+
+
 def vendor_feed_gaps(trips: DataFrame, max_gap_seconds: int = 3 * SECONDS_PER_HOUR) -> DataFrame:
     """The periods longer than `max_gap_seconds` between two consecutive pickups of a vendor.
 

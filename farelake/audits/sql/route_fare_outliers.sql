@@ -11,8 +11,8 @@ WITH compared AS (
 SELECT
     *,
     CASE
-        WHEN fare_amount > fare_q3 + 1.5 * (fare_q3 - fare_q1) THEN 'high'
-        WHEN fare_amount < fare_q1 - 1.5 * (fare_q3 - fare_q1) THEN 'low'
+        WHEN round(fare_amount - fare_q3 - 1.5 * (fare_q3 - fare_q1), 9) > 0 THEN 'high'
+        WHEN round(fare_q1 - fare_amount - 1.5 * (fare_q3 - fare_q1), 9) > 0 THEN 'low'
     END AS direction
 FROM compared
 WHERE route_trips >= 5 AND direction IS NOT NULL

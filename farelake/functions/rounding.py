@@ -57,13 +57,22 @@ def round_amount(amount: Column, divided_by: Column | int = 1) -> Column:
     residue = amount["residue"].try_cast("decimal(20,0)")
     numerator = hundredths.try_cast("decimal(20,0)") * _RESIDUE_PER_HUNDREDTH + residue
     denominator = divisor.cast("decimal(20,0)") * _RESIDUE_PER_HUNDREDTH
-    halves = F.call_function("div", numerator * 2, denominator)
-    nearest = halves - F.call_function("div", halves, F.lit(2))
+    nearest = _nearest_quotient(numerator, denominator)
     return F.when(F.abs(hundredths) < _LARGEST_EXACT_INTEGER, nearest / 100.0).otherwise(
         F.round(hundredths / 100.0 / divisor, 2)
     )
 
 
+def round_ratio(whole: Column, divided_by: Column) -> Column:
+    """The exact quotient of two whole numbers at two decimals, halves away from zero."""
+    return _nearest_quotient(whole.cast("decimal(20,0)") * 100, divided_by) / 100.0
+
+
+def _nearest_quotient(numerator: Column, denominator: Column) -> Column:
+    halves = F.call_function("div", numerator * 2, denominator)
+    return halves - F.call_function("div", halves, F.lit(2))
+
+
 def round_quotient(value: Column) -> Column:
     """A result of divisions at two decimals, after clearing the noise that would hide a half."""
     return F.round(F.round(value, 10), 2)

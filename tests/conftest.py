@@ -1,12 +1,9 @@
 """The Spark session and the folders of tables that the tests share."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import start_session, write_tables
+from tests.support import sample_tables, start_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,12 +13,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

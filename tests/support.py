@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -38,6 +39,13 @@ def start_session():
     return spark
 
 
+def sample_tables(scale):
+    """The folder of the sample tables of one scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 def planned_as_if_large(spark):
     """Keep Spark from broadcasting small inputs and from merging their partitions."""
     settings = {
@@ -47,7 +55,7 @@ def planned_as_if_large(spark):
     return changed_settings(spark, settings)
 
 
-def fail(*arguments):
+def fail(*arguments, **options):
     """Stand in for a step of a job, and stop the job there."""
     raise OSError("the cluster went away")
 
@@ -187,8 +195,8 @@ def assert_gold_is_current(spark, silver, gold, options=DEFAULT_GOLD_OPTIONS):
 def duck(tables_dir):
     """A DuckDB connection with the input tables as views."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.read_parquet(f"{tables_dir}/{name}.parquet").create_view(name)
+    for file in Path(tables_dir).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return connection
 
 

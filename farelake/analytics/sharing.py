@@ -2,19 +2,29 @@
 
 Each trip is compared with those near it in time and at both ends. A stuck meter can put any number
 of trips on one exact route within minutes, and comparing those one by one would never end. Such a
-*queue* is compared as a whole, and its partners are then counted along its timeline.
+*queue* is compared as a whole, and its partners are then counted along its timeline. Many trips
+that are close without being equal form a *crowd*, in which partners are counted by whole cells.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import id_of_least
-from farelake.functions.geo import latitude_reach, longitude_reach, unit_vector, within_metres
+from farelake.functions.geo import (
+    latitude_reach,
+    longitude_reach,
+    unit_chord,
+    unit_vector,
+    within_metres,
+)
 from farelake.functions.times import MICROS_PER_SECOND, epoch_micros
+from farelake.operators.crowds import Crowd, Trips
 from farelake.operators.joins import Lookup, hot_keys_of, salted_join
-from farelake.operators.neighbours import Axis, cheapest_block_size, join_nearby
+from farelake.operators.neighbours import Axis, cheapest_block_size, in_blocks, join_nearby
 from farelake.operators.timelines import events_around, slot_of
 from farelake.schema import COORDINATES, PICKUP_TIME
 from farelake.sources.scratch import materialize
@@ -29,7 +39,8 @@ class SharingRules:
     """When two trips are partners, and how the search for them is cut up, which changes no result.
 
     Blocks measure `block_size` times the limits. Without a size, one is chosen to suit the density
-    of the trips. About `queue_length` trips with one route, party size and slot make a queue.
+    of the trips. About `queue_length` trips with one route, party size and slot make a queue, and
+    about `crowd_size` others in one block a crowd. A task takes `crowd_part` trips of a crowd.
     """
 
     max_seconds: int = 300
@@ -38,6 +49,8 @@ class SharingRules:
     block_size: float | None = None
     departures_per_task: int = 5_000
     queue_length: int = 1_000
+    crowd_size: int = 1_000
+    crowd_part: int = 200_000
 
     @property
     def max_gap(self) -> int:
@@ -71,7 +84,7 @@ def shareable_trips(trips: DataFrame, rules: SharingRules = DEFAULT_SHARING_RULE
     queues = Lookup(queues.select(*_QUEUE_KEY, F.monotonically_increasing_id().alias("queue")))
     rides = queues.attach(rides.select("trip_id", "at", *_QUEUE_KEY), _QUEUE_KEY)
 
-    matches = _matches(rides, queues.table, count, rules)
+    matches = _matches(rides, queues, count, rules)
     if not queues.is_empty:
         met = materialize(matches.groupBy("trip_id", "at", "queue", "other_queue").agg(*totals))
         in_queues = _matches_in_queues(rides, met.filter(F.isnotnull("other_queue")), rules)
@@ -85,34 +98,52 @@ def shareable_trips(trips: DataFrame, rules: SharingRules = DEFAULT_SHARING_RULE
     )
 
 
-def _matches(rides: DataFrame, queues: DataFrame, count: int, rules: SharingRules) -> DataFrame:
+def _matches(rides: DataFrame, queues: Lookup, count: int, rules: SharingRules) -> DataFrame:
     """Each ride beside each partner that is in no queue, and each queue that may hold partners.
 
     Blocking on the time and on both ends keeps a busy cab rank from being one block. Places travel
-    as unit vectors, so that comparing two takes no trigonometry.
+    as unit vectors, so that comparing two takes no trigonometry. The partners in a crowd come as
+    one row, that of the best, with their number.
     """
     degrees = latitude_reach(rules.max_metres)
     slot_length = max(rules.max_gap, 1)
     axes = [Axis("at", F.lit(rules.max_gap), slot_length)]
-    carried = {name: F.col(name) for name in ("at", "passenger_count", "queue")}
+    carried = {name: F.col(name) for name in ("trip_id", "at", "passenger_count", "queue")}
     for end in _ENDS:
         latitude, longitude = f"{end}_latitude", f"{end}_longitude"
         axes.append(Axis(latitude, F.lit(degrees), degrees))
         axes.append(Axis(longitude, longitude_reach(latitude, rules.max_metres), degrees))
         carried.update(zip(_vector_names(end), unit_vector(latitude, longitude), strict=True))
 
-    def is_near(end: str) -> Column:
-        return within_metres(_vector_names(end), _vector_names(f"other_{end}"), rules.max_metres)
-
     # A time that is within reach of any part of a slot is within reach of one of its ends.
     start = F.col("slot") * slot_length
-    queue_ends = queues.withColumn("at", F.explode(F.array(start, start + slot_length - 1)))
+    queue_ends = queues.table.withColumn("at", F.explode(F.array(start, start + slot_length - 1)))
     singles = rides.filter(F.isnull("queue"))
     others = singles.unionByName(queue_ends, allowMissingColumns=True)
 
-    size = rules.block_size or cheapest_block_size(singles, axes, count)
+    size = rules.block_size or cheapest_block_size(singles, axes, count, rules.crowd_size)
+    visitors, residents = in_blocks(rides, others, axes, carried, size)
+    is_single = F.isnull("other_queue")
+    crowds = Lookup(hot_keys_of(residents.filter(is_single), ["block"], rules.crowd_size))
+    if crowds.is_empty:
+        return _compared(visitors, residents, rules)
+
+    visitors, residents = (crowds.attach(side, ["block"]) for side in (visitors, residents))
+    in_crowd = F.isnotnull("key_rows")
+    counted = _counted(visitors.filter(in_crowd), residents.filter(in_crowd & is_single), rules)
+    if queues.is_empty:
+        visitors = visitors.filter(~in_crowd)
+    residents = residents.filter(~in_crowd | ~is_single)
+    compared = _compared(visitors.drop("key_rows"), residents.drop("key_rows"), rules)
+    return compared.unionByName(counted, allowMissingColumns=True)
+
+
+def _compared(visitors: DataFrame, residents: DataFrame, rules: SharingRules) -> DataFrame:
+    def is_near(end: str) -> Column:
+        return within_metres(_vector_names(end), _vector_names(f"other_{end}"), rules.max_metres)
+
     return (
-        join_nearby(rides, others, axes, "trip_id", carried, size, rules.departures_per_task)
+        join_nearby(visitors, residents, "trip_id", rules.departures_per_task)
         .withColumns({"gap": F.abs(F.col("at") - F.col("other_at")), "partner_count": F.lit(1)})
         .filter(
             (F.col("gap") <= rules.max_gap)
@@ -124,6 +155,50 @@ def _matches(rides: DataFrame, queues: DataFrame, count: int, rules: SharingRule
     )
 
 
+def _counted(visitors: DataFrame, residents: DataFrame, rules: SharingRules) -> DataFrame:
+    """Let each party of a crowd's visitors meet each part of its `key_rows` residents."""
+    party_size = rules.crowd_part // 4 + 1
+    sizes = hot_keys_of(visitors, ["block"], party_size)
+    busy = Lookup(sizes.select("block", F.ceil(F.col("key_rows") / party_size).alias("parties")))
+    parties, parts = F.coalesce("parties", F.lit(1)), F.ceil(F.col("key_rows") / rules.crowd_part)
+
+    def own(count: Column) -> Column:
+        return F.pmod(F.xxhash64("trip_id"), count)
+
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    def dealt(side: DataFrame, **roles: Column) -> DataFrame:
+        return busy.attach(side, ["block"]).withColumns(roles).drop("parties", "key_rows")
+
+    axes = [name for end in _ENDS for name in _vector_names(end)]
+    seats, max_gap, max_chord = rules.seats, rules.max_gap, unit_chord(rules.max_metres)
+    names = ["trip_id", "at", "queue", "partner_count", "gap", "other_trip_id"]
+
+    # Defined here so that it is sent by value and executors don't need this package.
+    def count_partners(rows: pa.Table) -> pa.Table:
+        places = np.stack([rows[name].to_numpy() for name in axes])
+        trips = Trips(rows["trip_id"].to_numpy(), rows["at"].to_numpy(), places)
+        visits, riders = rows["visits"].to_numpy(), rows["passenger_count"].to_numpy()
+        results = [pa.table([pa.array([], pa.int64())] * len(names), names)]
+        for party in np.unique(riders[visits]):
+            seekers = np.flatnonzero(visits & (riders == party))
+            fitting = np.flatnonzero(~visits & (riders <= seats - party))
+            if fitting.size:
+                crowd = Crowd(trips.take(fitting), max_gap, max_chord)
+                found = crowd.partners_of(trips.take(seekers))
+                result = pa.table([*rows.select(names[:3]).take(seekers).columns, *found], names)
+                results.append(result.filter(found.counts > 0))
+        return pa.concat_tables(results)
+
+    members = residents.toDF(*(name.removeprefix("other_") for name in residents.columns))
+    guests = dealt(visitors, party=own(parties), part=every(parts), visits=F.lit(True))
+    hosts = dealt(members, party=every(parties), part=own(parts), visits=F.lit(False))
+    meetings = guests.unionByName(hosts)
+    schema = ", ".join(f"{name} long" for name in names)
+    return meetings.groupBy("block", "party", "part").applyInArrow(count_partners, schema)
+
+
 def _vector_names(end: str) -> list[str]:
     return [f"{end}_{axis}" for axis in "xyz"]
 

@@ -28,9 +28,14 @@ def unit_vector(latitude: Column | str, longitude: Column | str) -> list[Column]
     return [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
 
 
+def unit_chord(metres: float) -> float:
+    """The straight distance between the unit vectors of two points that are `metres` apart."""
+    return 2 * math.sin(metres / EARTH_RADIUS_METRES / 2)
+
+
 def within_metres(first: list[str], second: list[str], metres: float) -> Column:
     """Whether two unit vectors, given by their columns, are at most `metres` apart on the Earth."""
-    chord = 2 * math.sin(metres / EARTH_RADIUS_METRES / 2)
+    chord = unit_chord(metres)
     x, y, z = (F.col(one) - F.col(other) for one, other in zip(first, second, strict=True))
     return x * x + y * y + z * z <= chord * chord
 

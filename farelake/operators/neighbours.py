@@ -4,6 +4,7 @@ Every axis is cut into blocks. A row lives in one block and visits those within
 blocks mean more comparisons; small ones mean that each row is shuffled to more of them.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -38,20 +39,24 @@ class Axis:
         return F.floor(position / (self.unit * size))
 
 
-def cheapest_block_size(rows: DataFrame, axes: Sequence[Axis], row_count: int) -> float:
+def cheapest_block_size(
+    rows: DataFrame, axes: Sequence[Axis], row_count: int, most_comparisons: float = math.inf
+) -> float:
     """The block size, in units of the axes, that promises the least work for these rows.
 
-    How many rows share a block is estimated from a sample. The size changes no result.
+    How many rows share a block is estimated from a sample. A visit is taken to cost no more than
+    `most_comparisons`, for callers that have a better way with crowds. The size changes no result.
     """
     fraction = min(1.0, _ROWS_FOR_ESTIMATE / max(row_count, 1))
     homes = F.array(*(_home_block(axes, size) for size in _BLOCK_SIZES))
+    sampled_most = F.lit(most_comparisons * fraction)
     sampled_pairs = dict(
         rows.sample(fraction, seed=0)
         .select(F.posexplode(homes).alias("choice", "block"))
         .groupBy("choice", "block")
         .count()
         .groupBy("choice")
-        .agg(F.sum(F.col("count") * (F.col("count") - 1)))
+        .agg(F.sum(F.col("count") * F.least(F.col("count") - 1, sampled_most)))
         .collect()
     )
 
@@ -63,22 +68,17 @@ def cheapest_block_size(rows: DataFrame, axes: Sequence[Axis], row_count: int) -
     return _BLOCK_SIZES[min(range(len(_BLOCK_SIZES)), key=work)]
 
 
-def join_nearby(
+def in_blocks(
     rows: DataFrame,
     others: DataFrame,
     axes: Sequence[Axis],
-    row_id: str,
     carried: Mapping[str, Column],
     block_size: float,
-    rows_per_task: int,
-) -> DataFrame:
-    """Each row beside each of the `others` within its reach, and beside some farther ones.
+) -> tuple[DataFrame, DataFrame]:
+    """The rows as visitors of every `block` within their reach, and the others as residents of one.
 
-    The result has `row_id` and the `carried` columns, and those of the neighbour with the prefix
-    `other_`. Filter and aggregate it right away, so that no pair leaves the task that finds it. A
-    block that more than `rows_per_task` rows visit is split over several tasks.
+    Both have the `carried` columns, the residents with the prefix `other_`.
     """
-    carried = {row_id: F.col(row_id), **carried}
     visits = rows.withColumns(carried)
     for axis in axes:
         in_reach = F.sequence(axis.block(block_size, -1), axis.block(block_size, 1))
@@ -89,6 +89,17 @@ def join_nearby(
         _home_block(axes, block_size).alias("block"),
         *(value.alias(f"other_{name}") for name, value in carried.items()),
     )
+    return visitors, residents
+
+
+def join_nearby(
+    visitors: DataFrame, residents: DataFrame, row_id: str, rows_per_task: int
+) -> DataFrame:
+    """Each visitor beside each resident within its reach, and beside some farther ones.
+
+    Filter and aggregate the result right away, so that no pair leaves the task that finds it. A
+    block that more than `rows_per_task` rows visit is split over several tasks.
+    """
     crowded = hot_keys_of(visitors, ["block"], rows_per_task)
     return salted_join(visitors, residents, ["block"], crowded, row_id, rows_per_task).drop("block")
 

@@ -3,6 +3,7 @@
 A window over a group, like Spark's exact `percentile`, puts the whole group into one task. Here
 each group is cut into buckets that follow the sort order. A first pass counts the buckets, which
 tells where each one starts. A second shuffles and sorts only those that matter, each on its own.
+A bucket with too many different values for one task is cut again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import any_of
 from farelake.operators.joins import Lookup, null_safe_join
+from farelake.sources.scratch import checkpoint
+
+VALUES_PER_TASK = 500_000
 
 _BUCKETS_PER_DOUBLING = 128
 _LEAST_DOUBLE_EXPONENT = -1075
 _HASH_BUCKET_BITS = 14
+_PARTS_PER_BUCKET = 1024
 
 
 def _bucket_histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,6 +51,7 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     interpolate: bool = True,
+    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
     """One row per group with `group_rows` and a column for each named quantile of `value`.
 
@@ -62,10 +68,11 @@ def exact_quantiles(
     wanted = Lookup(_bucket_histogram(values, keys).filter(is_wanted))
     copies = F.count("*").alias("_copies")
     tallies = wanted.narrow(values, bucket).groupBy(*bucket, value).agg(copies)
+    tallies = null_safe_join(tallies, wanted.table, bucket)
+    if not wanted.table.filter(size > values_per_task).isEmpty():
+        tallies = _split_full_buckets(tallies, keys, value, is_wanted, values_per_task)
     in_bucket = Window.partitionBy(*bucket).orderBy(value)
-    placed = null_safe_join(tallies, wanted.table, bucket).withColumn(
-        "_rows_through", start + F.sum("_copies").over(in_bucket)
-    )
+    placed = tallies.withColumn("_rows_through", start + F.sum("_copies").over(in_bucket))
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("_rows_through") > position, F.col(value)))
@@ -79,6 +86,32 @@ def exact_quantiles(
     )
 
 
+def _split_full_buckets(
+    tallies: DataFrame, keys: Sequence[str], value: str, is_wanted: Column, limit: int
+) -> DataFrame:
+    """Cut buckets evenly and keep the wanted parts, until none has over `limit` values."""
+    bucket, part = [*keys, "_bucket"], [*keys, "_bucket", "_part"]
+    variety, size = F.count("*").alias("key_rows"), F.sum("_copies").alias("_bucket_rows")
+    ends = F.min(value).alias("_least"), F.max(value).alias("_most")
+    share = F.try_divide(F.col(value) - F.col("_least"), F.col("_most") - F.col("_least"))
+    through = F.sum("_bucket_rows").over(Window.partitionBy(*bucket).orderBy("_part"))
+    while True:
+        tallies = checkpoint(tallies)
+        spans = Lookup(tallies.groupBy(*bucket).agg(variety, *ends))
+        if spans.table.filter(F.col("key_rows") > limit).isEmpty():
+            return tallies
+        parted = spans.match(tallies, bucket, value)
+        parted = parted.withColumn("_part", F.floor(share * _PARTS_PER_BUCKET))
+        parts = Lookup(
+            parted.groupBy(*part, "_rows_before", "group_rows")
+            .agg(variety, size)
+            .withColumn("_rows_before", F.col("_rows_before") + through - F.col("_bucket_rows"))
+            .filter(is_wanted)
+        )
+        kept = parts.match(parted.select(*part, value, "_copies"), part, value)
+        tallies = kept.withColumn("_bucket", F.col("_rows_before")).drop("_part", "key_rows")
+
+
 def draw_per_group(
     rows: DataFrame, keys: Sequence[str], row_id: str, draws: Column, seed: int
 ) -> DataFrame:

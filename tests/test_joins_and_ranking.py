@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -13,20 +14,25 @@ from farelake.analytics.sharing import SharingRules, shareable_trips
 from farelake.audits.silver_layer import near_duplicates
 from farelake.definitions import LIBRARY_SQL_ROOT, load_definitions
 from farelake.functions.columns import id_of_least
+from farelake.operators import ranking
 from farelake.operators.cleaning import derive_attributes
+from farelake.operators.crowds import Crowd, Trips
 from farelake.operators.joins import Lookup, salted_join
-from farelake.operators.neighbours import Axis, cheapest_block_size, join_nearby
+from farelake.operators.neighbours import Axis, cheapest_block_size, in_blocks, join_nearby
 from farelake.operators.ranking import exact_quantiles
 from farelake.operators.timelines import events_around
 from farelake.schema import PICKUP_TIME
 from farelake.sources.tables import read_table
 from tests.support import (
+    NOON,
     assert_matches_sql,
     assert_same_rows,
+    numbered,
     planned_as_if_large,
     silver_trips,
     trip,
     values,
+    write_tables,
 )
 
 
@@ -116,6 +122,7 @@ def test_sample_is_complete_fair_and_repeatable(spark, medium_tables):
         SharingRules(departures_per_task=3),
         SharingRules(queue_length=1),
         SharingRules(queue_length=2),
+        SharingRules(crowd_size=3, crowd_part=20, queue_length=3),
     ],
 )
 def test_partners_do_not_depend_on_how_the_search_is_cut(spark, odd_tables, rules):
@@ -192,7 +199,8 @@ def test_every_pair_within_reach_meets_exactly_once(spark):
     points = [(n, chance.randint(-12, 12) / 2, chance.randint(-12, 12) / 2) for n in range(150)]
     rows = spark.createDataFrame(points, "id long, x double, y double")
     axes = [Axis(name, F.lit(1.0), 1.0) for name in PLANE]
-    met = Counter(values(join_nearby(rows, rows, axes, "id", {}, block_size=2.0, rows_per_task=2)))
+    sides = in_blocks(rows, rows, axes, {"id": F.col("id")}, block_size=2.0)
+    met = Counter(values(join_nearby(*sides, "id", rows_per_task=2)))
     within_reach = {
         (one, other)
         for one, x, y in points
@@ -211,3 +219,63 @@ def test_denser_rows_get_smaller_blocks(spark):
         return cheapest_block_size(spark.range(100_000).withColumns(places), axes, 100_000)
 
     assert block_size(10) < block_size(300) < block_size(100_000)
+
+
+def test_partners_in_a_dense_jittered_crowd_equal_brute_force(spark, tmp_path):
+    chance = random.Random(3)
+    crowd = [
+        trip(
+            NOON + timedelta(seconds=chance.randrange(60) * 15),
+            passenger_count=chance.randint(1, 6),
+            pickup_latitude=chance.gauss(40.75, 0.0006),
+            dropoff_latitude=chance.gauss(40.77, 0.002),
+            dropoff_longitude=chance.gauss(-73.96, 0.002),
+        )
+        for _ in range(2500)
+    ]
+    tables = write_tables(tmp_path, stored_trips=numbered(crowd))
+    rules = SharingRules(crowd_size=100, crowd_part=1500)
+    partners = shareable_trips(read_table(spark, tables, "stored_trips"), rules)
+    assert_matches_sql(partners, load_definitions(LIBRARY_SQL_ROOT)["shareable_trips"], tables)
+
+
+def test_comparisons_in_a_crowd_grow_far_slower_than_its_pairs():
+    def comparisons_per_partner(size):
+        chance, places = np.random.default_rng(0), np.zeros((6, size))
+        places[3:5] = chance.normal(0, 0.5, (2, size))
+        trips = Trips(np.arange(size), chance.integers(0, 600, size), places)
+        crowd = Crowd(trips, max_gap=300, max_chord=1.0)
+        partners = crowd.partners_of(trips).counts.sum()
+        return crowd.comparisons / partners
+
+    assert comparisons_per_partner(16_000) < min(0.2, comparisons_per_partner(2_000) / 2)
+
+
+def test_a_large_lookup_copies_only_its_hot_keys(spark):
+    names = Lookup(spark.range(500).selectExpr("id AS code", "-id AS name"), max_broadcast_bytes=0)
+    rows = spark.range(0, 1000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS code")
+    with planned_as_if_large(spark):
+        joined = names.attach(rows, ["code"], rows_per_split=100)
+        found = values(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [
+        (code, -code if code < 500 else None) for code in values(rows, "code")
+    ]
+    assert 1 < len({task for code, _, task in found if code == 0}) <= 6
+
+
+def test_a_full_quantile_bucket_is_cut_until_every_part_is_small(spark, monkeypatch):
+    numbers = [52 + at / 1e5 for at in range(300)] + [52.002 + at / 1e12 for at in range(600)]
+    numbers += [52.001] * 200
+    rows = spark.createDataFrame([(None, n) for n in numbers] + [(1, 7.0)], "key int, value double")
+    sorted_by_tasks = []
+
+    def noted(*arguments, split=ranking._split_full_buckets):
+        sorted_by_tasks.append(split(*arguments))
+        return sorted_by_tasks[0]
+
+    monkeypatch.setattr(ranking, "_split_full_buckets", noted)
+    shares = {"least": 0.0, "low": 0.2, "middle": 0.5, "high": 0.99}
+    found = values(exact_quantiles(rows, ["key"], "value", shares, values_per_task=20), *shares)
+    assert found[0] == (7.0,) * 4
+    assert found[1] == pytest.approx(np.quantile(numbers, list(shares.values())), abs=1e-13)
+    assert max(values(sorted_by_tasks[0].groupBy("key", "_bucket").count(), "count")) <= 20

@@ -1,12 +1,19 @@
 """Checking what was published to the gold layer."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.csv_fields import split_fields
-from farelake.sources.gold_tables import GOLD_TABLES
+from farelake.functions.grid import PICKUP_CELL
+from farelake.sources.gold_tables import GOLD_TABLES, GoldTable, missing_tables
+from farelake.sources.layers import UnfinishedTableError
+
+# What tells the rows of one month apart. A table has one of the codes at most.
+_GROUP_CODES = ("pickup_hour", "pickup_dayofweek", "payment_type")
+_ROW_KEY = ("table_name", "pickup_month", "group_code", *PICKUP_CELL)
 
 
 def published_counts(spark: SparkSession, gold_dir: str) -> DataFrame:
@@ -62,7 +69,7 @@ def exported_lines(spark: SparkSession, export_dir: str) -> DataFrame:
         field = F.get("fields", F.array_position("header", name).cast("int") - 1)
         return field.try_cast(kind).alias(name)
 
-    codes = (value(name, "int") for name in ("pickup_hour", "pickup_dayofweek", "payment_type"))
+    codes = (value(name, "int") for name in _GROUP_CODES)
     return lines.filter("line_no > 0").select(
         "file_name",
         F.col("line_no").cast("long"),
@@ -72,3 +79,73 @@ def exported_lines(spark: SparkSession, export_dir: str) -> DataFrame:
         value("pickup_lon_grid", "double"),
         value("trip_count", "long"),
     )
+
+
+def stored_rows(spark: SparkSession, gold_dir: str) -> DataFrame:
+    """The keys and trip count of every row, as a reader of a single Parquet file finds them.
+
+    No value is taken from the name of a folder. `row_no` counts from 1 in each file.
+    """
+
+    def of_table(table: GoldTable) -> DataFrame:
+        reader = spark.read.schema(table.schema)
+        name, *key = _row_key(table)
+        return reader.parquet(table.folder(gold_dir), recursiveFileLookup=True).select(
+            name,
+            F.substring_index("_metadata.file_path", f"/{table.name}/", -1).alias("file_name"),
+            (F.col("_metadata.row_index") + 1).alias("row_no"),
+            *key,
+            _column_or_null(table, ["trip_count"], "bigint").alias("trip_count"),
+        )
+
+    return reduce(DataFrame.union, map(of_table, GOLD_TABLES.values()))
+
+
+def revised_figures(spark: SparkSession, old_gold_dir: str, new_gold_dir: str) -> DataFrame:
+    """Every figure that differs between two publications of gold, with its old and its new value.
+
+    A figure is a number other than a key, ranks included. Its row was `added`, `removed` or
+    `changed`; the figures of an absent row are null. Both folders are only read.
+    """
+    for folder in (old_gold_dir, new_gold_dir):
+        if missing := missing_tables(spark, folder):
+            raise UnfinishedTableError(f"{folder} lacks {', '.join(missing)}")
+
+    def figures(table: GoldTable, folder: str, is_new: bool) -> DataFrame:
+        measures = (
+            F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("value"))
+            for name, kind in table.columns.items()
+            if kind != "string" and name not in (*_GROUP_CODES, *PICKUP_CELL)
+        )
+        side = F.lit(is_new).alias("is_new")
+        rows = table.read(spark, folder)
+        return rows.select(*_row_key(table), F.inline(F.array(*measures)), side)
+
+    sides = (
+        figures(table, folder, is_new)
+        for table in GOLD_TABLES.values()
+        for folder, is_new in ((old_gold_dir, False), (new_gold_dir, True))
+    )
+    is_new = F.col("is_new")
+    change = F.when(F.every(is_new), "added").when(F.every(~is_new), "removed").otherwise("changed")
+    return (
+        reduce(DataFrame.union, sides)
+        .groupBy(*_ROW_KEY, "measure")
+        .agg(
+            F.max(F.when(~is_new, F.col("value"))).alias("old_value"),
+            F.max(F.when(is_new, F.col("value"))).alias("new_value"),
+            change.alias("change"),
+        )
+        .filter("old_value IS DISTINCT FROM new_value")
+    )
+
+
+def _row_key(table: GoldTable) -> list[Column]:
+    code = _column_or_null(table, _GROUP_CODES, "int")
+    cell = (_column_or_null(table, [name], "double") for name in PICKUP_CELL)
+    key = F.lit(table.name), F.col("pickup_month"), code, *cell
+    return [column.alias(name) for column, name in zip(key, _ROW_KEY, strict=True)]
+
+
+def _column_or_null(table: GoldTable, names: Sequence[str], kind: str) -> Column:
+    return F.coalesce(*(name for name in names if name in table.columns), F.lit(None).cast(kind))

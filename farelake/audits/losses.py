@@ -13,9 +13,10 @@ from farelake.operators.cleaning import (
     is_valid,
     typed_rows,
 )
-from farelake.operators.copies import FIRST_DELIVERED
 from farelake.schema import PICKUP_TIME, TRIP_KEY
 
+_LOAD_ORDER = ("ref_month", "ingestion_timestamp", "source_file")
+
 
 def file_yield(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
     """What became of the rows of each file, to tell a faulty delivery from a needless one.
@@ -26,11 +27,11 @@ def file_yield(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> DataFr
     """
     valid, is_first = F.col("valid"), F.col("load_no") == 1
     key_if_valid = [F.when(valid, F.col(name)).alias(name) for name in TRIP_KEY]
-    in_delivery_order = Window.partitionBy("valid", *TRIP_KEY).orderBy(*FIRST_DELIVERED)
+    in_delivery_order = Window.partitionBy("valid", *TRIP_KEY).orderBy(*_LOAD_ORDER)
     loads = (
         typed_rows(raw)
         .withColumn("valid", is_valid(limits))
-        .groupBy("valid", *key_if_valid, *FIRST_DELIVERED)
+        .groupBy("valid", *key_if_valid, *_LOAD_ORDER)
         .agg(F.count("*").alias("copies"))
         .withColumn("load_no", F.row_number().over(in_delivery_order))
     )

@@ -1,4 +1,6 @@
-"""Taking a CSV line apart without a schema, for lines that may not fit one."""
+"""What a blank line and a field of a CSV line are, for the loader and the audits alike."""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from farelake.functions.columns import as_column
 # A comma and the field after it. Within quotes a backslash escapes the next character, and a
 # quote that is never closed runs to the end of the line.
 _FIELD = r'(?s),((?:"(?:[^"\\]++|\\.?)*+"?)*+[^,]*+)'
+_OUTER_QUOTES = r'(?s)^"|"(?!.)'
 
 
 def is_blank(text: Column | str) -> Column:
@@ -24,6 +27,21 @@ def split_fields(line: Column | str) -> Column:
 
 def unquote(field: Column) -> Column:
     """The value of a field from `split_fields`."""
-    inner = F.regexp_replace(field, r'^"|"\z', "")
+    inner = F.regexp_replace(field, _OUTER_QUOTES, "")
     unescaped = F.replace(inner, F.lit('\\"'), F.lit('"'))
     return F.when(field.startswith('"'), unescaped).otherwise(field)
+
+
+def field_values(line: Column | str) -> Column:
+    """The unquoted fields of a line."""
+    line = as_column(line)
+    unquoted = F.transform(split_fields(line), unquote)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", -1))
+
+
+def header_values(header: str) -> list[str]:
+    """`field_values` for a line that is at hand."""
+    return [
+        re.sub(_OUTER_QUOTES, "", field).replace('\\"', '"') if field.startswith('"') else field
+        for field in re.findall(_FIELD, f",{header}")
+    ]

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import fingerprint, quoted
-from farelake.schema import TRIP_KEY
+from farelake.operators.joins import Lookup
+from farelake.schema import PICKUP_TIME, TRIP_DETAILS, TRIP_KEY
 
-# The copy of a trip that was delivered first survives, whether silver is built at once or by month.
-FIRST_DELIVERED = ("ref_month", "ingestion_timestamp", "source_file")
+# Of a trip's copies that of the first delivery month and file name survives. The time of loading
+# plays no part, so that a lake ends up the same in whatever order its files were loaded.
+FIRST_DELIVERED = ("ref_month", "source_file")
 
 # The trip key without nulls. The pickup time leads, as sorting is fastest if the first key decides.
 _KEY = [*(name for name in TRIP_KEY if name != "vendor_id"), "_vendor"]
@@ -30,6 +32,22 @@ def drop_copies(rows: DataFrame, prefer: Order = FIRST_DELIVERED) -> DataFrame:
     return _first_copies(rows, prefer).drop("_vendor")
 
 
+def drop_copies_by_day(rows: DataFrame, busy_days: DataFrame | None = None) -> DataFrame:
+    """`drop_copies` with one shuffle that also gathers the trips by day, as writing them needs.
+
+    `busy_days` says into how many `slices` a `day` is cut, by a hash of the key. Unlike there, the
+    copies of a trip are all shuffled.
+    """
+    dated = rows.withColumn("_day", F.col(PICKUP_TIME).cast("date"))
+    if busy_days is None:
+        dated = dated.withColumn("_slices", F.lit(1))
+    else:
+        dated = Lookup(busy_days).attach(dated, ["_day"], {"day": "_day", "slices": "_slices"})
+    part = F.xxhash64("_day", F.pmod(fingerprint(*TRIP_KEY), F.coalesce("_slices", F.lit(1))))
+    gathered = dated.select(*map(quoted, rows.columns), part.alias("_part")).repartition("_part")
+    return _first_copies(gathered, FIRST_DELIVERED, "_part").drop("_vendor", "_part")
+
+
 def drop_copies_and_match(
     rows: DataFrame, stored: DataFrame, prefer: Order = FIRST_DELIVERED
 ) -> DataFrame:
@@ -55,7 +73,8 @@ def _keyed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_vendor", F.coalesce("vendor_id", F.lit(_NO_VENDOR)))
 
 
-def _first_copies(rows: DataFrame, prefer: Order) -> DataFrame:
-    tie_break = fingerprint(*(name for name in rows.columns if name not in TRIP_KEY))
-    number = F.row_number().over(Window.partitionBy(*_KEY).orderBy(*prefer, tie_break))
+def _first_copies(rows: DataFrame, prefer: Order, *gathered_by: str) -> DataFrame:
+    others = (name for name in rows.columns if name not in (*TRIP_KEY, *TRIP_DETAILS, *gathered_by))
+    order = (*prefer, fingerprint(*TRIP_DETAILS), fingerprint(*others))
+    number = F.row_number().over(Window.partitionBy(*_KEY, *gathered_by).orderBy(*order))
     return _keyed(rows).withColumn("_copy", number).filter("_copy = 1").drop("_copy")

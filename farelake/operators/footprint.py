@@ -1,12 +1,11 @@
 """Narrowing a large silver layer down to the trips that a delivery may repeat."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.times import month_of
 from farelake.operators.cleaning import raw_pickup_time, standardize_names
+from farelake.operators.joins import Lookup
 from farelake.schema import PICKUP_TIME
 
 MAX_BROADCAST_TIMES = 1_000_000
@@ -22,34 +21,27 @@ class Footprint:
     def __init__(self, raw: DataFrame, max_broadcast_times: int = MAX_BROADCAST_TIMES):
         times = standardize_names(raw).select(raw_pickup_time().alias(PICKUP_TIME))
         self._times = times.withColumn("pickup_date", F.col(PICKUP_TIME).cast("date"))
-        # Days are numbers here, since a wrong clock can lie beyond the dates that Python has.
-        counts = (
-            self._times.groupBy("pickup_date")
-            .count()
-            .select(F.unix_date("pickup_date"), month_of("pickup_date"), "count")
-            .collect()
-        )
-        days = [(day, month, rows) for day, month, rows in counts if day is not None]
-        self.months = sorted({month for _, month, _ in days})
-        self._days = {day for day, _, _ in days}
-        self._quiet_days = {day for day, _, rows in days if rows * len(days) <= max_broadcast_times}
+        # One row per day, so the calendar bounds what this window holds.
+        quietest_first = Window.partitionBy(F.isnull("pickup_date")).orderBy("count", "pickup_date")
+        is_busy = F.sum("count").over(quietest_first) > max_broadcast_times
+        days = self._times.dropna().groupBy("pickup_date").count()
+        self._days = Lookup(days.select("pickup_date", is_busy.alias("_is_busy")))
+        months = self._days.table.select(month_of("pickup_date")).distinct().collect()
+        self.months = sorted(month for (month,) in months)
 
     def narrow(self, silver: DataFrame) -> DataFrame:
         """The stored trips that can have a copy in the delivery. Other months are not read.
 
-        Days with many delivered rows are taken whole. Of the others only the trips with a
-        delivered pickup time are, and together they have at most `max_broadcast_times` of those.
+        Of the quietest days, which together have at most `max_broadcast_times` rows, only the trips
+        with a delivered pickup time are taken. The other days are taken whole.
         """
-        stored = silver.filter(F.col("pickup_month").isin(self.months) & _on(self._days))
-        quiet_times = self._times.filter(_on(self._quiet_days)).select(PICKUP_TIME).distinct()
-        marked = F.broadcast(quiet_times.withColumn("_is_delivered", F.lit(True)))
+        stored = silver.filter(F.col("pickup_month").isin(self.months))
+        quiet = self._days.attach(self._times, ["pickup_date"]).filter("NOT _is_busy")
+        times = quiet.select(PICKUP_TIME).distinct()
+        marked = F.broadcast(times.withColumn("_is_delivered", F.lit(True)))
         return (
-            stored.join(marked, PICKUP_TIME, "left")
-            .filter(F.col("_is_delivered") | _on(self._days - self._quiet_days))
-            .drop("_is_delivered")
+            self._days.attach(stored, ["pickup_date"])
+            .join(marked, PICKUP_TIME, "left")
+            .filter("_is_delivered OR _is_busy")
+            .drop("_is_delivered", "_is_busy")
         )
-
-
-def _on(days: Iterable[int]) -> Column:
-    literals = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
-    return F.expr(f"pickup_date IN ({literals})" if literals else "false")

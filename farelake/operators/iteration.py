@@ -4,9 +4,10 @@ from collections.abc import Callable
 from functools import wraps
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from farelake.session import side_session
 from farelake.sources.scratch import checkpoint, materialize
 
 LINKS_PER_TASK = 250_000
@@ -32,7 +33,7 @@ def iterative(algorithm: Algorithm) -> Algorithm:
     @wraps(algorithm)
     def run(links: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
         caller = links.sparkSession
-        session = _loop_session(caller)
+        session = side_session(caller, _LOOP_SETTINGS)
         size = Observation()
         inputs = [
             materialize(value, session) if isinstance(value, DataFrame) else value
@@ -44,14 +45,6 @@ def iterative(algorithm: Algorithm) -> Algorithm:
     return run
 
 
-def _loop_session(caller: SparkSession) -> SparkSession:
-    """A new session that also has the settings which the caller has made, as for its storage."""
-    session = caller.newSession()
-    for name, value in (caller.conf.getAll | _LOOP_SETTINGS).items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    return session
-
-
 def arranged_by(rows: DataFrame, key: str) -> DataFrame:
     """A checkpoint that later steps can join on `key` without shuffling or sorting it."""
     return checkpoint(rows.repartition(key).sortWithinPartitions(key))

@@ -13,15 +13,18 @@ from farelake.operators.cleaning import (
     valid_rows,
 )
 from farelake.operators.copies import drop_copies, new_trips
+from farelake.operators.declared import Declared, read_declared
 from farelake.operators.footprint import Footprint
 from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions, build_gold
-from farelake.sources.gold_tables import missing_tables
+from farelake.sources.gold_tables import GOLD_TABLES, missing_tables
 from farelake.sources.layers import (
+    UnfinishedTableError,
     Written,
     append_rows,
     cluster_by_day,
     delivered_months,
-    finish_stopped_rewrites,
+    is_finished,
+    prepare_for_change,
     read_raw,
     read_silver,
 )
@@ -57,9 +60,9 @@ def append_new_trips(
     adds no trip twice. A caller that has taken the `footprint` of `raw` can pass it on.
     """
     spark = raw.sparkSession
+    prepare_for_change(spark, silver_dir)
     valid = valid_rows(raw, limits)
     if Storage(spark).folders(silver_dir):
-        finish_stopped_rewrites(spark, silver_dir, "pickup_month")
         stored = (footprint or Footprint(raw)).narrow(read_silver(spark, silver_dir))
         trips = new_trips(valid, stored)
     else:
@@ -73,9 +76,11 @@ def backfill_month(
     silver_dir: str,
     month: str,
     limits: QualityLimits = DEFAULT_LIMITS,
+    declared: Declared = (),
 ) -> Written:
     """Add the trips of one delivery month to silver, whatever month they were picked up in."""
-    written = append_new_trips(read_raw(spark, raw_dir, month), silver_dir, limits)
+    raw = read_declared(read_raw(spark, raw_dir, month), declared)
+    written = append_new_trips(raw, silver_dir, limits)
     log.info("Delivery month %s added %d trips to %s", month, written.rows, silver_dir)
     return written
 
@@ -86,6 +91,7 @@ def backfill_months(
     silver_dir: str,
     months: Sequence[str] | None = None,
     limits: QualityLimits = DEFAULT_LIMITS,
+    declared: Declared = (),
 ) -> BackfillReport:
     """Add delivery months to silver one at a time and in order, as a monthly schedule would.
 
@@ -93,7 +99,7 @@ def backfill_months(
     """
     added = {}
     for month in sorted(delivered_months(spark, raw_dir) if months is None else months):
-        added[month] = backfill_month(spark, raw_dir, silver_dir, month, limits).rows
+        added[month] = backfill_month(spark, raw_dir, silver_dir, month, limits, declared).rows
     return BackfillReport(added)
 
 
@@ -105,23 +111,29 @@ def refresh_gold(
     month: str | None = None,
     limits: QualityLimits = DEFAULT_LIMITS,
     options: GoldOptions = DEFAULT_GOLD_OPTIONS,
+    declared: Declared = (),
 ) -> RefreshReport:
     """Add the new trips of raw, or of one delivery month, and rebuild the gold months they touch.
 
     After a stop between the two steps a rerun would find nothing new and leave gold behind. So the
     months that may change are noted in the gold folder first, and a rerun rebuilds those too.
     """
+    prepare_for_change(spark, silver_dir)
+    missing = missing_tables(spark, gold_dir)
+    if len(missing) < len(GOLD_TABLES) and not is_finished(spark, silver_dir):
+        raise UnfinishedTableError(f"{silver_dir} lacks the layer that gold was built from")
+
     storage = Storage(spark)
     note = f"{gold_dir}/_stale_months.json"
     left_stale = set(storage.read_json(note, default=[]))
 
-    raw = read_raw(spark, raw_dir, month)
+    raw = read_declared(read_raw(spark, raw_dir, month), declared)
     footprint = Footprint(raw)
     storage.write_json(note, sorted(left_stale.union(footprint.months)))
     added = append_new_trips(raw, silver_dir, limits, footprint)
 
     report = RefreshReport(added.rows, sorted(left_stale.union(added.partitions)))
-    if missing_tables(spark, gold_dir):
+    if missing:
         log.warning("%s lacks tables, so it is built in full", gold_dir)
         build_gold(spark, silver_dir, gold_dir, options=options)
     elif report.months:

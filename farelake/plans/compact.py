@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from farelake.schema import DROPOFF_TIME, PICKUP_TIME
 from farelake.sources.layers import (
-    finish_stopped_rewrites,
     partition_sizes,
+    prepare_for_change,
     read_whole_silver,
     rewrite_partitions,
 )
@@ -43,7 +43,7 @@ def compact_silver(
     of time, so a filter on the pickup skips the rest. A stopped compaction loses no trip, and the
     next job that changes silver finishes it.
     """
-    finish_stopped_rewrites(spark, silver_dir, "pickup_month")
+    prepare_for_change(spark, silver_dir)
     files_needed = F.ceil(F.col("byte_count") / target_file_bytes)
     fragmented = (
         partition_sizes(spark, silver_dir, "pickup_month")
@@ -53,9 +53,9 @@ def compact_silver(
     months = sorted(month.pickup_month for month in fragmented)
     if months:
         files = math.ceil(sum(month.byte_count for month in fragmented) / target_file_bytes)
-        trips = read_whole_silver(spark, silver_dir).filter(F.col("pickup_month").isin(months))
-        ordered = trips.repartitionByRange(files, *_TIME_ORDER).sortWithinPartitions(PICKUP_TIME)
-        rewrite_partitions(ordered, silver_dir, "pickup_month")
+        trips = read_whole_silver(spark, silver_dir, months).repartitionByRange(files, *_TIME_ORDER)
+        ordered = trips.sortWithinPartitions("pickup_month", PICKUP_TIME)
+        rewrite_partitions(ordered, silver_dir, "pickup_month", maxRecordsPerFile=0)
 
     report = CompactionReport(months, sum(month.file_count for month in fragmented))
     log.info("Compacted %s: %s", silver_dir, report)

@@ -11,14 +11,8 @@ from farelake.analytics import indicators
 from farelake.functions.grid import REGION_PRECISION
 from farelake.session import run_concurrently, run_side_by_side
 from farelake.sources.csv_files import write_csv_folder
-from farelake.sources.gold_tables import GOLD_TABLES, GoldTable
-from farelake.sources.layers import (
-    UnfinishedTableError,
-    is_finished,
-    read_silver,
-    replace_partitions,
-    replace_table,
-)
+from farelake.sources.gold_tables import GOLD_TABLES, MONTH_FOLDER, GoldTable, can_replace_months
+from farelake.sources.layers import read_finished_silver, replace_partitions, replace_table
 from farelake.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -88,19 +82,21 @@ def build_gold(
     """Publish the seven indicator tables, each as Parquet and as one ordered CSV file.
 
     With `months`, only those months of silver are read and only they are replaced in gold. Every
-    indicator is monthly, so that gives the same tables as a full rebuild.
+    indicator is monthly, so that gives the same tables as a full rebuild. If gold lacks a table or
+    is laid out otherwise, it is built in full all the same.
     """
-    if not is_finished(spark, silver_dir):
-        raise UnfinishedTableError(f"{silver_dir} holds no finished silver layer; build it first")
-    trips = read_silver(spark, silver_dir)
+    trips = read_finished_silver(spark, silver_dir)
+    if months is not None and not can_replace_months(spark, gold_dir):
+        log.warning("%s holds no whole layer by month, so it is built in full", gold_dir)
+        months = None
     if months is not None:
         trips = trips.filter(F.col("pickup_month").isin(list(months)))
 
     def publish(table: GoldTable, rows: DataFrame) -> None:
         if months is None:
-            replace_table(rows, table.folder(gold_dir), "pickup_month")
+            replace_table(table.arranged(rows), table.folder(gold_dir), MONTH_FOLDER)
         else:
-            replace_partitions(rows, table.folder(gold_dir), "pickup_month", even_if_empty=months)
+            replace_partitions(table.arranged(rows), table.folder(gold_dir), MONTH_FOLDER, months)
         write_csv_folder(table.read(spark, gold_dir), table.order(), table.csv_folder(gold_dir))
 
     def run_pass(make_tables: Callable[[DataFrame, GoldOptions], dict[str, DataFrame]]) -> None:

@@ -8,8 +8,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from farelake.schema import RAW_SCHEMA
+from farelake.session import run_side_by_side
 from farelake.sources.landing import delivery_by_month, read_delivery
-from farelake.sources.layers import count_by, replace_partitions
+from farelake.sources.layers import count_by, prepare_for_change, replace_partitions
+from farelake.sources.reach import delivery_reach
 from farelake.sources.storage import base_name
 
 log = logging.getLogger(__name__)
@@ -31,7 +33,7 @@ def ingest_delivery(
     Values stay text, so a month whose types drift cannot make the layer unreadable. Every month
     that a file name states is replaced by all delivered files of that month, even if they hold no
     rows; other months are not touched. Each file is read once. With `months`, only the files of
-    those months are loaded.
+    those months are loaded. The pickup months that they feed are noted for later jobs.
     """
     delivery = delivery_by_month(spark, landing_dir)
     months = sorted(set(months or delivery))
@@ -39,10 +41,13 @@ def ingest_delivery(
     if undelivered:
         raise FileNotFoundError(f"No file of {', '.join(undelivered)} in {landing_dir}")
     paths = [file.path for month in months for file in delivery[month]]
+    prepare_for_change(spark, raw_dir)
     replace_partitions(read_delivery(spark, paths), raw_dir, "ref_month", even_if_empty=months)
 
-    layer = spark.read.schema(RAW_SCHEMA).parquet(raw_dir)
-    counts = count_by(layer.filter(F.col("ref_month").isin(months)), "source_file")
+    loaded = spark.read.schema(RAW_SCHEMA).parquet(raw_dir).filter(F.col("ref_month").isin(months))
+    counts, _ = run_side_by_side(
+        spark, lambda: count_by(loaded, "source_file"), lambda: delivery_reach(spark, raw_dir)
+    )
     report = IngestReport(months, {name: counts.get(name, 0) for name in map(base_name, paths)})
     for name, rows in report.rows_per_file.items():
         log.info("Loaded %d rows from %s", rows, name)

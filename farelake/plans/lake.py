@@ -9,11 +9,13 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
+from farelake.operators.declared import Declared
 from farelake.plans.export import export_gold
 from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions, build_gold
 from farelake.plans.ingest import ingest_delivery
 from farelake.plans.silver import build_silver
-from farelake.sources.landing import list_delivery
+from farelake.plans.sync import record_as_synced
+from farelake.plans.update import input_versions, layer_folders, loaded_inputs
 from farelake.sources.ledger import version_of
 from farelake.sources.storage import Storage
 
@@ -35,16 +37,26 @@ def run_lake(
     export_dir: str,
     limits: QualityLimits = DEFAULT_LIMITS,
     options: GoldOptions = DEFAULT_GOLD_OPTIONS,
+    declared: Declared = (),
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> dict[str, dict]:
     """Build `raw`, `silver` and `gold` below the lake folder, then export for the dashboard.
 
     Returns the report of each stage. If the last run stopped early, and neither the delivered
-    files nor the settings have changed since, the stages that it finished are not repeated.
+    files nor the settings have changed since, the stages that it finished are not repeated. An
+    update after a finished run finds nothing to do.
     """
-    fingerprint = version_of(list_delivery(spark, landing_dir), export_dir, limits, options)
-    stages = lake_stages(spark, landing_dir, lake_dir, export_dir, limits, options)
-    return run_stages(spark, stages, lake_dir, fingerprint, retry_delay_seconds)
+    versions = input_versions(spark, landing_dir, limits, declared)
+    fingerprint = version_of(versions, landing_dir, export_dir, options)
+    stages = lake_stages(spark, landing_dir, lake_dir, export_dir, limits, options, declared)
+    _, silver_dir, gold_dir = layer_folders(lake_dir)
+
+    ledger = loaded_inputs(spark, lake_dir)
+    ledger.clear()
+    reports = run_stages(spark, stages, lake_dir, fingerprint, retry_delay_seconds)
+    record_as_synced(spark, silver_dir, gold_dir, options)
+    ledger.record(versions)
+    return reports
 
 
 def lake_stages(
@@ -54,12 +66,13 @@ def lake_stages(
     export_dir: str,
     limits: QualityLimits = DEFAULT_LIMITS,
     options: GoldOptions = DEFAULT_GOLD_OPTIONS,
+    declared: Declared = (),
 ) -> dict[str, Stage]:
     """The four stages in order. Each replaces its own output, so each is safe to repeat."""
-    raw_dir, silver_dir, gold_dir = (f"{lake_dir}/{layer}" for layer in ("raw", "silver", "gold"))
+    raw_dir, silver_dir, gold_dir = layer_folders(lake_dir)
     return {
         "raw": lambda: ingest_delivery(spark, landing_dir, raw_dir),
-        "silver": lambda: build_silver(spark, raw_dir, silver_dir, limits),
+        "silver": lambda: build_silver(spark, raw_dir, silver_dir, limits, declared),
         "gold": lambda: build_gold(spark, silver_dir, gold_dir, options=options),
         "export": lambda: export_gold(spark, gold_dir, export_dir),
     }

@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,15 @@ from farelake.operators.cleaning import (
     derive_attributes,
     valid_rows,
 )
-from farelake.operators.copies import drop_copies_and_match
+from farelake.operators.copies import FIRST_DELIVERED, drop_copies_and_match
+from farelake.operators.declared import Declared, read_declared
 from farelake.operators.footprint import Footprint
 from farelake.operators.joins import null_safe_join
 from farelake.schema import TRIP_KEY
 from farelake.sources.layers import (
     append_rows,
     cluster_by_day,
-    count_by,
-    finish_stopped_rewrites,
+    prepare_for_change,
     read_raw,
     read_whole_silver,
     replace_table,
@@ -43,25 +44,32 @@ class MergeReport:
 
 
 def find_changes(
-    raw: DataFrame, stored: DataFrame, limits: QualityLimits = DEFAULT_LIMITS
+    raw: DataFrame,
+    stored: DataFrame,
+    limits: QualityLimits = DEFAULT_LIMITS,
+    winner: Literal["latest_load", "first_delivered"] = "latest_load",
 ) -> DataFrame:
     """The trips of `raw` that change the stored ones, with `merge_action` inserted or updated.
 
-    Of a key's valid rows the latest load wins, then the lowest payment type. It replaces a stored
-    trip only if it was loaded strictly later, and takes over that trip's id if it has one.
+    Of a key's valid rows the latest load wins, then the lowest payment type; or else the row that a
+    rebuild would keep. It replaces a stored trip only if it was loaded strictly later, or delivered
+    strictly earlier, and takes over that trip's id if it has one.
     """
-    latest = (F.desc("ingestion_timestamp"), F.asc_nulls_last("payment_type"))
+    if winner == "latest_load":
+        prefer = (F.desc("ingestion_timestamp"), F.asc_nulls_last("payment_type"))
+        standing = F.struct("ingestion_timestamp")
+        wins = standing > F.col("_standing")
+    else:
+        prefer, standing = FIRST_DELIVERED, F.struct(*FIRST_DELIVERED)
+        wins = standing < F.col("_standing")
     incoming = valid_rows(raw, limits)
     inherited = {"trip_id"}.intersection(stored.columns).difference(incoming.columns)
-    known = stored.select(*TRIP_KEY, *inherited, F.col("ingestion_timestamp").alias("_stored_at"))
-    action = F.when(F.isnull("_stored_at"), "inserted").when(
-        F.col("ingestion_timestamp") > F.col("_stored_at"), "updated"
-    )
+    known = stored.select(*TRIP_KEY, *inherited, standing.alias("_standing"))
     return (
-        derive_attributes(drop_copies_and_match(incoming, known, prefer=latest))
-        .withColumn("merge_action", action)
+        derive_attributes(drop_copies_and_match(incoming, known, prefer))
+        .withColumn("merge_action", F.when(F.isnull("_standing"), "inserted").when(wins, "updated"))
         .filter(F.isnotnull("merge_action"))
-        .drop("_stored_at")
+        .drop("_standing")
     )
 
 
@@ -72,35 +80,49 @@ def merge_into_silver(
     changes_dir: str,
     month: str | None = None,
     limits: QualityLimits = DEFAULT_LIMITS,
+    declared: Declared = (),
 ) -> MergeReport:
     """Upsert the valid trips of raw, or of one delivery month, into silver by trip key.
 
     The inserted and updated trips are logged in `changes_dir`. Nothing is deleted, months without
     changes are not touched, and a merge that was stopped at any point can simply be run again.
     """
-    finish_stopped_rewrites(spark, silver_dir, "pickup_month")
-    raw, stored = read_raw(spark, raw_dir, month), read_whole_silver(spark, silver_dir)
-    found = find_changes(raw, Footprint(raw).narrow(stored), limits)
+    prepare_for_change(spark, silver_dir)
+    raw = read_declared(read_raw(spark, raw_dir, month), declared)
+    found = find_changes(raw, stored_counterparts(raw, silver_dir), limits)
     replace_table(cluster_by_day(found), changes_dir, "merge_action")
+    report = apply_changes(spark.read.schema(found.schema).parquet(changes_dir), silver_dir)
+    log.info("Merged into %s: %s", silver_dir, report)
+    return report
+
+
+def stored_counterparts(raw: DataFrame, silver_dir: str) -> DataFrame:
+    """The stored trips that the raw rows may repeat. Only their pickup months are opened."""
+    footprint = Footprint(raw)
+    return footprint.narrow(read_whole_silver(raw.sparkSession, silver_dir, footprint.months))
 
-    changes = spark.read.schema(found.schema).parquet(changes_dir)
-    updates, inserts = (
-        changes.filter(F.col("merge_action") == action).drop("merge_action")
-        for action in ("updated", "inserted")
+
+def apply_changes(changes: DataFrame, silver_dir: str) -> MergeReport:
+    """Write a stored result of `find_changes` into silver, each month at most once."""
+    counts = changes.groupBy("merge_action", "pickup_month").count().collect()
+    updated, inserted = (
+        {month: trips for action, month, trips in counts if action == wanted}
+        for wanted in ("updated", "inserted")
     )
-    updates_per_month = count_by(updates, "pickup_month")
-    rewritten, updated = list(updates_per_month), sum(updates_per_month.values())
+    rewritten, appended = sorted(updated), sorted(inserted.keys() - updated.keys())
+
+    def changed_in(months: list[str]) -> DataFrame:
+        return changes.filter(F.col("pickup_month").isin(months)).drop("merge_action")
+
     if rewritten:
-        touched = stored.filter(F.col("pickup_month").isin(rewritten))
-        kept = _without(touched, updates.select(*TRIP_KEY), updated)
-        merged = kept.unionByName(updates, allowMissingColumns=True)
+        stored = read_whole_silver(changes.sparkSession, silver_dir, rewritten)
+        replaced = changes.filter("merge_action = 'updated'").select(*TRIP_KEY)
+        kept = _without(stored, replaced, sum(updated.values()))
+        merged = kept.unionByName(changed_in(rewritten), allowMissingColumns=True)
         rewrite_partitions(merged, silver_dir, "pickup_month")
-    inserted = append_rows(inserts, silver_dir, "pickup_month")
-
-    appended = [name for name in inserted.partitions if name not in rewritten]
-    report = MergeReport(inserted.rows, updated, rewritten, appended)
-    log.info("Merged into %s: %s", silver_dir, report)
-    return report
+    if appended:
+        append_rows(changed_in(appended), silver_dir, "pickup_month")
+    return MergeReport(sum(inserted.values()), sum(updated.values()), rewritten, appended)
 
 
 def _without(trips: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:

@@ -1,22 +1,26 @@
 """Restating some months of the silver layer from raw, leaving the others alone."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.functions.times import month_of
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits, clean_trips, raw_pickup_time
+from farelake.operators.declared import Declared, read_declared
+from farelake.plans.silver import clean_trips_by_day
 from farelake.session import run_side_by_side
 from farelake.sources.layers import (
     cluster_by_day,
-    delivered_months,
-    finish_stopped_rewrites,
+    prepare_for_change,
     read_raw,
-    replace_partitions,
+    read_raw_months,
     replace_table,
+    rewrite_partitions,
 )
+from farelake.sources.reach import delivery_reach, reach_of
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +34,32 @@ class RestateReport:
     stray_trips: int
 
 
+class Deliveries:
+    """The raw layer, for jobs that want the rows of some pickup months and no other deliveries."""
+
+    def __init__(self, spark: SparkSession, raw_dir: str, declared: Declared = ()):
+        self._spark, self._raw_dir, self._declared = spark, raw_dir, declared
+        self._partitions = delivery_reach(spark, raw_dir)
+        self.reach = self._partitions or reach_of(read_raw(spark, raw_dir))
+
+    def picked_up_in(self, months: Iterable[str], among: Iterable[str]) -> DataFrame:
+        """The rows of some pickup months, from those delivery months `among` that have any."""
+        months = set(months)
+        feeding = [name for name in among if months.intersection(self.reach.get(name, ()))]
+        if self._partitions:
+            raw = read_raw_months(self._spark, self._raw_dir, feeding)
+        else:
+            raw = read_raw(self._spark, self._raw_dir).filter(F.col("ref_month").isin(feeding))
+        wanted = raw.filter(month_of(raw_pickup_time()).isin(sorted(months)))
+        return read_declared(wanted, self._declared)
+
+    def restate(self, months: Sequence[str], silver_dir: str, limits: QualityLimits) -> int:
+        """Replace months of silver by their trips in all deliveries, and return how many."""
+        rows = sum(fed.get(month, 0) for fed in self.reach.values() for month in months)
+        trips = clean_trips_by_day(self.picked_up_in(months, self.reach), rows, limits)
+        return rewrite_partitions(trips, silver_dir, "pickup_month", even_if_empty=months).rows
+
+
 def restate_months(
     spark: SparkSession,
     raw_dir: str,
@@ -37,26 +67,24 @@ def restate_months(
     stray_dir: str,
     months: Sequence[str] | None = None,
     limits: QualityLimits = DEFAULT_LIMITS,
+    declared: Declared = (),
 ) -> RestateReport:
     """Replace `months` of silver, by default all delivered ones, by their trips in the raw layer.
 
-    Every delivery holds a few pickups of other months, from late rows and wrong clocks. Writing
-    those too would replace a whole stored month by a handful of trips, so they go to `stray_dir`.
+    Only the deliveries that have rows for these months are read. Those delivered for them also hold
+    a few pickups of months that were never delivered, from late rows and wrong clocks. Writing
+    these would replace a whole stored month by a handful of trips, so they go to `stray_dir`.
     """
-    finish_stopped_rewrites(spark, silver_dir, "pickup_month")
-    raw = read_raw(spark, raw_dir)
-    months = sorted(delivered_months(spark, raw_dir) if months is None else months)
-    is_restated = month_of(raw_pickup_time()).isin(months)
-    inside, outside = (
-        cluster_by_day(clean_trips(raw.filter(chosen), limits))
-        for chosen in (is_restated, ~is_restated)
-    )
-
-    restated, strays = run_side_by_side(
+    prepare_for_change(spark, silver_dir)
+    deliveries = Deliveries(spark, raw_dir, declared)
+    months = sorted(set(deliveries.reach if months is None else months))
+    undelivered = set().union(*deliveries.reach.values()).difference(deliveries.reach, months)
+    strays = cluster_by_day(clean_trips(deliveries.picked_up_in(undelivered, months), limits))
+    restated, set_aside = run_side_by_side(
         spark,
-        lambda: replace_partitions(inside, silver_dir, "pickup_month", even_if_empty=months),
-        lambda: replace_table(outside, stray_dir, "pickup_month"),
+        lambda: deliveries.restate(months, silver_dir, limits),
+        lambda: replace_table(strays, stray_dir, "pickup_month").rows,
     )
-    report = RestateReport(months, restated.rows, strays.rows)
+    report = RestateReport(months, restated, set_aside)
     log.info("Restated %s: %s", silver_dir, report)
     return report

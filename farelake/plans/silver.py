@@ -3,14 +3,26 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits, clean_trips
-from farelake.session import run_side_by_side
-from farelake.sources.layers import cluster_by_day, read_raw, replace_table
+from farelake.operators.cleaning import (
+    DEFAULT_LIMITS,
+    QualityLimits,
+    derive_attributes,
+    raw_pickup_time,
+    valid_rows,
+)
+from farelake.operators.copies import drop_copies, drop_copies_by_day
+from farelake.operators.declared import Declared, read_declared
+from farelake.operators.joins import MAX_HOT_KEYS, hot_keys_of
+from farelake.schema import PICKUP_TIME
+from farelake.sources.layers import read_raw, rebuilding, replace_table
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -23,17 +35,47 @@ class SilverReport:
 
 
 def build_silver(
-    spark: SparkSession, raw_dir: str, silver_dir: str, limits: QualityLimits = DEFAULT_LIMITS
+    spark: SparkSession,
+    raw_dir: str,
+    silver_dir: str,
+    limits: QualityLimits = DEFAULT_LIMITS,
+    declared: Declared = (),
 ) -> SilverReport:
     """Rebuild the whole silver layer from the raw layer, partitioned by pickup month.
 
     The cleaning runs once: the write counts the kept rows, and Parquet metadata has the others.
+    If the rebuild stops, no other job changes or publishes the layer until one has finished.
     """
-    raw = read_raw(spark, raw_dir)
-    trips = cluster_by_day(clean_trips(raw, limits))
-    read, kept = run_side_by_side(
-        spark, raw.count, lambda: replace_table(trips, silver_dir, "pickup_month").rows
-    )
+    raw = read_declared(read_raw(spark, raw_dir), declared)
+    read = raw.count()
+    trips = clean_trips_by_day(raw, read, limits)
+    with rebuilding(spark, silver_dir):
+        kept = replace_table(trips, silver_dir, "pickup_month").rows
     report = SilverReport(read, kept, read - kept, (read - kept) / read if read else None)
     log.info("Built %s: %s", silver_dir, report)
     return report
+
+
+def clean_trips_by_day(
+    raw: DataFrame,
+    row_count: int,
+    limits: QualityLimits = DEFAULT_LIMITS,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """The rows of `clean_trips`, deduplicated and gathered for writing by one and the same shuffle.
+
+    If the rows are more than one task should get, samples of their pickup times show where they
+    crowd. Busy days are cut into slices, and the rows of a stuck meter lose their copies first.
+    """
+    valid, busy_days = valid_rows(raw, limits), None
+    if row_count > rows_per_task:
+        clock = F.coalesce(F.col(PICKUP_TIME).cast("string"), F.lit(""))
+        pickups = raw.select(clock.alias("clock"), raw_pickup_time().cast("date").alias("day"))
+        slices = F.ceil(F.col("key_rows") / rows_per_task)
+        busy_days = hot_keys_of(pickups, ["day"], rows_per_task).withColumn("slices", slices)
+
+        crowded = hot_keys_of(pickups, ["clock"], rows_per_task).orderBy(F.desc("key_rows"))
+        if stuck := [row.clock for row in crowded.take(MAX_HOT_KEYS)]:
+            thinned = drop_copies(valid_rows(raw.filter(clock.isin(stuck)), limits))
+            valid = valid_rows(raw.filter(~clock.isin(stuck)), limits).unionByName(thinned)
+    return derive_attributes(drop_copies_by_day(valid, busy_days))

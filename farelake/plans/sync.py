@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions, build_gold
 from farelake.sources.gold_tables import missing_tables
-from farelake.sources.layers import finish_stopped_rewrites, partition_versions
+from farelake.sources.layers import partition_versions, prepare_for_change
 from farelake.sources.ledger import Ledger, version_of
 
 log = logging.getLogger(__name__)
@@ -30,11 +30,8 @@ def sync_gold(
     so trips that a stream adds meanwhile are noticed next time. Everything is rebuilt the first
     time, after a change of the options and if a table is missing.
     """
-    finish_stopped_rewrites(spark, silver_dir, "pickup_month")
-    files = partition_versions(spark, silver_dir, "pickup_month")
-    versions = {month: version_of(version, options) for month, version in files.items()}
-
-    ledger = Ledger(spark, f"{gold_dir}/_synced.json")
+    prepare_for_change(spark, silver_dir)
+    ledger, versions = _synced_months(spark, gold_dir), _versions(spark, silver_dir, options)
     if missing_tables(spark, gold_dir):
         ledger.clear()
     in_full, rows = ledger.is_blank, 0
@@ -46,3 +43,19 @@ def sync_gold(
     report = SyncReport(months, rows)
     log.info("Synced %s: %s", gold_dir, report)
     return report
+
+
+def record_as_synced(
+    spark: SparkSession, silver_dir: str, gold_dir: str, options: GoldOptions
+) -> None:
+    """Note that all of gold was just built from silver, so that the next sync doesn't repeat it."""
+    _synced_months(spark, gold_dir).record(_versions(spark, silver_dir, options))
+
+
+def _synced_months(spark: SparkSession, gold_dir: str) -> Ledger:
+    return Ledger(spark, f"{gold_dir}/_synced.json")
+
+
+def _versions(spark: SparkSession, silver_dir: str, options: GoldOptions) -> dict[str, str]:
+    files = partition_versions(spark, silver_dir, "pickup_month")
+    return {month: version_of(version, options) for month, version in files.items()}

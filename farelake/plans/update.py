@@ -3,32 +3,68 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
-from farelake.plans.append import append_new_trips
+from farelake.functions.file_names import delivery_month_of
+from farelake.functions.times import month_of
+from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits, raw_pickup_time
+from farelake.operators.declared import Declared, read_declared
 from farelake.plans.export import export_gold
 from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions
-from farelake.plans.ingest import ingest_delivery
+from farelake.plans.merge import apply_changes, find_changes, stored_counterparts
+from farelake.plans.restate import Deliveries
 from farelake.plans.silver import build_silver
 from farelake.plans.sync import sync_gold
-from farelake.sources.landing import delivery_by_month
-from farelake.sources.layers import finish_stopped_rewrites, is_finished, read_raw
+from farelake.sources.landing import list_delivery, read_delivery
+from farelake.sources.layers import (
+    append_rows,
+    cluster_by_day,
+    finish_stopped_rewrites,
+    is_finished,
+    read_raw_months,
+    rewrite_partitions,
+)
 from farelake.sources.ledger import Ledger, version_of
+from farelake.sources.reach import reach_of
+from farelake.sources.scratch import materialize
+from farelake.sources.storage import Storage, base_name
 
 log = logging.getLogger(__name__)
 
+# The ledger's entry for the settings that silver was cleaned with. No file to load has this name.
+_RULES = "rules"
+
 
 @dataclass(frozen=True)
 class UpdateReport:
-    """The delivery months that were loaded, the trips they added, and the gold months rebuilt."""
+    """The files loaded, the months restated, the trips added to others, and gold's new months."""
 
-    loaded_months: list[str]
+    loaded_files: list[str]
+    restated_months: list[str]
     trips_added: int
     rebuilt_months: list[str]
 
 
+def layer_folders(lake_dir: str) -> list[str]:
+    """The folders of raw, silver and gold."""
+    return [f"{lake_dir}/{layer}" for layer in ("raw", "silver", "gold")]
+
+
+def loaded_inputs(spark: SparkSession, lake_dir: str) -> Ledger:
+    """The record of the `input_versions` that raw and silver reflect."""
+    return Ledger(spark, f"{lake_dir}/_loaded.json")
+
+
+def input_versions(
+    spark: SparkSession, landing_dir: str, limits: QualityLimits, declared: Declared
+) -> dict[str, str]:
+    """A version for each file to load, from its size and time, and one for the cleaning rules."""
+    files = list_delivery(spark, landing_dir)
+    versions = {base_name(file.path): version_of(file.size, file.modified) for file in files}
+    return versions | {_RULES: version_of(limits, *declared)}
+
+
 def update_lake(
     spark: SparkSession,
     landing_dir: str,
@@ -36,41 +72,68 @@ def update_lake(
     export_dir: str,
     limits: QualityLimits = DEFAULT_LIMITS,
     options: GoldOptions = DEFAULT_GOLD_OPTIONS,
+    declared: Declared = (),
 ) -> UpdateReport:
     """Take the new and changed files of the landing folder through all layers to the dashboard.
 
-    Only their delivery months are loaded, only trips that silver lacks are added, and only the
-    gold months that those touch are rebuilt. The work thus follows the size of the delivery, not
-    that of the lake. A stopped update can simply be run again.
-
-    A loaded month of raw is replaced, so keep a month's files in the landing folder for as long as
-    more may follow. Stored trips are never changed or taken out. For corrected files merge or
-    restate silver; the next update carries that on to the dashboard.
+    The export equals that of a full run over the latest version of every file ever loaded; a file
+    that has left the folder keeps its rows. The trips of a new file are merged into silver. A
+    changed file replaces its raw rows, and the months that the old ones fed are restated. Changed
+    limits or declared columns rebuild silver. A stopped update can simply be run again.
     """
-    raw_dir, silver_dir, gold_dir = (f"{lake_dir}/{layer}" for layer in ("raw", "silver", "gold"))
-    delivery = delivery_by_month(spark, landing_dir)
-    versions = {month: version_of(files) for month, files in delivery.items()}
+    raw_dir, silver_dir, gold_dir = layer_folders(lake_dir)
+    versions = input_versions(spark, landing_dir, limits, declared)
+    note = f"{lake_dir}/_stale_months.json"
+    for layer in (raw_dir, silver_dir):
+        finish_stopped_rewrites(spark, layer)
 
-    with Ledger(spark, f"{lake_dir}/_loaded.json").advancing_to(versions) as changed:
-        months = [month for month in changed if month in delivery]
-        if months:
-            ingest_delivery(spark, landing_dir, raw_dir, months)
-        added = _add_to_silver(spark, raw_dir, silver_dir, months, limits)
+    with loaded_inputs(spark, lake_dir).advancing_to(versions) as changed:
+        names = [name for name in changed if name in versions and name != _RULES]
+        stale, added = _unload(spark, names, raw_dir, note), 0
+        if names:
+            paths = [f"{landing_dir}/{name}" for name in names]
+            append_rows(read_delivery(spark, paths), raw_dir, "ref_month")
+        if _RULES in changed or not is_finished(spark, silver_dir):
+            stale, added = [], build_silver(spark, raw_dir, silver_dir, limits, declared).rows_kept
+        else:
+            if stale:
+                Deliveries(spark, raw_dir, declared).restate(stale, silver_dir, limits)
+            if names:
+                loaded = read_declared(_rows_of_files(spark, names, raw_dir), declared)
+                added = _merge_outside(stale, loaded, silver_dir, limits)
+        Storage(spark).write_json(note, [])
 
-    report = UpdateReport(months, added, sync_gold(spark, silver_dir, gold_dir, options).months)
+    synced = sync_gold(spark, silver_dir, gold_dir, options)
+    report = UpdateReport(names, stale, added, synced.months)
     export_gold(spark, gold_dir, export_dir)
     log.info("Updated %s: %s", lake_dir, report)
     return report
 
 
-def _add_to_silver(
-    spark: SparkSession, raw_dir: str, silver_dir: str, months: list[str], limits: QualityLimits
+def _rows_of_files(spark: SparkSession, names: list[str], raw_dir: str) -> DataFrame:
+    months = read_raw_months(spark, raw_dir, map(delivery_month_of, names))
+    return months.filter(F.col("source_file").isin(names))
+
+
+def _unload(spark: SparkSession, names: list[str], raw_dir: str, note: str) -> list[str]:
+    """Take earlier rows of these files out of raw, and return the months that silver must restate.
+
+    Those are put in the `note` first, since after a stop no row would be left to tell of them.
+    """
+    storage = Storage(spark)
+    reach = reach_of(_rows_of_files(spark, names, raw_dir))
+    stale = sorted(set(storage.read_json(note, default=[])).union(*reach.values()))
+    if reach:
+        storage.write_json(note, stale)
+        others = read_raw_months(spark, raw_dir, reach).filter(~F.col("source_file").isin(names))
+        rewrite_partitions(others, raw_dir, "ref_month", even_if_empty=reach)
+    return stale
+
+
+def _merge_outside(
+    months: list[str], raw: DataFrame, silver_dir: str, limits: QualityLimits
 ) -> int:
-    finish_stopped_rewrites(spark, silver_dir, "pickup_month")
-    if not is_finished(spark, silver_dir):
-        log.info("%s holds no finished layer, so it is built from all of raw", silver_dir)
-        return build_silver(spark, raw_dir, silver_dir, limits).rows_kept
-    if not months:
-        return 0
-    loaded = read_raw(spark, raw_dir).filter(F.col("ref_month").isin(months))
-    return append_new_trips(loaded, silver_dir, limits).rows
+    """Merge the trips of all other months as a rebuild would keep them, and count the new ones."""
+    raw = raw.filter(~month_of(raw_pickup_time()).isin(months))
+    changes = find_changes(raw, stored_counterparts(raw, silver_dir), limits, "first_delivered")
+    return apply_changes(materialize(cluster_by_day(changes)), silver_dir).inserted

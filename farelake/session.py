@@ -31,6 +31,14 @@ def build_session(
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 
+def side_session(caller: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the caller's settings, as for its storage, and with some of its own."""
+    session = caller.newSession()
+    for name, value in (caller.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change SQL settings of the session until the block ends."""

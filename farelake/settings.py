@@ -1,4 +1,4 @@
-"""Quality limits and gold options from a TOML file. Whatever the file leaves out keeps its default.
+"""Quality limits, gold options and further columns from a TOML file; the rest keeps its default.
 
     [limits]
     passengers = [1, 8]
@@ -6,6 +6,9 @@
     [gold]
     grid_precision = 3
     weekday_names = { 1 = "Sunday", 2 = "Monday" }
+
+    [columns]
+    airfield_fee = { type = "double", aliases = ["airport_fee"] }
 """
 
 import tomllib
@@ -13,28 +16,31 @@ from dataclasses import dataclass, fields
 from typing import Any
 
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
+from farelake.operators.declared import Declared, DeclaredColumn
 from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The arguments `limits` and `options` of the jobs."""
+    """The arguments `limits`, `options` and `declared` of the jobs."""
 
     limits: QualityLimits = DEFAULT_LIMITS
     options: GoldOptions = DEFAULT_GOLD_OPTIONS
+    declared: Declared = ()
 
 
 def load_settings(path: str) -> Settings:
     """Read a local settings file. A misspelt name is an error, so that it cannot go unnoticed."""
     with open(path, "rb") as file:
         sections = tomllib.load(file)
-    _reject_unknown(sections, {"limits", "gold"})
+    _reject_unknown(sections, {"limits", "gold", "columns"})
     limits, gold = sections.get("limits", {}), sections.get("gold", {})
     _reject_unknown(limits, {field.name for field in fields(QualityLimits)})
     _reject_unknown(gold, {field.name for field in fields(GoldOptions)})
     return Settings(
         QualityLimits(**{name: _limit(name, value) for name, value in limits.items()}),
         GoldOptions(**{name: _with_numeric_codes(value) for name, value in gold.items()}),
+        tuple(_declared_column(*entry) for entry in sections.get("columns", {}).items()),
     )
 
 
@@ -51,6 +57,14 @@ def _limit(name: str, value: Any) -> tuple[float, float]:
     raise ValueError(f"The limit {name} must be [least, most], not {value!r}")
 
 
+def _declared_column(name: str, value: Any) -> DeclaredColumn:
+    match value:
+        case {"type": str() as kind} if isinstance(value.get("aliases", []), list):
+            _reject_unknown(value, {"type", "aliases"})
+            return DeclaredColumn(name, kind, tuple(value.get("aliases", ())))
+    raise ValueError(f"The column {name} needs a type, and may have a list of aliases")
+
+
 def _with_numeric_codes(value: Any) -> Any:
     """TOML keys are always text, while labels are looked up by number."""
     return {int(code): label for code, label in value.items()} if isinstance(value, dict) else value

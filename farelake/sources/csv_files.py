@@ -7,14 +7,23 @@ the grid, never for trips.
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farelake.sources.storage import Storage
 
+# Spark would write ten million and more with an exponent.
+_PLAIN_DECIMAL = "0.0" + "#" * 16
+
 
 def write_csv_folder(table: DataFrame, order: Sequence[Column], folder: str) -> None:
-    """Replace `folder` by one ordered part file with a header."""
+    """Replace `folder` by one ordered part file with a header, and numbers as plain decimals."""
+    decimals = {
+        name: F.call_function("format_number", F.col(name), F.lit(_PLAIN_DECIMAL))
+        for name, kind in table.dtypes
+        if kind == "double"
+    }
     ordered = table.coalesce(1).sortWithinPartitions(*order)
-    ordered.write.csv(folder, mode="overwrite", header=True)
+    ordered.withColumns(decimals).write.csv(folder, mode="overwrite", header=True)
 
 
 def write_csv_file(table: DataFrame, order: Sequence[Column], folder: str, name: str) -> str:

@@ -6,11 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.sources.layers import is_finished
+from farelake.sources.storage import Storage, base_name
+
+# Folders are named by a copy of `pickup_month`, since Spark leaves that column out of the files.
+MONTH_FOLDER = "month"
 
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A gold table: Parquet by pickup month in `<name>`, and an ordered copy in `<name>_csv`."""
+    """A gold table: Parquet by month in `<name>`, and a copy in one CSV file in `<name>_csv`.
+
+    Every file is ordered and holds all columns, so it can be read alone.
+    """
 
     name: str
     columns: dict[str, str]
@@ -23,10 +30,15 @@ class GoldTable:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
     def order(self) -> list[Column]:
-        """The order of the rows in CSV files. It has no ties."""
+        """The order of the rows in a file. It has no ties."""
         leading = [F.desc("trip_count")] if self.busiest_first else []
         return leading + [F.asc_nulls_first(name) for name in self.ascending]
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The table's rows, ready to be written partitioned by `MONTH_FOLDER`."""
+        by_month = rows.withColumn(MONTH_FOLDER, F.col("pickup_month"))
+        return by_month.sortWithinPartitions(MONTH_FOLDER, *self.order())
+
     def folder(self, gold_dir: str) -> str:
         """Where the Parquet table lies."""
         return f"{gold_dir}/{self.name}"
@@ -36,7 +48,7 @@ class GoldTable:
         return f"{gold_dir}/{self.name}_csv"
 
     def read(self, spark: SparkSession, gold_dir: str) -> DataFrame:
-        """The Parquet table, with the partition column back in first place."""
+        """The Parquet table, however it is partitioned."""
         return spark.read.schema(self.schema).parquet(self.folder(gold_dir)).select(*self.columns)
 
     def read_csv(self, spark: SparkSession, path: str) -> DataFrame:
@@ -113,3 +125,15 @@ GOLD_TABLES = {table.name: table for table in _TABLES}
 def missing_tables(spark: SparkSession, gold_dir: str) -> list[str]:
     """The names of the tables that a gold folder lacks, or holds only unfinished."""
     return [table.name for table in _TABLES if not is_finished(spark, table.folder(gold_dir))]
+
+
+def can_replace_months(spark: SparkSession, gold_dir: str) -> bool:
+    """Whether all tables are there, each with nothing but folders of months."""
+    storage = Storage(spark)
+    folders = [table.folder(gold_dir) for table in _TABLES]
+    names = (base_name(path) for folder in folders for path in storage.folders(folder))
+    return (
+        not missing_tables(spark, gold_dir)
+        and not any(storage.files(folder, ".parquet") for folder in folders)
+        and all(name.startswith((f"{MONTH_FOLDER}=", "_", ".")) for name in names)
+    )

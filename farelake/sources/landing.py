@@ -1,6 +1,5 @@
 """Reading the CSV files of the landing folder, each by its own header."""
 
-import csv
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
@@ -8,17 +7,18 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import quoted
-from farelake.functions.csv_fields import is_blank
+from farelake.functions.csv_fields import field_values, header_values, is_blank
 from farelake.functions.file_names import DELIVERY_SUFFIX, delivery_month, delivery_month_of
 from farelake.functions.times import utc_wall_clock
 from farelake.operators.joins import Lookup
 from farelake.schema import LINEAGE_TYPES, RAW_SOURCE_COLUMNS, REQUIRED_COLUMNS, raw_name
-from farelake.sources.scratch import materialize, scratch_folder
-from farelake.sources.storage import Storage, StoredFile, base_name, literal_path
+from farelake.sources.scratch import materialize
+from farelake.sources.storage import Storage, StoredFile, base_name
+from farelake.sources.text_files import TextFiles
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +27,6 @@ _HEADER_READERS = 32
 # The lake gives these columns their values, so a delivered one is kept under another name.
 _RESERVED_NAMES = (*LINEAGE_TYPES, "trip_id")
 
-# Spark skips files whose names start like this, so they are read through a renamed copy.
-_HIDDEN_STARTS = ("_", ".")
-_COPY_PREFIX = "farelake-copy-of-"
-
 
 def list_delivery(spark: SparkSession, landing_dir: str) -> list[StoredFile]:
     """The files to load: those directly in the folder whose names end in lower-case `.csv`."""
@@ -48,30 +44,25 @@ def delivery_by_month(spark: SparkSession, landing_dir: str) -> dict[str, list[S
     return dict(files)
 
 
-def is_hidden(path: str) -> bool:
-    """Whether Spark's file sources skip a file because of its name."""
-    return base_name(path).startswith(_HIDDEN_STARTS)
-
-
 def read_delivery(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """One raw row for each non-blank line of the files, with all values as text, and lineage.
 
-    Spark matches CSV columns by position, so one scan over files whose headers differ would mix
+    Fields are matched to columns by position, so one scan over files whose headers differ would mix
     values up. Files are therefore scanned once per distinct header and united by lower-cased
     name. Standard columns that a file lacks are null, and its further columns are kept.
     """
     layouts = defaultdict(list)
-    for path, header in _headers(spark, paths).items():
-        layouts[_column_names(header)].append(path)
-    for names, files in layouts.items():
+    for path, (position, header) in _headers(spark, paths).items():
+        layouts[position, _column_names(header)].append(path)
+    for (_, names), files in layouts.items():
         lacking = [name for name in REQUIRED_COLUMNS if not {name, raw_name(name)} & set(names)]
         if lacking:
             log.warning("No %s in %s", ", ".join(lacking), ", ".join(map(base_name, files)))
 
-    columns = list(dict.fromkeys(chain(RAW_SOURCE_COLUMNS, *layouts)))
-    scans = [_scan(spark, files, names, columns) for names, files in layouts.items()]
-    rows = reduce(DataFrame.union, scans).withColumn("source_file", _as_delivered("source_file"))
-    return rows.withColumns(
+    columns = list(dict.fromkeys(chain(RAW_SOURCE_COLUMNS, *(names for _, names in layouts))))
+    text = TextFiles(spark, paths)
+    scans = (_fields(text.lines(files), *layout, columns) for layout, files in layouts.items())
+    return reduce(DataFrame.union, scans).withColumns(
         {
             "ingestion_timestamp": utc_wall_clock(F.current_timestamp()),
             "ref_month": delivery_month("source_file"),
@@ -87,7 +78,7 @@ def read_file_list(spark: SparkSession, landing_dir: str) -> DataFrame:
     paths = [file.path for file in Storage(spark).files(landing_dir)]
     headers = _headers(spark, [path for path in paths if path.endswith(DELIVERY_SUFFIX)])
     files = spark.createDataFrame(
-        [(base_name(path), headers.get(path) or "") for path in paths],
+        [(base_name(path), headers.get(path, (0, None))[1] or "") for path in paths],
         "file_name string, header string",
     )
     return files.select(F.xxhash64("file_name").alias("file_id"), "*")
@@ -99,26 +90,18 @@ def read_file_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     Lines are numbered as an editor shows them. Each split of a file numbers its own lines, and a
     table with one row per split tells where they start, so no file passes through a single task.
     """
-    paths = [_readable(spark, file.path) for file in list_delivery(spark, landing_dir)]
-    # Stored, because a second scan might cut the files into other splits.
-    lines = materialize(
-        spark.read.text(paths).select(
-            F.xxhash64(_as_delivered("_metadata.file_name")).alias("file_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
+    paths = [file.path for file in list_delivery(spark, landing_dir)]
+    lines = materialize(TextFiles(spark, paths).lines(paths), reader=spark)
+    lines = lines.withColumn("file_id", F.xxhash64("file_name"))
     of_file = Window.partitionBy("file_id")
     lines_before = F.sum("lines").over(of_file.orderBy("split")) - F.col("lines")
     splits = (
         lines.groupBy("file_id", "split")
         .agg(
             F.count("*").alias("lines"),
-            F.min("position").alias("first"),
             F.min(F.when(~is_blank("line_text"), F.col("position"))).alias("first_filled"),
         )
-        .withColumn("shift", lines_before + 1 - F.col("first"))
+        .withColumn("shift", lines_before + 1)
         .withColumn("header_no", F.min(F.col("first_filled") + F.col("shift")).over(of_file))
     )
     return (
@@ -130,7 +113,7 @@ def read_file_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def _headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, str | None]:
+def _headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, tuple[int, str | None]]:
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         return dict(zip(paths, pool.map(Storage(spark).first_line, paths), strict=True))
 
@@ -139,34 +122,18 @@ def _column_names(header: str | None) -> tuple[str, ...]:
     if header is None:
         return RAW_SOURCE_COLUMNS
     names = []
-    for position, field in enumerate(next(csv.reader([header], escapechar="\\")), start=1):
+    for position, field in enumerate(header_values(header), start=1):
         name = field.lower() or f"column_{position}"
         names.append(f"delivered_{name}" if name in _RESERVED_NAMES else name)
     return tuple(names)
 
 
-def _scan(
-    spark: SparkSession, paths: list[str], names: tuple[str, ...], columns: list[str]
+def _fields(
+    lines: DataFrame, header_position: int, names: tuple[str, ...], columns: list[str]
 ) -> DataFrame:
-    """The `columns` and the `source_file` of files whose header has these `names`."""
-    schema = ", ".join(f"field_{position} string" for position in range(len(names)))
-    lines = spark.read.csv([_readable(spark, path) for path in paths], schema=schema, header=True)
-    fields = {name: f"field_{names.index(name)}" for name in names}
+    """The `columns` and the `source_file` of lines of files whose header has these `names`."""
+    is_data = F.expr(f"split > 0 OR position > {header_position}") & ~is_blank("line_text")
+    rows = lines.filter(is_data).select("file_name", field_values("line_text").alias("fields"))
+    fields = {name: f"nullif(get(fields, {names.index(name)}), '')" for name in names}
     values = [f"{fields.get(name, 'string(NULL)')} AS {quoted(name)}" for name in columns]
-    return lines.selectExpr(*values, "_metadata.file_name AS source_file")
-
-
-def _readable(spark: SparkSession, path: str) -> str:
-    """A path under which Spark reads just this file, whatever its name."""
-    if not is_hidden(path):
-        return literal_path(path)
-    copy = f"{scratch_folder(spark, 'landing')}/{_COPY_PREFIX}{base_name(path)}"
-    Storage(spark).copy(path, copy)
-    return literal_path(copy)
-
-
-def _as_delivered(file_name: str) -> Column:
-    """Spark gives file names percent-encoded, but with `+` standing for itself."""
-    name = F.col(file_name)
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.substring_index(F.when(name.contains("%"), decoded).otherwise(name), _COPY_PREFIX, -1)
+    return rows.selectExpr(*values, "file_name AS source_file")

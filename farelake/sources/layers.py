@@ -3,7 +3,8 @@
 import logging
 import re
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -24,7 +25,8 @@ from farelake.schema import (
     SILVER_SCHEMA,
     TRIP_KEY,
 )
-from farelake.sources.storage import Storage
+from farelake.session import run_concurrently
+from farelake.sources.storage import Storage, base_name
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +67,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
     Spark drops old files before it commits new ones, so such a table would just seem to be smaller.
     """
-    if _pending_rewrites(spark, folder):
+    if _is_being_rebuilt(spark, folder) or _pending_rewrites(spark, folder):
         return False
     storage = Storage(spark)
     if storage.exists(f"{folder}/_SUCCESS"):
@@ -74,20 +76,57 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return has_content and not storage.exists(f"{folder}/_temporary")
 
 
+@contextmanager
+def rebuilding(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Mark a table as unfinished until the block succeeds.
+
+    The mark lies beside the table's folder, where neither the rebuild nor a later write clears it.
+    """
+    storage = Storage(spark)
+    storage.write_json(_rebuild_mark(storage, folder), True)
+    yield
+    storage.write_json(_rebuild_mark(storage, folder), False)
+
+
+def _rebuild_mark(storage: Storage, folder: str) -> str:
+    parent, _, name = storage.qualified(folder).rpartition("/")
+    return f"{parent}/_rebuilding_{name}.json"
+
+
+def _is_being_rebuilt(spark: SparkSession, folder: str) -> bool:
+    storage = Storage(spark)
+    return storage.read_json(_rebuild_mark(storage, folder), default=False)
+
+
+def prepare_for_change(spark: SparkSession, folder: str) -> None:
+    """What every job does before it changes a part of a table: make sure that the rest is whole."""
+    if _is_being_rebuilt(spark, folder):
+        raise UnfinishedTableError(f"A rebuild of {folder} has not finished; run it again first")
+    finish_stopped_rewrites(spark, folder)
+
+
 def read_raw(spark: SparkSession, raw_dir: str, month: str | None = None) -> DataFrame:
-    """The raw layer, or one delivery month of it, with every column that its files brought.
+    """The raw layer, or one delivery month of it, with every column that its files brought."""
+    return _read_raw(spark, raw_dir, None if month is None else [month])
+
+
+def read_raw_months(spark: SparkSession, raw_dir: str, months: Iterable[str]) -> DataFrame:
+    """Those of some delivery months that the raw layer has. No other is listed or opened."""
+    return _read_raw(spark, raw_dir, _existing(spark, raw_dir, "ref_month", months))
+
 
-    A layer that another tool wrote with inferred types is read too. If those differ between its
-    months, each month is read on its own and turned back into text.
+def _read_raw(spark: SparkSession, raw_dir: str, months: Sequence[str] | None) -> DataFrame:
+    """A layer that another tool wrote with inferred types is read too.
+
+    If those differ between its months, each month is read on its own and turned back into text.
     """
-    folder = raw_dir if month is None else _partition_folder(raw_dir, "ref_month", month)
     try:
-        return _read_all_columns(spark, raw_dir, folder, RAW_SCHEMA)
+        return _read_all_columns(spark, raw_dir, "ref_month", months, RAW_SCHEMA)
     except Py4JJavaError as error:
-        if month is not None or "CANNOT_MERGE_SCHEMAS" not in str(error):
+        if len(months or ()) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
-    months = (read_raw(spark, raw_dir, name) for name in delivered_months(spark, raw_dir))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(_as_text, months))
+    each = (read_raw(spark, raw_dir, name) for name in months or delivered_months(spark, raw_dir))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(_as_text, each))
 
 
 def _as_text(raw: DataFrame) -> DataFrame:
@@ -100,27 +139,54 @@ def read_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
     return spark.read.schema(SILVER_SCHEMA).parquet(silver_dir)
 
 
+def read_finished_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """`read_silver` for jobs that publish it, and so must not take half a layer for the whole."""
+    if not is_finished(spark, silver_dir):
+        raise UnfinishedTableError(f"{silver_dir} holds no finished silver layer; build it first")
+    return read_silver(spark, silver_dir)
+
+
 def read_numbered_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
     """`read_silver` with a `trip_id`: the stored one, or else a 64-bit hash of the trip key."""
     trips = spark.read.schema(NUMBERED_SILVER_SCHEMA).parquet(silver_dir)
     return trips.withColumn("trip_id", F.coalesce("trip_id", fingerprint(*TRIP_KEY)))
 
 
-def read_whole_silver(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """The silver layer with all its columns, for jobs that write its rows back."""
-    return _read_all_columns(spark, silver_dir, silver_dir, SILVER_SCHEMA)
+def read_whole_silver(
+    spark: SparkSession, silver_dir: str, months: Iterable[str] | None = None
+) -> DataFrame:
+    """The silver layer with all its columns, for jobs that write its rows back.
+
+    With `months`, no file of any other month is listed or opened to learn the columns.
+    """
+    stored = None if months is None else _existing(spark, silver_dir, "pickup_month", months)
+    return _read_all_columns(spark, silver_dir, "pickup_month", stored, SILVER_SCHEMA)
+
+
+def _existing(spark: SparkSession, folder: str, column: str, values: Iterable[str]) -> list[str]:
+    exists = Storage(spark).exists
+    return sorted({value for value in values if exists(_partition_folder(folder, column, value))})
 
 
 def _read_all_columns(
-    spark: SparkSession, table_dir: str, folder: str, when_empty: StructType
+    spark: SparkSession,
+    folder: str,
+    column: str,
+    values: Sequence[str] | None,
+    when_empty: StructType,
 ) -> DataFrame:
-    reader = spark.read if folder == table_dir else spark.read.option("basePath", table_dir)
+    reader, paths = spark.read, [folder]
+    if values is not None:
+        reader = reader.option("basePath", folder)
+        paths = [_partition_folder(folder, column, value) for value in values]
+    if not paths:
+        return spark.createDataFrame([], when_empty).limit(0)
     try:
-        return reader.parquet(folder, mergeSchema=True)
+        return reader.parquet(*paths, mergeSchema=True)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return reader.schema(when_empty).parquet(folder)
+        return reader.schema(when_empty).parquet(*paths)
 
 
 def partition_sizes(spark: SparkSession, folder: str, column: str) -> DataFrame:
@@ -165,7 +231,7 @@ def _write(rows: DataFrame, folder: str, column: str, mode: str, options: dict)
     observed = rows.observe(
         observation, F.count("*").alias("rows"), F.collect_set(column).alias("partitions")
     )
-    writer = observed.write.options(**PARQUET_OPTIONS, **options)
+    writer = observed.write.options(**PARQUET_OPTIONS | options)
     writer.parquet(folder, mode=mode, partitionBy=column)
     seen = observation.get
     return Written(seen["rows"], sorted(seen["partitions"]))
@@ -201,25 +267,29 @@ def replace_partitions(
     return written
 
 
-def rewrite_partitions(rows: DataFrame, folder: str, column: str) -> None:
-    """`replace_partitions` for rows that were read from the very partitions they replace.
+def rewrite_partitions(
+    rows: DataFrame, folder: str, column: str, even_if_empty: Iterable[str] = (), **options: int
+) -> Written:
+    """`replace_partitions` that a stop cannot leave half done, also for rows of those partitions.
 
     Spark drops an old partition before it moves the new one in, so a stop at that moment would
-    lose rows that exist nowhere else. The rows are therefore saved in full below `_rewrites`
-    first. Call `finish_stopped_rewrites` before reading the table for the next rewrite.
+    lose rows that exist nowhere else. The new files are therefore finished below `_rewrites` first,
+    and then moved in as they are. `finish_stopped_rewrites` completes what was interrupted.
     """
     spark = rows.sparkSession
     storage = Storage(spark)
     with storage.recovery_folder(f"{folder}/_rewrites") as saved:
-        rows.write.options(**PARQUET_OPTIONS).parquet(f"{saved}/rows")
-        storage.write_json(f"{saved}/pending.json", True)
-        _publish_rewrite(spark, saved, folder, column)
+        written = _write(rows, f"{saved}/rows", column, "error", options)
+        outdated = _existing(spark, folder, column, [*written.partitions, *even_if_empty])
+        storage.write_json(f"{saved}/pending.json", {"column": column, "outdated": outdated})
+        _publish_rewrite(spark, saved, folder)
+    return written
 
 
-def finish_stopped_rewrites(spark: SparkSession, folder: str, column: str) -> None:
+def finish_stopped_rewrites(spark: SparkSession, folder: str) -> None:
     """Complete every `rewrite_partitions` of the table that was stopped after saving its rows."""
     for saved in _pending_rewrites(spark, folder):
-        _publish_rewrite(spark, saved, folder, column)
+        _publish_rewrite(spark, saved, folder)
         log.warning("Finished a stopped rewrite; %s is no longer needed", saved)
 
 
@@ -229,6 +299,29 @@ def _pending_rewrites(spark: SparkSession, folder: str) -> list[str]:
     return [saved for saved in rewrites if storage.read_json(f"{saved}/pending.json")]
 
 
-def _publish_rewrite(spark: SparkSession, saved: str, folder: str, column: str) -> None:
-    replace_partitions(spark.read.parquet(f"{saved}/rows"), folder, column)
-    Storage(spark).write_json(f"{saved}/pending.json", False)
+def _publish_rewrite(spark: SparkSession, saved: str, folder: str) -> None:
+    """Overwrite the outdated partitions with no rows, note that, and only then move files in."""
+    storage, note = Storage(spark), f"{saved}/pending.json"
+    pending = storage.read_json(note)
+    nothing = spark.range(0, numPartitions=1).selectExpr("id", "id AS part")
+
+    def empty(value: str) -> None:
+        partition = _partition_folder(folder, pending["column"], value)
+        writer = nothing.write.option("partitionOverwriteMode", "static")
+        writer.parquet(partition, mode="overwrite", partitionBy="part")
+
+    run_concurrently(spark, empty, pending["outdated"])
+    storage.write_json(note, pending | {"outdated": []})
+    move_partitions(spark, f"{saved}/rows", folder)
+    storage.write_json(note, False)
+
+
+def move_partitions(spark: SparkSession, source: str, folder: str) -> None:
+    """Move the files of a partitioned table into another. A second call moves what is left."""
+    storage = Storage(spark)
+    targets = {
+        file.path: f"{folder}/{base_name(partition)}/{base_name(file.path)}"
+        for partition in storage.folders(source)
+        for file in storage.files(partition, ".parquet")
+    }
+    run_concurrently(spark, lambda path: storage.move(path, targets[path]), targets)

@@ -1,4 +1,4 @@
-"""Remembering which version of each month of its input a job has worked in."""
+"""Remembering which version of each part of its input, a month or a file, a job has worked in."""
 
 import hashlib
 from collections.abc import Iterator, Mapping
@@ -15,7 +15,7 @@ def version_of(*inputs: object) -> str:
 
 
 class Ledger:
-    """A small JSON file that maps months to versions."""
+    """A small JSON file that maps the names of parts to versions."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._storage = Storage(spark)
@@ -24,26 +24,27 @@ class Ledger:
 
     @property
     def is_blank(self) -> bool:
-        """Whether no month is on record as done."""
+        """Whether no part is on record as done."""
         return not any(self._versions.values())
 
     @contextmanager
     def advancing_to(self, versions: Mapping[str, str]) -> Iterator[list[str]]:
-        """Give the months that are new, changed or gone, and record `versions` if all goes well.
+        """Give the parts that are new, changed or gone, and record `versions` if all goes well.
 
-        While the block runs, those months are on record as unfinished. After a stop they are
+        While the block runs, those parts are on record as unfinished. After a stop they are
         therefore given again, even if the input has changed back in the meantime.
         """
-        months = sorted({month for month, _ in self._versions.items() ^ versions.items()})
-        self._record(self._versions | dict.fromkeys(months))
-        yield months
-        self._record(dict(versions))
+        parts = sorted({part for part, _ in self._versions.items() ^ versions.items()})
+        self.record(self._versions | dict.fromkeys(parts))
+        yield parts
+        self.record(dict(versions))
 
     def clear(self) -> None:
-        """Forget all months."""
-        self._record({})
+        """Forget all parts."""
+        self.record({})
 
-    def _record(self, versions: dict[str, str | None]) -> None:
+    def record(self, versions: dict[str, str | None]) -> None:
+        """Put exactly these versions on record."""
         if versions != self._versions:
             self._storage.write_json(self._path, versions)
             self._versions = versions

@@ -7,10 +7,11 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 @dataclass(frozen=True, order=True)
@@ -50,6 +51,15 @@ class Storage:
         system, location = self._resolve(path)
         return system.makeQualified(location).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The path as Arrow's file systems take it, through which Python tasks reach storage."""
+        return quote(self.qualified(path), ":/@").replace("s3a://", "s3://", 1)
+
+    def size(self, path: str) -> int:
+        """The bytes of a file."""
+        system, location = self._resolve(path)
+        return system.getFileStatus(location).getLen()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or a folder at the path."""
         system, location = self._resolve(path)
@@ -72,19 +82,13 @@ class Storage:
         statuses = system.listStatus(location) if system.exists(location) else []
         return [(status.getPath().toString(), status) for status in statuses]
 
-    def first_line(self, path: str) -> str | None:
-        """The first line of a UTF-8 file that isn't blank, without reading the rest."""
+    def first_line(self, path: str) -> tuple[int, str | None]:
+        """The number, from 0, and text of a UTF-8 file's first line that has more than spaces."""
         system, location = self._resolve(path)
         text = self._io.InputStreamReader(system.open(location), "UTF-8")
         with closing(self._io.BufferedReader(text)) as reader:
-            lines = (line.removeprefix(_BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
-            return next((line for line in lines if line.strip()), None)
-
-    def copy(self, source: str, target: str) -> None:
-        """Copy a file, also from one file system to another."""
-        ends = (*self._resolve(source), *self._resolve(target))
-        delete_source = False
-        self._hadoop.FileUtil.copy(*ends, delete_source, self._settings)
+            lines = (line.removeprefix(BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
+            return next((found for found in enumerate(lines) if found[1].strip(" ")), (0, None))
 
     def move(self, source: str, target: str) -> None:
         """Give a finished file its final name, in place of an earlier file of that name."""
@@ -132,7 +136,7 @@ class Storage:
 
     def read_json(self, path: str, default: Any = None) -> Any:
         """The value of a one-line JSON file, or `default` if there is no such file."""
-        return json.loads(self.first_line(path)) if self.exists(path) else default
+        return json.loads(self.first_line(path)[1]) if self.exists(path) else default
 
     def write_json(self, path: str, value: Any) -> None:
         """Replace a small JSON file in one step, so that a crash never leaves half of it."""

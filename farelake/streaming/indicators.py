@@ -4,6 +4,8 @@ The state holds unrounded totals, and each batch stores figures computed from al
 replayed batch therefore writes the same values again, and rounding errors cannot build up.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +15,8 @@ from farelake.audits.raw_layer import ALERT_THRESHOLD, invalid_share_per_file
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
 from farelake.operators.months import months_as_dates
 from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions
+from farelake.sources.gold_tables import GOLD_TABLES, MONTH_FOLDER
+from farelake.sources.storage import Storage, base_name
 from farelake.streaming.folding import publish_batch
 from farelake.streaming.runner import CATCH_UP, Pace, raw_stream, silver_stream, start_with_few_keys
 
@@ -21,6 +25,8 @@ FILE_QUALITY_SCHEMA = (
     " is_alert boolean"
 )
 
+_SINGLE_FILE = "figures.parquet"
+
 
 def stream_revenue(
     spark: SparkSession, silver_dir: str, table_dir: str, checkpoint_dir: str, pace: Pace = CATCH_UP
@@ -29,7 +35,8 @@ def stream_revenue(
     revenue = revenue_by_period(trip_totals(silver_stream(spark, silver_dir, pace)))
 
     def store_batch(changed_months: DataFrame, batch_id: int) -> None:
-        publish_batch(changed_months, batch_id, table_dir, "pickup_month")
+        arranged = GOLD_TABLES["revenue_by_period"].arranged(changed_months)
+        publish_batch(arranged, batch_id, table_dir, MONTH_FOLDER)
 
     return start_with_few_keys(revenue, store_batch, checkpoint_dir, pace, "update")
 
@@ -55,7 +62,8 @@ def stream_peak_hours(
             "pickup_month", F.posexplode("hours").alias("pickup_hour", "trip_count")
         )
         ranking = peak_hours(hourly.filter("trip_count > 0"), options.peak_hour_count)
-        publish_batch(ranking, batch_id, table_dir, "pickup_month")
+        arranged = GOLD_TABLES["peak_hours"].arranged(ranking)
+        publish_batch(arranged, batch_id, table_dir, MONTH_FOLDER)
 
     return start_with_few_keys(months, store_batch, checkpoint_dir, pace, "update")
 
@@ -73,6 +81,20 @@ def stream_file_quality(
     figures = invalid_share_per_file(raw_stream(spark, raw_dir, pace), threshold, limits)
 
     def store_batch(all_files: DataFrame, _: int) -> None:
-        all_files.hint("rebalance").write.parquet(table_dir, mode="overwrite")
+        _swap_in(all_files, table_dir)
 
     return start_with_few_keys(figures, store_batch, checkpoint_dir, pace, "complete")
+
+
+def _swap_in(figures: DataFrame, table_dir: str) -> None:
+    """Keep a small table as one file that is replaced in one step, so it is never seen empty.
+
+    Only a folder that another job has filled with files of other names is overwritten.
+    """
+    storage = Storage(figures.sparkSession)
+    stored = {base_name(file.path) for file in storage.files(table_dir, ".parquet")}
+    is_own = stored <= {_SINGLE_FILE}
+    with storage.temporary_folder(table_dir) if is_own else nullcontext(table_dir) as draft:
+        figures.repartition(1).write.parquet(draft, mode="overwrite")
+        (part,) = storage.files(draft, ".parquet")
+        storage.move(part.path, f"{table_dir}/{_SINGLE_FILE}")

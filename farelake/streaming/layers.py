@@ -1,19 +1,20 @@
 """Streams that fill the raw and the silver layer."""
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from farelake.functions.file_names import DELIVERY_SUFFIX
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
+from farelake.operators.declared import Declared, read_declared
 from farelake.plans.append import append_new_trips
-from farelake.schema import RAW_SCHEMA
-from farelake.sources.landing import is_hidden, read_delivery
-from farelake.sources.layers import FILE_LISTING_SCHEMA, replace_table
+from farelake.schema import RAW_SCHEMA, struct_of
+from farelake.sources.landing import read_delivery
+from farelake.sources.layers import FILE_LISTING_SCHEMA, move_partitions, read_raw, replace_table
 from farelake.sources.storage import Storage, base_name, literal_path
+from farelake.sources.text_files import is_hidden
 from farelake.streaming.runner import CATCH_UP, Pace, file_stream, start
 
 
@@ -70,9 +71,7 @@ def _append_once(spark: SparkSession, paths: list[str], batch_dir: str, raw_dir:
     if not storage.exists(written):
         replace_table(read_delivery(spark, paths), f"{batch_dir}/rows", "ref_month")
         storage.write_json(written, paths)
-    for partition in storage.folders(f"{batch_dir}/rows"):
-        for file in storage.files(partition, ".parquet"):
-            storage.move(file.path, f"{raw_dir}/{base_name(partition)}/{base_name(file.path)}")
+    move_partitions(spark, f"{batch_dir}/rows", raw_dir)
 
 
 def stream_raw_to_silver(
@@ -82,16 +81,20 @@ def stream_raw_to_silver(
     checkpoint_dir: str,
     pace: Pace = CATCH_UP,
     limits: QualityLimits = DEFAULT_LIMITS,
-    extra_columns: Sequence[str] = (),
+    declared: Declared = (),
 ) -> StreamingQuery:
     """Clean raw rows as they arrive, and append each valid trip to the silver layer once.
 
     A copy can come months after the original, so streaming deduplication would have to keep every
     key in its state for ever. Each batch is checked against the stored trips of its own days
-    instead. `extra_columns` names further raw columns to carry through.
+    instead. The further columns that raw has at the start are carried through, and so are the
+    declared ones, whenever they turn up.
     """
-    extras = [StructField(name, StringType()) for name in extra_columns]
-    raw = file_stream(spark, pace).schema(StructType([*extras, *RAW_SCHEMA])).parquet(raw_dir)
+    known = read_raw(spark, raw_dir).columns
+    names = [*known, *(spelling for column in declared for spelling in column.spellings)]
+    further = {name.lower(): StringType() for name in names if name.lower() not in RAW_SCHEMA.names}
+    schema = StructType([*struct_of(further), *RAW_SCHEMA])
+    raw = read_declared(file_stream(spark, pace).schema(schema).parquet(raw_dir), declared)
     return start(
         raw, lambda batch, _: append_new_trips(batch, silver_dir, limits), checkpoint_dir, pace
     )

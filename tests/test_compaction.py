@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.plans.compact import CompactionReport, compact_silver
 from farelake.schema import PICKUP_TIME
+from farelake.session import changed_settings
 from farelake.sources import layers
 from farelake.sources.layers import partition_sizes, read_whole_silver
 from tests.support import NOON, add_to_silver, data_files, silver_trips, trip, values
@@ -50,9 +51,18 @@ def test_a_stopped_compaction_is_finished_by_the_next(spark, silver, monkeypatch
         raise OSError("the cluster went away")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(layers, "replace_partitions", fail)
+        patch.setattr(layers, "_publish_rewrite", fail)
         compact_silver(spark, silver)
     assert values(read_whole_silver(spark, silver)) == rows
     assert compact_silver(spark, silver) == CompactionReport([], 0)
     assert len(data_files(f"{silver}/pickup_month=2016-01")) == 1
     assert values(read_whole_silver(spark, silver)) == rows
+
+
+def test_compaction_settles_with_a_target_far_above_the_read_split(spark, silver):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": 4096, "parquet.block.size": 1024}
+    with changed_settings(spark, tiny_splits):
+        assert compact_silver(spark, silver).months == ["2016-01"]
+        assert compact_silver(spark, silver) == CompactionReport([], 0)
+    (file,) = data_files(f"{silver}/pickup_month=2016-01")
+    assert pq.read_metadata(file).num_row_groups > 1

@@ -1,21 +1,28 @@
 """The jobs that change part of an existing lake."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from farelake.audits.inventory import delivery_contributions, silver_inventory
 from farelake.operators.cleaning import clean_trips
 from farelake.operators.footprint import Footprint
 from farelake.plans import append, merge
+from farelake.plans import silver as silver_job
+from farelake.plans.compact import compact_silver
 from farelake.plans.gold import build_gold
+from farelake.plans.ingest import ingest_delivery
 from farelake.plans.merge import MergeReport, merge_into_silver, with_merge_actions
 from farelake.plans.restate import RestateReport, restate_months
+from farelake.plans.sync import sync_gold
 from farelake.schema import PICKUP_TIME
 from farelake.sources import layers
 from farelake.sources.layers import read_raw, read_silver, read_whole_silver
+from farelake.streaming.layers import stream_raw_to_silver
 from tests.support import (
     add_to_raw,
     add_to_silver,
@@ -24,8 +31,10 @@ from tests.support import (
     fail,
     raw_rows,
     silver_trips,
+    stop_while_replacing,
     trip,
     values,
+    write_csv,
 )
 
 DECEMBER, JANUARY = datetime(2015, 12, 10), datetime(2016, 1, 10)
@@ -91,7 +100,7 @@ def test_footprint_takes_busy_days_whole_and_quiet_days_by_pickup_time(spark):
     delivered = raw_rows(spark, [trip(DECEMBER), *[trip(JANUARY)] * 3])
     pickups = [DECEMBER, DECEMBER + hour, JANUARY, JANUARY + hour, JANUARY + 24 * hour, MARCH]
     stored = silver_trips(spark, map(trip, pickups))
-    footprint = Footprint(delivered, max_broadcast_times=4)
+    footprint = Footprint(delivered, max_broadcast_times=3)
     assert footprint.months == ["2015-12", "2016-01"]
     assert values(footprint.narrow(stored), "trip_id") == [1, 3, 4]
 
@@ -183,7 +192,7 @@ def test_merge_stopped_with_a_month_gone_loses_no_trip(spark, merge_folders, mon
         fail()
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(layers, "replace_partitions", lose_january)
+        patch.setattr(layers, "move_partitions", lose_january)
         merge_into_silver(spark, *merge_folders)
     assert read_silver(spark, silver).count() == 2
     assert not layers.is_finished(spark, silver)
@@ -194,3 +203,88 @@ def test_merge_stopped_with_a_month_gone_loses_no_trip(spark, merge_folders, mon
     add_to_silver(spark, silver, [trip(JANUARY, 5, trip_id=9)])
     merge_into_silver(spark, *merge_folders)
     assert merged(spark, silver) == [*MERGED, (9, 1, None)]
+
+
+def garble(folder):
+    """Make the Parquet files unreadable, without changing what a listing says of them."""
+    for file, written in data_files(folder).items():
+        Path(file).write_bytes(bytes(Path(file).stat().st_size))
+        os.utime(file, ns=(written, written))
+
+
+def test_restating_one_month_reads_only_its_deliveries_and_finds_only_true_strays(spark, tmp_path):
+    landing, raw, strays = (tmp_path / name for name in ("landing", "raw", "strays"))
+    write_csv(landing / "2016-01.csv", [trip(JANUARY), trip(DECEMBER, 1)])
+    write_csv(landing / "2016-02.csv", [trip(FEBRUARY), trip(JANUARY, 2), trip(DECEMBER, 120)])
+    write_csv(landing / "2016-03.csv", [trip(MARCH), trip(FEBRUARY, 3), trip(DECEMBER, 3)])
+    ingest_delivery(spark, str(landing), str(raw))
+    silver = add_to_silver(spark, tmp_path / "silver", [trip(JANUARY), trip(FEBRUARY, 9)])
+    garble(raw / "ref_month=2016-01")
+
+    for restated in (2, 3):
+        report = restate_months(spark, str(raw), silver, str(strays), ["2016-02"])
+        assert report == RestateReport(["2016-02"], restated, 1)
+        add_to_raw(spark, raw, [trip(FEBRUARY, 4, ref_month="2016-04")])
+    assert values(read_silver(spark, str(strays)), "trip_duration_min") == [2.0]
+    assert values(read_silver(spark, silver), "pickup_month") == ["2016-01", *["2016-02"] * 3]
+
+
+def test_merge_opens_only_its_months_and_writes_each_once(spark, merge_folders, monkeypatch):
+    raw, silver, _ = merge_folders
+    add_to_raw(spark, raw, [trip(JANUARY, 5)])
+    garble(f"{add_to_silver(spark, silver, [trip(MARCH)])}/pickup_month=2016-03")
+    write, months = layers._write, []
+
+    def noted_write(rows, folder, *arguments):
+        written = write(rows, folder, *arguments)
+        months.extend(written.partitions if folder.startswith(silver) else [])
+        return written
+
+    monkeypatch.setattr(layers, "_write", noted_write)
+    assert merge_into_silver(spark, *merge_folders) == MergeReport(2, 1, ["2016-01"], ["2016-02"])
+    assert months == ["2016-01", "2016-02"]
+
+
+def test_no_job_builds_on_a_stopped_rebuild(spark, built_lake, tmp_path, monkeypatch):
+    raw, silver, gold = built_lake
+    published = data_files(gold)
+
+    def stop(rows, folder, column):
+        stop_while_replacing(spark, folder)
+        fail()
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(silver_job, "replace_table", stop)
+        silver_job.build_silver(spark, raw, silver)
+    add_to_silver(spark, silver, [trip(MARCH)])
+
+    for job, *folders in [
+        (append.refresh_gold, raw, silver, gold),
+        (append.backfill_months, raw, silver),
+        (merge_into_silver, raw, silver, str(tmp_path / "changes")),
+        (restate_months, raw, silver, str(tmp_path / "strays")),
+        (compact_silver, f"{silver}/"),
+        (sync_gold, silver, gold),
+        (build_gold, silver, gold),
+    ]:
+        with pytest.raises(layers.UnfinishedTableError):
+            job(spark, *folders)
+    with pytest.raises(StreamingQueryException, match="has not finished"):
+        stream_raw_to_silver(spark, raw, silver, str(tmp_path / "stream")).awaitTermination()
+    assert data_files(gold) == published
+
+    silver_job.build_silver(spark, raw, silver)
+    assert sync_gold(spark, silver, gold).silver_rows == 3
+
+
+def test_refresh_refuses_a_silver_layer_that_another_tool_has_emptied(spark, built_lake):
+    stop_while_replacing(spark, built_lake[1])
+    with pytest.raises(layers.UnfinishedTableError):
+        append.refresh_gold(spark, *built_lake)
+
+
+def test_footprint_spends_its_budget_on_the_quietest_days(spark):
+    days = [DECEMBER + timedelta(days=offset) for offset in range(30)]
+    delivered = raw_rows(spark, [trip(day) for day in days] + [trip(days[0])] * 100)
+    stored = silver_trips(spark, [trip(day + timedelta(hours=1)) for day in days])
+    assert values(Footprint(delivered, max_broadcast_times=28).narrow(stored), "trip_id") == [1, 30]

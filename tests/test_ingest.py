@@ -4,9 +4,12 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from farelake.audits.deliveries import malformed_lines, rows_per_file
 from farelake.audits.inventory import raw_inventory
 from farelake.operators.cleaning import typed_rows
 from farelake.plans.ingest import ingest_delivery
+from farelake.session import changed_settings
+from farelake.sources.landing import read_file_lines, read_file_list
 from farelake.sources.layers import read_raw
 from tests.support import data_files, values, write_lines
 
@@ -116,3 +119,30 @@ def test_a_delivery_replaces_its_months_and_no_others(load, tmp_path):
         ("old_2016-04.csv", False),
     ]
     assert data_files(tmp_path / "raw" / "ref_month=2016-04") == untouched
+
+
+def test_the_loader_and_the_audits_agree_on_lines_and_fields(spark, load, tmp_path):
+    # The broken lines are made up for the test.
+    lines = ["\t", '"a ""b"", c",1', '2,"never closed, 3', "4,wide" + ",x" * 21_001]
+    _, raw = load({"2016-01.csv": ["", " ", "vendorid,trip_note", *lines]})
+    assert values(raw, "vendorid", "trip_note") == [
+        ("\t", None),
+        ("2", "never closed, 3"),
+        ("4", "wide"),
+        ('a ""b"", c', "1"),
+    ]
+    landing = str(tmp_path / "landing-0")
+    delivery = read_file_list(spark, landing), read_file_lines(spark, landing)
+    assert values(rows_per_file(*delivery), "row_count") == [4]
+    assert values(malformed_lines(*delivery), "line_no", "field_count") == [(4, 1), (7, 21_003)]
+
+
+@pytest.mark.parametrize("split_bytes", [31, 32, 2**27])
+def test_each_line_is_loaded_once_however_files_are_split(spark, load, split_bytes):
+    lines = ["vendorid", *(f"é{number}" for number in range(30))]
+    delivered = ["\N{BYTE ORDER MARK}vendorid\r", *(f"{line}\r" for line in lines), ""]
+    names = ["_hidden.csv", "a.csv", "b.csv"]
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        _, raw = load(dict.fromkeys(names, delivered) | {".empty.csv": []})
+    expected = [(name, line) for name in names for line in sorted(lines)]
+    assert values(raw, "source_file", "vendorid") == expected

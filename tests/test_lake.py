@@ -2,23 +2,39 @@
 
 import csv
 import logging
+import re
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from farelake import reports
-from farelake.audits.gold_layer import exported_lines, published_counts
+from farelake.audits.gold_layer import exported_lines, published_counts, stored_rows
+from farelake.operators.cleaning import clean_trips
 from farelake.plans import lake
+from farelake.plans import silver as silver_job
 from farelake.plans.export import export_gold
 from farelake.plans.gold import GoldOptions, build_gold
-from farelake.plans.silver import SilverReport, build_silver
+from farelake.plans.silver import SilverReport, build_silver, clean_trips_by_day
 from farelake.schema import SOURCE_TYPES
+from farelake.session import changed_settings
 from farelake.sources.gold_tables import GOLD_TABLES
-from farelake.sources.layers import UnfinishedTableError, read_silver
+from farelake.sources.layers import UnfinishedTableError, read_silver, replace_table
 from tests.awkward import awkward_trips
-from tests.support import add_to_raw, add_to_silver, stop_while_replacing, trip, values, write_csv
+from tests.support import (
+    add_to_raw,
+    add_to_silver,
+    assert_gold_is_current,
+    data_files,
+    planned_as_if_large,
+    raw_rows,
+    stop_while_replacing,
+    trip,
+    values,
+    write_csv,
+)
 
 FEBRUARY = datetime(2016, 2, 10, 8)
 
@@ -52,6 +68,72 @@ def test_published_table_and_its_copy_equal_the_report(spark, gold_dir, odd_tabl
     assert values(table.read_csv(spark, str(copy))) == expected
 
 
+def test_silver_takes_one_shuffle_and_at_most_a_file_a_day(spark, tmp_path, capsys, monkeypatch):
+    trips = [trip(FEBRUARY + timedelta(days=at % 3 * 30, seconds=at)) for at in range(300)]
+    for part in (trips[:200], trips[100:]):
+        raw = add_to_raw(spark, tmp_path / "raw", part)
+
+    def explained(rows, *target):
+        rows.explain()
+        return replace_table(rows, *target)
+
+    monkeypatch.setattr(silver_job, "replace_table", explained)
+    with planned_as_if_large(spark):
+        assert build_silver(spark, raw, str(tmp_path / "silver")).rows_kept == 300
+    assert len(re.findall("Exchange", capsys.readouterr().out)) == 1
+    assert len(data_files(tmp_path / "silver")) == 3
+
+
+def test_a_busy_day_is_sliced_and_a_stuck_meter_thinned_before_the_shuffle(spark, monkeypatch):
+    busy_day = [trip(FEBRUARY + timedelta(seconds=at)) for at in range(1000)]
+    raw, shuffled = raw_rows(spark, busy_day + [trip()] * 500), []
+
+    def counted(rows, busy_days, gather=silver_job.drop_copies_by_day):
+        shuffled.append(rows.count())
+        return gather(rows, busy_days)
+
+    monkeypatch.setattr(silver_job, "drop_copies_by_day", counted)
+    with planned_as_if_large(spark), changed_settings(spark, {"spark.sql.shuffle.partitions": 40}):
+        trips = clean_trips_by_day(raw, 1500, rows_per_task=50)
+        assert max(values(trips.groupBy(F.spark_partition_id()).count(), "count")) < 250
+    assert shuffled == [1001] and values(trips) == values(clean_trips(raw))
+
+
+@pytest.mark.parametrize("name", GOLD_TABLES)
+def test_a_gold_file_read_alone_is_ordered_and_has_its_month(spark, gold_dir, name):
+    table = GOLD_TABLES[name]
+    in_order = table.read(spark, str(gold_dir)).sort(table.order()).toArrow().to_pylist()
+    files = [pq.ParquetFile(file).read().to_pylist() for file in data_files(gold_dir / name)]
+    assert sum(map(len, files)) == len(in_order)
+    for rows in files:
+        assert rows == [row for row in in_order if row["pickup_month"] == rows[0]["pickup_month"]]
+
+
+def test_stored_rows_are_numbered_within_their_files(spark, gold_dir):
+    peaks = stored_rows(spark, str(gold_dir)).filter("table_name = 'peak_hours'")
+    found = values(peaks, "pickup_month", "group_code", "trip_count", "row_no")
+    assert found == values(GOLD_TABLES["peak_hours"].read(spark, str(gold_dir)))
+
+
+def test_some_months_are_never_published_as_a_whole_gold_table(spark, tmp_path):
+    silver = add_to_silver(spark, tmp_path / "silver", [trip(), trip(FEBRUARY)])
+    gold = str(tmp_path / "gold")
+    build_gold(spark, silver, gold, ["2016-02"])
+    other_layout = spark.range(1).selectExpr("'2016-01' AS pickup_month", "1 AS rank")
+    other_layout.write.parquet(f"{gold}/peak_hours", "overwrite", "pickup_month")
+    assert build_gold(spark, silver, gold, ["2016-02"]).silver_rows == 2
+    assert_gold_is_current(spark, silver, gold)
+
+
+def test_large_amounts_are_exported_as_plain_decimals(spark, tmp_path):
+    table = GOLD_TABLES["revenue_by_period"]
+    row = ("2016-01", 2, 25_000_030.0, 123_456_789_012.34, 0.1, None, -0.01)
+    spark.createDataFrame([row], table.schema).write.parquet(table.folder(str(tmp_path)))
+    export_gold(spark, str(tmp_path), str(tmp_path / "export"))
+    lines = (tmp_path / "export" / "revenue_by_period.csv").read_text().splitlines()
+    assert lines[1] == "2016-01,2,25000030.0,123456789012.34,0.1,,-0.01"
+
+
 def test_published_counts_agree(spark, gold_dir):
     counts = published_counts(spark, str(gold_dir)).collect()
     assert all(row.row_count == row.csv_row_count for row in counts)
@@ -149,7 +231,7 @@ def test_a_stopped_run_resumes_and_replaces_partial_output(spark, tmp_path, monk
     write_csv(tmp_path / "landing" / "a_2016-01.csv", [trip(), trip(FEBRUARY), trip(seconds=0)])
     write_csv(tmp_path / "landing" / "a_2016-01 (1).csv", [trip()])
 
-    def die_halfway(spark, raw_dir, silver_dir, limits):
+    def die_halfway(spark, raw_dir, silver_dir, *settings):
         add_to_silver(spark, silver_dir, [trip()])
         raise OSError("the cluster went away")
 

@@ -4,13 +4,14 @@ from datetime import datetime
 
 import pytest
 
+from farelake.operators.cleaning import QualityLimits
 from farelake.plans import sync, update
 from farelake.plans.gold import GoldOptions, build_gold
 from farelake.plans.lake import run_lake
 from farelake.plans.restate import restate_months
 from farelake.plans.sync import SyncReport, sync_gold
 from farelake.plans.update import UpdateReport, update_lake
-from farelake.sources.layers import read_silver
+from farelake.sources.layers import read_raw, read_silver
 from farelake.sources.ledger import Ledger
 from tests.support import (
     add_to_raw,
@@ -20,10 +21,12 @@ from tests.support import (
     fail,
     stop_while_replacing,
     trip,
+    values,
     write_csv,
 )
 
 DECEMBER, JANUARY, FEBRUARY = datetime(2015, 12, 10), datetime(2016, 1, 10), datetime(2016, 2, 10)
+NOTHING_DONE = UpdateReport([], [], 0, [])
 
 
 def advance(spark, path, versions):
@@ -83,18 +86,19 @@ def test_updates_touch_little_and_export_what_a_full_run_does(spark, tmp_path, m
     write_csv(landing / "2015-12.csv", [trip(DECEMBER), trip(DECEMBER, seconds=0)])
     write_csv(landing / "2016-01.csv", [trip(JANUARY)])
     months = ["2015-12", "2016-01"]
-    assert update_lake(spark, *folders) == UpdateReport(months, 2, months)
+    files = [f"{month}.csv" for month in months]
+    assert update_lake(spark, *folders) == UpdateReport(files, [], 2, months)
     december = {file for file in data_files(tmp_path / "lake").items() if "=2015-12" in file[0]}
 
     write_csv(landing / "2016-02.csv", [trip(FEBRUARY), trip(JANUARY), trip(JANUARY, seconds=60)])
     write_csv(landing / "2016-03.csv", [])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(update, "append_new_trips", fail)
+        patch.setattr(update, "read_delivery", fail)
         update_lake(spark, *folders)
     report = update_lake(spark, *folders)
-    assert report == UpdateReport(["2016-02", "2016-03"], 2, ["2016-01", "2016-02"])
+    assert report == UpdateReport(["2016-02.csv", "2016-03.csv"], [], 2, ["2016-01", "2016-02"])
     assert len(december) == 9 and december <= data_files(tmp_path / "lake").items()
-    assert update_lake(spark, *folders) == UpdateReport([], 0, [])
+    assert update_lake(spark, *folders) == NOTHING_DONE
 
     run_lake(spark, str(landing), str(tmp_path / "rebuilt"), str(tmp_path / "rebuilt_export"))
     assert exported(tmp_path / "export") == exported(tmp_path / "rebuilt_export")
@@ -103,7 +107,7 @@ def test_updates_touch_little_and_export_what_a_full_run_does(spark, tmp_path, m
 def test_an_update_without_any_row_exports_headers(spark, tmp_path):
     write_csv(tmp_path / "landing" / "2016-01.csv", [])
     folders = [str(tmp_path / name) for name in ("landing", "lake", "export")]
-    assert update_lake(spark, *folders) == UpdateReport(["2016-01"], 0, [])
+    assert update_lake(spark, *folders) == UpdateReport(["2016-01.csv"], [], 0, [])
     assert [text.count("\n") for text in exported(tmp_path / "export").values()] == [1] * 7
 
 
@@ -113,9 +117,60 @@ def test_archiving_loaded_files_takes_no_trip_out_of_the_lake(spark, tmp_path):
     update_lake(spark, *folders)
     (tmp_path / "landing" / "2016-01.csv").rename(tmp_path / "archived.csv")
     write_csv(tmp_path / "landing" / "2016-02.csv", [trip(FEBRUARY)])
-    assert update_lake(spark, *folders) == UpdateReport(["2016-02"], 1, ["2016-02"])
+    assert update_lake(spark, *folders) == UpdateReport(["2016-02.csv"], [], 1, ["2016-02"])
     assert read_silver(spark, f"{tmp_path}/lake/silver").count() == 2
 
     stop_while_replacing(spark, tmp_path / "lake" / "silver")
     write_csv(tmp_path / "landing" / "2015-12.csv", [trip(DECEMBER)])
     assert update_lake(spark, *folders).trips_added == 3
+
+
+def assert_exports_a_full_run(spark, folder, **settings):
+    rebuilt = [str(folder / name) for name in ("landing", "rebuilt", "rebuilt_export")]
+    run_lake(spark, *rebuilt, **settings)
+    assert exported(folder / "export") == exported(folder / "rebuilt_export")
+
+
+@pytest.fixture
+def built(spark, tmp_path):
+    """The folders of a full run. January's file has a late trip of December."""
+    landing = tmp_path / "landing"
+    write_csv(landing / "b_2016-01.csv", [trip(JANUARY, total_amount=1000.0), trip(DECEMBER)])
+    write_csv(landing / "c_2016-01.csv", [trip(JANUARY), trip(JANUARY, 60, passenger_count=8)])
+    write_csv(landing / "d_2016-02.csv", [trip(FEBRUARY)])
+    folders = [str(tmp_path / name) for name in ("landing", "lake", "export")]
+    run_lake(spark, *folders)
+    return folders
+
+
+def test_a_corrected_and_shortened_file_replaces_its_trips(spark, built, tmp_path, monkeypatch):
+    assert update_lake(spark, *built) == NOTHING_DONE
+    february = {file for file in data_files(built[1]).items() if "=2016-02" in file[0]}
+
+    write_csv(tmp_path / "landing" / "b_2016-01.csv", [trip(JANUARY, total_amount=20.0)])
+    for step in ("read_delivery", "Deliveries"):
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(update, step, fail)
+            update_lake(spark, *built)
+    months = ["2015-12", "2016-01"]
+    assert update_lake(spark, *built) == UpdateReport(["b_2016-01.csv"], months, 0, months)
+    assert "\n2016-01,2,30.5," in exported(tmp_path / "export")["revenue_by_period.csv"]
+    assert february <= data_files(built[1]).items()
+    assert_exports_a_full_run(spark, tmp_path)
+
+
+def test_a_late_file_keeps_archived_rows_and_wins_as_in_a_full_run(spark, built, tmp_path):
+    main_file = tmp_path / "landing" / "c_2016-01.csv"
+    archived = main_file.rename(tmp_path / "archived.csv")
+    write_csv(main_file.with_stem("a_2016-01"), [trip(JANUARY, payment_type=2), trip(JANUARY, 5)])
+    assert update_lake(spark, *built) == UpdateReport(["a_2016-01.csv"], [], 1, ["2016-01"])
+    assert values(read_raw(spark, f"{built[1]}/raw"), "source_file").count(main_file.name) == 2
+    archived.rename(main_file)
+    assert_exports_a_full_run(spark, tmp_path)
+
+
+def test_changed_limits_clean_all_of_raw_again(spark, built, tmp_path):
+    limits = QualityLimits(passengers=(1, 8))
+    report = update_lake(spark, *built, limits)
+    assert (report.loaded_files, report.trips_added) == ([], 5)
+    assert_exports_a_full_run(spark, tmp_path, limits=limits)

@@ -1,6 +1,7 @@
 """Streams of demand by time and place, whose keys keep growing with the calendar.
 
-Each batch is summed up on its own and then folded into a table partitioned by `period`, a month.
+Each batch is summed up on its own and then folded into a table partitioned by `period`: a day for
+windows of time, and a month for spells.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,7 +71,7 @@ def stream_hourly_demand(
             sum_if(~is_late, "total_amount").alias("total_revenue"),
             F.count_if(is_late).alias("late_count"),
         )
-        figures = hours.withColumn(PERIOD, month_of("window_start"))
+        figures = hours.withColumn(PERIOD, _day_of_window())
         fold_batch(figures, add_up, batch_id, table_dir, checkpoint_dir)
 
     return start(silver_stream(spark, silver_dir, pace), store_batch, checkpoint_dir, pace)
@@ -105,7 +106,7 @@ def stream_rolling_demand(
             .withColumn("start_second", F.explode(starts))
             .withColumn("window_start", from_epoch_seconds("start_second"))
             .select("window_start", *PICKUP_CELL, "trip_count", "total_revenue")
-            .withColumn(PERIOD, month_of("window_start"))
+            .withColumn(PERIOD, _day_of_window())
         )
         fold_batch(figures, add_up, batch_id, table_dir, checkpoint_dir)
 
@@ -163,6 +164,10 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def _day_of_window() -> Column:
+    return F.col("window_start").cast("date").cast("string")
+
+
 def _slot_start(seconds: int) -> Column:
     return floor_div(epoch_seconds(PICKUP_TIME), seconds) * seconds
 

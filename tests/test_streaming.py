@@ -22,6 +22,7 @@ from tests.support import (
     add_to_silver,
     assert_matches_sql,
     assert_same_rows,
+    data_files,
     trip,
     values,
     write_lines,
@@ -204,3 +205,23 @@ def test_a_late_trip_joins_spells_of_two_months(spark, tmp_path):
     table = feed(spark, tmp_path, demand.stream_busy_spells, add_to_silver, deliveries)
     start, end = midnight - timedelta(minutes=35), midnight + timedelta(minutes=25)
     assert values(table, *SPELL_COLUMNS, "total_revenue") == [(40.75, -73.98, start, end, 7, 73.5)]
+
+
+def test_a_batch_rewrites_only_the_days_that_it_touches(spark, tmp_path):
+    days = [NOON + timedelta(days=offset) for offset in range(3)]
+    feed(spark, tmp_path, demand.stream_rolling_demand, add_to_silver, [map(trip, days)])
+    before = data_files(tmp_path / "table")
+    feed(spark, tmp_path, demand.stream_rolling_demand, add_to_silver, [[trip(NOON, 60)]])
+    assert len(before) == 3 and len(before.items() & data_files(tmp_path / "table").items()) == 2
+
+
+def test_the_alert_table_stays_readable_while_a_batch_replaces_it(spark, tmp_path, monkeypatch):
+    seen = []
+
+    def look_then_move(storage, source, target, move=Storage.move):
+        seen.append(values(spark.read.parquet(str(tmp_path / "table")), "row_count"))
+        move(storage, source, target)
+
+    monkeypatch.setattr(Storage, "move", look_then_move)
+    table = feed(spark, tmp_path, indicators.stream_file_quality, add_to_raw, [[trip()]] * 2)
+    assert seen == [[1]] and values(table, "row_count") == [2]

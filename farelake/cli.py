@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from farelake import reports
+from farelake.audits import gold_layer
 from farelake.plans import (
     append,
     compact,
@@ -25,9 +26,11 @@ from farelake.plans import (
     lake,
     merge,
     quarantine,
+    release,
     repair,
     restate,
     silver,
+    star,
     sync,
     update,
 )
@@ -53,6 +56,8 @@ JOBS = {
     "quarantine-lines": quarantine.quarantine_landing,
     "quarantine-rows": quarantine.quarantine_raw,
     "repair": repair.repair_raw,
+    "star": star.build_star,
+    "release": release.release_open_data,
 }
 
 STREAMS = {
@@ -135,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in JOBS.items():
         _add_command(commands, name, function, _run_job)
+    _add_report(commands, "revisions", gold_layer.revised_figures)
 
     streams = commands.add_parser("stream", help="Keep a layer or table current as files arrive.")
     stream_commands = streams.add_subparsers(required=True, metavar="STREAM")
@@ -146,14 +152,18 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", help="Compute a report from a folder of tables.")
     report_commands = report.add_subparsers(required=True, metavar="REPORT")
     for name, function in REPORTS.items():
-        command = _add_command(report_commands, name, function, _run_report)
-        if "tables" in inspect.signature(function).parameters:
-            command.add_argument("--tables-dir", required=True)
-            command.add_argument("--months", nargs="+", help="read only these, as in 2016-03")
-        command.add_argument("--output-dir", help="a new folder for Parquet; else print some rows")
+        _add_report(report_commands, name, function)
     return parser
 
 
+def _add_report(commands: Any, name: str, function: Callable) -> None:
+    command = _add_command(commands, name, function, _run_report)
+    if "tables" in inspect.signature(function).parameters:
+        command.add_argument("--tables-dir", required=True)
+        command.add_argument("--months", nargs="+", help="read only these, as in 2016-03")
+    command.add_argument("--output-dir", help="a new folder for Parquet; else print some rows")
+
+
 def _add_command(
     commands: Any, name: str, function: Callable, run: Callable
 ) -> argparse.ArgumentParser:
@@ -171,5 +181,5 @@ def _add_command(
                 **_OPTION_TYPES[parameter.annotation],
             )
     if _settings_of(function):
-        command.add_argument("--settings", help="a TOML file with quality limits and gold options")
+        command.add_argument("--settings", help="a TOML file of limits, gold options and columns")
     return command

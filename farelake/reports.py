@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.analytics import (
+    anonymity,
     demand,
     distributions,
     fleet,
@@ -26,7 +27,7 @@ from farelake.audits import deliveries, losses, raw_layer, silver_layer
 from farelake.models import anomalies, clusters, duration, fares, forecast, tips
 from farelake.operators import cleaning, repairs
 from farelake.operators.cleaning import DEFAULT_LIMITS, QualityLimits
-from farelake.plans import quarantine
+from farelake.plans import quarantine, release, star
 from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions
 from farelake.schema import TRIP_DETAILS, TRIP_KEY, raw_name
 from farelake.sources.scratch import scratch_folder
@@ -408,3 +409,19 @@ def region_demand_forecast(
 ) -> DataFrame:
     """Forecast beside true daily pickups of every cell in the week from the cutoff on."""
     return forecast.backtest_forecast(_trips(spark, tables), cutoff).predictions
+
+
+def trip_star_schema(spark: SparkSession, tables: Tables, locale: str = "en") -> DataFrame:
+    """The members of a star schema of the trips, each with its trips and revenue."""
+    folder = scratch_folder(spark, "star")
+    star.write_star(_trips(spark, tables), read_table(spark, tables, "code_labels"), folder, locale)
+    return star.member_totals(spark, folder)
+
+
+def open_data_release(
+    spark: SparkSession, tables: Tables, min_trips: int = anonymity.MIN_GROUP_TRIPS
+) -> DataFrame:
+    """Every trip as it would be published, with time and places that several trips share."""
+    folder = scratch_folder(spark, "release")
+    release.write_release(_trips(spark, tables), folder, min_trips)
+    return spark.read.parquet(folder)

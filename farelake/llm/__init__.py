@@ -3,6 +3,9 @@
 Documents are rows with an integer `doc_id` and a `text`. An operator that returns the rows it was
 given carries their further columns along, and replaces any that has the name of a result column.
 An operator that returns a report ignores further columns. An empty table gives an empty result.
+
+Some operators read their input more than once, and a task that is repeated must find the same rows
+in the same order. Give them stored tables; `frames.store` makes one of any DataFrame.
 """
 
 import sys

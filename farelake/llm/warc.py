@@ -82,7 +82,7 @@ def write_archive(
     without an id is a response that nothing refers to. A record's id follows from page id and
     payload, so repeated rows give repeated records. Further columns are ignored.
     """
-    storage = Storage(pages.sparkSession)
+    bundles = Storage(pages.sparkSession).arrow_uri(f"{folder}/bundles")
     payload = as_bytes(F.coalesce("html", F.lit(""))).alias("payload")
     captures = pages.select(F.col("page_id").cast("long"), as_bytes("url").alias("url"), payload)
 
@@ -101,7 +101,7 @@ def write_archive(
 
     captures = with_findings(captures, originals, {"content": content}, original)
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_bundles, archive=storage.qualified(folder), options=options, date=date)
+    write = partial(_write_bundles, bundles=bundles, options=options, date=date)
     map_batches(captures, write, _INDEX).write.parquet(f"{folder}/index")
 
 
@@ -116,7 +116,7 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
     places = entries.select("bundle", "frame", "offset", "length")
     tasks = tasks_needed(spark, places.agg(F.sum("length")).first()[0], _READ_BYTES_PER_TASK)
     visits = places.repartition(tasks, "bundle", F.floor(F.col("frame") / _FRAMES_PER_VISIT))
-    read = partial(_read_places, archive=Storage(spark).qualified(folder))
+    read = partial(_read_places, bundles=Storage(spark).arrow_uri(f"{folder}/bundles"))
     return map_batches(visits.sortWithinPartitions("bundle", "frame"), read, _RECORDS)
 
 
@@ -141,15 +141,10 @@ def read_pages(spark: SparkSession, folder: str, wanted: Column | str = "true")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
-def _bundle_folder(archive: str) -> tuple[FileSystem, str]:
-    """Hadoop calls Amazon's storage `s3a` and leaves paths unescaped; Arrow does neither."""
-    return FileSystem.from_uri(quote(f"{archive}/bundles", ":/@").replace("s3a://", "s3://", 1))
-
-
 def _write_bundles(
-    batches: Iterator[pa.RecordBatch], archive: str, options: BundleOptions, date: str
+    batches: Iterator[pa.RecordBatch], bundles: str, options: BundleOptions, date: str
 ) -> Iterator[Columns]:
-    system, folder = _bundle_folder(archive)
+    system, folder = FileSystem.from_uri(bundles)
     captures = map(_Capture._make, rows_of(batches))
     for first in captures:
         system.create_dir(folder)
@@ -198,8 +193,8 @@ def _format_record(capture: _Capture, date: str) -> tuple[str, str, bytes]:
     return fields["WARC-Record-ID"], fields["WARC-Type"], head + _BLANK_LINE + block + _BLANK_LINE
 
 
-def _read_places(batches: Iterable[pa.RecordBatch], archive: str) -> Iterator[Columns]:
-    system, folder = _bundle_folder(archive)
+def _read_places(batches: Iterable[pa.RecordBatch], bundles: str) -> Iterator[Columns]:
+    system, folder = FileSystem.from_uri(bundles)
     for name, in_bundle in groupby(rows_of(batches), itemgetter(0)):
         with system.open_input_file(f"{folder}/{name}") as file:
             bundle = SeekableReader(file)

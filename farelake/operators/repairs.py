@@ -1,8 +1,8 @@
 """Mending rejected rows whose fault has just one sensible correction.
 
-Nothing is estimated: a longitude gets back its minus sign, a dropoff that is dated a day late its
-date, and a single missing amount is what the other amounts leave for it. Faults with several
-possible causes, such as a dropoff before the pickup, are left alone.
+Nothing is estimated: coordinates get back their signs and their order, a dropoff that is dated a
+day early or up to two late its date, and a single missing amount is what the others leave for it.
+Faults with several possible causes, such as a dropoff minutes before the pickup, are left alone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,10 +22,14 @@ from farelake.schema import DROPOFF_TIME, PARTS_OF_TOTAL
 # Further decimals of a sum of amounts are floating-point noise.
 _AMOUNT_DECIMALS = 8
 
+# By how many days meters are known to date a dropoff too late.
+_DAYS_LATE = (-1, 1, 2)
+
 
 def repaired_rows(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
     """The rejected rows that are valid once mended, typed, with the names in `repaired_columns`."""
-    corrections = _place_and_time_corrections(limits) | _amount_corrections()
+    corrections = _place_corrections("pickup", limits) | _place_corrections("dropoff", limits)
+    corrections |= {DROPOFF_TIME: _dropoff_correction(limits)} | _amount_corrections()
     names = (F.when(F.isnotnull(value), name) for name, value in corrections.items())
     mended = {name: F.coalesce(value, name) for name, value in corrections.items()}
 
@@ -34,20 +38,29 @@ def repaired_rows(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> Dat
     return filter_typed(rows, is_valid(limits))
 
 
-def _place_and_time_corrections(limits: QualityLimits) -> dict[str, Column]:
-    """The right value of each column; null where there is nothing to correct."""
+def _place_corrections(end: str, limits: QualityLimits) -> dict[str, Column]:
+    """The right coordinates of one end of a trip; null where there is nothing to correct."""
+    latitude, longitude = f"{end}_latitude", f"{end}_longitude"
 
-    def moves_into(bounds: tuple[float, float], value: Column, corrected: Column) -> Column:
-        return ~value.between(*bounds) & corrected.between(*bounds)
+    def signed(name: str, bounds: tuple[float, float]) -> Column:
+        fits, fits_negated = F.col(name).between(*bounds), (-F.col(name)).between(*bounds)
+        return F.when(fits, F.col(name)).when(fits_negated, -F.col(name))
 
-    corrections = {
-        name: F.when(moves_into(limits.longitude, F.col(name), -F.col(name)), -F.col(name))
-        for name in ("pickup_longitude", "dropoff_longitude")
-    }
-    seconds = duration_seconds()
-    is_a_day_late = moves_into(limits.duration_seconds, seconds, seconds - SECONDS_PER_DAY)
-    day_before = F.col(DROPOFF_TIME) - F.expr("INTERVAL '1' DAY")
-    return corrections | {DROPOFF_TIME: F.when(is_a_day_late, day_before)}
+    def right(name: str, bounds: tuple, other: str, other_bounds: tuple) -> Column:
+        in_order = F.when(F.isnotnull(signed(other, other_bounds)), signed(name, bounds))
+        swapped = F.when(F.isnotnull(signed(name, other_bounds)), signed(other, bounds))
+        return F.nullif(F.coalesce(in_order, swapped), F.col(name))
+
+    north, east = (latitude, limits.latitude), (longitude, limits.longitude)
+    return {latitude: right(*north, *east), longitude: right(*east, *north)}
+
+
+def _dropoff_correction(limits: QualityLimits) -> Column:
+    def fits(days_late: int) -> Column:
+        return (duration_seconds() - days_late * SECONDS_PER_DAY).between(*limits.duration_seconds)
+
+    days_late = F.when(~fits(0), F.coalesce(*(F.when(fits(days), days) for days in _DAYS_LATE)))
+    return F.col(DROPOFF_TIME) - F.expr("INTERVAL '1' DAY") * days_late
 
 
 def _amount_corrections() -> dict[str, Column]:

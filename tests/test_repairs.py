@@ -14,6 +14,10 @@ from tests.support import add_to_raw, raw_rows, trip, values
 REPAIRABLE = [
     ({"pickup_longitude": 73.98}, "pickup_longitude"),
     ({"seconds": 86_400 + 600}, DROPOFF_TIME),
+    ({"seconds": 2 * 86_400 + 600}, DROPOFF_TIME),
+    ({"seconds": 600 - 86_400}, DROPOFF_TIME),
+    ({"dropoff_latitude": -40.77}, "dropoff_latitude"),
+    ({"pickup_latitude": 73.98, "pickup_longitude": 40.75}, "pickup_latitude,pickup_longitude"),
     ({"fare_amount": "#ERR"}, "fare_amount"),
     ({"tip_amount": None}, "tip_amount"),
     ({"total_amount": "n/a", "dropoff_longitude": 73.96}, "dropoff_longitude,total_amount"),
@@ -22,7 +26,9 @@ LEFT_ALONE = [
     {},
     {"tolls_amount": None},
     {"pickup_longitude": 12.5},
+    {"pickup_longitude": 40.75},
     {"seconds": -600},
+    {"seconds": 3 * 86_400 + 600},
     {"seconds": 86_400},
     {"fare_amount": None, "tip_amount": None},
     {"fare_amount": None, "surcharge_amount": None},

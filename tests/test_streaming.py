@@ -222,6 +222,7 @@ def test_the_alert_table_stays_readable_while_a_batch_replaces_it(spark, tmp_pat
         seen.append(values(spark.read.parquet(str(tmp_path / "table")), "row_count"))
         move(storage, source, target)
 
+    feed(spark, tmp_path, indicators.stream_file_quality, add_to_raw, [[trip()]])
     monkeypatch.setattr(Storage, "move", look_then_move)
-    table = feed(spark, tmp_path, indicators.stream_file_quality, add_to_raw, [[trip()]] * 2)
+    table = feed(spark, tmp_path, indicators.stream_file_quality, add_to_raw, [[trip()]])
     assert seen == [[1]] and values(table, "row_count") == [2]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.arrays import bounds_of, mix
 from farelake.llm.linking import BLOCK_MEMBERS, Test, spanning_links
-from farelake.llm.tasks import Columns, map_batches, tasks_needed
+from farelake.llm.tasks import Columns, map_batches, spread, tasks_needed
 from farelake.operators.joins import Lookup
 
 _SYMBOL = np.dtype("<u2")
@@ -100,8 +100,7 @@ def hamming_links(
             keys = scheme.keys(batch["traits"].to_pylist())
             yield keys.ravel(), np.repeat(batch["node"].to_numpy(), keys.shape[1])
 
-    spread = signatures.repartition(tasks, "node")
-    index = map_batches(spread, file_under_keys, "group long, node long")
+    index = map_batches(spread(signatures, tasks, "node"), file_under_keys, "group long, node long")
     roster = F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster")
     shared = index.groupBy("group").agg(*roster).filter("size > 1")
     searched = Lookup(shared.groupBy("size", "roster").agg(F.min("group").alias("group")))

@@ -37,6 +37,7 @@ from farelake.llm.tasks import (
     map_buckets,
     map_texts,
     rows_of,
+    spread,
     tasks_needed,
     text_function,
 )
@@ -103,7 +104,7 @@ def find_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     wanted = F.collect_list(F.struct("shard", "is_section", "start", "end")).alias("requests")
     involved = texts.join(requests.groupBy("doc_id").agg(wanted).hint("shuffle_hash"), "doc_id")
     excerpts = map_texts(involved.withColumns(version_key()), search.cut_excerpts, _EXCERPTS)
-    by_shard = excerpts.repartition(buckets, "shard").sortWithinPartitions("shard", "is_section")
+    by_shard = spread(excerpts, buckets, "shard").sortWithinPartitions("shard", "is_section")
     return store(map_batches(by_shard, _run_automata, _OCCURRENCES))
 
 

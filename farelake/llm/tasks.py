@@ -5,7 +5,7 @@ Such code returns `Columns`: arrays or lists in the order of a schema that is gi
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -21,6 +21,9 @@ from farelake.llm.arrays import bounds_of, run_bounds
 # Small enough for the arrays made from a block to stay in the processor's cache.
 BLOCK_BYTES = 2**19
 
+# Beyond this many tasks in a stage, each takes several parts, one after the other.
+MAX_TASKS = 100_000
+
 Columns = Sequence[Any]
 
 
@@ -98,14 +101,27 @@ def map_buckets(
     The caller derives the number of buckets from a measured size, so that one fits into memory.
     """
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterable[Columns]:
-        parts = list(batches)
-        return function(pa.concat_batches(parts)) if parts else []
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, end in pairwise(run_bounds(batch["_bucket"].to_numpy()).tolist()):
+                yield batch[first:end]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for _, parts in groupby(runs(batches), lambda run: run["_bucket"][0]):
+            yield from function(pa.concat_batches(list(parts)).drop_columns("_bucket"))
 
-    dealt = rows.repartitionById(buckets, F.pmod(key, F.lit(buckets)).cast("int"))
+    numbered = rows.withColumn("_bucket", F.pmod(key, F.lit(buckets)).cast("int"))
+    dealt = numbered.repartitionById(min(buckets, MAX_TASKS), "_bucket")
+    if buckets > MAX_TASKS:
+        dealt = dealt.sortWithinPartitions("_bucket")
     return map_batches(dealt, apply, schema)
 
 
+def spread(rows: DataFrame, parts: int, *keys: Column | str) -> DataFrame:
+    """Deal rows out by a hash of the keys, for tasks that stream them."""
+    return rows.repartition(min(parts, MAX_TASKS), *keys)
+
+
 def parts_needed(amount: int | None, per_part: int) -> int:
     """How many parts it takes to hold an amount; one at least."""
     return max(1, math.ceil((amount or 0) / per_part))

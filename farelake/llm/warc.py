@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.frames import store, with_findings
 from farelake.llm.seekable import SeekableReader, SeekableWriter
-from farelake.llm.tasks import Columns, as_bytes, map_batches, rows_of, tasks_needed
+from farelake.llm.tasks import Columns, as_bytes, map_batches, rows_of, spread, tasks_needed
 from farelake.sources.storage import Storage, literal_path
 
 # The standard's profile for a revisit whose payload equals that of another record.
@@ -115,7 +115,7 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
     spark = entries.sparkSession
     places = entries.select("bundle", "frame", "offset", "length")
     tasks = tasks_needed(spark, places.agg(F.sum("length")).first()[0], _READ_BYTES_PER_TASK)
-    visits = places.repartition(tasks, "bundle", F.floor(F.col("frame") / _FRAMES_PER_VISIT))
+    visits = spread(places, tasks, "bundle", F.floor(F.col("frame") / _FRAMES_PER_VISIT))
     read = partial(_read_places, bundles=Storage(spark).arrow_uri(f"{folder}/bundles"))
     return map_batches(visits.sortWithinPartitions("bundle", "frame"), read, _RECORDS)
 

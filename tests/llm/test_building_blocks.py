@@ -1,4 +1,4 @@
-"""The array, word and parcel helpers, against plain Python."""
+"""The array, word, parcel and task helpers, against plain Python."""
 
 from collections import Counter
 
@@ -6,10 +6,14 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from farelake.llm import tasks
 from farelake.llm.arrays import repeats, run_bounds, sort_order
 from farelake.llm.parcels import unwrap, wrap
 from farelake.llm.words import Words
+from farelake.session import changed_settings
+from tests.support import values
 
 EXAMPLES = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 LONGS = st.integers(-(2**63), 2**63 - 1)
@@ -55,3 +59,15 @@ def test_parcels_bring_every_record_to_its_bucket(blocks):
         for record in zip(*unwrap(parcels.filter(parcels["bucket"].to_numpy() == bucket), "k", 2))
     ]
     assert sorted(arrived) == sorted(record for block in blocks for record in block)
+
+
+def test_a_task_with_several_buckets_gets_each_whole_and_alone(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "MAX_TASKS", 2)
+
+    def describe(bucket):
+        yield [min(bucket["id"].to_pylist())], [len(bucket)], [bucket.num_columns]
+
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        schema = "least long, size long, width long"
+        buckets = tasks.map_buckets(spark.range(70), F.col("id"), 7, describe, schema)
+        assert values(buckets) == [(least, 10, 1) for least in range(7)]

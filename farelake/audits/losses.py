@@ -13,15 +13,17 @@ from farelake.operators.cleaning import (
     is_valid,
     typed_rows,
 )
+from farelake.operators.copies import FIRST_DELIVERED
 from farelake.schema import PICKUP_TIME, TRIP_KEY
 
-_LOAD_ORDER = ("ref_month", "ingestion_timestamp", "source_file")
+# The order in which silver prefers copies. One file can have been loaded more than once.
+_LOAD_ORDER = (*FIRST_DELIVERED, "ingestion_timestamp")
 
 
 def file_yield(raw: DataFrame, limits: QualityLimits = DEFAULT_LIMITS) -> DataFrame:
     """What became of the rows of each file, to tell a faulty delivery from a needless one.
 
-    A row is invalid, or resent (an earlier load has its trip), or repeated (its own load has the
+    A row is invalid, or resent (an earlier file has its trip), or repeated (its own load has the
     trip more than once), or kept. The four counts add up to `rows_read`. Copies are counted per
     load before the shuffle, so a trip brings one row per load to the window.
     """

@@ -6,7 +6,7 @@ WITH placed AS (
         row_number() OVER in_delivery_order = 1 AS is_first
     FROM judged_rows
     WINDOW in_delivery_order AS (
-        PARTITION BY is_valid, trip_key ORDER BY ref_month, ingestion_timestamp, source_file
+        PARTITION BY is_valid, trip_key ORDER BY ref_month, source_file, ingestion_timestamp
     )
 )
 SELECT

@@ -27,6 +27,7 @@ BLOCK_MEMBERS = 1024
 _BLOCK_BYTES = 2**21
 _TASK_BYTES = 2**24
 _GUIDES = 16
+_MEMBERS_PER_GUIDE = 4
 
 # Given some members, a test says whether the one at a place is linked with those at other places.
 Test = Callable[[int, np.ndarray], np.ndarray]
@@ -39,10 +40,14 @@ def spanning_links(
     """Links of `node` and `other` that connect just what the passing pairs of each group connect.
 
     `members` has distinct pairs of `group` and `node`, and the binary `traits` that the test reads.
+    A block has about `block_members` at most, and no more than a task's share of all members.
     """
     spark, weight = members.sparkSession, F.octet_length("traits")
-    members, total = store_measured(members, bytes=F.sum(weight))
-    blocks = F.ceil(F.greatest(F.count("*") / block_members, F.sum(weight) / _BLOCK_BYTES))
+    members, total = store_measured(members, members=F.count("*"), bytes=F.sum(weight))
+    fair_share = total.members // tasks_needed(spark, total.bytes, _TASK_BYTES)
+    block_members = min(block_members, max(fair_share, _GUIDES * _MEMBERS_PER_GUIDE))
+    fullness = F.sum(F.least(weight / _BLOCK_BYTES, F.lit(1)))
+    blocks = F.ceil(F.greatest(F.count("*") / block_members, fullness))
     sizes = members.groupBy("group").agg(
         F.count("*").alias("size"), F.min("node").alias("first"), blocks.alias("blocks")
     )
@@ -54,18 +59,21 @@ def spanning_links(
     def every(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)
 
-    def solve(rows: DataFrame, tile: list[str], size: int | None, solver: Callable) -> DataFrame:
-        tiles = rows.select("group", F.xxhash64(*tile).alias("tile"), "node", "leads", "traits")
+    def solve(rows: DataFrame, series: list[str], size: int | None, solver: Callable) -> DataFrame:
+        # The blocks of a series get consecutive numbers, and so go to different tasks.
+        tile = F.shiftright(F.xxhash64(*series), 1) + F.col("block")
+        tiles = rows.select("group", tile.alias("tile"), "node", "leads", "traits")
         link = partial(_link_tiles, make_test=make_test, solver=solver)
         schema = "group long, node long, other long, straggles boolean"
         tasks = tasks_needed(spark, size, _TASK_BYTES)
         return map_buckets(tiles, F.col("tile"), tasks, link, schema)
 
-    is_guide = (F.col("blocks") > 1) & ((own("size") < _GUIDES) | F.expr("node = first"))
+    guides = F.least(F.floor(F.col("size") / F.col("blocks") / _MEMBERS_PER_GUIDE), F.lit(_GUIDES))
+    is_guide = (F.col("blocks") > 1) & ((own("size") < guides) | F.expr("node = first"))
     homes = F.when(is_guide, every("blocks")).otherwise(F.array(own("blocks")))
     placed = members.withColumn("leads", is_guide).withColumn("block", F.explode(homes))
     inner, found = store_measured(
-        solve(placed, ["group", "block"], total.bytes, _within_block),
+        solve(placed, ["group"], total.bytes, _within_block),
         stragglers=F.count_if("straggles"),
     )
     links = inner.filter("node != other").select("node", "other")
@@ -83,7 +91,7 @@ def spanning_links(
         ),
         bytes=F.sum(weight),
     )
-    outer = solve(meetings, ["group", "block", "party"], total.bytes, _across_blocks)
+    outer = solve(meetings, ["group", "party"], total.bytes, _across_blocks)
     return links.unionByName(outer.select("node", "other"))
 
 

@@ -55,6 +55,16 @@ class _Level(NamedTuple):
     timeline: np.ndarray
 
 
+def _rim_shares(places: np.ndarray, max_chord: float) -> np.ndarray:
+    """For each axis, how often consecutive trips are about `max_chord` apart at that end.
+
+    Halving an end at which all trips are close, such as a cab rank, would decide nothing.
+    """
+    distances = np.linalg.norm(np.diff(places).reshape(2, 3, -1), axis=1)
+    near_the_rim = (np.abs(distances - max_chord) < max_chord / 2).sum(axis=1)
+    return np.repeat((near_the_rim + 1) / places.shape[1], 3)[:, None]
+
+
 class Crowd:
     """One or more trips, arranged for counting. `comparisons` tells how many tests that took."""
 
@@ -64,14 +74,14 @@ class Crowd:
         self._levels: list[_Level] = []
         self.comparisons = 0
 
-        order = np.arange(self._size)
+        order, weights = np.arange(self._size), _rim_shares(self._trips.places, max_chord)
         for depth in range(((self._size - 1) // _FEW_TRIPS).bit_length() + 1):
             bounds = np.arange(2**depth + 1) * self._size >> depth
             cells = np.repeat(np.arange(2**depth), np.diff(bounds))
             places = self._trips.places.take(order, axis=1)
             lows, highs = (end.reduceat(places, bounds[:-1], 1) for end in (np.minimum, np.maximum))
             self._levels.append(_Level(lows, highs, np.sort(cells * self._size + order)))
-            widest = (highs - lows).argmax(axis=0)[cells]
+            widest = ((highs - lows) * weights).argmax(axis=0)[cells]
             order = order[np.lexsort((places[widest, np.arange(self._size)], cells))]
 
     def partners_of(self, seekers: Trips) -> Partners:

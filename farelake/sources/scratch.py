@@ -1,5 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -12,7 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -20,10 +22,16 @@ def shared_folder(spark: SparkSession) -> str:
         is_local = context.master == "local" or context.master.startswith("local[")
         if not configured and not is_local:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="farelake-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="farelake-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that is removed when the application ends."""
     return Storage(spark).folder_until_exit(shared_folder(spark), f"{purpose}-")

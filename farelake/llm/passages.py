@@ -15,10 +15,12 @@ their first holder. A passage that a third of the corpus shares thus has an owne
 and crowds neither a bucket nor a shard.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from functools import partial
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import ahocorasick
@@ -56,18 +58,23 @@ _ROWS_PER_BATCH = 10_000
 _FINGERPRINT_MASK = 2**56 - 1
 _COMPANY_MASK = 2**40 - 1
 
+# A word with the white space before it, or the white space at the end of a text.
+_SPACED_WORD = re.compile(rb"\s*\S+|\s+")
+
 _REQUESTS = "doc_id long, shard long, is_section boolean, start int, end int"
 _EXCERPTS = "shard long, is_section boolean, doc_id long, version long, start int, words binary"
 _OCCURRENCES = "doc_id long, version long, start int, end int, source_id long"
 _CUTS = "text binary, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 13, keep_spacing: bool = True
+) -> DataFrame:
     """Cut each word that lies in `window` consecutive words which a smaller `doc_id` also has.
 
     Words are separated by ASCII white space and compared as they are, always on the input. `text`
-    is replaced by what is left, in its own spacing. Added are `n_words` before the cut, `n_removed`
-    and `removed`, the half-open ranges of the words that went.
+    is replaced by what is left, in its own spacing or else with single spaces. Added are `n_words`
+    before the cut, `n_removed` and `removed`, the half-open ranges of the words that went.
 
     A null text stays null and has no words; a text shorter than a window is never cut; texts of any
     length are searched whole. Rows that share an id are all returned and don't cut each other. Rows
@@ -76,10 +83,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     key = {"doc_id": F.col("doc_id"), "version": version_key()["version"]}
     spans = F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans")
     findings = find_repeated_passages(docs, window).groupBy(*key).agg(spans)
+    cut_spans = text_function(partial(_cut_spans, keep_spacing=keep_spacing), _CUTS)
 
     def result(found: Column) -> Column:
-        cut = text_function(_cut_spans, _CUTS)("text", found.spans)
-        return cut.withField("text", F.coalesce(cut.text.cast("string"), "text"))
+        cut = cut_spans("text", found.spans)
+        return cut.withField("text", F.when(F.isnotnull("text"), cut.text.cast("string")))
 
     return with_findings(docs, findings, key, result)
 
@@ -222,17 +230,19 @@ def _occurrences(shard: Iterable[tuple]) -> Iterator[tuple[int, ...]]:
             yield from ((doc_id, version, *span, source_id) for span in _merged(sorted(spans)))
 
 
-def _cut_spans(texts: list[bytes], spans: pa.Array) -> Columns:
-    """What is left of each text that has spans. A cut takes the white space before it along."""
-    words = Words.of(texts)
-    removed = [_merged(found or []) for found in spans.to_pylist()]
-    left = [None] * len(texts)
-    for row in np.flatnonzero([bool(cuts) for cuts in removed]):
-        own_ends = words.ends[words.bounds[row] : words.bounds[row + 1]] - words.byte_bounds[row]
-        edges = [0, *np.append(0, own_ends)[np.ravel(removed[row])], len(texts[row])]
-        left[row] = b"".join(texts[row][start:end] for start, end in zip(edges[::2], edges[1::2]))
-    counts = [sum(end - start for start, end in cuts) for cuts in removed]
-    return left, words.counts, counts, removed
+def _cut_spans(texts: list[bytes], spans: pa.Array, keep_spacing: bool) -> Columns:
+    def cut(text: bytes, found: list[list[int]] | None) -> tuple:
+        words, removed = text.split(), _merged(found or [])
+        if keep_spacing:
+            parts, gap = _SPACED_WORD.findall(text) if removed else [text], b""
+        else:
+            parts, gap = words, b" "
+        edges = [0, *chain.from_iterable(removed), len(parts)]
+        kept = (parts[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
+        left = gap.join(chain.from_iterable(kept))
+        return left, len(words), sum(end - start for start, end in removed), removed
+
+    return list(zip(*map(cut, texts, spans.to_pylist()), strict=True))
 
 
 def _merged(ordered_spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:

@@ -1,6 +1,6 @@
 """Each operator applied to a whole corpus folder, with digests in the place of bulky results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.contamination import measure_contamination
@@ -47,10 +47,9 @@ def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many words each document repeats from earlier ones, and a digest of the others."""
-    cleaned = remove_repeated_passages(read_corpus_table(spark, corpus_dir, "documents"))
-    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " ")
-    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+    docs = read_corpus_table(spark, corpus_dir, "documents")
+    cleaned = remove_repeated_passages(docs, keep_spacing=False)
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_text())
 
 
 def language_id(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -109,5 +108,8 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def common_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many common lines each document loses, and a digest of what is left."""
     cleaned = remove_common_lines(read_corpus_table(spark, corpus_dir, "documents"))
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", _digest_of_text())
+
+
+def _digest_of_text() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")

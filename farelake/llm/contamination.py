@@ -48,7 +48,7 @@ class OverlapRule:
 
     window: int = 13
     min_share: float = 0.05
-    shard_bytes: int = 2**22
+    shard_bytes: int = 2**20
     block_bytes: int = 2**23
 
 

@@ -29,7 +29,7 @@ UNDETERMINED = "und"
 
 # UTF-8 never uses this byte. It is the context before the start of a text.
 _EDGE = 0xFF
-_BLOCK_BYTES = 2**22
+_BLOCK_BYTES = 2**20
 
 
 class _Table(NamedTuple):

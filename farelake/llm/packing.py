@@ -33,7 +33,7 @@ from farelake.llm.tasks import (
 from farelake.llm.tokens import TOKEN, TextEncoder
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_BLOCK_BYTES = 2**22
+_BLOCK_BYTES = 2**20
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,9 @@
 Such code returns `Columns`: arrays or lists in the order of a schema that is given as DDL.
 """
 
+import ctypes
 import math
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from typing import Any
@@ -57,6 +59,7 @@ def text_function(
             _record_batch(function(texts, *(other[rows] for other in columns[1:])), fields)
             for rows, texts in text_blocks(columns[0], block_bytes)
         ]
+        _release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     udf = F.arrow_udf(apply, StructType.fromDDL(schema))
@@ -68,9 +71,12 @@ def map_batches(
 ) -> DataFrame:
     """Stream each partition through a function."""
     fields = _arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (_record_batch(columns, fields) for columns in function(batches)), schema
-    )
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_record_batch(columns, fields) for columns in function(batches))
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_texts(
@@ -132,6 +138,13 @@ def tasks_needed(spark: SparkSession, amount: int | None, per_task: int) -> int:
     return max(parts_needed(amount, per_task), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would keep the peak of each step."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

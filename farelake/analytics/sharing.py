@@ -49,7 +49,7 @@ class SharingRules:
     block_size: float | None = None
     departures_per_task: int = 5_000
     queue_length: int = 1_000
-    crowd_size: int = 1_000
+    crowd_size: int = 5_000
     crowd_part: int = 200_000
 
     @property

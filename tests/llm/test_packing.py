@@ -103,7 +103,8 @@ def test_sequences_hold_exactly_the_tokens_of_odd_documents(spark):
 
 
 def test_equal_rows_are_spread_over_the_groups(spark):
-    packed = pack_pieces(spark.range(4000).selectExpr("1024 AS length"), group_pieces=1000)
+    pieces = spark.range(4000, numPartitions=4).selectExpr("1024 AS length")
+    packed = pack_pieces(pieces, group_pieces=1000)
     assert values(packed.groupBy(packed.sequence_id % 4).count(), "count") == [1000] * 4
 
 

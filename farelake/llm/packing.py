@@ -106,11 +106,9 @@ def pack_pieces(
     is null, below 1 or above the limits' `longest_piece` is an error.
     """
     rows = pieces.select(F.struct("*").alias("row"), F.xxhash64("*").alias("lot"))
+    rows, size = store_measured(rows, pieces=F.count("*"))
     # Equal rows have one lot. Numbering them spreads them over the groups all the same.
-    ordered = rows.sortWithinPartitions("lot")
-    rows, size = store_measured(
-        map_batches(ordered, _tell_copies_apart, rows.schema.toDDL()), pieces=F.count("*")
-    )
+    rows = map_batches(rows.sortWithinPartitions("lot"), _tell_copies_apart, rows.schema.toDDL())
     groups = parts_needed(size.pieces, group_pieces)
     pack = partial(_pack_group, limits=limits, groups=groups)
     schema = f"{rows.select('row').schema.toDDL()}, place struct<sequence_id: long, offset: long>"

@@ -17,10 +17,11 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import part_numbers, ranges, run_bounds
+from farelake.llm.arrays import part_numbers, ranges
 from farelake.llm.frames import helper_name, id_and_text, store_measured, with_fields
 from farelake.llm.tasks import (
     Columns,
@@ -34,6 +35,7 @@ from farelake.llm.tokens import TOKEN, TextEncoder
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _BLOCK_BYTES = 2**20
+_ROWS_PER_PARTITION = 2**33
 
 
 @dataclass(frozen=True)
@@ -158,9 +160,13 @@ def _misfits(room: np.ndarray, need: np.ndarray, choice: str) -> np.ndarray:
 
 
 def _tell_copies_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Add to each lot that repeats the one before it a number that no other row gets."""
+    position, last = TaskContext.get().partitionId() * _ROWS_PER_PARTITION, None
     for batch in batches:
         lots = batch["lot"].to_numpy()
-        yield batch["row"], lots + ranges(0, np.diff(run_bounds(lots)))
+        is_copy = np.append(lots[0] == last, lots[1:] == lots[:-1])
+        yield batch["row"], lots + is_copy * np.arange(position, position + len(lots))
+        position, last = position + len(lots), lots[-1]
 
 
 def _pack_group(rows: pa.RecordBatch, limits: SequenceLimits, groups: int) -> Iterator[Columns]:

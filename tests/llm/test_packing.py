@@ -19,6 +19,7 @@ from farelake.llm.packing import (
 )
 from farelake.llm.tables import tokenizer_file
 from farelake.llm.tokens import TOKEN, TextEncoder, _treats_words_alone
+from farelake.session import changed_settings
 from tests.llm.support import (
     assert_carries_clashing_columns,
     documents,
@@ -108,6 +109,13 @@ def test_equal_rows_are_spread_over_the_groups(spark):
     assert values(packed.groupBy(packed.sequence_id % 4).count(), "count") == [1000] * 4
 
 
+def test_equal_rows_reach_more_groups_than_a_batch_has_rows(spark):
+    pieces = spark.range(800, numPartitions=2).selectExpr("1024 AS length")
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        packed = pack_pieces(pieces, group_pieces=100)
+        assert values(packed.groupBy(packed.sequence_id % 8).count(), "count") == [100] * 8
+
+
 @pytest.mark.parametrize("length", [None, 0, 2049])
 def test_a_piece_that_fits_no_sequence_is_an_error(spark, length):
     with pytest.raises(PythonException, match="1 to 2048 tokens"):

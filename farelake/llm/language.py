@@ -8,6 +8,7 @@ A gram is a context and the byte after it, as a little-endian number. Shifting i
 bits shortens the context by its oldest byte.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -30,6 +31,7 @@ UNDETERMINED = "und"
 # UTF-8 never uses this byte. It is the context before the start of a text.
 _EDGE = 0xFF
 _BLOCK_BYTES = 2**20
+_PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 
 class _Table(NamedTuple):
@@ -102,12 +104,13 @@ class LanguageModel:
         return np.array([np.add.reduceat(cost[gram_at], starts) for cost in costs])
 
     def predict(self, texts: list[bytes]) -> Columns:
-        """The language with the shortest code for each text, and its posterior probability."""
+        """Each text's language with the shortest code, its probability, and its bits per byte."""
         if not self.trees:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts)
         bits = self.code_lengths(texts)
-        languages = pa.array(list(self.trees)).take(bits.argmin(axis=0))
-        return languages, 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
+        languages, fewest = pa.array(list(self.trees)).take(bits.argmin(axis=0)), bits.min(axis=0)
+        sizes = np.array([max(len(text), 1) for text in texts])
+        return languages, 1 / np.exp2(fewest - bits).sum(axis=0), fewest / sizes
 
 
 def train_language_model(
@@ -145,19 +148,31 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its probability `score`, from each row's whole text and nothing else.
 
-    A text that is null or has no letter is `und` with the score 0, and so is every text if the
-    model has learned no language. A tie goes to the language that comes first in the alphabet.
+    The score only compares the learned languages. How well the best one fits is `bits_per_byte`.
+
+    A text that is null or has no letter is `und` with the score 0 and null bits, and so is every
+    text if the model has learned no language. A tie goes to the language first in the alphabet.
     """
     return with_fields(docs, _prediction(model))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    max_bits_per_byte: float = math.inf,
+) -> DataFrame:
     """Drop the texts that have no letter, or whose best language has less than `min_score`.
 
-    A model without languages can't object to any text that has a letter.
+    `max_bits_per_byte` also drops what no learned language fits: at 8, the texts that none of them
+    compresses at all, such as those in another script. A model without languages can't object to
+    any text that has a letter.
     """
     lettered = docs.filter(_has_letter())
-    return lettered.filter(_prediction(model).score >= min_score) if model.trees else lettered
+    if not model.trees:
+        return lettered
+    best = _prediction(model)
+    return lettered.filter((best.score >= min_score) & (best.bits_per_byte <= max_bits_per_byte))
 
 
 def _has_letter() -> Column:
@@ -165,8 +180,9 @@ def _has_letter() -> Column:
 
 
 def _prediction(model: LanguageModel) -> Column:
-    predict = text_function(model.predict, "lang_pred string, score double", _BLOCK_BYTES)
-    undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    predict = text_function(model.predict, _PREDICTION, _BLOCK_BYTES)
+    unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None))
+    undetermined = unknown.cast(f"struct<{_PREDICTION}>")
     return F.when(_has_letter(), predict("text")).otherwise(undetermined)
 
 

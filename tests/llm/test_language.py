@@ -100,3 +100,18 @@ def test_ties_go_to_the_first_language_and_no_labels_to_none(spark):
     untrained = train_language_model(alike.limit(0))
     assert values(identify_languages(docs, untrained), "lang_pred") == ["und", "und"]
     assert values(keep_identified(docs, untrained), "text") == ["same"]
+
+
+def test_a_limit_on_bits_drops_texts_that_no_learned_language_fits(spark, model):
+    texts = [prose("new", 50), "これは日本語の文章です。" * 20, None]
+    docs = documents(spark, texts)
+    known, foreign, null = identify_languages(docs, model).orderBy("doc_id").collect()
+    training = [text for _, text, lang in TRAINING if lang == "aa"]
+    expected = code_length(texts[0], training, model.order) / len(texts[0])
+    assert known.bits_per_byte == pytest.approx(expected)
+    assert foreign.bits_per_byte > 8 and null.bits_per_byte is None
+
+    kept = keep_identified(docs, model, max_bits_per_byte=8)
+    assert values(keep_identified(docs, model), "doc_id") == [0, 1]
+    assert values(kept, "doc_id") == [0]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("apply(") == 1

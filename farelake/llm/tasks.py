@@ -26,6 +26,9 @@ BLOCK_BYTES = 2**19
 # Beyond this many tasks in a stage, each takes several parts, one after the other.
 MAX_TASKS = 100_000
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**23
+
 Columns = Sequence[Any]
 
 
@@ -52,6 +55,7 @@ def text_function(
     function: Callable[..., Columns], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[..., Column]:
     """Make a Spark function, from a text and further columns to a struct, of one on blocks."""
+    _bound_batches(SparkSession.active())
     fields = _arrow_schema(schema)
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -70,6 +74,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition through a function."""
+    _bound_batches(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,6 +143,16 @@ def tasks_needed(spark: SparkSession, amount: int | None, per_task: int) -> int:
     return max(parts_needed(amount, per_task), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Limit the bytes of an Arrow batch, unless the session has a limit of its own.
+
+    A batch of texts is held several times outside the heap, by the JVM and by the worker. Spark
+    reads the setting when a job runs, after the operator has returned, so it stays set.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def _release_memory() -> None:
     """Hand freed memory back. Workers outlive their tasks, and would keep the peak of each step."""
     pa.default_memory_pool().release_unused()

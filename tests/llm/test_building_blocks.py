@@ -71,3 +71,19 @@ def test_a_task_with_several_buckets_gets_each_whole_and_alone(spark, monkeypatc
         schema = "least long, size long, width long"
         buckets = tasks.map_buckets(spark.range(70), F.col("id"), 7, describe, schema)
         assert values(buckets) == [(least, 10, 1) for least in range(7)]
+
+
+def test_batches_of_texts_are_bounded_unless_the_session_has_its_own_limit(spark):
+    row_bytes = 2**16
+    texts = spark.range(400, numPartitions=1).select(F.repeat(F.lit("x"), row_bytes).alias("text"))
+
+    def largest_batch():
+        counted = tasks.map_batches(texts, lambda batches: [[list(map(len, batches))]], "rows long")
+        rows = values(counted, "rows")
+        assert sum(rows) == 400
+        return max(rows) * row_bytes
+
+    spark.conf.unset(tasks.BATCH_SETTING)
+    assert tasks.BATCH_BYTES // 2 < largest_batch() <= tasks.BATCH_BYTES + row_bytes
+    with changed_settings(spark, {tasks.BATCH_SETTING: 2**20}):
+        assert largest_batch() <= 2**20 + row_bytes

Read less of the change log back during a merge

Symptom: silver_upsert wrote its change log and then went through nearly all of it three more times to apply it.
Evidence: One pass only counted the changes, and the passes for rewritten and appended months each read the other's rows, since months were mixed within the files. On 0.10 GB the query read 14,815,443 rows in 12 scans, with 10 exchanges.
Fix: Count the changes while the log is written, and add the pickup day to the sort that the write already does, so that Parquet skips the pages of other months.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1387 -> 993 s, shuffle 5.62 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.40 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5328 -> 3774 s, shuffle 33.71 -> 33.70 GB, spill 0.00 -> 0.00 GB, read 20.79 -> 20.39 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1408 -> 1102 s, shuffle 5.57 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.37 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.cleaning import (
@@ -90,26 +90,38 @@ def merge_into_silver(
     prepare_for_change(spark, silver_dir)
     raw = read_declared(read_raw(spark, raw_dir, month), declared)
     found = find_changes(raw, stored_counterparts(raw, silver_dir), limits)
-    replace_table(cluster_by_day(found), changes_dir, "merge_action")
-    report = apply_changes(spark.read.schema(found.schema).parquet(changes_dir), silver_dir)
+    report = _log_changes(found, changes_dir)
+    apply_changes(spark.read.schema(found.schema).parquet(changes_dir), silver_dir, report)
     log.info("Merged into %s: %s", silver_dir, report)
     return report
 
 
+def _log_changes(changes: DataFrame, changes_dir: str) -> MergeReport:
+    """Write the change log, and count the changes on the way.
+
+    The write sorts by action anyway. Adding the day lets a reader of some months skip the others.
+    """
+    figures = Observation()
+    ordered = cluster_by_day(changes).sortWithinPartitions("merge_action", "pickup_date")
+    replace_table(ordered.observe(figures, *_report_figures()), changes_dir, "merge_action")
+    return _report_of(**figures.get)
+
+
 def stored_counterparts(raw: DataFrame, silver_dir: str) -> DataFrame:
     """The stored trips that the raw rows may repeat. Only their pickup months are opened."""
     footprint = Footprint(raw)
     return footprint.narrow(read_whole_silver(raw.sparkSession, silver_dir, footprint.months))
 
 
-def apply_changes(changes: DataFrame, silver_dir: str) -> MergeReport:
-    """Write a stored result of `find_changes` into silver, each month at most once."""
-    counts = changes.groupBy("merge_action", "pickup_month").count().collect()
-    updated, inserted = (
-        {month: trips for action, month, trips in counts if action == wanted}
-        for wanted in ("updated", "inserted")
-    )
-    rewritten, appended = sorted(updated), sorted(inserted.keys() - updated.keys())
+def apply_changes(
+    changes: DataFrame, silver_dir: str, report: MergeReport | None = None
+) -> MergeReport:
+    """Write a stored result of `find_changes` into silver, each month at most once.
+
+    A caller that has taken the `report` while storing the changes saves a pass over them.
+    """
+    report = report or _report_of(*changes.agg(*_report_figures()).first())
+    rewritten, appended = report.rewritten_months, report.appended_months
 
     def changed_in(months: list[str]) -> DataFrame:
         return changes.filter(F.col("pickup_month").isin(months)).drop("merge_action")
@@ -117,12 +129,28 @@ def apply_changes(changes: DataFrame, silver_dir: str) -> MergeReport:
     if rewritten:
         stored = read_whole_silver(changes.sparkSession, silver_dir, rewritten)
         replaced = changes.filter("merge_action = 'updated'").select(*TRIP_KEY)
-        kept = _without(stored, replaced, sum(updated.values()))
+        kept = _without(stored, replaced, report.updated)
         merged = kept.unionByName(changed_in(rewritten), allowMissingColumns=True)
         rewrite_partitions(merged, silver_dir, "pickup_month")
     if appended:
         append_rows(changed_in(appended), silver_dir, "pickup_month")
-    return MergeReport(sum(inserted.values()), sum(updated.values()), rewritten, appended)
+    return report
+
+
+def _report_figures() -> list[Column]:
+    """The arguments of `_report_of`, as aggregates of the changes."""
+    is_update = F.col("merge_action") == "updated"
+    return [
+        F.count("*").alias("changed"),
+        F.count_if(is_update).alias("updated"),
+        F.collect_set("pickup_month").alias("months"),
+        F.collect_set(F.when(is_update, F.col("pickup_month"))).alias("rewritten"),
+    ]
+
+
+def _report_of(changed: int, updated: int, months: list[str], rewritten: list[str]) -> MergeReport:
+    appended = set(months).difference(rewritten)
+    return MergeReport(changed - updated, updated, sorted(rewritten), sorted(appended))
 
 
 def _without(trips: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:

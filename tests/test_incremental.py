@@ -4,6 +4,7 @@ import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -245,6 +246,40 @@ def test_merge_opens_only_its_months_and_writes_each_once(spark, merge_folders,
     assert months == ["2016-01", "2016-02"]
 
 
+def test_merge_does_not_read_its_log_back_to_count_the_changes(spark, merge_folders, monkeypatch):
+    def write_unreadable(rows, folder, column):
+        layers.replace_table(rows, folder, column)
+        garble(folder)
+
+    monkeypatch.setattr(merge, "replace_table", write_unreadable)
+    for write in ("rewrite_partitions", "append_rows"):
+        monkeypatch.setattr(merge, write, lambda *arguments: None)
+    assert merge_into_silver(spark, *merge_folders) == MergeReport(1, 1, ["2016-01"], ["2016-02"])
+
+
+def test_files_of_the_change_log_are_ordered_by_day(spark, tmp_path):
+    pickups = [MARCH - timedelta(days=offset) for offset in range(60)]
+    raw = add_to_raw(spark, tmp_path / "raw", map(trip, pickups))
+    merge_into_silver(spark, raw, str(tmp_path / "silver"), str(tmp_path / "changes"))
+    files = [pq.ParquetFile(file).read() for file in data_files(tmp_path / "changes")]
+    assert sum(map(len, files)) == len(pickups)
+    assert all(rows == rows.sort_by("pickup_date") for rows in files)
+
+
+def test_merge_counts_repeated_rows_once_and_unreadable_ones_never(spark, tmp_path):
+    silver = add_to_silver(spark, tmp_path / "silver", [trip(JANUARY, vendor_id=None)] * 2)
+    # Made up for the test: rows without a readable pickup time.
+    raw = add_to_raw(spark, tmp_path / "raw", [trip(**{PICKUP_TIME: t}) for t in (None, "", "n/a")])
+    folders = raw, silver, str(tmp_path / "changes")
+    assert merge_into_silver(spark, *folders) == MergeReport(0, 0, [], [])
+
+    delivered = [trip(day, vendor_id=None, ingestion_timestamp=LATER) for day in (JANUARY, MARCH)]
+    add_to_raw(spark, raw, delivered * 3)
+    assert merge_into_silver(spark, *folders) == MergeReport(1, 2, ["2016-01"], ["2016-03"])
+    layer = values(read_whole_silver(spark, silver), "trip_id", "ingestion_timestamp")
+    assert layer == [(None, LATER), (1, LATER), (2, LATER)]
+
+
 def test_no_job_builds_on_a_stopped_rebuild(spark, built_lake, tmp_path, monkeypatch):
     raw, silver, gold = built_lake
     published = data_files(gold)

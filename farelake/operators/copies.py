@@ -22,14 +22,19 @@ _NO_VENDOR = 2**32
 Order = Sequence[Column | str]
 
 
-def drop_copies(rows: DataFrame, prefer: Order = FIRST_DELIVERED) -> DataFrame:
+def drop_copies(
+    rows: DataFrame, prefer: Order = FIRST_DELIVERED, gathered_by: Sequence[str] = ()
+) -> DataFrame:
     """Keep one whole row per trip key: the first in the order `prefer`.
 
     A hash of the row settles remaining ties, so the survivor doesn't depend on how the input is
     split. Spark applies the rank limit before the shuffle too, so a meter that sent one row a
     billion times costs one shuffled row per task.
+
+    Rows that are partitioned already, by helper columns in which all copies agree, are not shuffled
+    again if `gathered_by` names these. They are dropped from the result.
     """
-    return _first_copies(rows, prefer).drop("_vendor")
+    return _first_copies(rows, prefer, *gathered_by).drop("_vendor", *gathered_by)
 
 
 def drop_copies_by_day(rows: DataFrame, busy_days: DataFrame | None = None) -> DataFrame:

@@ -13,9 +13,11 @@ from farelake.operators.cleaning import (
     valid_rows,
 )
 from farelake.operators.copies import drop_copies, new_trips
+from farelake.operators.day_runs import DayRuns, delivered_clock
 from farelake.operators.declared import Declared, read_declared
 from farelake.operators.footprint import Footprint
 from farelake.plans.gold import DEFAULT_GOLD_OPTIONS, GoldOptions, build_gold
+from farelake.session import changed_settings
 from farelake.sources.gold_tables import GOLD_TABLES, missing_tables
 from farelake.sources.layers import (
     UnfinishedTableError,
@@ -32,6 +34,9 @@ from farelake.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
+# A run of days has few months. With a file open for each, its task needn't sort again to write.
+_OPEN_FILE_PER_MONTH = {"spark.sql.maxConcurrentOutputFileWriters": 8}
+
 
 @dataclass(frozen=True)
 class BackfillReport:
@@ -61,15 +66,28 @@ def append_new_trips(
     """
     spark = raw.sparkSession
     prepare_for_change(spark, silver_dir)
-    valid = valid_rows(raw, limits)
-    if Storage(spark).folders(silver_dir):
-        stored = (footprint or Footprint(raw)).narrow(read_silver(spark, silver_dir))
-        trips = new_trips(valid, stored)
-    else:
-        trips = drop_copies(valid)
+    if not Storage(spark).folders(silver_dir):
+        with changed_settings(spark, _OPEN_FILE_PER_MONTH):
+            return append_rows(_first_trips(raw, limits), silver_dir, "pickup_month")
+    stored = (footprint or Footprint(raw)).narrow(read_silver(spark, silver_dir))
+    trips = new_trips(valid_rows(raw, limits), stored)
     return append_rows(cluster_by_day(derive_attributes(trips)), silver_dir, "pickup_month")
 
 
+def _first_trips(raw: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The trips for an empty layer, deduplicated and gathered for writing by one shuffle.
+
+    A join with stored trips can't share it: they may crowd on days where the delivery is thin.
+    """
+    runs, valid = DayRuns(raw), valid_rows(raw, limits)
+    if runs.stuck_clocks:
+        is_stuck = delivered_clock().isin(runs.stuck_clocks)
+        thinned = drop_copies(valid_rows(raw.filter(is_stuck), limits))
+        valid = valid_rows(raw.filter(~is_stuck), limits).unionByName(thinned)
+    gathered = cluster_by_day(runs.assign(valid), runs.count)
+    return derive_attributes(drop_copies(gathered, gathered_by=["_run"]))
+
+
 def backfill_month(
     spark: SparkSession,
     raw_dir: str,

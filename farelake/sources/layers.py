@@ -217,12 +217,16 @@ def delivered_months(spark: SparkSession, raw_dir: str) -> list[str]:
     return list(count_by(spark.read.schema(RAW_SCHEMA).parquet(raw_dir), "ref_month"))
 
 
-def cluster_by_day(trips: DataFrame) -> DataFrame:
+def cluster_by_day(trips: DataFrame, runs: int | None = None) -> DataFrame:
     """Arrange silver trips for writing.
 
     Without this every task would write a small file into every month. Rebalancing splits busy
     days and merges quiet ones, and files of few days let a filter on pickup date skip the rest.
+    It can part the copies of a trip, though. Rows that still have copies come with a `_run` from
+    `DayRuns`, and each of the `runs` gets a task, which can drop them without another shuffle.
     """
+    if runs:
+        return trips.repartitionById(runs, "_run")
     return trips.hint("rebalance", "pickup_date")
 
 

Take a merge's footprint in one pass where a second cannot pay

Symptom: silver_upsert scanned raw three times, twice only to choose which stored keys to compare.
Evidence: The second of those passes read all 1,412,366 raw rows for an 84 MB broadcast of pickup times, and kept less than 15 MB of keys out of the shuffle. In the first, a pushed-down null filter parsed each time three times.
Fix: Compare by pickup time only if the stored keys of the quiet days outweigh the delivered keys, going by file sizes, and otherwise take those days whole. Unreadable times are dropped after the days are counted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1387 -> 993 s, shuffle 5.62 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.40 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5328 -> 3774 s, shuffle 33.71 -> 33.70 GB, spill 0.00 -> 0.00 GB, read 20.79 -> 20.39 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1408 -> 1102 s, shuffle 5.57 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.37 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -16,6 +16,7 @@ class Footprint:
 
     Most rows fall on the days of one month, but a few late ones fall on nearly every day of the
     past. Comparing whole days would thus shuffle the keys of the whole layer for each delivery.
+    `quiet_days` tells for each month how many of its days `narrow` would compare by time.
     """
 
     def __init__(self, raw: DataFrame, max_broadcast_times: int = MAX_BROADCAST_TIMES):
@@ -24,24 +25,29 @@ class Footprint:
         # One row per day, so the calendar bounds what this window holds.
         quietest_first = Window.partitionBy(F.isnull("pickup_date")).orderBy("count", "pickup_date")
         is_busy = F.sum("count").over(quietest_first) > max_broadcast_times
-        days = self._times.dropna().groupBy("pickup_date").count()
-        self._days = Lookup(days.select("pickup_date", is_busy.alias("_is_busy")))
-        months = self._days.table.select(month_of("pickup_date")).distinct().collect()
-        self.months = sorted(month for (month,) in months)
-
-    def narrow(self, silver: DataFrame) -> DataFrame:
+        days = self._times.groupBy("pickup_date").count()
+        # Unreadable times are dropped last, since a filter on the rows would parse them again.
+        self._days = Lookup(days.select("pickup_date", is_busy.alias("_is_busy")).dropna())
+        by_month = self._days.table.groupBy(month_of("pickup_date"))
+        self.quiet_days = dict(by_month.agg(F.count_if(~F.col("_is_busy"))).collect())
+        self.months = sorted(self.quiet_days)
+
+    def narrow(self, silver: DataFrame, by_time: bool = True) -> DataFrame:
         """The stored trips that can have a copy in the delivery. Other months are not read.
 
         Of the quietest days, which together have at most `max_broadcast_times` rows, only the trips
-        with a delivered pickup time are taken. The other days are taken whole.
+        with a delivered pickup time are taken. The other days are taken whole. Without `by_time`
+        all are, and the delivery is not read again.
         """
         stored = silver.filter(F.col("pickup_month").isin(self.months))
+        stored = self._days.attach(stored, ["pickup_date"])
+        if not by_time:
+            return stored.filter(F.isnotnull("_is_busy")).drop("_is_busy")
         quiet = self._days.attach(self._times, ["pickup_date"]).filter("NOT _is_busy")
         times = quiet.select(PICKUP_TIME).distinct()
         marked = F.broadcast(times.withColumn("_is_delivered", F.lit(True)))
         return (
-            self._days.attach(stored, ["pickup_date"])
-            .join(marked, PICKUP_TIME, "left")
+            stored.join(marked, PICKUP_TIME, "left")
             .filter("_is_delivered OR _is_busy")
             .drop("_is_delivered", "_is_busy")
         )

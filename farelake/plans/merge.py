@@ -11,6 +11,7 @@ from farelake.operators.cleaning import (
     DEFAULT_LIMITS,
     QualityLimits,
     derive_attributes,
+    standardize_names,
     valid_rows,
 )
 from farelake.operators.copies import FIRST_DELIVERED, drop_copies_and_match
@@ -21,6 +22,8 @@ from farelake.schema import TRIP_KEY
 from farelake.sources.layers import (
     append_rows,
     cluster_by_day,
+    estimated_bytes,
+    partition_bytes,
     prepare_for_change,
     read_raw,
     read_whole_silver,
@@ -32,6 +35,8 @@ log = logging.getLogger(__name__)
 
 MAX_BROADCAST_KEYS = 500_000
 
+_DAYS_PER_MONTH = 30
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -108,9 +113,21 @@ def _log_changes(changes: DataFrame, changes_dir: str) -> MergeReport:
 
 
 def stored_counterparts(raw: DataFrame, silver_dir: str) -> DataFrame:
-    """The stored trips that the raw rows may repeat. Only their pickup months are opened."""
-    footprint = Footprint(raw)
-    return footprint.narrow(read_whole_silver(raw.sparkSession, silver_dir, footprint.months))
+    """The stored trips that the raw rows may repeat. Only their pickup months are opened.
+
+    Comparing the quiet days by time takes another pass over `raw`. That only pays if the stored
+    keys of those days outweigh the delivered keys, which is estimated from the sizes of the files.
+    """
+    spark, footprint = raw.sparkSession, Footprint(raw)
+    sizes = partition_bytes(spark, silver_dir, "pickup_month", footprint.months)
+    quiet = sum(sizes[month] * footprint.quiet_days[month] / _DAYS_PER_MONTH for month in sizes)
+    stored = read_whole_silver(spark, silver_dir, footprint.months)
+    quiet_keys = _key_bytes(stored) * quiet / max(sum(sizes.values()), 1)
+    return footprint.narrow(stored, by_time=quiet_keys > _key_bytes(standardize_names(raw)))
+
+
+def _key_bytes(rows: DataFrame) -> int:
+    return estimated_bytes(rows.select(*TRIP_KEY))
 
 
 def apply_changes(

@@ -195,6 +195,19 @@ def partition_sizes(spark: SparkSession, folder: str, column: str) -> DataFrame:
     return _list_files(spark, folder, column).groupBy(column).agg(*sizes)
 
 
+def partition_bytes(
+    spark: SparkSession, folder: str, column: str, values: Iterable[str]
+) -> dict[str, int]:
+    """The sizes of those of some partitions that exist. No other is listed, and no file opened."""
+    size, found = Storage(spark).folder_size, _existing(spark, folder, column, values)
+    return {value: size(_partition_folder(folder, column, value)) for value in found}
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of rows as the optimizer estimates it from their files, without reading any."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def partition_versions(spark: SparkSession, folder: str, column: str) -> dict[str, int]:
     """For each partition a hash that changes whenever its files do. No file is opened."""
     version = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))

@@ -60,6 +60,11 @@ class Storage:
         system, location = self._resolve(path)
         return system.getFileStatus(location).getLen()
 
+    def folder_size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        system, location = self._resolve(folder)
+        return system.getContentSummary(location).getLength()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or a folder at the path."""
         system, location = self._resolve(path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from farelake.audits.inventory import delivery_contributions, silver_inventory
 from farelake.operators.cleaning import clean_trips
 from farelake.operators.footprint import Footprint
+from farelake.operators.joins import Lookup
 from farelake.plans import append, merge
 from farelake.plans import silver as silver_job
 from farelake.plans.compact import compact_silver
@@ -280,6 +281,39 @@ def test_merge_counts_repeated_rows_once_and_unreadable_ones_never(spark, tmp_pa
     assert layer == [(None, LATER), (1, LATER), (2, LATER)]
 
 
+@pytest.mark.parametrize(("stored_per_day", "raw_scans"), [(1, 1), (80, 2)])
+def test_a_delivery_is_read_again_only_to_narrow_a_larger_layer(
+    spark, tmp_path, capsys, stored_per_day, raw_scans
+):
+    days = [JANUARY + timedelta(days=offset) for offset in range(15)]
+    pickups = [day + timedelta(minutes=at) for at in range(stored_per_day) for day in days]
+    stored = [trip(pickup, vendor_id=None) for pickup in [*pickups, JANUARY - timedelta(days=1)]]
+    silver = add_to_silver(spark, tmp_path / "silver", stored)
+    corrected = [trip(day, vendor_id=None, ingestion_timestamp=LATER) for day in days]
+    delivered = [*corrected, trip(JANUARY), trip(**{PICKUP_TIME: None})] * 2
+    raw = read_raw(spark, add_to_raw(spark, tmp_path / "raw", delivered))
+
+    counterparts = merge.stored_counterparts(raw, silver)
+    changes = merge.find_changes(raw, counterparts)
+    changes.explain("formatted")
+    assert capsys.readouterr().out.count(f"{tmp_path}/raw]") == raw_scans
+    assert values(counterparts, "trip_id") == [*range(1, 16)]
+    updates = [(trip_id, "updated") for trip_id in range(1, 16)]
+    assert values(changes, "trip_id", "merge_action") == [(None, "inserted"), *updates]
+
+
+def test_footprint_parses_each_pickup_time_once_to_count_the_days(spark, monkeypatch, capsys):
+    def explained(days):
+        days.explain()
+        return Lookup(days)
+
+    monkeypatch.setattr("farelake.operators.footprint.Lookup", explained)
+    delivered = raw_rows(spark, [trip(JANUARY), *[trip(**{PICKUP_TIME: None})] * 3])
+    footprint = Footprint(delivered.localCheckpoint(), max_broadcast_times=1)
+    assert sum("RLIKE" in step for step in capsys.readouterr().out.splitlines()) == 1
+    assert footprint.quiet_days == {"2016-01": 1}
+
+
 def test_no_job_builds_on_a_stopped_rebuild(spark, built_lake, tmp_path, monkeypatch):
     raw, silver, gold = built_lake
     published = data_files(gold)

Free a merge's shuffle files once its change log is written

Symptom: silver_upsert took 0.45 to 0.59 GB of disk for 0.10 GB of input, differing from run to run.
Evidence: The shuffles of 113 and 123 MB behind the change log are never read again, but stayed on disk until the driver's next garbage collection, while silver was being rewritten.
Fix: Have Spark remove that write's shuffle files when it ends. The session's setting is restored afterwards.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1387 -> 993 s, shuffle 5.62 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.40 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5328 -> 3774 s, shuffle 33.71 -> 33.70 GB, spill 0.00 -> 0.00 GB, read 20.79 -> 20.39 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1408 -> 1102 s, shuffle 5.57 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.37 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -19,6 +19,7 @@ from farelake.operators.declared import Declared, read_declared
 from farelake.operators.footprint import Footprint
 from farelake.operators.joins import null_safe_join
 from farelake.schema import TRIP_KEY
+from farelake.session import changed_settings
 from farelake.sources.layers import (
     append_rows,
     cluster_by_day,
@@ -37,6 +38,9 @@ MAX_BROADCAST_KEYS = 500_000
 
 _DAYS_PER_MONTH = 30
 
+# Otherwise the shuffles behind the change log keep their disk while silver is rewritten.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -108,7 +112,8 @@ def _log_changes(changes: DataFrame, changes_dir: str) -> MergeReport:
     """
     figures = Observation()
     ordered = cluster_by_day(changes).sortWithinPartitions("merge_action", "pickup_date")
-    replace_table(ordered.observe(figures, *_report_figures()), changes_dir, "merge_action")
+    with changed_settings(changes.sparkSession, _FREE_SHUFFLE_FILES):
+        replace_table(ordered.observe(figures, *_report_figures()), changes_dir, "merge_action")
     return _report_of(**figures.get)
 
 

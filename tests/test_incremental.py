@@ -258,6 +258,18 @@ def test_merge_does_not_read_its_log_back_to_count_the_changes(spark, merge_fold
     assert merge_into_silver(spark, *merge_folders) == MergeReport(1, 1, ["2016-01"], ["2016-02"])
 
 
+def test_only_the_write_of_the_log_frees_its_shuffle_files(spark, merge_folders, monkeypatch):
+    write, freeing = layers._write, []
+
+    def noted_write(*arguments):
+        freeing.append(spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled"))
+        return write(*arguments)
+
+    monkeypatch.setattr(layers, "_write", noted_write)
+    merge_into_silver(spark, *merge_folders)
+    assert freeing == ["true", "false", "false"] and merged(spark, merge_folders[1]) == MERGED
+
+
 def test_files_of_the_change_log_are_ordered_by_day(spark, tmp_path):
     pickups = [MARCH - timedelta(days=offset) for offset in range(60)]
     raw = add_to_raw(spark, tmp_path / "raw", map(trip, pickups))
